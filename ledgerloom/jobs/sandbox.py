@@ -1,0 +1,112 @@
+"""Invented data for trying the jobs out, generated by Spark at any size.
+
+Every value is a hash of its row's id, so the same input always gives the same output.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.money import AMOUNT
+from ledgerloom.functions.times import time_literal
+from ledgerloom.plans.ledger import CREDIT, DEBIT
+from ledgerloom.sources.landing import CSV_FORMAT
+
+# The shape of the sandbox bank: its products, holdings, activity and ranges of money.
+ACCOUNT_TYPES = ("Savings", "Checking", "Investment")
+MOST_ACCOUNTS = 3
+TRANSACTIONS_PER_ACCOUNT = 20
+BALANCE_RANGE = (100, 50_000)
+AMOUNT_RANGE = (5, 3_000)
+
+_FIRST_NAMES = ("Ada", "Bo", "Chidi", "Dara", "Emil", "Farah", "Gus", "Hana", "Ivo", "Jun")
+_LAST_NAMES = ("Alder", "Birch", "Cedar", "Elm", "Hazel", "Larch", "Maple", "Rowan", "Willow")
+_DAY_SECONDS = 86_400
+
+
+def write_sandbox(
+    spark: SparkSession, landing_root: str, customer_count: int, today: date, seed: int = 0
+) -> None:
+    """Fill a new landing zone with CSV files of customers, accounts and transactions."""
+    customers = invent_customers(spark, customer_count, today, seed)
+    accounts = invent_accounts(customers, today)
+    tables = {
+        "customers": customers,
+        "accounts": accounts,
+        "transactions": invent_transactions(accounts, today),
+    }
+    for name, rows in tables.items():
+        writer = rows.write.options(**CSV_FORMAT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
+        writer.csv(f"{landing_root}/{name}")
+
+
+def invent_customers(spark: SparkSession, count: int, today: date, seed: int = 0) -> DataFrame:
+    """Customers who signed up in the two years before ``today``."""
+    key = "customer_id"
+    first, last = _choice(key, "first", _FIRST_NAMES), _choice(key, "last", _LAST_NAMES)
+    street = (_draw(key, "house", 9999) + 1, _choice(key, "street", _LAST_NAMES))
+    numbered = spark.range(count).withColumn(key, _child_id(F.lit(seed), "id"))
+    return numbered.select(
+        key,
+        first.alias("first_name"),
+        last.alias("last_name"),
+        F.lower(F.format_string("%s.%s%d@bank.example", first, last, "id")).alias("email"),
+        F.format_string("%d %s Street, %05d", *street, _draw(key, "zip", 99999)).alias("address"),
+        _day_before(key, today, 730).alias("created_at"),
+    )
+
+
+def invent_accounts(customers: DataFrame, today: date) -> DataFrame:
+    """One to ``MOST_ACCOUNTS`` accounts for each ``customer_id``."""
+    key = "account_id"
+    how_many = _draw("customer_id", "accounts", MOST_ACCOUNTS) + 1
+    return _children(customers, "customer_id", how_many, key).select(
+        key,
+        "customer_id",
+        _choice(key, "type", ACCOUNT_TYPES).alias("account_type"),
+        _money(key, *BALANCE_RANGE).alias("current_balance"),
+        _day_before(key, today, 730).alias("opened_at"),
+    )
+
+
+def invent_transactions(
+    accounts: DataFrame, today: date, per_account: int = TRANSACTIONS_PER_ACCOUNT
+) -> DataFrame:
+    """Transactions in the year before ``today`` for each ``account_id``."""
+    key = "transaction_id"
+    ago = F.make_dt_interval(secs=_draw(key, "time", 365 * _DAY_SECONDS) + 1)
+    return _children(accounts, "account_id", F.lit(per_account), key).select(
+        key,
+        "account_id",
+        _money(key, *AMOUNT_RANGE).alias("amount"),
+        _choice(key, "type", (DEBIT, CREDIT)).alias("transaction_type"),
+        (time_literal(today) - ago).alias("transaction_date"),
+    )
+
+
+def _children(parents: DataFrame, parent_key: str, how_many: Column, key: str) -> DataFrame:
+    numbers = F.explode(F.sequence(F.lit(1), how_many)).alias("number")
+    numbered = parents.where(F.col(parent_key).isNotNull()).select(parent_key, numbers)
+    return numbered.withColumn(key, _child_id(F.col(parent_key), "number"))
+
+
+def _child_id(parent: Column, number: str) -> Column:
+    digest = F.md5(F.concat_ws("/", parent, number))
+    return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+
+
+def _draw(key: str, purpose: str, choices: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(purpose)), F.lit(choices)).cast("int")
+
+
+def _choice(key: str, purpose: str, values: tuple[str, ...]) -> Column:
+    return F.get(F.lit(list(values)), _draw(key, purpose, len(values)))
+
+
+def _money(key: str, least: int, most: int) -> Column:
+    return (_draw(key, "money", (most - least) * 100 + 1) / 100 + least).cast(AMOUNT)
+
+
+def _day_before(key: str, today: date, days: int) -> Column:
+    return F.date_sub(F.lit(today), _draw(key, "day", days))

@@ -1,0 +1,33 @@
+"""The SQL statements of query results, for checking them with another engine.
+
+A statement selects from the extracts and may name other statements as if they were tables. It
+lists those in a first line ``-- uses: name, name``.
+"""
+
+import re
+from collections.abc import Sequence
+from pathlib import Path
+
+_LIBRARY = Path(__file__).parent
+
+
+def statement_files(folders: Sequence[Path] = ()) -> dict[str, Path]:
+    """The library's statements and those under further folders, by name."""
+    return {file.stem: file for root in (_LIBRARY, *folders) for file in root.rglob("*.sql")}
+
+
+def statement(name: str, folders: Sequence[Path] = ()) -> str:
+    """One self-contained DuckDB query, with everything it uses as common table expressions."""
+    files, texts = statement_files(folders), {}
+
+    def include(wanted: str) -> None:
+        if wanted not in texts:
+            text = files[wanted].read_text(encoding="utf-8")
+            if uses := re.match(r"-- uses: (.+)", text):
+                for used in uses[1].split(", "):
+                    include(used)
+            texts[wanted] = text
+
+    include(name)
+    tables = ",\n".join(f"{each} AS (\n{text})" for each, text in texts.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
