@@ -112,3 +112,5 @@ TRANSACTIONS = Entity(
 )
 
 ENTITIES = (CUSTOMERS, ACCOUNTS, TRANSACTIONS)
+# Each child with the parent whose key it holds, from the top down.
+PARENTS = ((ACCOUNTS, CUSTOMERS), (TRANSACTIONS, ACCOUNTS))

@@ -2,7 +2,7 @@
 
 
 class LakeError(Exception):
-    """Base of all refusals. An operation that raises one has committed nothing."""
+    """Base of all refusals. The table that was being changed is left as it was."""
 
 
 class MissingTableError(LakeError):
@@ -26,4 +26,4 @@ class ConcurrentCommitError(LakeError):
 
 
 class IntegrityError(LakeError):
-    """Stored data failed a check that the job makes on its own output."""
+    """Written data failed a check that the job makes on its own output."""

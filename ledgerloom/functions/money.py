@@ -34,7 +34,7 @@ def total(amount: Column | str) -> Column:
 def steady_sum(number: Column) -> Column:
     """Aggregate: a sum of doubles that does not drift with the order of the rows.
 
-    A plain sum rounds at every addition, so its last digits change with the partitioning. Each
+    A plain sum loses bits at every addition, so its last digits change with the partitioning. Each
     value is split here into a multiple of 1/1024 and a small remainder. For amounts of money both
     halves add up without rounding, which leaves a single rounding at the end. NaN and Infinity
     pass through the remainder and act as they do in a plain sum.

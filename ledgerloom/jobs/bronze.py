@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.entities import ENTITIES, Entity
 from ledgerloom.operators.frames import stack_labelled, union_all
 from ledgerloom.plans.deliveries import records_with_added_fields, validated_records
+from ledgerloom.session import in_parallel
 from ledgerloom.sources import landing
 from ledgerloom.sources.history import Commit
 from ledgerloom.sources.lake import Lake
@@ -35,6 +37,8 @@ class Source(NamedTuple):
 
 
 class IngestReport(NamedTuple):
+    """What a bronze run did with one source: ``loaded`` or ``skipped``."""
+
     table_name: str
     status: str
     row_count: int = 0
@@ -42,6 +46,8 @@ class IngestReport(NamedTuple):
 
 
 class ValidationReport(NamedTuple):
+    """How a strict load divided the records of one folder."""
+
     folder: str
     accepted_rows: int
     quarantined_rows: int
@@ -55,7 +61,8 @@ def run_bronze(
 ) -> list[IngestReport]:
     """Replace each source's bronze table by its files. A source that is missing is skipped."""
     load_time = datetime.now(UTC)
-    return [_ingest(lake, landing_root, source, load_time) for source in sources]
+    jobs = (partial(_ingest, lake, landing_root, source, load_time) for source in sources)
+    return in_parallel(lake.spark, jobs)
 
 
 def append_new_deliveries(lake: Lake, landing_root: str, source: Source) -> Commit | None:
@@ -97,7 +104,10 @@ def loaded_files(table: VersionedTable, key: str) -> DataFrame:
 def reload_with_added_fields(
     lake: Lake, landing_root: str, entity: Entity, added: Sequence[str]
 ) -> Commit:
-    """Reload a bronze table with fields that its source has begun to send, widening its schema."""
+    """Reload a bronze table with fields that its source has begun to send, widening its schema.
+
+    Earlier versions keep the schema that they were written with.
+    """
     deliveries = Deliveries.from_files(lake.spark, landing_root, [entity.name])
     records = records_with_added_fields(deliveries, entity, added)
     rows = landing.with_load_time(records, datetime.now(UTC))
@@ -108,22 +118,26 @@ def load_strictly(
     lake: Lake, deliveries: Deliveries, entities: Sequence[Entity] = ENTITIES
 ) -> list[ValidationReport]:
     """Write sound records to ``bronze/<entity>_typed`` and quarantine the others with a reason."""
-    load_time, accepted, failing = datetime.now(UTC), {}, []
-    for entity in entities:
-        records = validated_records(deliveries, entity)
-        sound = records.where("reason IS NULL").select(
-            *entity.schema.names, F.col("file_name").alias("source_file")
-        )
-        typed = lake.bronze(f"{entity.name}_typed")
-        accepted[entity.name] = typed.overwrite(landing.with_load_time(sound, load_time))
-        failing.append(records.where("reason IS NOT NULL").select(*FILE, "line_text", "reason"))
-
-    quarantine = lake.quarantine(MALFORMED_RECORDS)
-    quarantine.overwrite(union_all(failing))
-    quarantined = dict(quarantine.read().groupBy("folder").count().collect())
+    load_time = datetime.now(UTC)
+    validated = {entity.name: validated_records(deliveries, entity) for entity in entities}
+
+    def accept(entity: Entity) -> Commit:
+        sound = validated[entity.name].where("reason IS NULL")
+        rows = sound.select(*entity.schema.names, F.col("file_name").alias("source_file"))
+        table = lake.bronze(f"{entity.name}_typed")
+        return table.overwrite(landing.with_load_time(rows, load_time))
+
+    def set_aside() -> Commit:
+        lines = union_all(rows.select(*FILE, "line_text", "reason") for rows in validated.values())
+        fails = F.isnotnull("reason")
+        counts = {name: F.count_if(fails & (F.col("folder") == name)) for name in validated}
+        return lake.quarantine(MALFORMED_RECORDS).overwrite(lines, where=fails, notes=counts)
+
+    jobs = [set_aside, *(partial(accept, entity) for entity in entities)]
+    quarantined, *accepted = in_parallel(lake.spark, jobs)
     reports = [
-        ValidationReport(name, commit.output_rows, quarantined.get(name, 0))
-        for name, commit in accepted.items()
+        ValidationReport(name, commit.output_rows, quarantined.notes[name])
+        for name, commit in zip(validated, accepted, strict=True)
     ]
     log.info("strict load: %s", reports)
     return reports

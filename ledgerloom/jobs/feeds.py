@@ -2,13 +2,15 @@
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import CUSTOMERS
+from ledgerloom.entities import ACCOUNTS, CUSTOMERS
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import account_feed, customer_feed, silver
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.history import Batch, Commit
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.tables import Notes, VersionedTable
@@ -80,29 +82,43 @@ def spot_check(table: VersionedTable, merge: Commit, changes: DataFrame) -> Data
 def load_validated_customer_feed(lake: Lake, feed: DataFrame) -> Commit:
     """Merge only changes that meet the silver rules, so that a bad one cannot spoil an email."""
     reason = customer_feed.refusal_reason()
-    _quarantine(lake, CUSTOMER_CHANGES, feed, reason)
     usable = silver.standardized(feed.where(reason.isNull()), CUSTOMERS)
-    return load_customer_feed(lake.silver("customers"), usable)
+    writes = [
+        partial(load_customer_feed, lake.silver(CUSTOMERS.name), usable),
+        partial(_quarantine, lake, CUSTOMER_CHANGES, feed, reason),
+    ]
+    return in_parallel(lake.spark, writes)[0]
 
 
 def apply_customer_changes(lake: Lake, feed: DataFrame) -> Commit:
     """Merge any part of the feed. The outcome is that of applying all parts in change order."""
-    _quarantine(lake, CUSTOMER_CHANGES, feed, F.when(F.isnull("customer_id"), "missing_key"))
     changes = customer_feed.net_changes(feed)
-    return lake.silver("customers").merge(changes, customer_feed.upsert_in_any_order())
+    reason = F.when(F.isnull("customer_id"), "missing_key")
+    writes = [
+        partial(lake.silver(CUSTOMERS.name).merge, changes, customer_feed.upsert_in_any_order()),
+        partial(_quarantine, lake, CUSTOMER_CHANGES, feed, reason),
+    ]
+    return in_parallel(lake.spark, writes)[0]
 
 
 def apply_account_changes(lake: Lake, feed: DataFrame) -> Commit:
-    """Apply inserts, updates and deletes as one version. Parts of the feed may come in any order."""
-    _quarantine(lake, ACCOUNT_CHANGES, feed, account_feed.refusal_reason())
+    """Apply inserts, updates and deletes as one version.
+
+    Parts of the feed may come in any order, and more than once. Each of the three writes can be
+    repeated without effect, so after a failure the same part is simply applied again.
+    """
     changes, removed = account_feed.deciding_changes(feed), lake.silver(ACCOUNT_REMOVALS)
     removals = account_feed.removals(changes)
     if removed.exists():
         changes = account_feed.not_overtaken(changes, removed.read())
-    removed.insert_new(removals, ["last_change_id"])
-    return lake.silver("accounts").merge(changes, account_feed.newer_change_wins())
+    writes = [
+        partial(lake.silver(ACCOUNTS.name).merge, changes, account_feed.newer_change_wins()),
+        partial(removed.insert_new, removals, ["last_change_id"]),
+        partial(_quarantine, lake, ACCOUNT_CHANGES, feed, account_feed.refusal_reason()),
+    ]
+    return in_parallel(lake.spark, writes)[0]
 
 
-def _quarantine(lake: Lake, name: str, feed: DataFrame, reason: Column) -> None:
+def _quarantine(lake: Lake, name: str, feed: DataFrame, reason: Column) -> Commit:
     refused = feed.withColumn("reason", reason).where("reason IS NOT NULL")
-    lake.quarantine(name).insert_new(refused.distinct(), ["change_id"])
+    return lake.quarantine(name).insert_new(refused.distinct(), ["change_id"])

@@ -6,6 +6,7 @@ Each version of a mart notes which version of each silver table it was computed
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from ledgerloom.operators.compare import unequal_rows
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import ledger, marts
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.history import Commit
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize
@@ -27,18 +29,19 @@ _MAX_FILTERED_DAYS = 120
 
 @dataclass(frozen=True)
 class Mart:
-    """A gold table whose groups can be computed independently of each other.
+    """A gold table, which ``build`` computes from the silver ``sources``.
 
-    ``build`` takes the silver ``sources``. ``group`` gives, for a row of any source, the mart's
-    columns that say which group it belongs to. If groups follow time, ``timed_by`` pairs that
-    group column with the sources' time column. ``has_few_groups`` says that recomputing a group
-    needlessly is cheaper than comparing silver rows to see whether it really changed.
+    A mart whose groups are independent of each other can be restated in part. ``group`` then
+    gives, for a row of any source, the mart's columns that say which group it belongs to. If
+    groups follow time, ``timed_by`` pairs that group column with the sources' time column.
+    ``has_few_groups`` says that recomputing a group needlessly is cheaper than comparing silver
+    rows to see whether it really changed.
     """
 
     name: str
     sources: tuple[str, ...]
     build: Callable[..., DataFrame]
-    group: Callable[[], dict[str, Column]]
+    group: Callable[[], dict[str, Column]] | None = None
     timed_by: tuple[str, str] | None = None
     has_few_groups: bool = False
 
@@ -68,37 +71,48 @@ MARTS = (CUSTOMER_360, DAILY_MOVEMENTS)
 
 def run_gold(lake: Lake, wanted: Sequence[Mart] = MARTS) -> dict[str, Commit]:
     """Rebuild the marts. If a silver table is missing, raise before writing any of them."""
-    versions = [_silver_versions(lake, mart) for mart in wanted]
-    return {
-        mart.name: _rebuild(lake, mart, read) for mart, read in zip(wanted, versions, strict=True)
-    }
+    jobs = [partial(_rebuild, lake, mart, _latest_versions(lake, mart)) for mart in wanted]
+    commits = in_parallel(lake.spark, jobs)
+    return {mart.name: commit for mart, commit in zip(wanted, commits, strict=True)}
+
+
+def stale_sources(lake: Lake, mart: Mart) -> dict[str, tuple[int, int]]:
+    """The silver tables that changed since a stored mart read them, with both version numbers."""
+    read, latest = lake.gold(mart.name).current().notes, _latest_versions(lake, mart)
+    return {name: (read[name], now) for name, now in latest.items() if read[name] != now}
 
 
 def refresh(lake: Lake, mart: Mart) -> Commit | None:
-    """Recompute the groups that newer silver versions affect; commit nothing if there are none.
+    """Bring a mart up to date in the cheaper way; commit nothing if silver has not changed."""
+    table = lake.gold(mart.name)
+    if table.exists() and table.current().notes.keys() == set(mart.sources):
+        if not stale_sources(lake, mart):
+            log.info("%s is up to date", mart.name)
+            return None
+        if _is_worth_restating(lake, mart):
+            return restate(lake, mart)
+    return _rebuild(lake, mart, _latest_versions(lake, mart))
+
+
+def restate(lake: Lake, mart: Mart) -> Commit:
+    """Recompute the groups that newer silver versions affect, and merge them into the mart.
 
     Affected groups are computed afresh rather than adjusted by differences, so a voided NaN or a
-    huge amount leaves no trace and repeated refreshes never drift from a full rebuild.
+    huge amount leaves no trace and the mart never drifts from a full rebuild.
     """
-    table, versions = lake.gold(mart.name), _silver_versions(lake, mart)
-    read = table.current().notes if table.exists() else {}
-    if read == versions:
-        log.info("%s is up to date", mart.name)
-        return None
-    if read.keys() != versions.keys():
-        return _rebuild(lake, mart, versions)
-
-    stale = [name for name in mart.sources if read[name] != versions[name]]
-    changes = (lake.silver(name).read_unshared(read[name], versions[name]) for name in stale)
+    table, latest = lake.gold(mart.name), _latest_versions(lake, mart)
+    read = table.current().notes
+    changes = (lake.silver(name).read_unshared(read[name], latest[name]) for name in mart.sources)
     groups = materialize(union_all(_groups(mart, *change) for change in changes).distinct())
     in_period = _on_affected_days(groups, *mart.timed_by) if mart.timed_by else F.lit(True)
 
     def affected_rows(name: str) -> DataFrame:
-        rows = lake.silver(name).read(versions[name])
+        rows = lake.silver(name).read(latest[name])
         grouped = rows.where(in_period).withColumns(mart.group())
-        return lookup(grouped, groups, groups.columns, "semi", nulls_match=True).select(rows.columns)
+        affected = lookup(grouped, groups, groups.columns, "semi", nulls_match=True)
+        return affected.select(rows.columns)
 
-    return table.merge_groups(groups, mart.build(*map(affected_rows, mart.sources)), notes=versions)
+    return table.merge_groups(groups, mart.build(*map(affected_rows, mart.sources)), notes=latest)
 
 
 def audit_report(lake: Lake, count: int = marts.AUDIT_ROWS) -> dict[str, DataFrame]:
@@ -111,10 +125,21 @@ def audit_report(lake: Lake, count: int = marts.AUDIT_ROWS) -> dict[str, DataFra
     return {name: views[name](lake.gold(name).read(), count) for name in stored}
 
 
-def _silver_versions(lake: Lake, mart: Mart) -> dict[str, int]:
+def _latest_versions(lake: Lake, mart: Mart) -> dict[str, int]:
     return {name: lake.silver(name).current().version for name in mart.sources}
 
 
+def _is_worth_restating(lake: Lake, mart: Mart) -> bool:
+    """Not if the mart's columns change, nor if all files of a source would have to be compared."""
+    if mart.group is None:
+        return False
+    rebuilt = mart.build(*(lake.silver(name).read() for name in mart.sources))
+    return rebuilt.dtypes == lake.gold(mart.name).read().dtypes and all(
+        lake.silver(name).shares_files(*versions)
+        for name, versions in stale_sources(lake, mart).items()
+    )
+
+
 def _rebuild(lake: Lake, mart: Mart, versions: Mapping[str, int]) -> Commit:
     rows = mart.build(*(lake.silver(name).read(version) for name, version in versions.items()))
     return lake.gold(mart.name).overwrite(rows, replace_schema=True, notes=versions)

@@ -6,10 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
+from ledgerloom.entities import ENTITIES, PARENTS, Entity
 from ledgerloom.operators.frames import stack_labelled
+from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import integrity, quality
 from ledgerloom.sources.lake import Lake
+from ledgerloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -17,6 +19,8 @@ REJECTED_ROWS = "rejected_rows"
 
 
 class IntegrityReport(NamedTuple):
+    """How many rows of a silver table have a parent, and how many were quarantined."""
+
     table_name: str
     kept_rows: int
     removed_rows: int
@@ -37,22 +41,19 @@ def quarantine_rejections(
 
 def enforce_integrity(lake: Lake) -> list[IntegrityReport]:
     """Remove accounts without a customer from silver, then transactions without an account."""
-    reports = [
-        _remove_orphans(lake, ACCOUNTS, parent=CUSTOMERS),
-        _remove_orphans(lake, TRANSACTIONS, parent=ACCOUNTS),
-    ]
+    reports = [_remove_orphans(lake, child, parent) for child, parent in PARENTS]
     log.info("referential integrity: %s", reports)
     return reports
 
 
 def _remove_orphans(lake: Lake, child: Entity, parent: Entity) -> IntegrityReport:
     table = lake.silver(child.name)
-    rows = integrity.with_parent_flag(table.read(), lake.silver(parent.name).read(), parent.key)
-    orphans = rows.where("NOT has_parent").drop("has_parent")
+    rows, parents = table.read(), lake.silver(parent.name).read()
+    missing = materialize(integrity.missing_parents(rows, parents, parent.key))
+    orphans = lookup(rows, missing, parent.key, "semi", nulls_match=True)
     # Quarantine comes first: if the job stops between the two commits, no row is lost.
     lake.quarantine(f"orphan_{child.name}").insert_new(
         orphans.withColumn("reason", F.lit(f"not_in_{parent.name}")), orphans.columns
     )
-    before = table.current().output_rows
-    kept = table.overwrite(rows.where("has_parent").drop("has_parent")).output_rows
-    return IntegrityReport(child.name, kept, before - kept)
+    commit = table.merge_groups(missing, rows.limit(0))
+    return IntegrityReport(child.name, commit.output_rows, commit.deleted_rows)

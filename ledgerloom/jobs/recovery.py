@@ -53,5 +53,6 @@ def repair_column(
     """
     damaged = table.read().where(F.col(column).eqNullSafe(damaged_value)).select(key)
     sound = lookup(table.read(version).select(key, column), damaged, key, "semi")
-    rules = Merge([key], update=taking(column), update_when=stored(column).eqNullSafe(damaged_value))
+    is_damaged = stored(column).eqNullSafe(damaged_value)
+    rules = Merge([key], update=taking(column), update_when=is_damaged)
     return table.merge(sound, rules, notes={"repaired_from_version": version})

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.entities import ENTITIES
 from ledgerloom.functions.money import AMOUNT
 from ledgerloom.functions.times import time_literal
 from ledgerloom.plans.ledger import CREDIT, DEBIT
@@ -23,6 +24,7 @@ AMOUNT_RANGE = (5, 3_000)
 _FIRST_NAMES = ("Ada", "Bo", "Chidi", "Dara", "Emil", "Farah", "Gus", "Hana", "Ivo", "Jun")
 _LAST_NAMES = ("Alder", "Birch", "Cedar", "Elm", "Hazel", "Larch", "Maple", "Rowan", "Willow")
 _DAY_SECONDS = 86_400
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def write_sandbox(
@@ -30,15 +32,10 @@ def write_sandbox(
 ) -> None:
     """Fill a new landing zone with CSV files of customers, accounts and transactions."""
     customers = invent_customers(spark, customer_count, today, seed)
-    accounts = invent_accounts(customers, today)
-    tables = {
-        "customers": customers,
-        "accounts": accounts,
-        "transactions": invent_transactions(accounts, today),
-    }
-    for name, rows in tables.items():
-        writer = rows.write.options(**CSV_FORMAT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
-        writer.csv(f"{landing_root}/{name}")
+    tables = (customers, invent_accounts(customers, today), invent_ledger(customers, today))
+    for entity, rows in zip(ENTITIES, tables, strict=True):
+        writer = rows.select(entity.schema.names).write.options(**CSV_FORMAT)
+        writer.option("timestampNTZFormat", _TIME_FORMAT).csv(f"{landing_root}/{entity.name}")
 
 
 def invent_customers(spark: SparkSession, count: int, today: date, seed: int = 0) -> DataFrame:
@@ -70,15 +67,13 @@ def invent_accounts(customers: DataFrame, today: date) -> DataFrame:
     )
 
 
-def invent_transactions(
-    accounts: DataFrame, today: date, per_account: int = TRANSACTIONS_PER_ACCOUNT
-) -> DataFrame:
-    """Transactions in the year before ``today`` for each ``account_id``."""
-    key = "transaction_id"
+def invent_ledger(customers: DataFrame, today: date) -> DataFrame:
+    """Transactions of the year before ``today``, each with its account from ``invent_accounts``."""
+    key, accounts = "transaction_id", invent_accounts(customers, today)
     ago = F.make_dt_interval(secs=_draw(key, "time", 365 * _DAY_SECONDS) + 1)
-    return _children(accounts, "account_id", F.lit(per_account), key).select(
+    return _children(accounts, "account_id", F.lit(TRANSACTIONS_PER_ACCOUNT), key).select(
         key,
-        "account_id",
+        *accounts.columns,
         _money(key, *AMOUNT_RANGE).alias("amount"),
         _choice(key, "type", (DEBIT, CREDIT)).alias("transaction_type"),
         (time_literal(today) - ago).alias("transaction_date"),
@@ -86,8 +81,8 @@ def invent_transactions(
 
 
 def _children(parents: DataFrame, parent_key: str, how_many: Column, key: str) -> DataFrame:
-    numbers = F.explode(F.sequence(F.lit(1), how_many)).alias("number")
-    numbered = parents.where(F.col(parent_key).isNotNull()).select(parent_key, numbers)
+    numbers = F.explode(F.sequence(F.lit(1), how_many))
+    numbered = parents.where(F.col(parent_key).isNotNull()).withColumn("number", numbers)
     return numbered.withColumn(key, _child_id(F.col(parent_key), "number"))
 
 

@@ -3,9 +3,10 @@
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import ENTITIES, Entity
@@ -13,14 +14,18 @@ from ledgerloom.functions.times import day_of
 from ledgerloom.operators.changes import Merge, incoming, stored, taking
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import silver
+from ledgerloom.session import in_parallel
 from ledgerloom.sources import landing
 from ledgerloom.sources.history import Commit
 from ledgerloom.sources.lake import Lake
+from ledgerloom.sources.tables import is_large
 
 log = logging.getLogger(__name__)
 
 
 class CleaningReport(NamedTuple):
+    """What a silver run did with one table, ``written`` or ``skipped``, and where its rows went."""
+
     table_name: str
     status: str
     bronze_rows: int = 0
@@ -31,17 +36,18 @@ class CleaningReport(NamedTuple):
 
 def run_silver(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> list[CleaningReport]:
     """Rebuild each entity's silver table from bronze. A missing bronze table is skipped."""
-    return [_clean_table(lake, entity) for entity in entities]
+    return in_parallel(lake.spark, (partial(_clean_table, lake, entity) for entity in entities))
 
 
 def write_silver(lake: Lake, entity: Entity, bronze: DataFrame) -> Commit:
     """Replace an entity's silver table by the clean rows of ``bronze``."""
-    rows = silver.standardized(silver.survivors(bronze, entity), entity)
-    if entity.event_time:
-        rows = rows.withColumn("_day", day_of(entity.event_time))
-        rows = rows.hint("rebalance", "_day").drop("_day")
+    needs_layout = entity.event_time and is_large(lake.spark, bronze.count())
     return lake.silver(entity.name).overwrite(
-        rows, where=silver.is_accepted(entity), replace_schema=True, notes={"keys": F.count("*")}
+        silver.standardized(silver.survivors(bronze, entity), entity),
+        where=silver.is_accepted(entity),
+        replace_schema=True,
+        cluster_by=_event_day(entity) if needs_layout else None,
+        notes={"keys": F.count("*")},
     )
 
 
@@ -49,7 +55,8 @@ def merge_bronze_rows(lake: Lake, entity: Entity, bronze: DataFrame) -> Commit:
     """Apply resends, corrections and voids to silver, in whatever order they come.
 
     Invalid rows are quarantined. They also compete with later arrivals from there, which is what
-    keeps an older copy from reviving a record that a newer one has voided.
+    keeps an older copy from reviving a record that a newer one has voided. After a full rebuild,
+    only rows loaded since then should be merged.
     """
     invalid = lake.quarantine(f"invalid_{entity.name}")
     copies = bronze
@@ -57,10 +64,15 @@ def merge_bronze_rows(lake: Lake, entity: Entity, bronze: DataFrame) -> Commit:
         keys = bronze.select(entity.key).distinct()
         voids = lookup(invalid.read(), keys, entity.key, "semi", nulls_match=True)
         copies = bronze.unionByName(voids.drop("reason"))
-    invalid.append(bronze.where(~entity.rule.passes()).withColumn("reason", entity.rule.reason()))
+    failing = bronze.where(~entity.rule.passes()).withColumn("reason", entity.rule.reason())
     source = silver.contenders(copies, entity)
     table = lake.silver(entity.name).ensure(source.schema)
-    return table.merge(source, silver.newer_copy_wins(entity))
+
+    def merge() -> Commit:
+        return table.merge(source, silver.newer_copy_wins(entity), cluster_by=_event_day(entity))
+
+    merged, _ = in_parallel(lake.spark, [merge, partial(invalid.append, failing)])
+    return merged
 
 
 def merge_deliveries(lake: Lake, landing_root: str, entity: Entity) -> Commit | None:
@@ -78,12 +90,21 @@ def merge_deliveries(lake: Lake, landing_root: str, entity: Entity) -> Commit |
     has_key = F.col(entity.key).isNotNull()
     reason = F.when(has_key, entity.rule.reason()).otherwise("missing_key")
     refused = landed.where(~has_key | ~entity.rule.passes()).withColumn("reason", reason)
-    lake.quarantine(f"landed_{entity.name}").insert_new(refused, records.columns)
+    quarantine = lake.quarantine(f"landed_{entity.name}")
+    set_aside = partial(quarantine.insert_new, refused, records.columns)
 
     sent, held = (F.struct(*map(side, records.columns)) for side in (incoming, stored))
     whole_row = taking(*landed.columns)
     rules = Merge([entity.key], update=whole_row, insert=whole_row, update_when=sent != held)
-    return lake.silver(entity.name).merge(silver.clean(landed.where(has_key), entity), rules)
+    source = silver.clean(landed.where(has_key), entity)
+    merge = partial(lake.silver(entity.name).merge, source, rules, cluster_by=_event_day(entity))
+
+    merged, _ = in_parallel(lake.spark, [merge, set_aside])
+    return merged
+
+
+def _event_day(entity: Entity) -> Column | None:
+    return day_of(entity.event_time) if entity.event_time else None
 
 
 def _clean_table(lake: Lake, entity: Entity) -> CleaningReport:

@@ -1,12 +1,15 @@
 """Maintenance of the dimensional model in gold."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import IntegrityError
-from ledgerloom.operators.frames import union_all
 from ledgerloom.plans import dimensions
 from ledgerloom.plans.dimensions import ACCOUNT, CUSTOMER, Dimension
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.history import Commit
 from ledgerloom.sources.lake import Lake
 
@@ -24,19 +27,20 @@ def load_dimension(lake: Lake, dimension: Dimension, rows: DataFrame) -> Commit:
     return table.merge(dimension.changes(current, rows, greatest_key), dimension.upsert())
 
 
-def run_star(lake: Lake, customers: DataFrame, accounts: DataFrame, postings: DataFrame) -> None:
-    """Load the dimensions, rebuild the facts, and check that every fact finds its members."""
-    load_dimension(lake, CUSTOMER, customers)
-    load_dimension(lake, ACCOUNT, accounts)
+def run_star(lake: Lake, customers: DataFrame, accounts: DataFrame, postings: DataFrame) -> Commit:
+    """Load the dimensions and rebuild the facts, which are published only if all keys resolve."""
+    loads = ((CUSTOMER, customers), (ACCOUNT, accounts))
+    in_parallel(lake.spark, (partial(load_dimension, lake, *load) for load in loads))
     members = {each.key: lake.gold(each.table).read() for each in (ACCOUNT, CUSTOMER)}
-    lake.gold(FACTS).overwrite(dimensions.posting_facts(postings, *members.values()))
-    facts = lake.gold(FACTS).read()
-    lake.gold(DATES).overwrite(dimensions.calendar(facts))
-    members["date_key"] = lake.gold(DATES).read()
-
-    dangling = union_all(dimensions.dangling_keys(facts, rows, key) for key, rows in members.items())
-    if example := dangling.first():
-        raise IntegrityError(f"{FACTS} has {example.key} {example.value}, which its dimension lacks")
+
+    def add_dates_and_check(_commit: Commit, facts: DataFrame) -> None:
+        dates = lake.gold(DATES)
+        dates.overwrite(dimensions.calendar(facts))
+        if lost := dimensions.dangling_keys(facts, {**members, "date_key": dates.read()}).first():
+            raise IntegrityError(f"{FACTS} has {lost.key} {lost.value}, which its dimension lacks")
+
+    table = replace(lake.gold(FACTS), audit=add_dates_and_check)
+    return table.overwrite(dimensions.posting_facts(postings, *members.values()))
 
 
 def read_star(lake: Lake) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks that what is written to the lake reads back unchanged."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.errors import IntegrityError
@@ -17,8 +19,10 @@ def check_storage(lake: Lake) -> Commit:
 
 
 def overwrite_verified(table: VersionedTable, rows: DataFrame) -> Commit:
-    """Overwrite a table, keeping its schema, and compare every stored row with the input."""
-    commit = table.overwrite(rows)
-    if not unequal_rows(rows, table.read(commit.version)).isEmpty():
-        raise IntegrityError(f"version {commit.version} of {table.path} reads back differently")
-    return commit
+    """Overwrite a table, keeping its schema. It is committed only if every row reads back equal."""
+
+    def compare(commit: Commit, written: DataFrame) -> None:
+        if not unequal_rows(rows, written).isEmpty():
+            raise IntegrityError(f"version {commit.version} of {table.path} reads back differently")
+
+    return replace(table, audit=compare).overwrite(rows)

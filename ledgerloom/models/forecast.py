@@ -30,7 +30,8 @@ def forecast_volume(
     known = F.when(day < 0, F.col("count"))
     factor = F.try_divide(F.avg(known).over(of_weekday), F.avg(known).over(of_type))
     level = F.try_divide(known, F.col("factor"))
-    trend = F.regr_intercept(level, day).over(of_type) + F.regr_slope(level, day).over(of_type) * day
+    slope = F.regr_slope(level, day).over(of_type)
+    trend = F.regr_intercept(level, day).over(of_type) + slope * day
     return (
         series.withColumn("factor", factor)
         .select(

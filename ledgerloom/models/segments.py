@@ -34,7 +34,8 @@ def segment_customers(
         return active.withColumn("segment", F.lit(0))
 
     logs = {f"scaled_{name}": F.log1p(name) for name in TRAITS}
-    spreads = active.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs.values())).first()
+    moments = (F.struct(F.avg(log), F.stddev_pop(log)) for log in logs.values())
+    spreads = active.agg(*moments).first()
     scaled = {
         name: (log - mean) / deviation if deviation else F.lit(0.0)
         for (name, log), (mean, deviation) in zip(logs.items(), spreads, strict=True)
@@ -42,5 +43,5 @@ def segment_customers(
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(
         active.withColumns(scaled)
     )
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).select(*active.columns, "segment")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return k_means.fit(points).transform(points).select(*active.columns, "segment")

@@ -9,7 +9,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import lookup
 
 ACTION = "_action"
@@ -65,64 +67,75 @@ def update_rows(target: DataFrame, condition: Column, values: Mapping[str, Colum
     return target.withColumns({**assigned, ACTION: F.when(condition, UPDATED).otherwise(COPIED)})
 
 
-def merge_rows(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
-    """Apply ``rules`` as a left join for the target's rows and an anti join for the new ones.
+def merge_rows(
+    target: DataFrame, source: DataFrame, rules: Merge, *, small_source: bool = False
+) -> DataFrame:
+    """Pair the target's rows with the source's by key, and apply ``rules`` to each pair.
 
-    A single full outer join would always shuffle the target and could not split a hot key. In
-    this form Spark broadcasts a source that it measures to be small, and the target stays put.
+    ``small_source`` picks a plan that leaves the target unshuffled if Spark can broadcast the
+    source. The rows are the same either way.
     """
-    merged = _matched_rows(target, source, rules)
-    return merged.unionByName(_new_rows(target, source, rules)) if rules.insert else merged
+    pair_up = _pairs_in_place if small_source else _shuffled_pairs
+    pairs = pair_up(
+        target.selectExpr("struct(*) AS stored"), source.selectExpr("struct(*) AS incoming"), rules
+    )
+
+    is_wanted = _or_always(rules.insert_when) if rules.insert else F.lit(False)
+    action = F.when(F.isnull("incoming"), COPIED).when(F.isnull("stored"), INSERTED)
+    if rules.delete_when is not None:
+        action = action.when(rules.delete_when, DELETED)
+    if rules.update:
+        action = action.when(_or_always(rules.update_when), UPDATED)
+    is_updated, is_inserted = F.col(ACTION) == UPDATED, F.col(ACTION) == INSERTED
+
+    def value(column: StructField) -> Column:
+        result = stored(column.name)
+        for applies, values in ((is_updated, rules.update), (is_inserted, rules.insert)):
+            if column.name in values:
+                new = values[column.name].cast(column.dataType.simpleString())
+                result = F.when(applies, new).otherwise(result)
+        return result.alias(column.name)
+
+    return (
+        pairs.where(F.isnotnull("stored") | is_wanted)
+        .withColumn(ACTION, action.otherwise(COPIED))
+        .select(*map(value, target.schema), ACTION)
+    )
 
 
-def ambiguous_keys(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
-    """The target's keys that several source rows match."""
-    repeated = source.groupBy(*rules.keys).count().where(F.col("count") > 1)
-    return lookup(target.select(*rules.keys), repeated, rules.keys, nulls_match=rules.nulls_match)
+def matches(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
+    """The target's rows that the source matches, each with its number of ``source_rows``."""
+    offered = source.groupBy(*rules.keys).agg(F.count("*").alias("source_rows"))
+    return lookup(target, offered, rules.keys, nulls_match=rules.nulls_match)
 
 
 def replace_groups(target: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
-    """Delete the target's rows whose key is listed in ``groups``, and insert ``rows``."""
-    doomed = marked(groups.distinct(), DELETED)
-    earlier = lookup(target, doomed, groups.columns, "left", nulls_match=True)
+    """Delete the target's rows whose key is among the distinct ``groups``; insert ``rows``."""
+    earlier = lookup(target, marked(groups, DELETED), groups.columns, "left", nulls_match=True)
     return earlier.fillna({ACTION: COPIED}).unionByName(marked(rows, INSERTED))
 
 
-def _matched_rows(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
-    same_key = [
-        stored(key).eqNullSafe(incoming(key)) if rules.nulls_match else stored(key) == incoming(key)
-        for key in rules.keys
-    ]
-    present = source.withColumn("_is_match", F.lit(True))
-    joined = target.alias("stored").join(present.alias("incoming"), same_key, "left")
+def _shuffled_pairs(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
+    """A full outer join. Rows whose null key can match nothing are salted, as they may be many."""
 
-    action = F.when(F.col("_is_match").isNull(), COPIED)
-    if rules.delete_when is not None:
-        action = action.when(rules.delete_when, DELETED)
-    if rules.update:
-        action = action.when(_or_always(rules.update_when), UPDATED)
-    is_updated = F.col(ACTION) == UPDATED
+    def salt(side: str) -> Column:
+        lacks_key = " OR ".join(f"{side}.`{key}` IS NULL" for key in rules.keys)
+        return F.expr(f"if({lacks_key}, hash({side}), 0)")
 
-    def value(name: str) -> Column:
-        if name not in rules.update:
-            return stored(name)
-        new = rules.update[name].cast(target.schema[name].dataType)
-        return F.when(is_updated, new).otherwise(stored(name)).alias(name)
+    same_salt = [] if rules.nulls_match else [salt("stored") == salt("incoming")]
+    return target.join(source, [*_same_key(rules), *same_salt], "full")
 
-    decided = joined.withColumn(ACTION, action.otherwise(COPIED))
-    return decided.select(*map(value, target.columns), ACTION)
 
+def _pairs_in_place(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
+    """The same pairs from three joins that, unlike a full outer join, can be broadcast."""
+    same_key = _same_key(rules)
+    unmatched = source.join(target.join(source, same_key, "semi"), same_key, "anti")
+    return union_all([target.join(source, same_key, "left"), unmatched])
 
-def _new_rows(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
-    known = target.select(*rules.keys)
-    unmatched = lookup(source, known, rules.keys, "anti", nulls_match=rules.nulls_match)
-    null = F.lit(None)
-    values = (
-        rules.insert.get(column.name, null).cast(column.dataType).alias(column.name)
-        for column in target.schema
-    )
-    wanted = unmatched.alias("incoming").where(_or_always(rules.insert_when))
-    return marked(wanted.select(*values), INSERTED)
+
+def _same_key(rules: Merge) -> list[Column]:
+    equals = "<=>" if rules.nulls_match else "="
+    return [F.expr(f"stored.`{key}` {equals} incoming.`{key}`") for key in rules.keys]
 
 
 def _or_always(condition: Column | None) -> Column:

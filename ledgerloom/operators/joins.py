@@ -28,7 +28,9 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not nulls_match:
-        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+        has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+        table = table.where(has_key)
+        rows = rows.where(has_key) if how in ("inner", "semi") else rows
     aliases = {key: f"_looked_up_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

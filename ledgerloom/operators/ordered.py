@@ -10,7 +10,7 @@ once, and the sample affects only how evenly the work is spread, never the resul
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
@@ -18,7 +18,7 @@ from ledgerloom.session import shuffle_partitions
 
 # Overrides the slice size, which is otherwise a quarter of an average shuffle partition.
 SLICE_SETTING = "spark.ledgerloom.sliceRows"
-MIN_SLICE_ROWS = 100
+MIN_SLICE_ROWS = 20_000
 # Bounds the sample, the list of cuts and the per-slice table, whatever the size of the input.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 20
@@ -46,7 +46,8 @@ class Measure:
 
 def running_sum(value: Column | str) -> Measure:
     """The sum up to and including this row, 0 if there is no value yet."""
-    return _running(F.sum, value, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
+    value = F.zeroifnull(value)
+    return _running(F.sum, value, lambda own, carried: own + F.zeroifnull(carried))
 
 
 def running_max(value: Column | str) -> Measure:
@@ -98,6 +99,8 @@ def scan_in_order(
 
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     scanned = sliced.withColumns({name: m.within(in_slice) for name, m in measures.items()})
+    if not cut_groups:
+        return scanned.drop(_SLICE)
 
     in_group = Window.partitionBy(*keys).orderBy(_SLICE)
     carried = {name: f"_carried_{name}" for name in measures}
@@ -140,7 +143,12 @@ def _slice_large_groups(
 ) -> tuple[DataFrame, list[int]]:
     """The rows with their slice number, and the hashes of the groups that were cut."""
     place = F.struct(*keys, *order)
-    slice_rows = _slice_rows(rows)
+    total = rows.count()
+    slice_rows = _slice_rows(rows.sparkSession, total)
+    sliced, number = rows.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
+    if total <= slice_rows:
+        return sliced, []
+
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     chosen = (
         rows.select(*keys, *order)
@@ -157,7 +165,6 @@ def _slice_large_groups(
     cuts = rows.sparkSession.createDataFrame(fetched, chosen.schema).select("cuts").scalar()
 
     # A row's slice is the number of cuts before it, found by binary search.
-    sliced, number = rows.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
     for bit in reversed(range(len(fetched["cuts"][0]).bit_length())):
         step = 1 << bit
         is_beyond = F.get(cuts, number + (step - 1)) < place
@@ -165,7 +172,6 @@ def _slice_large_groups(
     return sliced, fetched["groups"][0].as_py()
 
 
-def _slice_rows(rows: DataFrame) -> int:
-    spark, total = rows.sparkSession, rows.count()
+def _slice_rows(spark: SparkSession, total: int) -> int:
     usual = max(total // (4 * shuffle_partitions(spark)), MIN_SLICE_ROWS)
     return max(int(spark.conf.get(SLICE_SETTING, str(usual))), total // MAX_SLICES, 1)

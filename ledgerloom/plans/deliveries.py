@@ -10,7 +10,6 @@ from ledgerloom.entities import ENTITIES, Entity
 from ledgerloom.functions.csv import field_at, is_well_quoted, split_fields
 from ledgerloom.functions.parsing import WHOLE_NUMBER, as_date, as_number, as_timestamp, as_type
 from ledgerloom.operators.frames import with_column_once
-from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.landing import FILE, Deliveries
 
 # One bit per candidate type, narrowest first.
@@ -119,9 +118,8 @@ def records_with_added_fields(
 
 
 def _split_records(deliveries: Deliveries, entity: Entity) -> DataFrame:
-    """The entity's records with their ``fields`` and their file's header ``names``."""
-    in_folder = F.col("folder") == entity.name
-    records = lookup(deliveries.records.where(in_folder), deliveries.headers.where(in_folder), FILE)
+    """The entity's records with their ``fields``."""
+    records = deliveries.records.where(F.col("folder") == entity.name)
     return with_column_once(records, "fields", split_fields(F.col("line_text")))
 
 

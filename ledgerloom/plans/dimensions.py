@@ -1,5 +1,6 @@
 """The dimensional model: a posting fact table with date, account and customer dimensions."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -59,10 +60,16 @@ class Dimension:
 
 
 ACCOUNT = Dimension(
-    "dim_account", "account_id", "account_key", ("customer_id", "account_type", "opened_at")
+    table="dim_account",
+    natural_key="account_id",
+    key="account_key",
+    attributes=("customer_id", "account_type", "opened_at"),
 )
 CUSTOMER = Dimension(
-    "dim_customer", "customer_id", "customer_key", ("first_name", "last_name", "email", "created_at")
+    table="dim_customer",
+    natural_key="customer_id",
+    key="customer_key",
+    attributes=("first_name", "last_name", "email", "created_at"),
 )
 
 
@@ -98,10 +105,11 @@ def calendar(facts: DataFrame) -> DataFrame:
     )
 
 
-def dangling_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The values of a fact column that have no row in their dimension."""
-    missing = facts.select(key).distinct().join(dimension, key, "anti")
-    return missing.select(F.lit(key).alias("key"), F.col(key).cast("bigint").alias("value"))
+def dangling_keys(facts: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``key`` column and ``value`` in the facts that the dimension of that key lacks."""
+    used = facts.unpivot([], list(members), "key", "value").distinct()
+    known = union_all(rows.unpivot([], key, "key", "value") for key, rows in members.items())
+    return used.join(known, ["key", "value"], "anti")
 
 
 def described_facts(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import Entity
+from ledgerloom.functions.text import folded
 from ledgerloom.functions.times import HOUR, day_of, micros
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import silver
@@ -33,16 +34,26 @@ def orphans(rows: DataFrame, key: str, parent_bronze: DataFrame, parent: Entity)
     )
 
 
-def with_parent_flag(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The rows with ``has_parent``: whether ``parents`` holds their value of ``key``."""
-    present = parents.select(key, F.lit(True).alias("has_parent"))
-    return lookup(rows, present, key, "left").fillna({"has_parent": False})
+def missing_parents(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key``, null included, that ``rows`` hold and ``parents`` lack."""
+    return rows.select(key).distinct().join(parents.select(key), key, "anti")
+
+
+def key_repairs(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Orphaned ids that differ from exactly one parent's id only in case or outer spaces."""
+    orphaned = rows.groupBy(key).count().join(parents.select(key), key, "anti")
+    spellings = parents.groupBy(folded(key).alias("spelling")).agg(
+        F.min(key).alias("suggested_key"), F.count("*").alias("parents")
+    )
+    return orphaned.join(spellings.where("parents = 1"), folded(key) == F.col("spelling")).select(
+        F.col(key).alias("parent_key"), "suggested_key", F.col("count").alias("orphan_rows")
+    )
 
 
 def timeline_violations(
     customers: DataFrame, accounts: DataFrame, transactions: DataFrame
 ) -> DataFrame:
-    """Accounts older than their owner, and transactions before their account or after their load."""
+    """Accounts older than their owner; transactions before their account or after their load."""
 
     def check(rule: str, key: str, day: Column, limit: Column, is_broken: Column) -> Column:
         fields = {"rule": F.lit(rule), "row_key": F.col(key), "row_date": day, "limit_date": limit}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import LINEAGE, TRANSACTIONS, Entity
+from ledgerloom.functions.parsing import as_number
 from ledgerloom.functions.times import day_of
 from ledgerloom.operators.frames import union_all, with_column_once
 from ledgerloom.operators.survivors import flag_latest
@@ -11,6 +12,10 @@ from ledgerloom.plans import silver
 
 # The nightly load brings a day's transactions on the following day.
 ON_TIME_DAYS = 1
+# A night's load is compared with the same weekday of this many earlier weeks, and is unusual if it
+# is this many times larger or smaller than their mean.
+USUAL_LOAD_WEEKS = 4
+UNUSUAL_LOAD_FACTOR = 2
 
 
 def rejections(bronze: DataFrame, entity: Entity) -> DataFrame:
@@ -121,3 +126,60 @@ def arrival_lags(bronze: DataFrame) -> DataFrame:
             F.min(F.when(F.col("covers_p95"), lag)).alias("p95_lag_days"),
         )
     )
+
+
+def load_calendar(bronze: DataFrame) -> DataFrame:
+    """Every day from the first load to the last, with its rows and whether that many are usual.
+
+    A delivery that never came or was cut short leaves no bad rows for other checks to find.
+    """
+    loads = bronze.groupBy(day_of("ingestion_timestamp").alias("load_date")).count()
+    span = loads.agg(F.sequence(F.min("load_date"), F.max("load_date")).alias("days"))
+    days = span.select(F.explode("days").alias("load_date")).join(loads, "load_date", "left")
+    # The window sees one row per day.
+    same_weekday = Window.partitionBy(F.weekday("load_date")).orderBy("load_date")
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    status = (
+        F.when(rows == 0, "missing")
+        .when(rows * UNUSUAL_LOAD_FACTOR < usual, "low")
+        .when(rows > usual * UNUSUAL_LOAD_FACTOR, "high")
+        .otherwise("usual")
+    )
+    return (
+        days.select("load_date", F.zeroifnull("count").alias("row_count"))
+        .withColumn("usual_rows", F.avg(rows).over(same_weekday.rowsBetween(-USUAL_LOAD_WEEKS, -1)))
+        .withColumn("status", status)
+    )
+
+
+def corrections(bronze: DataFrame) -> DataFrame:
+    """Transactions whose newest copy says something else than their first, and in what way.
+
+    Only the two ends of each id's history are kept, so any number of resends is reduced before
+    the shuffle. An amount that was merely spelled differently is no correction.
+    """
+    copy = F.struct(*LINEAGE, *TRANSACTIONS.schema.names[1:])
+    ends = (
+        bronze.where("transaction_id IS NOT NULL")
+        .groupBy("transaction_id")
+        .agg(F.min(copy).alias("old"), F.max(copy).alias("new"))
+        .where("old != new")
+        .withColumns({f"{end}_amount": as_number(F.col(f"{end}.amount")) for end in ("old", "new")})
+    )
+    was_valid, is_valid = F.expr("(old_amount > 0) IS TRUE"), F.expr("(new_amount > 0) IS TRUE")
+    correction = (
+        F.when(~is_valid, F.when(was_valid, "voided"))
+        .when(~was_valid, "repaired")
+        .when(F.expr("old_amount != new_amount"), "amount")
+        .when(F.expr("old.account_id IS DISTINCT FROM new.account_id"), "account")
+        .when(F.expr("old.transaction_date IS DISTINCT FROM new.transaction_date"), "date")
+        .when(F.expr("old.transaction_type IS DISTINCT FROM new.transaction_type"), "type")
+    )
+    return ends.select(
+        "transaction_id",
+        correction.alias("correction"),
+        "old_amount",
+        "new_amount",
+        F.col("old.ingestion_timestamp").alias("first_loaded_at"),
+        F.col("new.ingestion_timestamp").alias("last_loaded_at"),
+    ).where("correction IS NOT NULL")

@@ -2,5 +2,5 @@
 
 They all take ``(spark, data_dir)``. Those that write tables do so in a temporary lake under the
 cluster's checkpoint folder. The ``.sql`` file beside a query states the same result in plain
-DuckDB SQL; see ``statements``.
+DuckDB SQL; see the module ``sql``.
 """

@@ -4,6 +4,7 @@ import logging
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from ledgerloom.entities import ACCOUNTS, CUSTOMERS, LINEAGE, TRANSACTIONS
 from ledgerloom.errors import AmbiguousMergeError
 from ledgerloom.functions.times import time_literal
 from ledgerloom.jobs import feeds
-from ledgerloom.jobs.gold import CUSTOMER_360, DAILY_MOVEMENTS, refresh
+from ledgerloom.jobs.gold import CUSTOMER_360, DAILY_MOVEMENTS, refresh, restate
 from ledgerloom.jobs.silver import merge_bronze_rows, merge_deliveries, write_silver
 from ledgerloom.operators.compare import side_by_side
 from ledgerloom.plans import customer_feed
 from ledgerloom.queries.inputs import Inputs, refused
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.history import Commit
 from ledgerloom.sources.lake import Lake
 
@@ -43,12 +45,12 @@ def customer_batches_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     table, feed = inputs.stored_silver(CUSTOMERS), inputs.customer_feed()
     interrupted = min(INTERRUPTED_BATCH, feed.select("batch_no").distinct().count())
 
-    def interrupt(commit: Commit) -> None:
+    def interrupt(commit: Commit, _written: DataFrame) -> None:
         if commit.version == interrupted:
             raise InterruptedError(f"version {commit.version} is written but not committed")
 
     with suppress(InterruptedError):
-        feeds.load_customer_batches(replace(table, before_commit=interrupt), feed)
+        feeds.load_customer_batches(replace(table, audit=interrupt), feed)
     feeds.load_customer_batches(table, feed)
     return table.read().withColumn("version", F.lit(table.current().version).cast("bigint"))
 
@@ -120,7 +122,7 @@ def gold_daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     write_silver(lake, TRANSACTIONS, bronze.where(is_early))
     old = refresh(lake, DAILY_MOVEMENTS)
     merge_bronze_rows(lake, TRANSACTIONS, bronze.where(~is_early))
-    new = refresh(lake, DAILY_MOVEMENTS)
+    new = restate(lake, DAILY_MOVEMENTS)
 
     mart, keys = lake.gold(DAILY_MOVEMENTS.name), ["movement_date", "transaction_type"]
     figures = ["daily_total_amount", "transaction_count"]
@@ -135,13 +137,17 @@ def gold_customer_360_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     lake = inputs.lake_with_silver(CUSTOMERS, ACCOUNTS)
     old = refresh(lake, CUSTOMER_360)
-    feeds.load_customer_feed(lake.silver(CUSTOMERS.name), inputs.customer_feed())
-    feeds.apply_account_changes(lake, inputs.account_feed())
+    loads = [
+        partial(feeds.load_customer_feed, lake.silver(CUSTOMERS.name), inputs.customer_feed()),
+        partial(feeds.apply_account_changes, lake, inputs.account_feed()),
+    ]
+    in_parallel(spark, loads)
     while refresh(lake, CUSTOMER_360):
         log.info("silver had changed; checking again")
 
     mart, figures = lake.gold(CUSTOMER_360.name), ["email", "total_balance", "number_of_accounts"]
-    states = (rows.where("customer_id IS NOT NULL") for rows in (mart.read(old.version), mart.read()))
+    versions = (old.version, mart.current().version)
+    states = (mart.read(version).where("customer_id IS NOT NULL") for version in versions)
     return (
         side_by_side(*states, ["customer_id"], figures)
         .where("new IS NOT NULL")

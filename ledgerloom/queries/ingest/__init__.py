@@ -1,19 +1,26 @@
 """Files in and files out: loading bronze, checking deliveries, and exporting."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Entity
+from ledgerloom.errors import SchemaMismatchError
 from ledgerloom.functions.times import as_instant
-from ledgerloom.jobs import bronze, exports
+from ledgerloom.jobs import bronze, exports, sandbox
 from ledgerloom.jobs.bronze import Source
 from ledgerloom.operators.frames import small_frame
 from ledgerloom.plans import deliveries
-from ledgerloom.queries.inputs import Inputs
+from ledgerloom.queries.inputs import Inputs, refused
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.landing import Deliveries
 from ledgerloom.sources.scratch import scratch_folder
 
+SANDBOX_TODAY = date(2026, 1, 1)
+
 
 def bronze_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a bronze run whose list also names cards, a source that has not arrived."""
@@ -44,10 +51,13 @@ def bronze_append_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the bronze ledger after the waiting ones were offered to it twice."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
     table = lake.bronze(TRANSACTIONS.name)
-    table.overwrite(inputs.bronze(TRANSACTIONS))
-    landing_root = inputs.landing_zone([TRANSACTIONS.name])
+    store_history = partial(table.overwrite, inputs.bronze(TRANSACTIONS))
+    land_files = partial(inputs.landing_zone, [TRANSACTIONS.name])
+    _, landing_root = in_parallel(spark, [store_history, land_files])
     for _ in range(2):
         bronze.append_new_deliveries(lake, landing_root, Source.of(TRANSACTIONS))
+    with refused(SchemaMismatchError, table):
+        table.append(inputs.bronze(ACCOUNTS))
     return bronze.loaded_files(table, TRANSACTIONS.key)
 
 
@@ -88,6 +98,11 @@ def export_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_postings(Inputs(spark, data_dir).postings(), scratch_folder(spark))
 
 
+def sandbox_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invented accounts and transactions for every clean customer, to stock a test system."""
+    return sandbox.invent_ledger(Inputs(spark, data_dir).customers(), SANDBOX_TODAY)
+
+
 def _loaded(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     lake, landing_root = Lake.temporary(spark), Inputs(spark, data_dir).landing_zone([entity.name])
     bronze.run_bronze(lake, landing_root, [Source.of(entity)])

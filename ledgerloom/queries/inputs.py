@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from ledgerloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Ent
 from ledgerloom.errors import IntegrityError
 from ledgerloom.jobs.silver import write_silver
 from ledgerloom.plans import ledger, marts, silver
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.extracts import Extracts
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.landing import unpack_lines
@@ -49,15 +51,17 @@ class Inputs(Extracts):
     def lake_with_bronze(self) -> Lake:
         """A lake whose bronze tables are the extracts, which are not copied."""
         lake = Lake.temporary(self.spark)
-        for entity in ENTITIES:
+
+        def adopt(entity: Entity) -> None:
             lake.bronze(entity.name).adopt(self.bronze_path(entity), entity.bronze_schema)
+
+        in_parallel(self.spark, (partial(adopt, entity) for entity in ENTITIES))
         return lake
 
     def lake_with_silver(self, *entities: Entity) -> Lake:
         """A lake with the silver tables of these entities as version 0."""
         lake = Lake.temporary(self.spark)
-        for entity in entities:
-            write_silver(lake, entity, self.bronze(entity))
+        in_parallel(self.spark, (partial(write_silver, lake, e, self.bronze(e)) for e in entities))
         return lake
 
     def stored_silver(self, entity: Entity) -> VersionedTable:

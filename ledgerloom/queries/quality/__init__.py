@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
+from ledgerloom.entities import ACCOUNTS, ENTITIES, PARENTS, TRANSACTIONS, Entity
 from ledgerloom.jobs.quality import REJECTED_ROWS, enforce_integrity, quarantine_rejections
 from ledgerloom.operators.frames import stack_labelled
 from ledgerloom.operators.profile import profile_columns
@@ -40,12 +40,24 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean accounts without a clean customer, and clean transactions without a clean account."""
     inputs = Inputs(spark, data_dir)
     orphans = {
-        child.name: integrity.orphans(inputs.silver(child), child.key, inputs.bronze(parent), parent)
-        for child, parent in ((ACCOUNTS, CUSTOMERS), (TRANSACTIONS, ACCOUNTS))
+        child.name: integrity.orphans(
+            inputs.silver(child), child.key, inputs.bronze(parent), parent
+        )
+        for child, parent in PARENTS
     }
     return stack_labelled(orphans, "table_name")
 
 
+def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphaned ids that are only padded or in other case, each with the id it probably means."""
+    inputs = Inputs(spark, data_dir)
+    repairs = {
+        child.name: integrity.key_repairs(inputs.silver(child), inputs.silver(parent), parent.key)
+        for child, parent in PARENTS
+    }
+    return stack_labelled(repairs, "table_name")
+
+
 def silver_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions left in silver once orphans are removed, each with its customer."""
     lake = Inputs(spark, data_dir).lake_with_silver(*ENTITIES)
@@ -66,6 +78,16 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_lags(Inputs(spark, data_dir).bronze(TRANSACTIONS))
 
 
+def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's nightly loads, marking those that are missing or of an unusual size."""
+    return _per_entity(spark, data_dir, lambda bronze, _: quality.load_calendar(bronze))
+
+
+def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that a later copy voided, repaired or changed: the causes of restatements."""
+    return quality.corrections(Inputs(spark, data_dir).bronze(TRANSACTIONS))
+
+
 def timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows whose dates contradict their parent's or their own load time."""
     inputs = Inputs(spark, data_dir)

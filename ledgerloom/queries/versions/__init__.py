@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def overwrite_keep_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver accounts after a refused overwrite with text balances, and one with funded accounts."""
+    """The funded accounts, stored in a table that has refused an overwrite with text balances."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
     check_storage(lake)
     table = lake.silver(ACCOUNTS.name)

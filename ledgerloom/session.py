@@ -1,9 +1,14 @@
 """The Spark session that the command line uses. The library itself runs on any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on an account or a customer count on adaptive execution to split hot keys.
@@ -28,3 +33,17 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Start independent jobs in order without waiting in between, and give their results.
+
+    The cluster then works on one table while another is in its last tasks or being committed. If
+    a job fails, the others finish before its error is raised.
+    """
+    jobs = list(jobs)
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.errors import ConcurrentCommitError, UnknownVersionError
+from ledgerloom.errors import ConcurrentCommitError, MissingTableError, UnknownVersionError
 from ledgerloom.sources.files import Location
 
 _LISTED = (
@@ -119,6 +119,8 @@ class History:
 
     def read(self) -> DataFrame:
         """One row per version, with its operation, row counts and the version it started from."""
+        if not self.versions():
+            raise MissingTableError(f"there is no table at {self._table_path}")
         commits = self._folder.spark.read.schema(_LISTED).json(self._folder.path)
         return commits.withColumn("read_version", F.nullif(F.col("version") - 1, F.lit(-1)))
 

@@ -7,8 +7,9 @@ A *delivery* is normally one file. A very large one can come in parts, as a fold
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,7 +19,9 @@ from ledgerloom.functions.parsing import as_type
 from ledgerloom.functions.times import time_literal
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import lookup
+from ledgerloom.session import in_parallel, shuffle_partitions
 from ledgerloom.sources.files import Location
+from ledgerloom.sources.scratch import materialize
 
 # Standard CSV: a quote is escaped by doubling it, and nothing is trimmed.
 CSV_FORMAT = {
@@ -27,7 +30,8 @@ CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-LINES_PER_PART = 500_000
+# The least and the most lines that unpack_lines gives to one task.
+PART_LINES = (25_000, 1_000_000)
 FILE = ["folder", "file_name"]
 
 _PARTS_FOLDER = "delivery"
@@ -78,8 +82,9 @@ def with_load_time(records: DataFrame, load_time: datetime) -> DataFrame:
 class Deliveries:
     """Delivered files before any parsing, for checks that run ahead of a load.
 
-    ``headers`` has folder, file_name and ``names``, the header's fields. ``records`` has folder,
-    file_name and ``line_text``. Blank lines are in neither.
+    ``headers`` has folder, file_name and ``names``, the header's fields. ``records`` has these
+    and ``line_text``. Blank lines are in neither. The headers are written out first, so that Spark
+    knows their size and need not shuffle the lines by file to join them.
     """
 
     headers: DataFrame
@@ -88,66 +93,73 @@ class Deliveries:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Deliveries":
         """From a table of lines: line_id, folder, file_name and line_text."""
-        filled = lines.where(_is_filled())
-        first = filled.groupBy(FILE).agg(F.min("line_id").alias("line_id"))
-        headers = filled.join(first, [*FILE, "line_id"], "semi")
-        records = lookup(filled, first.withColumnRenamed("line_id", "header_id"), FILE)
-        records = records.where(F.col("line_id") > F.col("header_id"))
-        return cls(_split_headers(headers), records.select(*FILE, "line_text"))
+        headers = _headers(lines.withColumnRenamed("line_id", "place"))
+        records = lookup(lines.where(_is_filled()), headers, FILE).where("line_id > place")
+        return cls(headers.drop("place"), records.select(*FILE, "names", "line_text"))
 
     @classmethod
     def from_files(
         cls, spark: SparkSession, landing_root: str, folders: Sequence[str]
     ) -> "Deliveries":
         """From those of the named sources that have arrived in a landing zone."""
-        headers, records = [], []
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+        lines, records = [], []
         for folder in folders:
             if path := find_source(spark, landing_root, folder):
                 file = (F.lit(folder).alias("folder"), _delivery_name().alias("file_name"))
-                headers.append(_first_lines(spark, path, file))
+                lines.append(_text_lines(spark, path).select(*file, "*", place.alias("place")))
                 records.append(_lines_after_header(spark, path).select(*file, "line_text"))
-        if not headers:
+        if not lines:
             raise FileNotFoundError(f"{landing_root} holds none of {list(folders)}")
-        return cls(_split_headers(union_all(headers)), union_all(records))
+        headers = _headers(union_all(lines)).drop("place")
+        return cls(headers, lookup(union_all(records), headers, FILE))
 
 
 def unpack_lines(
-    lines: DataFrame,
-    landing_root: str,
-    folders: Sequence[str],
-    lines_per_part: int = LINES_PER_PART,
+    lines: DataFrame, landing_root: str, folders: Sequence[str], part_lines: int | None = None
 ) -> None:
     """Lay a table of lines out as CSV deliveries, adding to what the landing zone holds.
 
-    No task writes more than about ``lines_per_part`` lines of a file: a longer file is dealt out
-    to several parts, each with the header and then its lines in ``line_id`` order.
+    A long file is dealt out to parts of about ``part_lines``, by default one task's fair share.
+    Each part has the header and then its lines in ``line_id`` order.
     """
-    for folder in folders:
-        own = lines.where(F.col("folder") == folder)
-        files = own.groupBy("file_name").agg(
-            F.min(F.when(_is_filled(), F.col("line_id"))).alias("header_id"),
-            F.ceil(F.count("*") / lines_per_part).alias("parts"),
-        )
-        parts = F.when(
-            F.col("line_id") == F.col("header_id"), F.sequence(F.lit(0), F.col("parts") - 1)
-        ).otherwise(F.array(F.pmod(F.xxhash64("line_id"), "parts")))
-        # CSV readers skip a line of tabs as blank; in quotes it stays the record that it is.
-        text = F.regexp_replace("line_text", r"^(?! *\z)[\x00-\x20]++\z", '"$0"')
-        placed = lookup(own, files, "file_name").select(
-            F.url_encode("file_name").alias(_PARTS_FOLDER),
-            F.explode(parts).alias("part"),
-            "line_id",
-            text.alias("line_text"),
-        )
+    spark, counted = lines.sparkSession, Observation()
+    header_id = F.min(F.when(_is_filled(), F.col("line_id")))
+    files = materialize(
+        lines.where(F.col("folder").isin(*folders))
+        .groupBy(FILE)
+        .agg(header_id.alias("header_id"), F.count("*").alias("lines"))
+        .observe(counted, F.zeroifnull(F.sum("lines")).alias("lines"))
+    )
+    least, most = PART_LINES
+    fair_share = min(max(counted.get["lines"] // shuffle_partitions(spark), least), most)
+    part_count = F.ceil(F.col("lines") / (part_lines or fair_share))
+    parts = F.when(F.expr("line_id = header_id"), F.sequence(F.lit(0), part_count - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("line_id"), part_count))
+    )
+    # CSV readers skip a line of tabs as blank; in quotes it stays the record that it is.
+    text = F.regexp_replace("line_text", r"^(?! *\z)[\x00-\x20]++\z", '"$0"')
+    placed = lookup(lines, files, FILE).select(
+        "folder",
+        F.url_encode("file_name").alias(_PARTS_FOLDER),
+        F.explode(parts).alias("part"),
+        "line_id",
+        text.alias("line_text"),
+    )
+
+    def write(folder: str) -> None:
         (
-            placed.repartition(_PARTS_FOLDER, "part")
+            placed.where(F.col("folder") == folder)
+            .repartition(_PARTS_FOLDER, "part")
             .sortWithinPartitions(_PARTS_FOLDER, "part", "line_id")
-            .drop("line_id")
+            .drop("folder", "line_id")
             .write.mode("append")
             .partitionBy(_PARTS_FOLDER, "part")
             .text(f"{landing_root}/{folder}")
         )
 
+    in_parallel(spark, (partial(write, folder) for folder in folders))
+
 
 def _delivery_name() -> Column:
     """The bare name of the delivery that a row was read from."""
@@ -163,22 +175,19 @@ def _is_filled() -> Column:
     return F.trim("line_text") != ""
 
 
-def _split_headers(first_lines: DataFrame) -> DataFrame:
-    without_byte_order_mark = F.regexp_replace("line_text", r"^\uFEFF", "")
-    return first_lines.select(*FILE, split_fields(without_byte_order_mark).alias("names"))
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file, the ``place`` of its first line that is not blank, and the ``names`` in it."""
+    first = F.min(F.struct("place", "line_text")).alias("first")
+    without_byte_order_mark = F.regexp_replace("first.line_text", r"^\uFEFF", "")
+    names = split_fields(without_byte_order_mark).alias("names")
+    first_lines = lines.where(_is_filled()).groupBy(FILE).agg(first)
+    return materialize(first_lines.select(*FILE, "first.place", names))
 
 
 def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line_text string").text(path, recursiveFileLookup=True)
 
 
-def _first_lines(spark: SparkSession, path: str, file: Sequence[Column]) -> DataFrame:
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = _text_lines(spark, path).select(*file, "line_text", place.alias("place"))
-    first = F.min_by("line_text", "place").alias("line_text")
-    return lines.where(_is_filled()).groupBy(FILE).agg(first)
-
-
 def _lines_after_header(spark: SparkSession, path: str) -> DataFrame:
     """The CSV reader drops the header; with no quote and an unused separator it splits nothing."""
     reader = spark.read.schema("line_text string").options(**CSV_FORMAT)

@@ -8,7 +8,7 @@ versions instead of being copied. A table has one writer at a time.
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property, wraps
@@ -25,18 +25,26 @@ from ledgerloom.operators.changes import ACTION, ACTIONS, COPIED, DELETED, INSER
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.history import Batch, Commit, History
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
-# Up to this many rows, rewriting a whole table costs less than finding the files that change.
-REWRITE_SETTING = "spark.ledgerloom.wholeRewriteRows"
-REWRITE_DEFAULT = 500_000
+# A table up to this size is a handful of files, and a change rewrites it whole. In a larger one it
+# pays to keep related rows together and to look for the files that a change touches.
+LARGE_SETTING = "spark.ledgerloom.largeTableRows"
+LARGE_DEFAULT = 5_000_000
+# A merge source up to this size is likely to fit under Spark's limit for broadcasts.
+SMALL_SOURCE_ROWS = 100_000
 
 # Figures to store with a version: numbers, or aggregates that the write computes as it goes.
 Notes = Mapping[str, int | Column] | None
 
 
+def is_large(spark: SparkSession, rows: int) -> bool:
+    """Whether a table of this many rows is changed file by file."""
+    return rows > int(spark.conf.get(LARGE_SETTING, str(LARGE_DEFAULT)))
+
+
 def _once_per_batch(change):
     """Skip a change if the table already holds its batch, and return the commit that did it."""
 
@@ -54,13 +62,14 @@ class VersionedTable:
     """A table addressed by its path. Each change commits one version and returns it.
 
     With ``batch`` set, the change is recorded as that batch and a repeat of it is skipped.
-    ``before_commit`` sees each version once its files are written; raising there withholds it.
+    ``audit`` is given each new version and its rows once they are written but before readers can
+    see them. If it raises, the version is withheld.
     """
 
     spark: SparkSession
     path: str
     batch: Batch | None = None
-    before_commit: Callable[[Commit], None] | None = None
+    audit: Callable[[Commit, DataFrame], None] | None = None
 
     @cached_property
     def history(self) -> History:
@@ -70,6 +79,7 @@ class VersionedTable:
         return bool(self.history.versions())
 
     def current(self) -> Commit:
+        """The latest version."""
         commit = self.history.latest()
         if commit is None:
             raise MissingTableError(f"there is no table at {self.path}")
@@ -99,6 +109,11 @@ class VersionedTable:
             self._scan(sorted(new_files - old_files), after.schema),
         )
 
+    def shares_files(self, old: int, new: int) -> bool:
+        """Whether any file of one version is also part of the other."""
+        before, after = (set(self.history.at(version).paths) for version in (old, new))
+        return bool(before & after or set(self._files(before)) & set(self._files(after)))
+
     def ensure(self, schema: StructType) -> "VersionedTable":
         """This table, created without rows if it does not exist yet."""
         if not self.exists():
@@ -112,17 +127,19 @@ class VersionedTable:
         *,
         where: Column | None = None,
         replace_schema: bool = False,
+        cluster_by: Column | None = None,
         notes: Notes = None,
     ) -> Commit:
         """Create the table or replace its rows. Another schema needs ``replace_schema``.
 
-        ``where`` filters the rows after the aggregates in ``notes`` have seen them.
+        ``where`` filters the rows after the aggregates in ``notes`` have seen them. Rows with one
+        value of ``cluster_by`` are written to the same files, as many as they need.
         """
         base = self.history.latest()
         if base and not replace_schema:
             rows = self._conformed(rows, base)
         action = F.lit(INSERTED) if where is None else F.when(where, INSERTED).otherwise(DELETED)
-        folder, figures = self._write(rows.withColumn(ACTION, action), notes)
+        folder, figures = self._write(rows.withColumn(ACTION, action), notes, cluster_by)
         figures[DELETED] = base.output_rows if base else 0
         return self._commit(base, "WRITE", rows.schema, [folder], figures)
 
@@ -150,29 +167,44 @@ class VersionedTable:
         """Set columns in the rows for which ``condition`` is true."""
         base = self.current()
         self._require_columns(values, base.schema)
-        touched, kept = self._locate(base, base.schema, lambda rows: rows.where(condition))
+        touched, kept = self._locate(base, lambda rows: rows.where(condition))
         folder, figures = self._write(changes.update_rows(touched, condition, values))
         return self._commit(base, "UPDATE", base.schema, [*kept, folder], figures)
 
     @_once_per_batch
-    def merge(self, source: DataFrame, rules: Merge, *, notes: Notes = None) -> Commit:
-        """Update, delete and insert by key. Two source rows may not match one target row."""
+    def merge(
+        self,
+        source: DataFrame,
+        rules: Merge,
+        *,
+        cluster_by: Column | None = None,
+        notes: Notes = None,
+    ) -> Commit:
+        """Update, delete and insert by key. Two source rows may not match one target row.
+
+        ``cluster_by`` keeps up the layout that ``overwrite`` gave a large table.
+        """
         base = self.current()
         added = StructType.fromDDL(rules.adds_columns) if rules.adds_columns else []
         schema = StructType([*base.schema, *(f for f in added if f.name not in base.schema.names)])
         self._require_columns({**rules.update, **rules.insert}, schema)
-        if self._is_large(base):
-            source = materialize(source)
-            self._refuse_ambiguity(base, source, rules)
-        touched, kept = self._locate(
-            base,
-            schema,
-            lambda rows: lookup(rows, source, rules.keys, "semi", nulls_match=rules.nulls_match),
-        )
-        folder, figures = self._write(changes.merge_rows(touched, source, rules), notes)
-        # A small table is rewritten whole, so there a row that matched twice shows in the counts.
-        if figures[UPDATED] + figures[DELETED] + figures[COPIED] > base.output_rows:
-            self._refuse_ambiguity(base, source, rules)
+
+        if not is_large(self.spark, base.output_rows):
+            target = self._scan(base.paths, schema)
+            folder, figures = self._write(changes.merge_rows(target, source, rules), notes)
+            # All rows pass through the write, so one that was matched twice shows in the counts.
+            if figures[UPDATED] + figures[DELETED] + figures[COPIED] > base.output_rows:
+                self._refuse_ambiguity(changes.matches(target, source, rules), rules)
+            return self._commit(base, "MERGE", schema, [folder], figures)
+
+        source, source_rows = materialize_counted(source)
+        keys = self._scan(base.paths, schema).select(*rules.keys, _file_name())
+        matches = materialize(changes.matches(keys, source, rules))
+        self._refuse_ambiguity(matches, rules)
+        touched, kept = self._split_files(base, matches)
+        target, is_small = self._scan(touched, schema), source_rows <= SMALL_SOURCE_ROWS
+        merged = changes.merge_rows(target, source, rules, small_source=is_small)
+        folder, figures = self._write(merged, notes, cluster_by)
         return self._commit(base, "MERGE", schema, [*kept, folder], figures)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> Commit:
@@ -185,17 +217,15 @@ class VersionedTable:
     def merge_groups(self, groups: DataFrame, rows: DataFrame, *, notes: Notes = None) -> Commit:
         """Replace all rows of the listed groups by ``rows``; a group without new rows vanishes.
 
-        ``groups`` holds just the key columns, where null is a value like any other. The table is
-        created if there is none.
+        ``groups`` holds just the key columns, once per group; null is a value like any other. The
+        table is created if there is none.
         """
         base = self.history.latest()
         if base is None:
             return self.overwrite(rows, notes=notes)
         rows = self._conformed(rows, base)
         touched, kept = self._locate(
-            base,
-            base.schema,
-            lambda stored: lookup(stored, groups, groups.columns, "semi", nulls_match=True),
+            base, lambda stored: lookup(stored, groups, groups.columns, "semi", nulls_match=True)
         )
         folder, figures = self._write(changes.replace_groups(touched, groups, rows), notes)
         return self._commit(base, "MERGE", base.schema, [*kept, folder], figures)
@@ -218,43 +248,50 @@ class VersionedTable:
         """The table's own files are listed relative to it, so that it can be moved or copied."""
         return f"{self.path}/{path}" if path.startswith("data/") else path
 
-    def _files(self, paths) -> list[str]:
+    def _files(self, paths: Collection[str]) -> list[str]:
         files = [path for path in paths if not path.endswith("/")]
         for folder in (path for path in paths if path.endswith("/")):
             names = Location(self.spark, self._absolute(folder)).names()
             files += [folder + name for name in names]
         return files
 
-    def _is_large(self, commit: Commit) -> bool:
-        return commit.output_rows > int(self.spark.conf.get(REWRITE_SETTING, str(REWRITE_DEFAULT)))
-
     def _locate(
-        self, base: Commit, schema: StructType, affected: Callable[[DataFrame], DataFrame]
+        self, base: Commit, affected: Callable[[DataFrame], DataFrame]
     ) -> tuple[DataFrame, list[str]]:
-        """All rows of the files that hold an affected row, and the paths of the other files."""
-        rows = self._scan(base.paths, schema)
-        if not self._is_large(base):
+        """The rows that have to be rewritten with the affected ones, and the paths that stay."""
+        rows = self._scan(base.paths, base.schema)
+        if not is_large(self.spark, base.output_rows):
             return rows, []
-        hits = affected(rows.withColumn("_file", F.col("_metadata.file_name"))).select("_file")
-        names = {unquote(name) for (name,) in hits.distinct().collect()}
+        touched, kept = self._split_files(base, affected(rows.select("*", _file_name())))
+        return self._scan(touched, base.schema), kept
+
+    def _split_files(self, base: Commit, hits: DataFrame) -> tuple[list[str], list[str]]:
+        """The version's paths that hold one of the ``hits``, and its other paths."""
+        names = {unquote(name) for (name,) in hits.select("_file").distinct().collect()}
         touched, kept = [], []
         for path in base.paths:
             files = self._files([path])
+            hit = [file for file in files if basename(file) in names]
             spared = [file for file in files if basename(file) not in names]
-            touched += [file for file in files if basename(file) in names] if spared else [path]
-            kept += [path] if spared == files else spared
-        return self._scan(touched, schema), kept
-
-    def _write(self, rows: DataFrame, notes: Notes = None) -> tuple[str, dict[str, int]]:
+            # A folder whose files all go the same way stays a single path.
+            touched += hit if spared else [path]
+            kept += spared if hit or not spared else [path]
+        return touched, kept
+
+    def _write(
+        self, rows: DataFrame, notes: Notes = None, cluster_by: Column | None = None
+    ) -> tuple[str, dict[str, int]]:
         """Write marked rows to a new folder; give it, the count of each action and the notes.
 
         The counters sit in the writing stage, where Spark adds each task once despite retries.
         """
+        if cluster_by is not None:
+            rows = rows.withColumn("_cluster", cluster_by).hint("rebalance", "_cluster")
         folder, observed, notes = f"data/{uuid.uuid4().hex}/", Observation(), notes or {}
         tallies = [F.expr(f"count_if({ACTION} = '{action}') AS {action}") for action in ACTIONS]
         tallies += [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
-        kept = rows.observe(observed, *tallies).where(F.col(ACTION) != DELETED).drop(ACTION)
-        kept.write.parquet(self._absolute(folder))
+        kept = rows.observe(observed, *tallies).where(f"{ACTION} != '{DELETED}'")
+        kept.drop(ACTION, "_cluster").write.parquet(self._absolute(folder))
         return folder, {**notes, **observed.get}
 
     def _commit(
@@ -285,8 +322,8 @@ class VersionedTable:
             notes={name: figure for name, figure in figures.items() if name not in ACTIONS},
             progress=progress,
         )
-        if self.before_commit:
-            self.before_commit(commit)
+        if self.audit:
+            self.audit(commit, self._scan(paths, schema))
         self.history.add(commit)
         log.info("%s: %s", self.path, commit)
         return commit
@@ -301,13 +338,16 @@ class VersionedTable:
             )
         return rows.select(base.schema.names)
 
-    def _require_columns(self, names, schema: StructType) -> None:
+    def _require_columns(self, names: Collection[str], schema: StructType) -> None:
         if unknown := sorted(set(names) - set(schema.names)):
             raise SchemaMismatchError(f"{self.path} has no columns {unknown}")
 
-    def _refuse_ambiguity(self, base: Commit, source: DataFrame, rules: Merge) -> None:
-        target = self._scan(base.paths, base.schema)
-        if example := changes.ambiguous_keys(target, source, rules).first():
+    def _refuse_ambiguity(self, matches: DataFrame, rules: Merge) -> None:
+        if example := matches.where("source_rows > 1").select(*rules.keys).first():
             raise AmbiguousMergeError(
                 f"several source rows match one row of {self.path}, such as {example.asDict()}"
             )
+
+
+def _file_name() -> Column:
+    return F.col("_metadata.file_name").alias("_file")

@@ -5,6 +5,8 @@ moves to the matched table. An account may be years older than its transactions,
 remembered in a table instead of in the bounded state of a stream-stream join.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,7 @@ from ledgerloom.operators.changes import Merge, incoming, stored, taking
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.integrity import arrival_status
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.runner import start
@@ -63,8 +66,11 @@ def _match(lake: Lake, sightings: DataFrame) -> None:
             affected.append(lookup(earlier, first_seen, "account_id", "semi"))
 
     judged = materialize(arrival_status(union_all(affected), arrivals))
-    matched.merge_groups(judged.select(_PAIR), judged.where("status != 'orphan'"))
-    unmatched.merge_groups(judged.select(_PAIR), judged.where("status = 'orphan'"))
+    writes = [
+        partial(matched.merge_groups, judged.select(_PAIR), judged.where("status != 'orphan'")),
+        partial(unmatched.merge_groups, judged.select(_PAIR), judged.where("status = 'orphan'")),
+    ]
+    in_parallel(lake.spark, writes)
 
 
 def _remember_earliest(lake: Lake, new_accounts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ledgerloom.functions.times import hour_of
 from ledgerloom.jobs.gold import Mart, refresh
 from ledgerloom.jobs.silver import merge_bronze_rows
 from ledgerloom.plans import ledger, risk
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.lake import Lake
 from ledgerloom.streaming.runner import start
 
@@ -48,8 +50,11 @@ def stream_debit_alerts(lake: Lake, bronze: DataFrame, every: str | None = None)
     """
 
     def apply(lake: Lake, rows: DataFrame) -> None:
-        lake.quarantine(UNTIMELY_TRANSACTIONS).append(rows.where(~risk.is_timely()))
-        merge_bronze_rows(lake, TIMELY_TRANSACTIONS, rows.where(risk.is_timely()))
+        writes = [
+            partial(merge_bronze_rows, lake, TIMELY_TRANSACTIONS, rows.where(risk.is_timely())),
+            partial(lake.quarantine(UNTIMELY_TRANSACTIONS).append, rows.where(~risk.is_timely())),
+        ]
+        in_parallel(lake.spark, writes)
         refresh(lake, DEBIT_ALERTS)
 
     return start(lake, DEBIT_ALERTS.name, bronze, apply, every)
