@@ -1,4 +1,4 @@
-"""Comparing Spark results with SQL statements run by DuckDB."""
+"""Comparing results with expected rows, and with SQL statements run by DuckDB."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from ledgerloom.sources.tables import VersionedTable
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -28,6 +30,11 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows.collect(), expected.fetchall())
 
 
+def assert_table(table: VersionedTable, columns: str, *expected: Sequence) -> None:
+    """The table's current rows, cut down to the columns named between spaces."""
+    assert_same_rows(table.read().select(columns.split()).collect(), expected)
+
+
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as bags of rows. Doubles may differ by the last digits that summation order moves."""
     found, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (found, expected))
