@@ -14,13 +14,14 @@ from ledgerloom.jobs import bronze, exports, feeds, gold, quality, recovery, sil
 from ledgerloom.jobs.load import LAYERS, run_load
 from ledgerloom.jobs.reports import GOLD_TABLES
 from ledgerloom.jobs.sandbox import write_sandbox
+from ledgerloom.jobs.scoring import score_fraud, score_risk
 from ledgerloom.jobs.storage_check import check_storage
 from ledgerloom.operators.profile import profile_columns
 from ledgerloom.plans import deliveries
 from ledgerloom.plans.ledger import to_postings
 from ledgerloom.queries.catalog import named_queries
 from ledgerloom.session import build_session
-from ledgerloom.sources.extracts import ACCOUNT_FEED, CUSTOMER_FEED
+from ledgerloom.sources.extracts import ACCOUNT_FEED, CUSTOMER_FEED, FRAUD_LABELS, RISK_LABELS
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.landing import Deliveries
 from ledgerloom.sources.tables import VersionedTable
@@ -174,13 +175,18 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "silver",
     LAKE,
+    _switch("--refresh", "merge only what was appended to bronze since the last run"),
     _switch("--rejections", "also quarantine every discarded row with its reason"),
     _switch("--integrity", "also quarantine accounts and transactions that have no parent"),
 )
 def _silver(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the silver tables from bronze."""
+    """Clean the bronze tables into silver."""
     lake = Lake(spark, args.lake)
-    _print_all(silver.run_silver(lake))
+    if args.refresh:
+        for entity in ENTITIES:
+            print(f"{entity.name}: {silver.refresh_silver(lake, entity) or 'up to date'}")
+    else:
+        _print_all(silver.run_silver(lake))
     if args.rejections:
         _print_all(quality.quarantine_rejections(lake).items())
     if args.integrity:
@@ -212,6 +218,23 @@ def _star(spark: SparkSession, args: Namespace) -> None:
     print(star.run_star(lake, customers, accounts, to_postings(transactions)))
 
 
+@_command(
+    "score",
+    LAKE,
+    _arg("what", "the risk of customers, or fraud in postings", choices=("risk", "fraud")),
+    _arg("labels", "Parquet file or folder of verdicts"),
+    _arg("model", "new folder for the trained model"),
+    _arg("--test-from", "hold out verdicts from this day", type=date.fromisoformat, required=True),
+)
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Train a model on analysts' verdicts, and store its scores in gold."""
+    jobs = {"risk": (score_risk, RISK_LABELS), "fraud": (score_fraud, FRAUD_LABELS)}
+    job, schema = jobs[args.what]
+    labels = spark.read.schema(schema).parquet(args.labels)
+    area = job(Lake(spark, args.lake), labels, args.test_from, args.model)
+    print(f"area under the ROC curve on held-out verdicts: {area}")
+
+
 @_command("audit", LAKE)
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Show the richest customers and the first daily movements."""

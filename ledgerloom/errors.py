@@ -5,6 +5,10 @@ class LakeError(Exception):
     """Base of all refusals. The table that was being changed is left as it was."""
 
 
+class MissingSourceError(LakeError):
+    """The landing zone has no folder or file for any of the sources."""
+
+
 class MissingTableError(LakeError):
     """The table has no committed version."""
 

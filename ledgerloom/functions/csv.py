@@ -7,8 +7,11 @@ and hides exactly what these checks look for.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|[^",]*+)'
+
+# Unicode reserves this code point for a program's own use, so no delivered text holds it.
+UNUSED_SEPARATOR = "\uffff"
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -18,14 +21,11 @@ def is_well_quoted(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """All fields of a line as an array of text, with their quoting removed."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        is_quoted = field.startswith('"') & field.endswith('"')
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED}|[^,]*+),"), 1)
-    return F.when(line.contains('"'), F.transform(pieces, unquoted)).otherwise(F.split(line, ","))
+    field = rf',(?:"({_IN_QUOTES})"(?=,|\z)|([^,]*+))'
+    marked = F.regexp_replace(F.concat(F.lit(","), line), field, f"{UNUSED_SEPARATOR}$1$2")
+    unquoted = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
+    quoted_fields = F.split(unquoted, UNUSED_SEPARATOR)
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
 def field_at(fields: Column | str, index: Column | int) -> Column:

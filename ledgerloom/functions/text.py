@@ -22,11 +22,7 @@ def squeezed(text: Column | str) -> Column:
 def trigrams(text: Column) -> Column:
     """The distinct substrings of three code points, sorted.
 
-    Three passes, one per starting offset, each cut the text into consecutive triples. That keeps
-    the work linear in its length, where a substring per position would be quadratic.
+    A look-ahead finds them in one pass, where a substring per position would be quadratic.
     """
-    passes = (
-        F.regexp_extract_all(F.substr(text, F.lit(start)), F.lit("(?s).{3}"), 0)
-        for start in (1, 2, 3)
-    )
-    return F.sort_array(F.array_distinct(F.concat(*passes)))
+    pieces = F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))."), 1)
+    return F.sort_array(F.array_distinct(pieces))

@@ -25,7 +25,7 @@ def export_postings(postings: DataFrame, root: str) -> DataFrame:
     """
     by_month = postings.withColumn("month", month_of("transaction_date"))
     with new_export(postings.sparkSession, root) as folder:
-        exported = write_csv(by_month, f"{folder}/postings", folders_by=["month"])
+        exported = write_csv(by_month, f"{folder}/postings", folders_by=["month"], line_breaks=True)
         manifest = exported.groupBy("month").agg(
             *ledger.turnover(),
             F.min("transaction_date").alias("first_posting_at"),

@@ -18,10 +18,13 @@ from ledgerloom.session import in_parallel
 from ledgerloom.sources import landing
 from ledgerloom.sources.history import Commit
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.tables import is_large
+from ledgerloom.sources.tables import Notes, is_large
 
 log = logging.getLogger(__name__)
 
+# The note with which a silver version says how far it has read bronze.
+BRONZE_VERSION = "bronze_version"
+
 
 class CleaningReport(NamedTuple):
     """What a silver run did with one table, ``written`` or ``skipped``, and where its rows went."""
@@ -39,7 +42,25 @@ def run_silver(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> list[Cleani
     return in_parallel(lake.spark, (partial(_clean_table, lake, entity) for entity in entities))
 
 
-def write_silver(lake: Lake, entity: Entity, bronze: DataFrame) -> Commit:
+def refresh_silver(lake: Lake, entity: Entity) -> Commit | None:
+    """Merge the loads appended to bronze since silver last read it; commit nothing without any.
+
+    Earlier loads are not read again, unless bronze was replaced or silver does not exist yet.
+    """
+    bronze = lake.bronze(entity.name)
+    latest = bronze.current().version
+    read = lake.silver(entity.name).history.last_note(BRONZE_VERSION)
+    if read == latest:
+        return None
+    notes = {BRONZE_VERSION: latest}
+    if read is not None:
+        operations = {bronze.history.at(n).operation for n in range(read + 1, latest + 1)}
+        if operations == {"APPEND"}:
+            return merge_newer_rows(lake, entity, bronze.read_unshared(read, latest)[1], notes)
+    return write_silver(lake, entity, bronze.read(latest), notes)
+
+
+def write_silver(lake: Lake, entity: Entity, bronze: DataFrame, notes: Notes = None) -> Commit:
     """Replace an entity's silver table by the clean rows of ``bronze``."""
     needs_layout = entity.event_time and is_large(lake.spark, bronze.count())
     return lake.silver(entity.name).overwrite(
@@ -47,10 +68,17 @@ def write_silver(lake: Lake, entity: Entity, bronze: DataFrame) -> Commit:
         where=silver.is_accepted(entity),
         replace_schema=True,
         cluster_by=_event_day(entity) if needs_layout else None,
-        notes={"keys": F.count("*")},
+        notes={**(notes or {}), "keys": F.count("*")},
     )
 
 
+def merge_newer_rows(lake: Lake, entity: Entity, bronze: DataFrame, notes: Notes = None) -> Commit:
+    """Apply bronze rows that were all loaded after the ones which silver was made from."""
+    source = silver.standardized(silver.survivors(bronze, entity), entity)
+    rules = silver.incoming_copy_wins(entity, source.columns)
+    return lake.silver(entity.name).merge(source, rules, cluster_by=_event_day(entity), notes=notes)
+
+
 def merge_bronze_rows(lake: Lake, entity: Entity, bronze: DataFrame) -> Commit:
     """Apply resends, corrections and voids to silver, in whatever order they come.
 
@@ -61,9 +89,9 @@ def merge_bronze_rows(lake: Lake, entity: Entity, bronze: DataFrame) -> Commit:
     invalid = lake.quarantine(f"invalid_{entity.name}")
     copies = bronze
     if invalid.exists():
-        keys = bronze.select(entity.key).distinct()
-        voids = lookup(invalid.read(), keys, entity.key, "semi", nulls_match=True)
-        copies = bronze.unionByName(voids.drop("reason"))
+        voids = silver.survivors(invalid.read().drop("reason"), entity)
+        rivals = lookup(bronze.select(entity.key), voids, entity.key, nulls_match=True)
+        copies = bronze.unionByName(rivals)
     failing = bronze.where(~entity.rule.passes()).withColumn("reason", entity.rule.reason())
     source = silver.contenders(copies, entity)
     table = lake.silver(entity.name).ensure(source.schema)
@@ -113,6 +141,6 @@ def _clean_table(lake: Lake, entity: Entity) -> CleaningReport:
         log.warning("%s: there is no bronze table; skipped", entity.name)
         return CleaningReport(entity.name, "skipped")
     read = bronze.current()
-    written = write_silver(lake, entity, bronze.read(read.version))
+    written = write_silver(lake, entity, bronze.read(read.version), {BRONZE_VERSION: read.version})
     rows, keys, clean = read.output_rows, written.notes["keys"], written.output_rows
     return CleaningReport(entity.name, "written", rows, rows - keys, keys - clean, clean)

@@ -27,6 +27,9 @@ TRAITS = (
 # The 99% point of the chi-squared distribution with one degree of freedom per trait.
 EXTREME_SQUARED_DISTANCE = 18.48
 
+# Keeps a trait in which all accounts are alike from being divided by zero.
+_VARIANCE_FLOOR = 1e-6
+
 
 def account_traits(accounts: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``TRAITS`` of each silver account that has postings."""
@@ -72,11 +75,9 @@ def rank_accounts(accounts: DataFrame, postings: DataFrame) -> DataFrame:
 
 def _with_distance(traits: DataFrame, normal: DataFrame) -> DataFrame:
     """Add the ``squared`` distance from the ``normal`` accounts, and each trait's part of it."""
-    covariances = ", ".join(f"covar_pop({a}, {b})" for a in TRAITS for b in TRAITS)
-    means, flat = normal.agg(F.array(*map(F.avg, TRAITS)), F.expr(f"array({covariances})")).first()
-    covariance = np.nan_to_num(np.array(flat, dtype=float)).reshape(len(TRAITS), -1)
-    precision = np.linalg.pinv(covariance, rcond=1e-10, hermitian=True)
-    offsets = [F.col(name) - (mean or 0.0) for name, mean in zip(TRAITS, means, strict=True)]
+    means, covariance = _moments(normal)
+    precision = np.linalg.pinv(covariance + _VARIANCE_FLOOR * np.eye(len(TRAITS)), hermitian=True)
+    offsets = [F.col(name) - mean for name, mean in zip(TRAITS, means.tolist(), strict=True)]
 
     def part(index: int) -> Column:
         weights = precision[index].tolist()
@@ -84,3 +85,13 @@ def _with_distance(traits: DataFrame, normal: DataFrame) -> DataFrame:
 
     parts = {f"due_to_{name}": part(index) for index, name in enumerate(TRAITS)}
     return traits.withColumns(parts).withColumn("squared", sum(map(F.col, parts)))
+
+
+def _moments(traits: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The means and the covariance matrix of the ``TRAITS``, from one aggregation."""
+    size, upper = len(TRAITS), np.triu_indices(len(TRAITS))
+    terms = [*TRAITS, *(f"{TRAITS[a]} * {TRAITS[b]}" for a, b in zip(*upper, strict=True))]
+    averages = traits.selectExpr(*(f"zeroifnull(avg({term}))" for term in terms)).first()
+    means, products = np.array(averages[:size]), np.zeros((size, size))
+    products[upper] = products.T[upper] = averages[size:]
+    return means, products - np.outer(means, means)

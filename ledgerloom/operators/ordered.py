@@ -141,18 +141,15 @@ def _neighbour(row: Column, shift: Callable, edge_row: Callable) -> Measure:
 def _slice_large_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], group_hash: Column
 ) -> tuple[DataFrame, list[int]]:
-    """The rows with their slice number, and the hashes of the groups that were cut."""
-    place = F.struct(*keys, *order)
+    """The rows with their slice number, null in a whole group, and the hashes of the cut groups."""
     total = rows.count()
     slice_rows = _slice_rows(rows.sparkSession, total)
-    sliced, number = rows.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
     if total <= slice_rows:
-        return sliced, []
+        return rows.withColumn(_SLICE, F.lit(None).cast("int")), []
 
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
+    place, stride = F.struct(*keys, *order), min(SAMPLES_PER_SLICE, slice_rows)
     chosen = (
-        rows.select(*keys, *order)
-        .sample(stride / slice_rows, seed=0)
+        rows.sample(stride / slice_rows, seed=0)
         .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_nth") % stride == 0)
         .agg(
@@ -163,13 +160,15 @@ def _slice_large_groups(
     # Fetched once, so that every later pass and every retried task sees the same cuts.
     fetched = chosen.toArrow()
     cuts = rows.sparkSession.createDataFrame(fetched, chosen.schema).select("cuts").scalar()
+    cut_groups = fetched["groups"][0].as_py()
 
     # A row's slice is the number of cuts before it, found by binary search.
+    sliced, number = rows.withColumn(_SLICE, F.when(group_hash.isin(cut_groups), 0)), F.col(_SLICE)
     for bit in reversed(range(len(fetched["cuts"][0]).bit_length())):
         step = 1 << bit
         is_beyond = F.get(cuts, number + (step - 1)) < place
         sliced = sliced.withColumn(_SLICE, F.when(is_beyond, number + step).otherwise(number))
-    return sliced, fetched["groups"][0].as_py()
+    return sliced, cut_groups
 
 
 def _slice_rows(spark: SparkSession, total: int) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
+from ledgerloom.sources.scratch import materialize
 
 _RANGE_BITS = 12
 
@@ -20,12 +21,12 @@ def stratified_sample(
     winners, and only their rows are ranked, each range on its own.
     """
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed).cast("bigint"), key))
-    drawn = drawn.withColumn("_range", F.shiftright("_draw", 64 - _RANGE_BITS))
+    drawn = materialize(drawn.withColumn("_range", F.shiftright("_draw", 64 - _RANGE_BITS)))
 
     stratum = Window.partitionBy(*strata)
     size = F.sum("count").over(stratum)
     in_lower_ranges = F.sum("count").over(stratum.orderBy("_range")) - F.col("count")
-    quotas = (
+    quotas = materialize(
         drawn.groupBy(*strata, "_range")
         .count()
         .withColumns({"stratum_size": size, "_quota": F.ceil(size / one_in) - in_lower_ranges})

@@ -4,6 +4,8 @@ The order is deliberate. A source system voids a record by sending it again with
 so an older valid copy must not step in for a newer invalid one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,19 @@ def clean(bronze: DataFrame, entity: Entity) -> DataFrame:
     return valid(survivors(bronze, entity), entity)
 
 
+def incoming_copy_wins(entity: Entity, columns: Sequence[str]) -> Merge:
+    """How the standardized survivors of a newer load are merged: they replace or void a row."""
+    is_valid, whole_row = _is_valid_copy(entity), taking(*columns)
+    return Merge(
+        keys=[entity.key],
+        update=whole_row,
+        insert=whole_row,
+        delete_when=~is_valid,
+        insert_when=is_valid,
+        nulls_match=True,
+    )
+
+
 def contenders(bronze: DataFrame, entity: Entity) -> DataFrame:
     """Standardized survivors that keep the checked value as delivered, which breaks ties."""
     rows = survivors(bronze, entity).withColumn(_delivered(entity), F.col(entity.rule.column))
@@ -50,7 +65,7 @@ def newer_copy_wins(entity: Entity) -> Merge:
     others = [name for name in entity.schema.names if name != entity.key]
     precedence = [*LINEAGE, *(delivered if name == checked else name for name in others)]
     is_newer = F.struct(*map(incoming, precedence)) > F.struct(*map(stored, precedence))
-    is_valid = F.coalesce(entity.rule.accepts(incoming(checked)), F.lit(False))
+    is_valid = _is_valid_copy(entity)
     whole_row = taking(*entity.bronze_schema.names, delivered)
     return Merge(
         keys=[entity.key],
@@ -64,5 +79,9 @@ def newer_copy_wins(entity: Entity) -> Merge:
     )
 
 
+def _is_valid_copy(entity: Entity) -> Column:
+    return F.coalesce(entity.rule.accepts(incoming(entity.rule.column)), F.lit(False))
+
+
 def _delivered(entity: Entity) -> str:
     return f"delivered_{entity.rule.column}"

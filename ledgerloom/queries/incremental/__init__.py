@@ -13,8 +13,9 @@ from ledgerloom.entities import ACCOUNTS, CUSTOMERS, LINEAGE, TRANSACTIONS
 from ledgerloom.errors import AmbiguousMergeError
 from ledgerloom.functions.times import time_literal
 from ledgerloom.jobs import feeds
+from ledgerloom.jobs.bronze import Source, append_new_deliveries
 from ledgerloom.jobs.gold import CUSTOMER_360, DAILY_MOVEMENTS, refresh, restate
-from ledgerloom.jobs.silver import merge_bronze_rows, merge_deliveries, write_silver
+from ledgerloom.jobs.silver import merge_deliveries, merge_newer_rows, refresh_silver, write_silver
 from ledgerloom.operators.compare import side_by_side
 from ledgerloom.plans import customer_feed
 from ledgerloom.queries.inputs import Inputs, refused
@@ -107,6 +108,21 @@ def silver_transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver(TRANSACTIONS.name).read().drop("ingestion_timestamp")
 
 
+def incremental_ledger_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart after new files were appended to bronze and each layer caught up in turn."""
+    inputs = Inputs(spark, data_dir)
+    lake, landing_root = inputs.lake_with_bronze(), inputs.landing_zone([TRANSACTIONS.name])
+
+    def catch_up() -> None:
+        refresh_silver(lake, TRANSACTIONS)
+        refresh(lake, DAILY_MOVEMENTS)
+
+    catch_up()
+    append_new_deliveries(lake, landing_root, Source.of(TRANSACTIONS))
+    catch_up()
+    return lake.gold(DAILY_MOVEMENTS.name).read()
+
+
 def conditional_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver accounts after old accounts without money were marked as closed."""
     table = Inputs(spark, data_dir).stored_silver(ACCOUNTS)
@@ -121,7 +137,7 @@ def gold_daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = F.col("ingestion_timestamp") < time_literal(RESTATED_FROM)
     write_silver(lake, TRANSACTIONS, bronze.where(is_early))
     old = refresh(lake, DAILY_MOVEMENTS)
-    merge_bronze_rows(lake, TRANSACTIONS, bronze.where(~is_early))
+    merge_newer_rows(lake, TRANSACTIONS, bronze.where(~is_early))
     new = restate(lake, DAILY_MOVEMENTS)
 
     mart, keys = lake.gold(DAILY_MOVEMENTS.name), ["movement_date", "transaction_type"]

@@ -77,6 +77,9 @@ def landing_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both marts after a load of the waiting files that is stopped after silver and resumed."""
     lake = Lake.temporary(spark)
     landing_root = Inputs(spark, data_dir).landing_zone([entity.name for entity in ENTITIES])
+    # A source without files then counts as empty, instead of stopping the gold run.
+    for entity in ENTITIES:
+        lake.bronze(entity.name).ensure(entity.bronze_schema)
     run_load(lake, landing_root, number=1, through="silver")
     log.info("rows per table: %s", run_load(lake, landing_root, number=1))
     customers = lake.gold(CUSTOMER_360.name).read()

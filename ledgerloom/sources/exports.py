@@ -36,10 +36,16 @@ def current_export(spark: SparkSession, root: str) -> str | None:
     return next((folder.path for folder in folders if (folder / _COMPLETE).exists()), None)
 
 
-def write_csv(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
-    """Write UTF-8 CSV files with a header, and return their rows as a receiver would read them."""
+def write_csv(
+    rows: DataFrame, path: str, folders_by: Sequence[str] = (), *, line_breaks: bool = False
+) -> DataFrame:
+    """Write UTF-8 CSV files with a header, and return their rows as a receiver would read them.
+
+    Unless values may hold ``line_breaks``, reading insists on one physical line per row.
+    """
     rows.write.options(**_FORMAT, emptyValue="").partitionBy(*folders_by).csv(path)
-    return rows.sparkSession.read.options(**_FORMAT, mode="FAILFAST").schema(rows.schema).csv(path)
+    reader = rows.sparkSession.read.options(**_FORMAT, mode="FAILFAST", multiLine=line_breaks)
+    return reader.schema(rows.schema).csv(path)
 
 
 def _folder(spark: SparkSession, root: str, number: int) -> Location:

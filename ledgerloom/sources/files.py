@@ -1,6 +1,7 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
 import uuid
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -34,8 +35,22 @@ class Location:
         """The folder's entries, sorted, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        # Joined in the JVM, since fetching a large listing entry by entry would take minutes.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(name for name in map(basename, listing.splitlines()) if not _is_hidden(name))
+
+    def has_files(self) -> bool:
+        """Whether Spark would find a file here, at any depth. The search stops at the first."""
+        if not self.exists():
+            return False
+        root, files = self.qualified(), self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            below_root = files.next().getPath().toString().removeprefix(root)
+            if not any(map(_is_hidden, below_root.split("/"))):
+                return True
+        return False
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -65,3 +80,7 @@ class Location:
         folder.make_folder()
         self._fs.deleteOnExit(folder._path)
         return folder
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith((".", "_"))

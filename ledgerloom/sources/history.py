@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from ledgerloom.errors import ConcurrentCommitError, MissingTableError, UnknownVersionError
 from ledgerloom.sources.files import Location
 
+RESTORED_VERSION = "restored_version"
+
 _LISTED = (
     "version bigint, operation string, updated_rows bigint, inserted_rows bigint, "
     "deleted_rows bigint, copied_rows bigint, output_rows bigint, committed_at timestamp, "
@@ -106,6 +108,16 @@ class History:
         """The version with which a batch was applied."""
         return self.at(bisect_right(self.versions(), False, key=lambda v: self.at(v).holds(batch)))
 
+    def last_note(self, name: str) -> int | None:
+        """The latest figure noted under a name, passing over versions that a restore undid."""
+        version = len(self.versions()) - 1
+        while version >= 0:
+            notes = self.at(version).notes
+            if name in notes:
+                return notes[name]
+            version = notes.get(RESTORED_VERSION, version - 1)
+        return None
+
     def add(self, commit: Commit) -> None:
         stored = asdict(commit)
         stored["committed_at"] = commit.committed_at.isoformat()

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerloom.functions.csv import split_fields
+from ledgerloom.errors import MissingSourceError
+from ledgerloom.functions.csv import UNUSED_SEPARATOR, split_fields
 from ledgerloom.functions.parsing import as_type
 from ledgerloom.functions.times import time_literal
 from ledgerloom.operators.frames import union_all
@@ -39,10 +40,8 @@ _PARTS_FOLDER = "delivery"
 
 def find_source(spark: SparkSession, landing_root: str, name: str) -> str | None:
     """The folder ``name`` or the file ``name.csv``; None if no file has arrived."""
-    for path in (f"{landing_root}/{name}", f"{landing_root}/{name}.csv"):
-        if Location(spark, path).exists() and _text_lines(spark, path).inputFiles():
-            return path
-    return None
+    places = _places(spark, landing_root, name)
+    return next((place.path for place in places if place.has_files()), None)
 
 
 def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -101,16 +100,17 @@ class Deliveries:
     def from_files(
         cls, spark: SparkSession, landing_root: str, folders: Sequence[str]
     ) -> "Deliveries":
-        """From those of the named sources that have arrived in a landing zone."""
+        """From those of the named sources that have a folder or a file in a landing zone."""
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
         lines, records = [], []
         for folder in folders:
-            if path := find_source(spark, landing_root, folder):
+            if found := _places(spark, landing_root, folder):
+                path = find_source(spark, landing_root, folder) or found[0].path
                 file = (F.lit(folder).alias("folder"), _delivery_name().alias("file_name"))
                 lines.append(_text_lines(spark, path).select(*file, "*", place.alias("place")))
                 records.append(_lines_after_header(spark, path).select(*file, "line_text"))
         if not lines:
-            raise FileNotFoundError(f"{landing_root} holds none of {list(folders)}")
+            raise MissingSourceError(f"{landing_root} holds none of {list(folders)}")
         headers = _headers(union_all(lines)).drop("place")
         return cls(headers, lookup(union_all(records), headers, FILE))
 
@@ -138,7 +138,7 @@ def unpack_lines(
         F.array(F.pmod(F.xxhash64("line_id"), part_count))
     )
     # CSV readers skip a line of tabs as blank; in quotes it stays the record that it is.
-    text = F.regexp_replace("line_text", r"^(?! *\z)[\x00-\x20]++\z", '"$0"')
+    text = F.regexp_replace("line_text", r"^(?! *\z)[\x00-\x20\uFEFF]++\z", '"$0"')
     placed = lookup(lines, files, FILE).select(
         "folder",
         F.url_encode("file_name").alias(_PARTS_FOLDER),
@@ -161,6 +161,11 @@ def unpack_lines(
     in_parallel(spark, (partial(write, folder) for folder in folders))
 
 
+def _places(spark: SparkSession, landing_root: str, name: str) -> list[Location]:
+    root = Location(spark, landing_root)
+    return [place for place in (root / name, root / f"{name}.csv") if place.exists()]
+
+
 def _delivery_name() -> Column:
     """The bare name of the delivery that a row was read from."""
     marker, path = f"/{_PARTS_FOLDER}=", F.col("_metadata.file_path")
@@ -191,4 +196,4 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
 def _lines_after_header(spark: SparkSession, path: str) -> DataFrame:
     """The CSV reader drops the header; with no quote and an unused separator it splits nothing."""
     reader = spark.read.schema("line_text string").options(**CSV_FORMAT)
-    return reader.csv(path, sep="\uffff", quote="", recursiveFileLookup=True)
+    return reader.csv(path, sep=UNUSED_SEPARATOR, quote="", recursiveFileLookup=True)

@@ -24,7 +24,7 @@ from ledgerloom.operators import changes
 from ledgerloom.operators.changes import ACTION, ACTIONS, COPIED, DELETED, INSERTED, UPDATED, Merge
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.files import Location
-from ledgerloom.sources.history import Batch, Commit, History
+from ledgerloom.sources.history import RESTORED_VERSION, Batch, Commit, History
 from ledgerloom.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
@@ -235,7 +235,7 @@ class VersionedTable:
         base, old = self.current(), self.history.at(version)
         counts = {INSERTED: old.output_rows, DELETED: base.output_rows}
         return self._commit(
-            base, "RESTORE", old.schema, old.paths, {**counts, "restored_version": version}
+            base, "RESTORE", old.schema, old.paths, {**counts, RESTORED_VERSION: version}
         )
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:

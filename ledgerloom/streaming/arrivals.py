@@ -5,7 +5,7 @@ moves to the matched table. An account may be years older than its transactions,
 remembered in a table instead of in the bounded state of a stream-stream join.
 """
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from ledgerloom.operators.changes import Merge, incoming, stored, taking
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.integrity import arrival_status
-from ledgerloom.session import in_parallel
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.runner import start
@@ -47,6 +46,7 @@ def read_outcomes(lake: Lake) -> DataFrame:
 
 
 def _match(lake: Lake, sightings: DataFrame) -> None:
+    matched, unmatched = lake.silver(MATCHED), lake.quarantine(UNMATCHED)
     new_pairs = sightings.where("transaction_id IS NOT NULL")
     new_accounts = (
         sightings.where("transaction_id IS NULL")
@@ -55,22 +55,31 @@ def _match(lake: Lake, sightings: DataFrame) -> None:
     )
     arrivals = _remember_earliest(lake, new_accounts)
 
-    # A stored pair is judged again if it was seen again or if this batch set its account's time.
-    matched, unmatched = lake.silver(MATCHED), lake.quarantine(UNMATCHED)
-    first_seen = new_accounts.join(arrivals, new_accounts.columns, "semi").select("account_id")
-    affected = [new_pairs]
-    for table in (matched, unmatched):
-        if table.exists():
-            earlier = table.read().select(new_pairs.columns)
-            affected.append(lookup(earlier, new_pairs.select(_PAIR).distinct(), _PAIR, "semi"))
-            affected.append(lookup(earlier, first_seen, "account_id", "semi"))
-
-    judged = materialize(arrival_status(union_all(affected), arrivals))
-    writes = [
-        partial(matched.merge_groups, judged.select(_PAIR), judged.where("status != 'orphan'")),
-        partial(unmatched.merge_groups, judged.select(_PAIR), judged.where("status = 'orphan'")),
-    ]
-    in_parallel(lake.spark, writes)
+    # Stored pairs are judged again if this batch set their account's time. So are quarantined
+    # pairs that were sent again, since they must go on counting from their first arrival.
+    pairs = [new_pairs]
+    if unmatched.exists():
+        retimed = new_accounts.join(arrivals, new_accounts.columns, "semi").select("account_id")
+        pairs.append(lookup(read_outcomes(lake), materialize(retimed), "account_id", "semi"))
+        pairs.append(lookup(unmatched.read(), new_pairs.select(_PAIR).distinct(), _PAIR, "semi"))
+    judged = materialize(arrival_status(union_all(pairs), arrivals))
+
+    # In this order: a pair leaves quarantine only once the matched table is sure to have it.
+    matched.ensure(judged.schema).merge(judged, _earliest_sighting_wins(judged.columns))
+    unmatched.merge_groups(judged.select(_PAIR), judged.where("status = 'orphan'"))
+
+
+def _earliest_sighting_wins(columns: Sequence[str]) -> Merge:
+    applies = incoming("arrived_at") <= stored("arrived_at")
+    is_orphan = incoming("status") == "orphan"
+    return Merge(
+        keys=_PAIR,
+        update=taking(*columns),
+        insert=taking(*columns),
+        update_when=applies,
+        delete_when=applies & is_orphan,
+        insert_when=~is_orphan,
+    )
 
 
 def _remember_earliest(lake: Lake, new_accounts: DataFrame) -> DataFrame:

@@ -84,6 +84,7 @@ _TRANSACTIONS = [
     transaction("t-clock-change", "a-old", "4", at=datetime(2025, 3, 9, 2, 30), load=9),
     transaction("t-undated", "a-old", "4", kind=None, at=None),
     transaction("t-before-1970", "a-untyped", "4", at=datetime(1969, 12, 31, 23, 30)),
+    transaction('t-"line"\r\nbreak', "a,\n", "4"),
     transaction("t-no-account", None, "4"),
     transaction("t-padded", "A-OLD ", "4"),
     transaction("t-waited", "a-just-in-time", "6", load=1),
@@ -138,6 +139,7 @@ _FILES = {
         "a-b,c-a,,12d,",
     ],
     ("accounts", "header-only.csv"): ["account_id,,type"],
+    ("accounts", "mark-as-header.csv"): ["\ufeff", "a-c,c-a,Savings,1,2025-01-01"],
     ("accounts", "blank.csv"): [" "],
     ("transactions", "zz.csv"): [
         f"{TRANSACTION_HEADER},note,channel,channel",

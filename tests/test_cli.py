@@ -1,10 +1,13 @@
 """The commands, used as an operator would use them."""
 
+from datetime import date, timedelta
+
 import pytest
 
 from ledgerloom.cli import main
 from ledgerloom.jobs.gold import DAILY_MOVEMENTS
 from ledgerloom.jobs.reports import GOLD_TABLES
+from ledgerloom.jobs.scoring import FRAUD_SCORES
 from ledgerloom.sources.extracts import ACCOUNT_FEED, CUSTOMER_FEED
 from tests.comparison import assert_same_rows
 from tests.rows import BRONZE_TRANSACTIONS, account_change, customer_change, transaction
@@ -36,6 +39,7 @@ def test_from_invented_files_to_the_audit_report_step_by_step(run, lake, landing
     assert "row_count=12" in run("bronze", lake.root, landing, "--infer")
     assert "customers: nothing new" in run("bronze", lake.root, landing, "--append")
     assert "removed_rows=0" in run("silver", lake.root, "--rejections", "--integrity")
+    assert "accounts: up to date" in run("silver", lake.root, "--refresh")
     assert "has 12 rows" in run("gold", lake.root)
     assert "gold_customer_360: up to date" in run("gold", lake.root, "--refresh")
     assert "daily_total_amount" in run("audit", lake.root)
@@ -77,6 +81,17 @@ def test_every_report_can_be_stored_in_gold(run, stocked):
         assert stocked.gold(name).read().count() == stocked.gold(name).current().output_rows
 
 
+def test_a_model_learns_from_verdicts_and_its_scores_are_stored(run, stocked, tmp_path):
+    transactions, labels = stocked.silver("transactions").read(), tmp_path / "labels"
+    transactions.selectExpr(
+        "transaction_id", "amount > 2500 AS is_fraud", "date(transaction_date) AS reviewed_on"
+    ).write.parquet(str(labels))
+    held_out = ("--test-from", date.today() - timedelta(days=90))
+    printed = run("score", stocked.root, "fraud", labels, tmp_path / "model", *held_out)
+    assert float(printed.split()[-1]) > 0.9
+    assert stocked.gold(FRAUD_SCORES).read().count() == transactions.count()
+
+
 def test_a_named_query_is_written_out(spark, run, extracts, tmp_path):
     run("query", "audit_top_customers", extracts, "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 5

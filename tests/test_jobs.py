@@ -11,8 +11,15 @@ from ledgerloom.jobs import feeds, star
 from ledgerloom.jobs.gold import CUSTOMER_360, DAILY_MOVEMENTS, refresh, run_gold, stale_sources
 from ledgerloom.jobs.load import run_load
 from ledgerloom.jobs.quality import enforce_integrity, quarantine_rejections
-from ledgerloom.jobs.silver import merge_bronze_rows, merge_deliveries, run_silver, write_silver
+from ledgerloom.jobs.silver import (
+    merge_bronze_rows,
+    merge_deliveries,
+    refresh_silver,
+    run_silver,
+    write_silver,
+)
 from ledgerloom.plans import dimensions, ledger
+from ledgerloom.plans.silver import clean
 from ledgerloom.sources.extracts import ACCOUNT_FEED, CUSTOMER_FEED
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.tables import LARGE_SETTING
@@ -113,6 +120,25 @@ def test_a_resumed_load_leaves_finished_tables_alone(lake, landing, deliver):
     assert [table.current().version for table in tables] == [1, 1, 1]
 
 
+@pytest.mark.usefixtures("either_table_size")
+def test_silver_catches_up_with_appended_loads_as_if_rebuilt(cleaned, frame):
+    bronze, table = cleaned.bronze("accounts"), cleaned.silver("accounts")
+    assert refresh_silver(cleaned, ACCOUNTS) is None
+    for load, balances in ((3, {"a1": "void", "a4": "4", None: "1"}), (4, {"a2": "2", None: "3"})):
+        rows = (account(key, "bo", balance, load=load) for key, balance in balances.items())
+        bronze.append(frame(BRONZE_ACCOUNTS, *rows))
+        assert refresh_silver(cleaned, ACCOUNTS).operation == "MERGE"
+    rebuilt = clean(bronze.read(), ACCOUNTS).collect()
+    assert_same_rows(table.read().collect(), rebuilt)
+
+    table.restore(0)
+    assert refresh_silver(cleaned, ACCOUNTS).operation == "MERGE"
+    assert_same_rows(table.read().collect(), rebuilt)
+    bronze.restore(0)
+    assert refresh_silver(cleaned, ACCOUNTS).operation == "WRITE"
+    assert_same_rows(table.read().collect(), table.read(0).collect())
+
+
 def test_losing_a_customer_removes_the_transactions_of_their_accounts(cleaned):
     assert enforce_integrity(cleaned) == [("accounts", 2, 1), ("transactions", 1, 2)]
     assert enforce_integrity(cleaned) == [("accounts", 2, 0), ("transactions", 1, 0)]

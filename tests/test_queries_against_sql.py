@@ -1,5 +1,6 @@
 """Every query whose whole result is fixed, compared with the SQL statement beside it."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.operators.ordered import SLICE_SETTING
@@ -36,3 +37,12 @@ def test_query_returns_what_its_statement_says(spark, extracts, name):
 def test_result_is_the_same_when_tables_change_file_by_file(spark, extracts, configure, name):
     configure({LARGE_SETTING: 0, "spark.sql.adaptive.coalescePartitions.enabled": False})
     assert_matches_sql(QUERIES[name](spark, extracts), statement(name), extracts)
+
+
+@pytest.mark.parametrize(
+    "name", ["bronze_ingest_run", "landing_to_gold_run", "overwrite_replace_schema"]
+)
+def test_loads_cope_when_no_file_is_waiting(spark, extracts, tmp_path, name):
+    lines = pq.read_schema(f"{extracts}/landing_lines.parquet").empty_table()
+    pq.write_table(lines, tmp_path / "landing_lines.parquet")
+    assert_matches_sql(QUERIES[name](spark, str(tmp_path)), statement(name), str(tmp_path))

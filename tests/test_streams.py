@@ -9,6 +9,7 @@ from ledgerloom.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerloom.jobs.gold import CUSTOMER_360, DAILY_MOVEMENTS
 from ledgerloom.jobs.silver import write_silver
 from ledgerloom.sources.extracts import ACCOUNT_FEED, CUSTOMER_FEED
+from ledgerloom.sources.files import Location
 from ledgerloom.sources.tables import LARGE_SETTING
 from ledgerloom.streaming import arrivals, feeds, ledger, runner
 from ledgerloom.streaming.inbox import read_inbox
@@ -145,6 +146,29 @@ def test_a_transaction_waits_exactly_a_week_for_its_account(lake, inbox):
     assert_table(unmatched, "transaction_id account_arrived_at", ("t2", None))
 
 
+@pytest.mark.parametrize("failing", [arrivals.MATCHED, arrivals.UNMATCHED])
+def test_a_failure_while_a_pair_leaves_quarantine_does_not_lose_it(
+    lake, inbox, monkeypatch, failing
+):
+    accounts, send_accounts = inbox(BRONZE_ACCOUNTS)
+    transactions, send_transactions = inbox(BRONZE_TRANSACTIONS)
+    send_transactions(transaction("t", "a", "1"))
+    arrivals.stream_arrival_join(lake, accounts, transactions).awaitTermination()
+    send_accounts(account("a", "c", "1", load=2))
+    publish = Location.publish
+
+    def publish_or_fail(folder, name, text):
+        if folder.path.endswith(f"/{failing}/history"):
+            raise OSError("storage unreachable")
+        publish(folder, name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Location, "publish", publish_or_fail)
+        arrivals.stream_arrival_join(lake, accounts, transactions).awaitTermination()
+    arrivals.stream_arrival_join(lake, accounts, transactions).awaitTermination()
+    assert [row.status for row in arrivals.read_outcomes(lake).collect()] == ["waited"]
+
+
 def test_only_a_timely_correction_lifts_an_alert(lake, inbox):
     stream, send = inbox(BRONZE_TRANSACTIONS)
     alerts = lake.gold(ledger.DEBIT_ALERTS.name)
