@@ -22,17 +22,18 @@ ACCOUNT_CHANGES = "account_changes"
 ACCOUNT_REMOVALS = "account_removals"
 
 
-def upsert_customers(table: VersionedTable, changes: DataFrame, notes: Notes = None) -> Commit:
+def upsert_customers(table: VersionedTable, changes: DataFrame) -> Commit:
     """Merge rows of customer_id, email, first_name, last_name and created_at as they are.
 
-    Two rows for one known customer are refused; ``load_customer_feed`` picks the newest first.
+    Two rows for one known customer are refused; ``load_customer_feed`` picks the newest instead.
     """
-    return table.merge(changes, customer_feed.upsert(), notes=notes)
+    table.check_merge(changes, customer_feed.upsert())
+    return table.merge(changes, customer_feed.upsert())
 
 
 def load_customer_feed(table: VersionedTable, feed: DataFrame, notes: Notes = None) -> Commit:
     """Merge each customer's latest change, as one version."""
-    return upsert_customers(table, customer_feed.latest_changes(feed), notes)
+    return table.merge(customer_feed.latest_changes(feed), customer_feed.upsert(), notes=notes)
 
 
 def load_customer_batches(table: VersionedTable, feed: DataFrame) -> list[Commit]:

@@ -18,18 +18,13 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def _profile(column: StructField) -> Column:
-    name, null = column.name, F.lit(None)
-    ranges = [
-        (bound if kind == _kind(column) else null).cast(data_type).alias(f"{end}_{kind}")
-        for kind, data_type in _RANGE_TYPES.items()
-        for end, bound in (("min", F.min(name)), ("max", F.max(name)))
-    ]
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(name)).alias("null_count"),
-        *ranges,
-    )
+    name = f"`{column.name}`"
+    figures = ["count(*) AS row_count", f"count(*) - count({name}) AS null_count"]
+    for kind, data_type in _RANGE_TYPES.items():
+        for end in ("min", "max"):
+            bound = f"{end}({name})" if kind == _kind(column) else "NULL"
+            figures.append(f"CAST({bound} AS {data_type}) AS {end}_{kind}")
+    return F.struct(F.lit(column.name).alias("column_name"), *map(F.expr, figures))
 
 
 def _kind(column: StructField) -> str:

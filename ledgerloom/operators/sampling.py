@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.scratch import materialize
 
-_RANGE_BITS = 12
+# Draws are counted in 2^20 ranges, which are merged 2^12 at a time where no large stratum wins.
+_RANGE_BITS = 20
+_MERGED_RANGES = 1 << 12
 
 
 def stratified_sample(
@@ -17,11 +19,14 @@ def stratified_sample(
     """Exactly ``ceil(n / one_in)`` rows of each stratum of ``n``, with ``n`` as ``stratum_size``.
 
     Each row draws a hash of its unique ``key`` and the seed, and the lowest draws win. Instead of
-    sorting a stratum, its draws are counted in 4096 ranges. The counts show which ranges hold the
+    sorting a stratum, its draws are counted in ranges. The counts show which ranges hold the
     winners, and only their rows are ranked, each range on its own.
     """
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed).cast("bigint"), key))
-    drawn = materialize(drawn.withColumn("_range", F.shiftright("_draw", 64 - _RANGE_BITS)))
+    narrow = F.shiftrightunsigned("_draw", 64 - _RANGE_BITS)
+    is_low = narrow < 2 * (1 << _RANGE_BITS) / one_in
+    own_range = F.when(is_low, narrow).otherwise(narrow.bitwiseOR(_MERGED_RANGES - 1))
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), key)
+    drawn = materialize(rows.withColumn("_draw", draw).withColumn("_range", own_range))
 
     stratum = Window.partitionBy(*strata)
     size = F.sum("count").over(stratum)

@@ -1,7 +1,8 @@
-"""The Spark session that the command line uses. The library itself runs on any session."""
+"""Starting a Spark session, and running jobs on it. The library works with any session."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +45,7 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> li
     jobs = list(jobs)
     if len(jobs) < 2:
         return [job() for job in jobs]
+    jobs = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        started = [pool.submit(copy_context().run, job) for job in jobs]
     return [job.result() for job in started]

@@ -74,12 +74,18 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
-        """Create a new subfolder, which is removed again when the Spark application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._fs.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A newly made folder with a random name, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/ledgerloom-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
 
 def _is_hidden(name: str) -> bool:

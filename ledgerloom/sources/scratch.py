@@ -6,18 +6,37 @@ column, and have a known size from which Spark decides whether to broadcast them
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.files import Location
+from ledgerloom.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors can reach. It lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder("ledgerloom").path
+    """A new, empty folder that all executors can reach.
+
+    It lasts as long as the enclosing ``scratch_scope``, or else as long as the application.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in a block at its end, as a job that never ends must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -194,7 +194,7 @@ class VersionedTable:
             folder, figures = self._write(changes.merge_rows(target, source, rules), notes)
             # All rows pass through the write, so one that was matched twice shows in the counts.
             if figures[UPDATED] + figures[DELETED] + figures[COPIED] > base.output_rows:
-                self._refuse_ambiguity(changes.matches(target, source, rules), rules)
+                self.check_merge(source, rules)
             return self._commit(base, "MERGE", schema, [folder], figures)
 
         source, source_rows = materialize_counted(source)
@@ -207,10 +207,15 @@ class VersionedTable:
         folder, figures = self._write(merged, notes, cluster_by)
         return self._commit(base, "MERGE", schema, [*kept, folder], figures)
 
+    def check_merge(self, source: DataFrame, rules: Merge) -> None:
+        """Raise if a merge would be ambiguous. This reads only keys, and writes nothing."""
+        self._refuse_ambiguity(changes.matches(self.read(), source, rules), rules)
+
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> Commit:
         """Append the rows whose key the table lacks, so that sending them twice adds nothing."""
         if self.exists():
-            rows = lookup(rows, self.read().select(*keys), keys, "anti", nulls_match=True)
+            known = self.read().select(*keys).distinct()
+            rows = lookup(rows, known, keys, "anti", nulls_match=True)
         return self.append(rows)
 
     @_once_per_batch

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.history import Batch
 from ledgerloom.sources.lake import Lake
+from ledgerloom.sources.scratch import scratch_scope
 
 
 def start(
@@ -29,7 +30,8 @@ def start(
     def run_job(rows: DataFrame, number: int) -> None:
         # Numbers start over with a new checkpoint, so they count only together with its id.
         identity = json.loads(Location(lake.spark, f"{checkpoint}/metadata").read_text())["id"]
-        job(lake.in_batch(Batch(f"{name}/{identity}", number)), rows)
+        with scratch_scope():
+            job(lake.in_batch(Batch(f"{name}/{identity}", number)), rows)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run_job).trigger(**trigger)

@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerloom.jobs.gold import CUSTOMER_360, DAILY_MOVEMENTS
 from ledgerloom.jobs.silver import write_silver
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.extracts import ACCOUNT_FEED, CUSTOMER_FEED
 from ledgerloom.sources.files import Location
+from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.tables import LARGE_SETTING
 from ledgerloom.streaming import arrivals, feeds, ledger, runner
 from ledgerloom.streaming.inbox import read_inbox
@@ -62,6 +64,18 @@ def test_a_batch_that_failed_between_two_tables_reaches_each_once(lake, inbox):
         assert_table(lake.bronze(name), "n", [1], [1], [2])
 
 
+def test_a_batch_frees_its_own_scratch_folders_and_no_others(spark, lake, inbox):
+    stream, send = inbox("n int")
+    folders = [scratch_folder(spark)]
+
+    def job(_lake, _rows):
+        folders.extend(in_parallel(spark, [partial(scratch_folder, spark)] * 2))
+
+    send([1])
+    runner.start(lake, "scratch", stream, job).awaitTermination()
+    assert [Location(spark, folder).exists() for folder in folders] == [True, False, False]
+
+
 def test_a_restart_adds_only_the_files_that_are_new(lake, landing, deliver):
     table = lake.bronze("transactions")
     for name in ("1.csv", "2.csv"):
