@@ -103,6 +103,7 @@ ENTITY = _arg("entity", "which source", choices=_ENTITIES)
 FEED = _arg("feed", "Parquet file or folder of changes")
 INBOX = _arg("inbox", "folder in which Parquet files arrive")
 EVERY = _arg("--every", "keep running at this interval, such as '1 minute', instead of stopping")
+BATCH_BYTES = _arg("--batch-bytes", "the most input for one micro-batch", type=int)
 ROWS = _arg("--rows", "how many rows to print", type=int, default=20)
 KEY = _arg("--key", "the column that identifies a row", required=True)
 
@@ -364,52 +365,55 @@ def _stream_bronze(spark: SparkSession, args: Namespace) -> None:
     stream_bronze(lake, args.landing, entity, args.every).awaitTermination()
 
 
-@_command("stream-ledger", LAKE, INBOX, EVERY)
+@_command("stream-ledger", LAKE, INBOX, EVERY, BATCH_BYTES)
 def _stream_ledger(spark: SparkSession, args: Namespace) -> None:
     """Keep silver transactions and the daily mart current from arriving bronze rows."""
-    lake, rows = Lake(spark, args.lake), read_inbox(spark, args.inbox, TRANSACTIONS.bronze_schema)
+    lake = Lake(spark, args.lake)
+    rows = read_inbox(spark, args.inbox, TRANSACTIONS.bronze_schema, args.batch_bytes)
     stream_transactions(lake, rows, [gold.DAILY_MOVEMENTS], args.every).awaitTermination()
 
 
-@_command("stream-alerts", LAKE, INBOX, EVERY)
+@_command("stream-alerts", LAKE, INBOX, EVERY, BATCH_BYTES)
 def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Alert on accounts with many debits in one clock hour."""
-    rows = read_inbox(spark, args.inbox, TRANSACTIONS.bronze_schema)
+    rows = read_inbox(spark, args.inbox, TRANSACTIONS.bronze_schema, args.batch_bytes)
     stream_debit_alerts(Lake(spark, args.lake), rows, args.every).awaitTermination()
 
 
-@_command("stream-arrivals", LAKE, INBOX, _arg("accounts", "the same for accounts"), EVERY)
+@_command(
+    "stream-arrivals", LAKE, INBOX, _arg("accounts", "the same for accounts"), EVERY, BATCH_BYTES
+)
 def _stream_arrivals(spark: SparkSession, args: Namespace) -> None:
     """Match arriving transactions with their accounts, waiting up to a week."""
-    accounts = read_inbox(spark, args.accounts, ACCOUNTS.bronze_schema)
-    rows = read_inbox(spark, args.inbox, TRANSACTIONS.bronze_schema)
+    accounts = read_inbox(spark, args.accounts, ACCOUNTS.bronze_schema, args.batch_bytes)
+    rows = read_inbox(spark, args.inbox, TRANSACTIONS.bronze_schema, args.batch_bytes)
     stream_arrival_join(Lake(spark, args.lake), accounts, rows, args.every).awaitTermination()
 
 
-@_command("stream-customers", LAKE, INBOX, EVERY)
+@_command("stream-customers", LAKE, INBOX, EVERY, BATCH_BYTES)
 def _stream_customers(spark: SparkSession, args: Namespace) -> None:
     """Keep silver customers current from the customer feed."""
-    feed = read_inbox(spark, args.inbox, CUSTOMER_FEED)
+    feed = read_inbox(spark, args.inbox, CUSTOMER_FEED, args.batch_bytes)
     stream_customer_feed(Lake(spark, args.lake), feed, args.every).awaitTermination()
 
 
-@_command("stream-accounts", LAKE, INBOX, EVERY)
+@_command("stream-accounts", LAKE, INBOX, EVERY, BATCH_BYTES)
 def _stream_accounts(spark: SparkSession, args: Namespace) -> None:
     """Keep silver accounts and the customer mart current from the account feed."""
-    feed = read_inbox(spark, args.inbox, ACCOUNT_FEED)
+    feed = read_inbox(spark, args.inbox, ACCOUNT_FEED, args.batch_bytes)
     stream_account_feed(Lake(spark, args.lake), feed, args.every).awaitTermination()
 
 
 @_command(
     "query",
     _arg("name", "one of: %(choices)s", choices=named_queries(), metavar="name"),
-    _arg("extracts", "folder of Parquet extracts"),
+    _arg("folder", "a lake, or a folder of Parquet extracts; it is only read"),
     _arg("--output", "write all rows to this new Parquet folder instead of printing some"),
     ROWS,
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a folder of extracts."""
-    rows = named_queries()[args.name](spark, args.extracts)
+    """Run a named query on the bronze tables of a lake, or on extracts."""
+    rows = named_queries()[args.name](spark, args.folder)
     if args.output:
         rows.write.parquet(args.output)
     else:

@@ -10,8 +10,6 @@ HALF_CENT = 0.005
 # From here on a double no longer holds the third decimal that rounding to cents depends on.
 CENTS_LIMIT = 1e12
 
-_GRID = 1024.0
-
 
 def cents(number: Column) -> Column:
     """A double rounded half up by its decimal digits (1.005 gives 1.01).
@@ -35,12 +33,12 @@ def steady_sum(number: Column) -> Column:
     """Aggregate: a sum of doubles that does not drift with the order of the rows.
 
     A plain sum loses bits at every addition, so its last digits change with the partitioning. Each
-    value is split here into a multiple of 1/1024 and a small remainder. For amounts of money both
-    halves add up without rounding, which leaves a single rounding at the end. NaN and Infinity
-    pass through the remainder and act as they do in a plain sum.
+    value is split here into whole cents, which add up exactly, and a remainder that is zero for
+    ordinary money. Nothing is rounded away. NaN and Infinity pass through the remainder and act as
+    they do in a plain sum.
     """
-    coarse = F.when(F.abs(number) < CENTS_LIMIT, F.rint(number * _GRID) / _GRID).otherwise(0.0)
-    return F.sum(coarse) + F.sum(number - coarse)
+    whole_cents = F.when(F.abs(number) < CENTS_LIMIT, F.rint(number * 100)).otherwise(0.0)
+    return F.sum(whole_cents) / 100 + F.sum(number - whole_cents / 100)
 
 
 def share(part: Column, whole: Column) -> Column:

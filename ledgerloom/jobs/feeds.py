@@ -72,7 +72,7 @@ def spot_check(table: VersionedTable, merge: Commit, changes: DataFrame) -> Data
     """One customer that a merge inserted and one that it updated, as the table now holds them."""
     before = table.read(merge.version - 1).select("customer_id", F.lit("updated").alias("outcome"))
     examples = (
-        lookup(changes.select("customer_id"), before, "customer_id", "left")
+        lookup(changes.select("customer_id").distinct(), before, "customer_id", "left")
         .groupBy(F.coalesce("outcome", F.lit("inserted")).alias("outcome"))
         .agg(F.min("customer_id").alias("customer_id"))
     )

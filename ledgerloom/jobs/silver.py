@@ -18,7 +18,7 @@ from ledgerloom.session import in_parallel
 from ledgerloom.sources import landing
 from ledgerloom.sources.history import Commit
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.tables import Notes, is_large
+from ledgerloom.sources.tables import Notes, is_worth_clustering
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def refresh_silver(lake: Lake, entity: Entity) -> Commit | None:
 
 def write_silver(lake: Lake, entity: Entity, bronze: DataFrame, notes: Notes = None) -> Commit:
     """Replace an entity's silver table by the clean rows of ``bronze``."""
-    needs_layout = entity.event_time and is_large(lake.spark, bronze.count())
+    needs_layout = entity.event_time and is_worth_clustering(lake.spark, bronze.count())
     return lake.silver(entity.name).overwrite(
         silver.standardized(silver.survivors(bronze, entity), entity),
         where=silver.is_accepted(entity),
@@ -89,9 +89,9 @@ def merge_bronze_rows(lake: Lake, entity: Entity, bronze: DataFrame) -> Commit:
     invalid = lake.quarantine(f"invalid_{entity.name}")
     copies = bronze
     if invalid.exists():
-        voids = silver.survivors(invalid.read().drop("reason"), entity)
-        rivals = lookup(bronze.select(entity.key), voids, entity.key, nulls_match=True)
-        copies = bronze.unionByName(rivals)
+        keys = bronze.select(entity.key).distinct()
+        voids = lookup(invalid.read(), keys, entity.key, "semi", nulls_match=True)
+        copies = bronze.unionByName(voids.drop("reason"))
     failing = bronze.where(~entity.rule.passes()).withColumn("reason", entity.rule.reason())
     source = silver.contenders(copies, entity)
     table = lake.silver(entity.name).ensure(source.schema)

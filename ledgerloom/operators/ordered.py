@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.frames import with_column_once
 from ledgerloom.operators.joins import lookup
 from ledgerloom.session import shuffle_partitions
 
@@ -24,6 +25,7 @@ MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 20
 
 _SLICE = "_slice"
+_INLINED_STEPS = 4
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -162,12 +164,15 @@ def _slice_large_groups(
     cuts = rows.sparkSession.createDataFrame(fetched, chosen.schema).select("cuts").scalar()
     cut_groups = fetched["groups"][0].as_py()
 
-    # A row's slice is the number of cuts before it, found by binary search.
+    # A row's slice is the number of cuts before it, found by binary search. Each step uses the one
+    # before it three times, so every few steps the optimizer must be kept from inlining them.
     sliced, number = rows.withColumn(_SLICE, F.when(group_hash.isin(cut_groups), 0)), F.col(_SLICE)
     for bit in reversed(range(len(fetched["cuts"][0]).bit_length())):
         step = 1 << bit
         is_beyond = F.get(cuts, number + (step - 1)) < place
         sliced = sliced.withColumn(_SLICE, F.when(is_beyond, number + step).otherwise(number))
+        if bit and bit % _INLINED_STEPS == 0:
+            sliced = with_column_once(sliced, _SLICE, number)
     return sliced, cut_groups
 
 

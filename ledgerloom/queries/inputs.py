@@ -53,7 +53,8 @@ class Inputs(Extracts):
         lake = Lake.temporary(self.spark)
 
         def adopt(entity: Entity) -> None:
-            lake.bronze(entity.name).adopt(self.bronze_path(entity), entity.bronze_schema)
+            rows = self.bronze(entity)
+            lake.bronze(entity.name).adopt(rows.inputFiles(), rows.schema)
 
         in_parallel(self.spark, (partial(adopt, entity) for entity in ENTITIES))
         return lake

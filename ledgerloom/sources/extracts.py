@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.entities import Entity
+from ledgerloom.sources.lake import Lake
 
 LANDING_LINES = "line_id bigint, folder string, file_name string, line_text string"
 CUSTOMER_FEED = (
@@ -21,17 +23,20 @@ FRAUD_LABELS = "transaction_id string, is_fraud boolean, reviewed_on date"
 
 @dataclass(frozen=True)
 class Extracts:
-    """The tables ``<folder>/<name>.parquet``, read with declared schemas."""
+    """The tables ``<folder>/<name>.parquet``, read with declared schemas.
+
+    If the folder is the root of a lake, its bronze tables take the place of the ``raw_`` extracts.
+    """
 
     spark: SparkSession
     folder: str
 
-    def bronze_path(self, entity: Entity) -> str:
-        return f"{self.folder}/raw_{entity.name}.parquet"
-
     def bronze(self, entity: Entity) -> DataFrame:
         """Every row of the entity that was ever loaded, with its lineage."""
-        return self.spark.read.schema(entity.bronze_schema).parquet(self.bronze_path(entity))
+        table = Lake(self.spark, self.folder).bronze(entity.name)
+        if table.exists():
+            return table.read()
+        return self._read(f"raw_{entity.name}", entity.bronze_schema)
 
     def landing_lines(self) -> DataFrame:
         """CSV files waiting to be loaded, one row per line."""
@@ -49,5 +54,5 @@ class Extracts:
     def fraud_labels(self) -> DataFrame:
         return self._read("fraud_labels", FRAUD_LABELS)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -18,16 +18,9 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
-    def qualified(self) -> str:
-        """The absolute path with its scheme."""
-        return self._fs.makeQualified(self._path).toString()
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.isDirectory(self._path)
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -45,7 +38,8 @@ class Location:
         """Whether Spark would find a file here, at any depth. The search stops at the first."""
         if not self.exists():
             return False
-        root, files = self.qualified(), self._fs.listFiles(self._path, True)
+        root = self._fs.makeQualified(self._path).toString()
+        files = self._fs.listFiles(self._path, True)
         while files.hasNext():
             below_root = files.next().getPath().toString().removeprefix(root)
             if not any(map(_is_hidden, below_root.split("/"))):

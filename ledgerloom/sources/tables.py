@@ -30,9 +30,12 @@ from ledgerloom.sources.scratch import materialize, materialize_counted
 log = logging.getLogger(__name__)
 
 # A table up to this size is a handful of files, and a change rewrites it whole. In a larger one it
-# pays to keep related rows together and to look for the files that a change touches.
+# pays to look for the files that a change touches.
 LARGE_SETTING = "spark.ledgerloom.largeTableRows"
 LARGE_DEFAULT = 5_000_000
+# Keeping related rows together takes a shuffle, which pays once a table has a hundred files or so.
+CLUSTERED_SETTING = "spark.ledgerloom.clusteredTableRows"
+CLUSTERED_DEFAULT = 100_000_000
 # A merge source up to this size is likely to fit under Spark's limit for broadcasts.
 SMALL_SOURCE_ROWS = 100_000
 
@@ -40,9 +43,9 @@ SMALL_SOURCE_ROWS = 100_000
 Notes = Mapping[str, int | Column] | None
 
 
-def is_large(spark: SparkSession, rows: int) -> bool:
-    """Whether a table of this many rows is changed file by file."""
-    return rows > int(spark.conf.get(LARGE_SETTING, str(LARGE_DEFAULT)))
+def is_worth_clustering(spark: SparkSession, rows: int) -> bool:
+    """Whether a table of this many rows should be written with ``cluster_by``."""
+    return rows > int(spark.conf.get(CLUSTERED_SETTING, str(CLUSTERED_DEFAULT)))
 
 
 def _once_per_batch(change):
@@ -152,10 +155,9 @@ class VersionedTable:
         folder, figures = self._write(changes.marked(self._conformed(rows, base), INSERTED), notes)
         return self._commit(base, "APPEND", base.schema, [*base.paths, folder], figures)
 
-    def adopt(self, parquet_path: str, schema: StructType) -> Commit:
-        """Make a Parquet file or flat folder the table's rows, in place. It must not change."""
-        base, location = self.history.latest(), Location(self.spark, parquet_path)
-        paths = [location.qualified() + ("/" if location.is_folder() else "")]
+    def adopt(self, file_uris: Sequence[str], schema: StructType) -> Commit:
+        """Make existing Parquet files the table's rows, in place. They must never change."""
+        base, paths = self.history.latest(), sorted(map(unquote, file_uris))
         figures = {
             INSERTED: self._scan(paths, schema).count(),
             DELETED: base.output_rows if base else 0,
@@ -182,14 +184,14 @@ class VersionedTable:
     ) -> Commit:
         """Update, delete and insert by key. Two source rows may not match one target row.
 
-        ``cluster_by`` keeps up the layout that ``overwrite`` gave a large table.
+        ``cluster_by`` acts as in ``overwrite``, once the table is large enough to gain from it.
         """
         base = self.current()
         added = StructType.fromDDL(rules.adds_columns) if rules.adds_columns else []
         schema = StructType([*base.schema, *(f for f in added if f.name not in base.schema.names)])
         self._require_columns({**rules.update, **rules.insert}, schema)
 
-        if not is_large(self.spark, base.output_rows):
+        if not self._is_large(base):
             target = self._scan(base.paths, schema)
             folder, figures = self._write(changes.merge_rows(target, source, rules), notes)
             # All rows pass through the write, so one that was matched twice shows in the counts.
@@ -204,7 +206,8 @@ class VersionedTable:
         touched, kept = self._split_files(base, matches)
         target, is_small = self._scan(touched, schema), source_rows <= SMALL_SOURCE_ROWS
         merged = changes.merge_rows(target, source, rules, small_source=is_small)
-        folder, figures = self._write(merged, notes, cluster_by)
+        layout = cluster_by if is_worth_clustering(self.spark, base.output_rows) else None
+        folder, figures = self._write(merged, notes, layout)
         return self._commit(base, "MERGE", schema, [*kept, folder], figures)
 
     def check_merge(self, source: DataFrame, rules: Merge) -> None:
@@ -260,12 +263,15 @@ class VersionedTable:
             files += [folder + name for name in names]
         return files
 
+    def _is_large(self, commit: Commit) -> bool:
+        return commit.output_rows > int(self.spark.conf.get(LARGE_SETTING, str(LARGE_DEFAULT)))
+
     def _locate(
         self, base: Commit, affected: Callable[[DataFrame], DataFrame]
     ) -> tuple[DataFrame, list[str]]:
         """The rows that have to be rewritten with the affected ones, and the paths that stay."""
         rows = self._scan(base.paths, base.schema)
-        if not is_large(self.spark, base.output_rows):
+        if not self._is_large(base):
             return rows, []
         touched, kept = self._split_files(base, affected(rows.select("*", _file_name())))
         return self._scan(touched, base.schema), kept

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.frames import small_frame
 from ledgerloom.session import build_session
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.tables import LARGE_SETTING
+from ledgerloom.sources.tables import CLUSTERED_SETTING, LARGE_SETTING
 from tests.odd_rows import write_with_odd_rows
 
 # Tiny data never repays the work of the optimizing compiler.
@@ -54,7 +54,7 @@ def configure(spark) -> Iterator[Callable[[Mapping[str, object]], None]]:
 def either_table_size(request, configure) -> None:
     """Run a test with tables that are rewritten whole, and again with file-by-file changes."""
     if request.param == "large tables":
-        configure({LARGE_SETTING: 0})
+        configure({LARGE_SETTING: 0, CLUSTERED_SETTING: 0})
 
 
 @pytest.fixture(scope="session")

@@ -92,6 +92,11 @@ def test_a_model_learns_from_verdicts_and_its_scores_are_stored(run, stocked, tm
     assert stocked.gold(FRAUD_SCORES).read().count() == transactions.count()
 
 
+def test_a_named_query_reads_a_lake_and_leaves_it_alone(run, stocked):
+    assert "written" in run("query", "silver_run", stocked.root)
+    assert stocked.silver("customers").current().version == 0
+
+
 def test_a_named_query_is_written_out(spark, run, extracts, tmp_path):
     run("query", "audit_top_customers", extracts, "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 5

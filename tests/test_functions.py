@@ -47,12 +47,19 @@ def test_cents_follow_the_decimal_digits(check):
     check(money.cents, cases | dict.fromkeys([1e12, math.nan, math.inf, None]), "double")
 
 
-def test_steady_sum_is_the_same_for_any_partitioning(frame):
+def test_steady_sum_of_cents_is_exact_for_any_partitioning(frame):
     dice = random.Random(1)
-    amounts = [dice.randrange(10**7) / 100 for _ in range(2000)]
-    rows = frame("amount double", *zip(amounts))
+    cents = [dice.randrange(10**7) for _ in range(2000)]
+    rows = frame("amount double", *([each / 100] for each in cents))
     total = money.steady_sum(F.col("amount"))
-    assert {rows.repartition(n).agg(total).first()[0] for n in (1, 3, 7)} == {math.fsum(amounts)}
+    assert {rows.repartition(n).agg(total).first()[0] for n in (1, 3, 7)} == {sum(cents) / 100}
+
+
+def test_steady_sum_keeps_fractions_of_cents_and_special_values(frame):
+    groups = [[1.005, 1e-9], [1e-300], [1.0, 1e300], [1.0, math.inf], [math.inf, math.nan]]
+    rows = frame("n int, amount double", *((n, x) for n, group in enumerate(groups) for x in group))
+    totals = rows.groupBy("n").agg(money.steady_sum(F.col("amount")))
+    assert_same_rows(totals.collect(), enumerate(map(sum, groups)))
 
 
 def test_folding_strips_spaces_but_not_tabs(check):

@@ -22,7 +22,7 @@ from ledgerloom.plans import dimensions, ledger
 from ledgerloom.plans.silver import clean
 from ledgerloom.sources.extracts import ACCOUNT_FEED, CUSTOMER_FEED
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.tables import LARGE_SETTING
+from ledgerloom.sources.tables import CLUSTERED_SETTING, LARGE_SETTING
 from tests.comparison import assert_same_rows, assert_table
 from tests.rows import (
     ACCOUNT_HEADER,
@@ -236,7 +236,8 @@ def test_a_large_mart_follows_silver_in_part_until_silver_gains_columns(cleaned,
 
 
 def test_a_correction_in_a_large_ledger_touches_one_file_and_its_days(lake, frame, configure):
-    configure({LARGE_SETTING: 0, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({LARGE_SETTING: 0, CLUSTERED_SETTING: 0})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     month = (transaction(f"t{n}", "a", "1", at=after_noon(days=n % 30)) for n in range(300))
     lonely = transaction("nan", "a", "NaN", kind="Credit")
     write_silver(lake, TRANSACTIONS, frame(BRONZE_TRANSACTIONS, lonely, *month))

@@ -6,7 +6,7 @@ import pytest
 from ledgerloom.operators.ordered import SLICE_SETTING
 from ledgerloom.queries.catalog import named_queries
 from ledgerloom.queries.sql import statement, statement_files
-from ledgerloom.sources.tables import LARGE_SETTING
+from ledgerloom.sources.tables import CLUSTERED_SETTING, LARGE_SETTING
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
@@ -35,7 +35,8 @@ def test_query_returns_what_its_statement_says(spark, extracts, name):
     ],
 )
 def test_result_is_the_same_when_tables_change_file_by_file(spark, extracts, configure, name):
-    configure({LARGE_SETTING: 0, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({LARGE_SETTING: 0, CLUSTERED_SETTING: 0})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     assert_matches_sql(QUERIES[name](spark, extracts), statement(name), extracts)
 
 

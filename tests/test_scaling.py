@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.jobs.gold import CUSTOMER_360, DAILY_MOVEMENTS
 from ledgerloom.operators.changes import Merge, merge_rows, taking
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.ordered import position, scan_in_order
+from ledgerloom.operators.ordered import MAX_SLICES, SLICE_SETTING, position, scan_in_order
 from ledgerloom.operators.survivors import flag_latest
 from ledgerloom.plans import marts
 from ledgerloom.queries.inputs import Inputs
@@ -59,6 +59,12 @@ def test_a_hot_group_is_split_in_an_ordered_scan(skewed):
     assert largest_task_share(scan_in_order(skewed, ["key"], ["id"], line=position())) < 0.15
 
 
+def test_an_ordered_scan_copes_with_the_slices_of_a_large_cluster(spark, configure):
+    configure({SLICE_SETTING: 1})
+    numbered = scan_in_order(spark.range(MAX_SLICES), [], ["id"], line=position())
+    assert numbered.where("line = id + 1").count() == MAX_SLICES
+
+
 def test_copies_of_a_hot_key_are_judged_in_many_tasks(skewed):
     assert largest_task_share(flag_latest(skewed, ["key"], ["id"], "survives")) < 0.15
 

@@ -64,6 +64,19 @@ def test_a_batch_that_failed_between_two_tables_reaches_each_once(lake, inbox):
         assert_table(lake.bronze(name), "n", [1], [1], [2])
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, lake, tmp_path):
+    folder = str(tmp_path / "backlog")
+    spark.range(0, 30, 1, 3).write.parquet(folder)
+    stream = read_inbox(spark, folder, "id bigint", batch_bytes=1)
+
+    def append(lake, rows):
+        lake.bronze("ids").append(rows)
+
+    runner.start(lake, "backlog", stream, append).awaitTermination()
+    latest = lake.bronze("ids").current()
+    assert (latest.version, latest.output_rows) == (2, 30)
+
+
 def test_a_batch_frees_its_own_scratch_folders_and_no_others(spark, lake, inbox):
     stream, send = inbox("n int")
     folders = [scratch_folder(spark)]
