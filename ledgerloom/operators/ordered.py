@@ -143,11 +143,12 @@ def _neighbour(row: Column, shift: Callable, edge_row: Callable) -> Measure:
 def _slice_large_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], group_hash: Column
 ) -> tuple[DataFrame, list[int]]:
-    """The rows with their slice number, null in a whole group, and the hashes of the cut groups."""
+    """The rows with their slice, which varies only in cut groups, and those groups' hashes."""
     total = rows.count()
     slice_rows = _slice_rows(rows.sparkSession, total)
+    uncut = rows.withColumn(_SLICE, F.lit(0))
     if total <= slice_rows:
-        return rows.withColumn(_SLICE, F.lit(None).cast("int")), []
+        return uncut, []
 
     place, stride = F.struct(*keys, *order), min(SAMPLES_PER_SLICE, slice_rows)
     chosen = (
@@ -161,8 +162,10 @@ def _slice_large_groups(
     )
     # Fetched once, so that every later pass and every retried task sees the same cuts.
     fetched = chosen.toArrow()
-    cuts = rows.sparkSession.createDataFrame(fetched, chosen.schema).select("cuts").scalar()
     cut_groups = fetched["groups"][0].as_py()
+    if not cut_groups:
+        return uncut, []
+    cuts = rows.sparkSession.createDataFrame(fetched, chosen.schema).select("cuts").scalar()
 
     # A row's slice is the number of cuts before it, found by binary search. Each step uses the one
     # before it three times, so every few steps the optimizer must be kept from inlining them.
