@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|[^",]*+)'
 
-# Unicode reserves this code point for a program's own use, so no delivered text holds it.
-UNUSED_SEPARATOR = "\uffff"
-
 
 def is_well_quoted(line: Column) -> Column:
     """Whether every quote encloses a field or is a doubled quote inside such a field."""
@@ -22,10 +19,10 @@ def is_well_quoted(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """All fields of a line as an array of text, with their quoting removed."""
     field = rf',(?:"({_IN_QUOTES})"(?=,|\z)|([^,]*+))'
-    marked = F.regexp_replace(F.concat(F.lit(","), line), field, f"{UNUSED_SEPARATOR}$1$2")
-    unquoted = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
-    quoted_fields = F.split(unquoted, UNUSED_SEPARATOR)
-    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+    # A line holds no line feed, so one can take the place of each comma between two fields.
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), field, "\n$1$2")
+    unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
 def field_at(fields: Column | str, index: Column | int) -> Column:

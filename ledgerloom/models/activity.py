@@ -31,14 +31,17 @@ def customer_activity(accounts: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def mean_amount() -> Column:
+    """The unrounded mean of the postings' amounts."""
     return F.col("moved").cast("double") / F.col("posting_count")
 
 
 def debit_share() -> Column:
+    """The smoothed share of postings that are debits."""
     return _smoothed_share("debit_count", TYPICAL_DEBIT_SHARE)
 
 
 def night_share() -> Column:
+    """The smoothed share of postings made at night."""
     return _smoothed_share("night_count", TYPICAL_NIGHT_SHARE)
 
 

@@ -59,6 +59,7 @@ class Commit:
         )
 
     def holds(self, batch: Batch) -> bool:
+        """Whether this version includes the batch, or a later one of its feed."""
         return batch.feed in self.progress and self.progress[batch.feed] >= batch.number
 
 
@@ -81,6 +82,7 @@ class History:
         return range(bisect_right(range(bound - 1), False, lo=bound // 2, key=is_missing))
 
     def latest(self) -> Commit | None:
+        """The current version; None if the table does not exist."""
         versions = self.versions()
         return self.at(versions[-1]) if versions else None
 
@@ -119,6 +121,7 @@ class History:
         return None
 
     def add(self, commit: Commit) -> None:
+        """Publish a version, unless another writer has taken its number."""
         stored = asdict(commit)
         stored["committed_at"] = commit.committed_at.isoformat()
         stored["schema"] = commit.schema.jsonValue()

@@ -27,7 +27,7 @@ class Lake:
         return replace(self, batch=batch)
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{name}"
+        return f"{str(self.root).rstrip('/')}/{layer}/{name}"
 
     def table(self, layer: str, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self.path(layer, name), self.batch)

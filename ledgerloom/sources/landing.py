@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerloom.errors import MissingSourceError
-from ledgerloom.functions.csv import UNUSED_SEPARATOR, split_fields
+from ledgerloom.functions.csv import split_fields
 from ledgerloom.functions.parsing import as_type
 from ledgerloom.functions.times import time_literal
 from ledgerloom.operators.frames import union_all
@@ -31,11 +31,13 @@ CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# The least and the most lines that unpack_lines gives to one task.
+# Bounds on the length of the parts into which unpack_lines cuts a long file.
 PART_LINES = (25_000, 1_000_000)
 FILE = ["folder", "file_name"]
 
 _PARTS_FOLDER = "delivery"
+# Two code points that Unicode keeps out of ordinary text.
+_UNUSED_SEPARATOR = "\uffff\ufffe"
 
 
 def find_source(spark: SparkSession, landing_root: str, name: str) -> str | None:
@@ -196,4 +198,4 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
 def _lines_after_header(spark: SparkSession, path: str) -> DataFrame:
     """The CSV reader drops the header; with no quote and an unused separator it splits nothing."""
     reader = spark.read.schema("line_text string").options(**CSV_FORMAT)
-    return reader.csv(path, sep=UNUSED_SEPARATOR, quote="", recursiveFileLookup=True)
+    return reader.csv(path, sep=_UNUSED_SEPARATOR, quote="", recursiveFileLookup=True)

@@ -42,6 +42,7 @@ class Replay:
         self.stream = read_inbox(spark, self._inbox.path, rows.schema)
 
     def release(self, wave: int) -> None:
+        """Let a wave arrive. An empty one arrives as an empty file, so that it is still a batch."""
         waiting, arrived = self._waiting / f"wave={wave}", self._inbox / f"wave-{wave}"
         if waiting.exists():
             waiting.move_to(arrived)

@@ -146,6 +146,7 @@ _FILES = {
         "t-large,a-hot,5,Debit,2026-01-01 23:59:59,n,web,app",
         "t-large,a-hot,5,Debit,2026-01-01 23:59:59,n,web,app",
         "t-in,a-back,-1,Credit,2026-01-01 24:00:00,,,",
+        't-reserved,"\uffff",5,Debit,2026-01-01 00:00:00,\uffff,web,',
         ",a-hot,5,Debit,2026-01-01,,,",
     ],
     ("other", "codes.csv"): ["n,day,when", "007,2025-01-01,2025-01-01", "-1,,2025-01-01 00:00:01"],

@@ -1,16 +1,27 @@
 """The commands, used as an operator would use them."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from ledgerloom.cli import main
-from ledgerloom.jobs.gold import DAILY_MOVEMENTS
+from ledgerloom.jobs.gold import CUSTOMER_360, DAILY_MOVEMENTS
 from ledgerloom.jobs.reports import GOLD_TABLES
-from ledgerloom.jobs.scoring import FRAUD_SCORES
+from ledgerloom.jobs.scoring import FRAUD_SCORES, RISK_SCORES
+from ledgerloom.queries.catalog import named_queries
 from ledgerloom.sources.extracts import ACCOUNT_FEED, CUSTOMER_FEED
-from tests.comparison import assert_same_rows
-from tests.rows import BRONZE_TRANSACTIONS, account_change, customer_change, transaction
+from ledgerloom.sources.lake import Lake
+from tests.comparison import assert_same_rows, assert_table
+from tests.rows import (
+    BRONZE_ACCOUNTS,
+    BRONZE_TRANSACTIONS,
+    TRANSACTION_HEADER,
+    account,
+    account_change,
+    customer_change,
+    transaction,
+)
 
 
 @pytest.fixture
@@ -44,7 +55,8 @@ def test_from_invented_files_to_the_audit_report_step_by_step(run, lake, landing
     assert "gold_customer_360: up to date" in run("gold", lake.root, "--refresh")
     assert "daily_total_amount" in run("audit", lake.root)
     assert f"has {lake.silver('transactions').current().output_rows} rows" in run("star", lake.root)
-    assert "credit_total" in run("export", lake.root, "postings", tmp_path / "export")
+    assert "credit_total" in run("export", lake.root, "postings", tmp_path / "postings")
+    assert "@bank.example" in run("export", lake.root, "customers", tmp_path / "customers")
 
 
 def test_damage_is_found_and_undone(run, stocked):
@@ -60,19 +72,45 @@ def test_damage_is_found_and_undone(run, stocked):
     assert "oops" in run("show", table.path, "--profile")
 
 
-def test_feeds_and_streams_reach_the_lake(run, stocked, frame, tmp_path):
+@pytest.fixture
+def inboxes(frame, tmp_path) -> dict[str, Path]:
+    """Folders with one new customer, one new account of theirs, and three debits on it."""
     inputs = {
         "customers": frame(CUSTOMER_FEED, customer_change(1, "new", "new@bank.example")),
         "accounts": frame(ACCOUNT_FEED, account_change(1, "I", "a", "new", "5")),
-        "ledger": frame(BRONZE_TRANSACTIONS, transaction("t", "a", "5", kind="Fee")),
+        "openings": frame(BRONZE_ACCOUNTS, account("a", "new", "5")),
+        "ledger": frame(BRONZE_TRANSACTIONS, *(transaction(key, "a", "5") for key in "xyz")),
     }
     for name, rows in inputs.items():
         rows.write.parquet(str(tmp_path / name))
-    assert "1 inserted" in run("merge-customers", stocked.root, tmp_path / "customers")
-    assert "1 inserted" in run("merge-accounts", stocked.root, tmp_path / "accounts")
-    run("stream-ledger", stocked.root, tmp_path / "ledger")
-    mart = stocked.gold(DAILY_MOVEMENTS.name).path
-    assert "2025-03-01" in run("show", mart, "--where", "transaction_type = 'Fee'")
+    return {name: tmp_path / name for name in inputs}
+
+
+def test_feeds_and_files_are_merged(run, stocked, landing, deliver, inboxes):
+    assert "1 inserted" in run("merge-customers", stocked.root, inboxes["customers"])
+    for mode in ("validated", "batches"):
+        printed = run("merge-customers", stocked.root, inboxes["customers"], "--mode", mode)
+        assert "1 updated" in printed
+    assert "1 inserted" in run("merge-accounts", stocked.root, inboxes["accounts"])
+    deliver("transactions/late.csv", TRANSACTION_HEADER, "t,a,5")
+    assert "1 inserted, 0 updated" in run("merge-files", stocked.root, landing, "transactions")
+
+
+def test_each_stream_works_off_its_inbox_and_stops(run, stocked, landing, inboxes, tmp_path):
+    run("stream-customers", stocked.root, inboxes["customers"])
+    run("stream-accounts", stocked.root, inboxes["accounts"])
+    newcomer = stocked.gold(CUSTOMER_360.name).read().where("customer_id = 'new'").first()
+    assert newcomer.total_balance == 5
+
+    live = Lake(stocked.spark, str(tmp_path / "live"))
+    run("stream-bronze", live.root, landing, "customers")
+    assert live.bronze("customers").read().count() == 12
+    run("stream-ledger", live.root, inboxes["ledger"], "--batch-bytes", 10**6)
+    assert_table(live.gold(DAILY_MOVEMENTS.name), "*", ("2025-03-01", "Debit", 15.0, 3))
+    run("stream-alerts", live.root, inboxes["ledger"])
+    assert_table(live.gold("hourly_debit_alerts"), "account_id debit_count", ("a", 3))
+    run("stream-arrivals", live.root, inboxes["ledger"], inboxes["openings"])
+    assert_table(live.silver("matched_transactions"), "transaction_id", ["x"], ["y"], ["z"])
 
 
 def test_every_report_can_be_stored_in_gold(run, stocked):
@@ -91,12 +129,23 @@ def test_a_model_learns_from_verdicts_and_its_scores_are_stored(run, stocked, tm
     assert float(printed.split()[-1]) > 0.9
     assert stocked.gold(FRAUD_SCORES).read().count() == transactions.count()
 
+    stocked.gold(CUSTOMER_360.name).read().selectExpr(
+        "customer_id", "number_of_accounts > 1 AS is_high_risk", "created_at AS reviewed_on"
+    ).write.parquet(str(tmp_path / "verdicts"))
+    run("score", stocked.root, "risk", tmp_path / "verdicts", tmp_path / "risk-model", *held_out)
+    assert stocked.gold(RISK_SCORES).read().count() == 12
+
 
 def test_a_named_query_reads_a_lake_and_leaves_it_alone(run, stocked):
     assert "written" in run("query", "silver_run", stocked.root)
     assert stocked.silver("customers").current().version == 0
 
 
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"| `{name}` |" not in listing] == []
+
+
 def test_a_named_query_is_written_out(spark, run, extracts, tmp_path):
     run("query", "audit_top_customers", extracts, "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 5

@@ -76,7 +76,7 @@ def test_trigrams_count_code_points(check):
 
 
 def test_fields_are_split_as_a_csv_reader_splits_them(check):
-    lines = ["a,b", ",", 'a,"b,c",', '"say ""hi""",""', '"back\\", pad ', '""""']
+    lines = ["a,b", ",", 'a,"b,c",', '"say ""hi""",""', '"back\\", pad ', '""""', '"\uffff"']
     check(split_fields, {line: next(csv.reader([line])) for line in lines})
     broken = ['a,"b', 'a"b,c', '"a"b,c', ' "a",b']
     check(is_well_quoted, dict.fromkeys(lines, True) | dict.fromkeys(broken, False))
