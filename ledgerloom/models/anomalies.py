@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import hour_of
 from ledgerloom.models import activity
+from ledgerloom.operators.frames import with_column_once
 from ledgerloom.operators.ordered import position, scan_in_order
 from ledgerloom.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ _VARIANCE_FLOOR = 1e-6
 
 
 def account_traits(accounts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``TRAITS`` of each silver account that has postings."""
+    """The ``TRAITS`` of each account that is in silver or has postings; null where unknown."""
     totals = activity.account_activity(
         postings,
         F.max("amount").alias("largest"),
@@ -40,7 +41,7 @@ def account_traits(accounts: DataFrame, postings: DataFrame) -> DataFrame:
     )
     count = F.col("posting_count")
     values = (
-        activity.log_money("current_balance"),
+        F.when(F.isnotnull("current_balance"), activity.log_money("current_balance")),
         F.log(count),
         F.log(activity.mean_amount()),
         F.log(F.col("largest") / activity.mean_amount()),
@@ -49,15 +50,22 @@ def account_traits(accounts: DataFrame, postings: DataFrame) -> DataFrame:
         (count - F.col("active_hours")) / (count + activity.PRIOR_POSTINGS),
     )
     traits = (value.alias(name) for name, value in zip(TRAITS, values, strict=True))
-    return accounts.join(totals, "account_id").select(
-        "account_id", "customer_id", "account_type", "posting_count", *traits
+    return (
+        accounts.where("account_id IS NOT NULL")
+        .join(totals, "account_id", "full")
+        .select("account_id", "customer_id", "account_type", "posting_count", *traits)
+        .fillna({"posting_count": 0})
     )
 
 
 def rank_accounts(accounts: DataFrame, postings: DataFrame) -> DataFrame:
-    """Every active account with its ``anomaly_rank``, score and the trait that weighs most."""
+    """Every account with its ``anomaly_rank``, its score and the trait that weighs most.
+
+    The usual is learned from accounts whose traits are all known. An unknown trait counts as usual.
+    """
     traits = materialize(account_traits(accounts, postings))
-    ordinary = _with_distance(traits, traits).where(F.col("squared") <= EXTREME_SQUARED_DISTANCE)
+    known = traits.dropna(subset=TRAITS)
+    ordinary = _with_distance(known, known).where(F.col("squared") <= EXTREME_SQUARED_DISTANCE)
     parts = (F.expr(f"struct(due_to_{name} AS part, '{name}' AS trait)") for name in TRAITS)
     scored = _with_distance(traits, ordinary).select(
         *traits.drop(*TRAITS).columns,
@@ -77,14 +85,16 @@ def _with_distance(traits: DataFrame, normal: DataFrame) -> DataFrame:
     """Add the ``squared`` distance from the ``normal`` accounts, and each trait's part of it."""
     means, covariance = _moments(normal)
     precision = np.linalg.pinv(covariance + _VARIANCE_FLOOR * np.eye(len(TRAITS)), hermitian=True)
-    offsets = [F.col(name) - mean for name, mean in zip(TRAITS, means.tolist(), strict=True)]
+    offsets = [f"off_{name}" for name in TRAITS]
+    deviations = (F.col(name) - mean for name, mean in zip(TRAITS, means.tolist(), strict=True))
+    traits = traits.withColumns(dict(zip(offsets, map(F.zeroifnull, deviations), strict=True)))
 
     def part(index: int) -> Column:
-        weights = precision[index].tolist()
-        return offsets[index] * sum(o * w for o, w in zip(offsets, weights, strict=True))
+        terms = zip(offsets, precision[index].tolist(), strict=True)
+        return F.col(offsets[index]) * sum(F.col(offset) * weight for offset, weight in terms)
 
     parts = {f"due_to_{name}": part(index) for index, name in enumerate(TRAITS)}
-    return traits.withColumns(parts).withColumn("squared", sum(map(F.col, parts)))
+    return with_column_once(traits.withColumns(parts), "squared", sum(map(F.col, parts)))
 
 
 def _moments(traits: DataFrame) -> tuple[np.ndarray, np.ndarray]:

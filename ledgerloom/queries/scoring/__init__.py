@@ -52,6 +52,6 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active accounts ranked by how far their behaviour lies from the usual, for risk review."""
+    """All accounts ranked by how far their behaviour lies from the usual, for risk review."""
     inputs = Inputs(spark, data_dir)
     return anomalies.rank_accounts(inputs.accounts(), inputs.postings())

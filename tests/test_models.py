@@ -127,3 +127,7 @@ def test_the_account_with_a_burst_of_debits_ranks_as_most_anomalous(spark, extra
     assert [row.anomaly_rank for row in rows] == list(range(1, len(rows) + 1))
     assert scores == sorted(scores, reverse=True)
     assert (rows[0].account_id, rows[0].main_factor) == ("a-hot", "bursts")
+
+    inputs = Inputs(spark, extracts)
+    ids = inputs.accounts().select("account_id").union(inputs.postings().select("account_id"))
+    assert_same_rows(([row.account_id] for row in rows), ids.dropna().distinct().collect())
