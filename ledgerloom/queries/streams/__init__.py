@@ -13,7 +13,7 @@ from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.landing import unpack_lines
 from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.streaming import arrivals, feeds, ingest, ledger
-from ledgerloom.streaming.inbox import Replay, replay
+from ledgerloom.streaming.inbox import Replay, in_time_order, replay
 
 FILE_WAVES = 2
 
@@ -65,10 +65,11 @@ def stream_customer_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_account_arrival_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each transaction, whether its account was there, came within a week, or did not."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
+    as_loaded = in_time_order(inputs.bronze(TRANSACTIONS), "ingestion_timestamp")
     replay(
         partial(arrivals.stream_arrival_join, lake),
-        Replay(inputs.bronze(ACCOUNTS)),
-        Replay(inputs.bronze(TRANSACTIONS)),
+        Replay(inputs.bronze(ACCOUNTS), wave_of=as_loaded),
+        Replay(inputs.bronze(TRANSACTIONS), wave_of=as_loaded),
     )
     return arrivals.read_outcomes(lake)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.times import micros
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.scratch import scratch_folder
 
@@ -50,6 +51,13 @@ class Replay:
             self._rows.limit(0).write.parquet(arrived.path)
 
 
+def in_time_order(rows: DataFrame, time: str, waves: int = WAVES) -> Column:
+    """A cut for ``Replay`` that follows a time column and gives ``rows`` waves of similar size."""
+    shares = [number / waves for number in range(1, waves)]
+    ends = rows.agg(F.percentile_approx(micros(time), shares, 100)).first()[0] or []
+    return sum((F.when(micros(time) > end, 1).otherwise(0) for end in ends), F.lit(0))
+
+
 def replay(start: Callable[..., StreamingQuery], *inputs: Replay) -> None:
     """Per wave: release it, resume the stream that ``start`` makes of the inputs, let it stop."""
     for wave in range(max(each.waves for each in inputs)):

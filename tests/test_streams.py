@@ -8,15 +8,16 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerloom.jobs.gold import CUSTOMER_360, DAILY_MOVEMENTS
 from ledgerloom.jobs.silver import write_silver
+from ledgerloom.queries.sql import statement
 from ledgerloom.session import in_parallel
-from ledgerloom.sources.extracts import ACCOUNT_FEED, CUSTOMER_FEED
+from ledgerloom.sources.extracts import ACCOUNT_FEED, CUSTOMER_FEED, Extracts
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.tables import LARGE_SETTING
 from ledgerloom.streaming import arrivals, feeds, ledger, runner
-from ledgerloom.streaming.inbox import read_inbox
+from ledgerloom.streaming.inbox import Replay, read_inbox, replay
 from ledgerloom.streaming.ingest import stream_bronze
-from tests.comparison import assert_table
+from tests.comparison import assert_matches_sql, assert_table
 from tests.rows import (
     BRONZE_ACCOUNTS,
     BRONZE_CUSTOMERS,
@@ -173,6 +174,13 @@ def test_a_transaction_waits_exactly_a_week_for_its_account(lake, inbox):
     assert_table(unmatched, "transaction_id account_arrived_at", ("t2", None))
 
 
+def test_arrivals_come_out_the_same_when_both_streams_are_scrambled(spark, lake, extracts):
+    streams = (Replay(Extracts(spark, extracts).bronze(each)) for each in (ACCOUNTS, TRANSACTIONS))
+    replay(partial(arrivals.stream_arrival_join, lake), *streams)
+    expected = statement("stream_account_arrival_join")
+    assert_matches_sql(arrivals.read_outcomes(lake), expected, extracts)
+
+
 @pytest.mark.parametrize("failing", [arrivals.MATCHED, arrivals.UNMATCHED])
 def test_a_failure_while_a_pair_leaves_quarantine_does_not_lose_it(
     lake, inbox, monkeypatch, failing
