@@ -13,9 +13,6 @@ from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.tables import CLUSTERED_SETTING, LARGE_SETTING
 from tests.odd_rows import write_with_odd_rows
 
-# Tiny data never repays the work of the optimizing compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -24,7 +21,6 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
         },
     )
