@@ -47,8 +47,8 @@ class Training:
     steps: int = 600
     batch_examples: int = 256
     learning_rate: float = 0.05
-    weight_penalty: float = 1.0
-    factor_penalty: float = 10.0
+    weight_penalty: float = 0.3
+    factor_penalty: float = 30.0
     seed: int = 0
 
 
