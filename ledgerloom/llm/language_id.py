@@ -18,7 +18,7 @@ from ledgerloom.llm.arrays import bounds_of, find, opens_run, owners, runs, spre
 from ledgerloom.llm.columns import with_fields
 from ledgerloom.llm.texts import as_bytes, chunks, eight_bytes
 from ledgerloom.operators.joins import lookup
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, materialize_counted
 
 UNDETERMINED = "und"
 # A byte with its context shares a 64-bit sort key with the number of its text.
@@ -110,17 +110,18 @@ def train_language_model(
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     usable = examples.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
+    sized = usable.select("lang", "draw", F.octet_length("text").alias("bytes"))
+    sized = materialize(sized.distinct())
+    sizes, languages = materialize_counted(sized.groupBy("lang").count())
+    # Only the lowest draws of a language are put in order: about twice as many as it can use.
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * texts_per_language + 20
     by_draw = Window.partitionBy("lang").orderBy("draw")
-    drawn = materialize(
-        usable.select("lang", "draw", F.octet_length("text").alias("bytes"))
-        .distinct()
-        .withColumn("number", F.row_number().over(by_draw))
-        .where(F.col("number") <= texts_per_language)
-    )
-    share = training_bytes / max(drawn.select("lang").distinct().count(), 1)
+    has_room = F.sum("bytes").over(by_draw) - F.col("bytes") < training_bytes / max(languages, 1)
     last_draws = (
-        drawn.withColumn("before", F.sum("bytes").over(by_draw) - F.col("bytes"))
-        .where(F.col("before") < share)
+        lookup(sized, sizes, "lang")
+        .where(is_low)
+        .withColumn("is_taken", has_room & (F.row_number().over(by_draw) <= texts_per_language))
+        .where("is_taken")
         .groupBy("lang")
         .agg(F.max("draw").alias("last_draw"))
     )
@@ -128,9 +129,9 @@ def train_language_model(
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages = batch["lang"].dictionary_encode()
-            for number, language in enumerate(languages.dictionary):
-                texts = as_bytes(batch["text"].filter(languages.indices.to_numpy() == number))
+            labels = batch["lang"].dictionary_encode()
+            for number, language in enumerate(labels.dictionary):
+                texts = as_bytes(batch["text"].filter(labels.indices.to_numpy() == number))
                 for grams, _ in _grams(texts, order):
                     grams, counts = np.unique(grams.view(np.int64), return_counts=True)
                     columns = [pa.repeat(language, len(grams)), grams, counts]
