@@ -109,17 +109,19 @@ def find_personal_data(
     mentions = materialize(_mentions(documents.where(text.isNotNull()), bootstrap.min_digits))
     known = learn_identifiers(mentions, bootstrap, seeds)
 
-    key, learned = spare_names(documents, "key", "learned")
+    key, ruled, learned = spare_names(documents, "key", "ruled", "learned")
     span = F.struct("start", "end", "kind", F.lit("context").alias("found_by"), "confidence")
     by_context = (
         lookup(mentions.where("rule IS NULL"), known, "value")
         .groupBy(F.col("text_key").alias(key))
         .agg(F.collect_set(span).alias(learned))
     )
-    joined = lookup(documents.withColumn(key, _text_key()), materialize(by_context), key, "left")
+    # Rules are applied ahead of the join, which then carries no text unless the caller wants it.
     none = F.array().cast(_SPANS)
-    spans = F.concat(F.nvl(let(text, _rule_spans), none), F.nvl(learned, none))
-    return with_fields(joined, F.struct(_in_order(spans).alias("spans"))).drop(key, learned)
+    rows = documents.withColumns({key: _text_key(), ruled: F.nvl(let(text, _rule_spans), none)})
+    rows = lookup(rows, materialize(by_context), key, "left")
+    spans = _in_order(F.concat(ruled, F.nvl(learned, none)))
+    return with_fields(rows, F.struct(spans.alias("spans"))).drop(key, ruled, learned)
 
 
 def learn_identifiers(
