@@ -14,7 +14,7 @@ from ledgerloom.llm.decontamination import decontaminate
 from ledgerloom.llm.language_id import identify_languages, is_identified, train_language_model
 from ledgerloom.llm.mixing import mix
 from ledgerloom.llm.near_duplicates import drop_near_duplicates
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +59,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = Corpus(spark, sf_dir).documents()
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = Corpus(spark, sf_dir).documents(), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
