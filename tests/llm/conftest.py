@@ -4,10 +4,44 @@ import random
 import re
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
+# Made-up rows that are added to the sample corpus. Columns that they leave out are null.
+ODD_ROWS = {
+    "documents": [
+        {"doc_id": 9001},
+        {"doc_id": 9002, "text": "", "lang": "en", "source": "src1"},
+        {"doc_id": 9003, "text": " 12\t34\r\n", "lang": "de"},
+        *({"doc_id": doc, "text": "Short ITEM!", "source": "src0"} for doc in (9004, 9005, 9006)),
+    ],
+    "pages": [
+        {"page_id": 9001},
+        *({"page_id": page, "url": "http://a.example/", "html": "é" * 50} for page in (9002, 9003)),
+    ],
+    "embeddings": [
+        {"vec_id": 9000},
+        {"vec_id": 9020, "embedding": [float("nan")] * 64},
+        {"vec_id": 9040, "embedding": [0.0] * 64},
+        {"vec_id": 9041, "embedding": [None] * 64},
+    ],
+    "benchmark": [{"item_id": 9001}, {"item_id": 9002, "text": "short item"}],
+}
+
+
+@pytest.fixture(scope="session")
+def corpus(data_root, tmp_path_factory) -> str:
+    """The smallest sample corpus, with odd rows added."""
+    folder = tmp_path_factory.mktemp("corpus")
+    for name, rows in ODD_ROWS.items():
+        table = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
+        table = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
 
 @pytest.fixture
 def rng() -> random.Random:

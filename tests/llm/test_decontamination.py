@@ -39,7 +39,8 @@ def test_leaks_match_brute_force(documents, frame, rng, shard_bytes):
     long, other, nameless = prose(rng, 40, "east"), prose(rng, 25), prose(rng, 12)
     items = [(9, long), (10, long), (9, long), (100, other), (None, nameless), (3, "Two, words!")]
     items += [(4, "É1"), (5, None), (6, " ?! "), (7, "la " * 30)]
-    texts = [None, "", "...", long, other.upper().replace(" ", ";\n "), nameless, "la " * 9, "la " * 99]
+    texts = [None, "", "...", long, other.upper().replace(" ", ";\n "), nameless]
+    texts += ["la " * 9, "la " * 99]
     texts += ["two", "words", "TWO-words", "two words two_words", "é1", "É1", "x É1 two words"]
     texts += [f"{prose(rng, 200_000)} {other}", " ".join(other.split()[:9]), long]
     texts += [f"{prose(rng, 9)} {edited(rng, long, 2)} {edited(rng, other, 1)}" for _ in range(20)]

@@ -42,7 +42,8 @@ def test_code_lengths_match_a_plain_coder(frame, rng, order):
     model = train_language_model(frame(EXAMPLES, *rows, *rows[:4], ("x", None), (None, "y")), order)
     texts = ["", "T", "zq\0 ☃", prose(rng, 200, "south").upper(), prose(rng, 50, "east")]
     assert list(model.trees) == sorted(SYLLABLES)
-    for text, found in zip(texts, model.code_lengths([text.encode() for text in texts]), strict=True):
+    bits = model.code_lengths([text.encode() for text in texts])
+    for text, found in zip(texts, bits, strict=True):
         examples = [{row[0] for row in rows if row[1] == language} for language in model.trees]
         assert found == pytest.approx([brute_force_bits(own, text, order) for own in examples])
 

@@ -32,7 +32,8 @@ def test_shortages_go_to_siblings_before_ancestors(frame, tokens, expected):
     leaves = [(path.split("/"), size) for path, size in sizes.items()]
     recipe = Recipe(LEVELS, tokens, max_epochs=2)
     budgets = leaf_budgets(frame("path array<string>, available long", *leaves), recipe)
-    assert {"/".join(row.path): row.budget for row in budgets.collect()} == dict(zip(sizes, expected))
+    found = {"/".join(row.path): row.budget for row in budgets.collect()}
+    assert found == dict(zip(sizes, expected, strict=True))
 
 
 def test_each_leaf_is_a_token_prefix_of_its_seeded_epochs(frame, rng, assert_built_in_only):

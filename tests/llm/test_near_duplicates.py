@@ -27,8 +27,10 @@ def brute_force(texts: list, similarity: Similarity) -> list[tuple]:
 
 @pytest.mark.parametrize("similarity, block_places", [(Similarity(3, 85), 1000), (Similarity(), 8)])
 def test_groups_match_brute_force(documents, rng, similarity, block_places):
-    crowd, passage, long, chain = prose(rng, 200), prose(rng, 100), prose(rng, 30_000), words(rng, 400)
-    texts = [None, "", " \t\n", " \n", "One", "one", "É", "é", "two  Words", "two\twords", "a\0", "a"]
+    crowd, passage = prose(rng, 200), prose(rng, 100)
+    long, chain = prose(rng, 30_000), words(rng, 400)
+    texts = [None, "", " \t\n", " \n", "One", "one", "É", "é"]
+    texts += ["two  Words", "two\twords", "a\0", "a"]
     texts += ["x" * 100_000, "x" * 100_001, "la " * 500, "la " * 20, long, edited(rng, long, 50)]
     texts += [crowd] * 30 + [edited(rng, crowd, rng.randint(1, 7)) for _ in range(60)]
     # Close to each other, but each too far from the middle of the crowd to be linked with it.
@@ -46,14 +48,16 @@ def test_a_pair_exactly_at_the_threshold_is_linked(documents):
     def text(mark: str, shingles: int) -> str:
         return " ".join(f"{mark}{number}" for number in range(shingles + 2))
 
-    sizes = [("a", 20), ("a", 17), ("b", 20), ("b", 16), ("c", 400), ("c", 340), ("d", 400), ("d", 339)]
+    sizes = [("a", 20), ("a", 17), ("b", 20), ("b", 16)]
+    sizes += [("c", 400), ("c", 340), ("d", 400), ("d", 339)]
     found = group_near_duplicates(documents([text(*size) for size in sizes]), Similarity(3, 85))
     assert [row.component_id for row in sorted(found.collect())] == [0, 0, 2, 3, 4, 4, 6, 7]
 
 
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(frame):
     rows = [(2, "a b", 1, "x"), (1, "A b", 2, None), (1, "A b", 2, None), (None, "a b", 3, "y")]
-    rows += [(5, None, 4, "z"), (6, None, 5, "z"), (7, "c", 6, "u"), (7, "d", 7, "v"), (8, "c", 8, "w")]
+    rows += [(5, None, 4, "z"), (6, None, 5, "z")]
+    rows += [(7, "c", 6, "u"), (7, "d", 7, "v"), (8, "c", 8, "w")]
     kept = drop_near_duplicates(frame("doc_id long, text string, kept int, row_ string", *rows))
     assert kept.columns == ["doc_id", "text", "kept", "row_"]
     assert_same_rows(kept.collect(), [rows[1], rows[3], rows[4], rows[5], rows[7]])

@@ -43,10 +43,12 @@ def found_by_context(result) -> dict[str, str]:
 
 
 def test_rules_match_brute_force(documents, rng, assert_built_in_only):
-    parts = ["a@b.cc", "x_y", "@", ".", "-", " ", "+", "+1 (555) 010-0199", "1.2.3.4", "256", "0007"]
-    parts += ["4111 1111 1111 1111", "4111111111111112", "😀", "é", "\n", "%", "99999999999", "(", "1."]
+    parts = ["a@b.cc", "x_y", "@", ".", "-", " ", "+", "+1 (555) 010-0199", "1.2.3.4"]
+    parts += ["256", "0007", "4111 1111 1111 1111", "4111111111111112", "😀", "é"]
+    parts += ["\n", "%", "99999999999", "(", "1."]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(400)]
-    texts += [None, "", "a@b.c_d@e.f", "999.1.1.1.1", "1.2.3.4.5.6.7.8", texts[0], "1.1.1.1, " * 3000]
+    texts += [None, "", "a@b.c_d@e.f", "999.1.1.1.1", "1.2.3.4.5.6.7.8"]
+    texts += [texts[0], "1.1.1.1, " * 3000]
     result = find_personal_data(documents(texts))
     for row in result.collect():
         assert [span[:3] for span in row.spans if span.found_by == "rule"] == brute_force(row.text)
@@ -56,7 +58,8 @@ def test_rules_match_brute_force(documents, rng, assert_built_in_only):
 
 def test_very_long_runs_take_linear_time_and_no_stack(documents):
     texts = ["7" * 300_000, "a" * 300_000 + "1", "1 " * 150_000, "me@a" + ".b" * 150_000]
-    found = [[span[:3] for span in row.spans] for row in sorted(find_personal_data(documents(texts)).collect())]
+    rows = sorted(find_personal_data(documents(texts)).collect())
+    found = [[span[:3] for span in row.spans] for row in rows]
     assert found == [[], [], [], [(0, 300_004, "email")]]
 
 
@@ -79,7 +82,8 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers(documents):
 
 def test_given_seeds_teach_a_kind_that_has_no_rule(documents, frame):
     codes = [f"PT-{400_000 + n}" for n in range(10)]
-    seeds = frame("value string, kind string", *((code, "patient") for code in codes[:9]), (None, "x"))
+    known = [(code, "patient") for code in [*codes[:9], None]]
+    seeds = frame("value string, kind string", *known)
     result = find_personal_data(documents([f"Patient {code} left" for code in codes]), seeds=seeds)
     assert found_by_context(result) == dict.fromkeys(codes, "patient")
 

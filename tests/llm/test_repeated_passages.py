@@ -31,7 +31,7 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
 
 
 def collected(result) -> list[tuple]:
-    return [(doc, size, list(map(tuple, at)), bytes(kept)) for doc, size, at, kept in result.collect()]
+    return [(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in result.collect()]
 
 
 @given(st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 9, b"a" * 30]), max_size=30))
@@ -49,7 +49,8 @@ def test_suffixes_come_out_in_order_with_equal_ones_marked(parts):
 )
 def test_removal_matches_brute_force(frame, rng, width, block_bytes, common_anchor):
     base, footer, long = prose(rng, 150, "east"), prose(rng, 12), prose(rng, 20_000)
-    texts = [None, "", "short", "short", "a" * 3000, "a" * 50, "a" * 49, "ab" * 400, "\0" * 70, "\0" * 60]
+    texts = [None, "", "short", "short", "a" * 3000, "a" * 50, "a" * 49]
+    texts += ["ab" * 400, "\0" * 70, "\0" * 60]
     texts += [long, long[5000:90_000], long[:49], long[100:150], long[200:230], long[230:260]]
     texts += [base] * 15 + [edited(rng, base, 4) for _ in range(15)] + [prose(rng, 30) * 3]
     texts += [f"{prose(rng, 9)} {footer} {prose(rng, rng.randint(0, 9))}" for _ in range(60)]

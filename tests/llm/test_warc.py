@@ -41,8 +41,11 @@ def test_every_page_comes_back_through_the_index(archive, frame):
     expected = []
     for page, url, html in ROWS:
         payload, first = (html or "").encode(), {COMMON: 5, "é" * 50: 3}.get(html, page)
-        kind = ("response", None, payload) if page == first else ("revisit", first, None)
-        expected.append((page, url, *kind[:2], len(payload), hashlib.sha256(payload).hexdigest(), kind[2]))
+        measured = len(payload), hashlib.sha256(payload).hexdigest()
+        if page == first:
+            expected.append((page, url, "response", None, *measured, payload))
+        else:
+            expected.append((page, url, "revisit", first, *measured, None))
     assert_same_rows(archive.read(captures).drop("refers_to_url").collect(), expected)
     whole = [(page, url, html or "") for page, url, html in ROWS]
     assert_same_rows(archive.pages(captures).collect(), whole)
@@ -81,7 +84,8 @@ def test_files_are_plain_gzip_with_well_formed_records(archive):
             records.append(fields)
             data = data[length + 4 :]
     responses = {each["WARC-Record-ID"] for each in records if each["WARC-Type"] == "response"}
-    assert {each["WARC-Refers-To"] for each in records if each["WARC-Type"] == "revisit"} < responses
+    revisited = {each["WARC-Refers-To"] for each in records if each["WARC-Type"] == "revisit"}
+    assert len(revisited) == 2 and revisited < responses
     assert len(records) == len(ROWS) and not any("X" in each for each in records)
 
 
