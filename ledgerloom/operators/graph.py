@@ -13,7 +13,7 @@ from ledgerloom.sources.scratch import materialize, materialize_counted
 
 # Most searches end before this many hops. One that is still going is following a long chain.
 HOPS_BEFORE_SHORTCUTS = 24
-_FRONTIERS_PER_FOLD = 12
+PASSES_PER_FOLD = 4
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -56,17 +56,19 @@ def earliest_arrivals(sources: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``sources`` has one row per ``node`` with its ``reached_at``, and so has the result. ``edges``
     has ``sender``, ``receiver`` and ``time``; an edge can be taken only strictly after its sender
-    was reached. Each pass follows only the nodes whose time has just improved.
+    was reached. Each pass follows only the nodes whose time has just improved. Every few passes
+    the edges that can no longer improve anything are dropped, so later passes read less.
     """
     hops = materialize(edges.selectExpr("sender", "receiver", "time AS leaves", "time AS arrives"))
     frontier, size = materialize_counted(sources.select("node", "reached_at"))
     found, passes = [frontier], 0
     while size:
         passes += 1
+        if passes % PASSES_PER_FOLD == 0 or passes == HOPS_BEFORE_SHORTCUTS:
+            found = [materialize(_earliest(union_all(found)))]
+            hops = materialize(_open_hops(hops, found[0], frontier))
         if passes == HOPS_BEFORE_SHORTCUTS:
             hops = union_all([hops, *_shortcuts(hops)])
-        if len(found) > _FRONTIERS_PER_FOLD:
-            found = [materialize(_earliest(union_all(found)))]
         taken = lookup(hops, frontier.toDF("sender", "since"), "sender").where("leaves > since")
         offers = _earliest(taken.selectExpr("receiver AS node", "arrives AS reached_at"))
         known = union_all(found).toDF("known_node", "known_at")
@@ -76,6 +78,13 @@ def earliest_arrivals(sources: DataFrame, edges: DataFrame) -> DataFrame:
     return _earliest(union_all(found))
 
 
+def _open_hops(hops: DataFrame, known: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The hops that leave after some node of the frontier, and beat their receiver's known time."""
+    soonest = frontier.agg(F.min("reached_at")).scalar()
+    no_better = F.expr("receiver = node AND reached_at <= arrives")
+    return hops.where(F.col("leaves") > soonest).join(known, no_better, "anti")
+
+
 def _earliest(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy("node").agg(F.min("reached_at").alias("reached_at"))
 

@@ -4,16 +4,16 @@
 2. MinHash bands (Broder 1997; Indyk and Motwani 1998) put similar sets into shared buckets.
 3. Sets in a small bucket are candidates. Sets in a crowded bucket, such as those that share a
    filler value, go through an exact prefix filter instead (Xiao et al. 2008), which pairs them
-   only on their rarest elements. Nothing is dropped for being in a crowd.
+   only on combinations of their rarest elements. Nothing is dropped for being in a crowd.
 4. Every candidate pair is measured exactly.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import with_column_once
+from ledgerloom.operators.frames import union_all, with_column_once
 from ledgerloom.operators.joins import lookup, tiled_join
 from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.scratch import materialize
@@ -24,6 +24,9 @@ MISS_RATE = 0.003
 CROWDED_BUCKET = 50
 
 _SLACK = 1e-9
+# How many elements are combined, for sets from one size to another. Longer sets have too many
+# combinations, and tiny ones need not share as many elements.
+_COMBINATIONS = ((1, 1, 5), (3, 6, 64), (2, 65, 250), (1, 251, math.inf))
 
 
 def similar_pairs(
@@ -50,7 +53,7 @@ def similar_pairs(
     crowd = buckets.where(is_crowded)
     if not crowd.isEmpty():
         crowded_sets = sets.join(crowd.select("set_id").distinct(), "set_id")
-        candidates = candidates.unionByName(_prefix_mates(crowded_sets, threshold))
+        candidates = candidates.unionByName(crowd_candidates(crowded_sets, threshold))
 
     repeated = sets.where("copies > 1").selectExpr("set_id AS set_id_a", "set_id AS set_id_b")
     matches = _measured(candidates.distinct().unionByName(repeated), sets)
@@ -88,33 +91,55 @@ def _bucket_mates(small_buckets: DataFrame) -> DataFrame:
     return pairs.where("set_id_a < set_id_b").drop("bucket")
 
 
-def _prefix_mates(sets: DataFrame, threshold: float) -> DataFrame:
-    """A superset of the similar pairs among ``sets``.
+def crowd_candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """A superset of the similar pairs among ``sets`` (``set_id``, ``elements``), with repeats.
 
-    With each set's elements ordered from rare to common, two similar sets must share an element
-    so early that the elements from there on can still make up the overlap they need.
+    With each set's elements ordered from rare to common, two similar sets must share their first
+    few so early that the elements from there on can still make up the overlap they need. Sets
+    meet on such combinations: strangers often share one rare element, but hardly ever three.
     """
-    elements = sets.select(
-        "set_id", F.size("elements").alias("size"), F.explode("elements").alias("element")
-    )
-    rare_first = Window.partitionBy("set_id").orderBy("count", "element")
-    prefixes = materialize(
+    elements = sets.select("set_id", F.explode("elements").alias("element"))
+    rare_first = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("element").alias("id"))))
+    ordered = materialize(
         lookup(elements, elements.groupBy("element").count(), "element")
-        .withColumn("remaining", F.col("size") - F.row_number().over(rare_first) + 1)
-        .where(F.col("remaining") >= F.col("size") * threshold - _SLACK)
-        .drop("count")
+        .repartition(shuffle_partitions(sets.sparkSession), "set_id")
+        .groupBy("set_id")
+        .agg(rare_first["id"].alias("elements"), F.count("*").cast("int").alias("size"))
+    )
+    # The smaller set of a pair decides on the width, so a set also takes those of smaller ones.
+    size = F.col("size")
+    signatures = materialize(
+        union_all(
+            _signatures(ordered.where(size.between(least, most / threshold + 1)), width, threshold)
+            for width, least, most in _COMBINATIONS
+        )
     )
-    prefixes = lookup(prefixes, prefixes.groupBy("element").count(), "element")
-    left, right = (_side(prefixes, side, "element", "count") for side in "ab")
+    holders = signatures.groupBy("signature").count().where("count > 1")
+    shared = lookup(signatures, holders, "signature")
+    left, right = (_side(shared, side, "signature", "count") for side in "ab")
     needed = (F.col("size_a") + F.col("size_b")) * (threshold / (1 + threshold)) - _SLACK
     return (
-        tiled_join(left, right, ["element"], "count", "count")
+        tiled_join(left, right, ["signature"], "count", "count")
         .where("set_id_a < set_id_b")
-        .where(F.least("remaining_a", "remaining_b") >= needed)
+        .where(F.least("reach_a", "reach_b") >= needed)
         .select("set_id_a", "set_id_b")
     )
 
 
+def _signatures(sets: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Each combination of ``width`` elements that can be the first which a similar set shares.
+
+    ``reach`` is the greatest overlap that is possible if it is.
+    """
+    spare = (F.col("size") - F.ceil(F.col("size") * threshold - _SLACK)).cast("int")
+    rows = sets.withColumns({"last": F.lit(-1), "signature": F.lit(width).cast("long")})
+    for chosen in range(width):
+        rows = rows.withColumn("last", F.explode(F.sequence(F.col("last") + 1, spare + chosen)))
+        rows = rows.withColumn("signature", F.xxhash64("signature", F.get("elements", "last")))
+    reach = F.col("size") - F.col("last") - 1 + width
+    return rows.select("set_id", "size", "signature", reach.alias("reach"))
+
+
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = lookup(pairs, _side(sets, side), f"set_id_{side}")

@@ -1,6 +1,7 @@
 """Operators against brute-force versions, on random rows with a hot key, ties and nulls."""
 
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -11,7 +12,7 @@ from ledgerloom.functions.times import SECOND
 from ledgerloom.operators import graph, ordered, temporal
 from ledgerloom.operators.compare import changed_values, unequal_rows
 from ledgerloom.operators.joins import lookup, tiled_join
-from ledgerloom.operators.similarity import similar_pairs
+from ledgerloom.operators.similarity import crowd_candidates, similar_pairs
 from ledgerloom.operators.surrogate_keys import with_surrogate_key
 from ledgerloom.operators.survivors import flag_latest, keep_latest
 from tests.comparison import assert_same_rows
@@ -196,6 +197,41 @@ def test_similar_pairs_equal_a_comparison_of_all_pairs(frame, crowded_bucket):
     assert_same_rows(similar_pairs(items, 0.8, crowded_bucket).collect(), expected)
 
 
+def test_a_crowd_loses_no_similar_pair_and_pairs_few_strangers(frame):
+    dice = random.Random(3)
+
+    def resident() -> set[int]:
+        names = ("".join(dice.choices(string.ascii_lowercase, k=length)) for length in (6, 7))
+        text = f"{' '.join(names)} 12 long meadow road, springfield"
+        return {int.from_bytes(text[n : n + 3].encode()) for n in range(len(text) - 2)}
+
+    # Nested sets, whose sizes lie around those at which the filter combines fewer elements.
+    nested = [set(range(size)) for size in (4, 5, 6, 7, 52, 64, 65, 80, 81, 250, 251, 312)]
+    sets = [*nested, *(resident() for _ in range(2000))]
+    rows = frame("set_id int, elements array<int>", *enumerate(map(list, sets)))
+    found = set(map(tuple, crowd_candidates(rows, 0.8).distinct().collect()))
+    pairs = combinations(enumerate(nested), 2)
+    assert {(m, n) for (m, a), (n, b) in pairs if len(a) / len(b) >= 0.8} <= found
+    assert len(found) < len(sets)
+
+
+def test_tracing_reads_fewer_edges_from_fold_to_fold(frame, monkeypatch):
+    sizes, open_hops = [], graph._open_hops
+
+    def watched(hops, *rest):
+        sizes.append(hops.count())
+        return open_hops(hops, *rest)
+
+    monkeypatch.setattr(graph, "_open_hops", watched)
+    chain = [(n, n + 1, after_noon(seconds=n + 1)) for n in range(8)]
+    elsewhere = [(100 + n, 200 + n, after_noon(seconds=1)) for n in range(50)]
+    found = graph.earliest_arrivals(
+        frame("node int, reached_at timestamp_ntz", (0, after_noon(seconds=0))),
+        frame("sender int, receiver int, time timestamp_ntz", *chain, *elsewhere),
+    )
+    assert found.count() == 9 and sizes == [58, 5]
+
+
 def test_surrogate_keys_are_unique_new_and_repeatable(spark):
     rows = spark.range(10_000)
     keys = dict(with_surrogate_key(rows, "id", "key", after=50).collect())
