@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import SECOND, micros
 from ledgerloom.models.classifier import Scored, train_and_score
-from ledgerloom.operators.ordered import (
-    position,
-    previous_row,
-    running_min,
-    running_sum,
-    scan_in_order,
-)
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.ordered import previous_row, running_min, running_sum, scan_in_order
 from ledgerloom.plans import ledger
 from ledgerloom.sources.scratch import materialize
 
@@ -23,7 +18,10 @@ _LOG_SCALE = 1_000_000
 
 
 def posting_features(postings: DataFrame) -> DataFrame:
-    """One row of features per posting, from a single forward scan of each account."""
+    """One row of features per posting, from a single forward scan of each account.
+
+    Postings that differ only in their ids are one step of the scan, so ids decide nothing.
+    """
     lines = materialize(
         postings.select(
             "transaction_id",
@@ -35,19 +33,20 @@ def posting_features(postings: DataFrame) -> DataFrame:
             (F.col("amount") == F.floor("amount")).alias("is_whole"),
         )
     )
+    alike, own_size = lines.drop("transaction_id").columns, F.col("size") * F.col("copies")
     history = scan_in_order(
-        lines,
+        materialize(lines.groupBy(alike).agg(F.count("*").alias("copies"))),
         ["account_id"],
-        ["at", "size", "is_debit", "transaction_id"],
-        number=position(),
-        size_so_far=running_sum("size"),
+        ["at", "size", "is_debit", "is_whole"],
+        number=running_sum("copies"),
+        size_so_far=running_sum(own_size),
         first_at=running_min("at"),
         before=previous_row("at", "size", "is_debit"),
     )
 
     gap = (F.col("at") - F.col("before.at")) / SECOND
     usual_gap = (F.col("at") - F.col("first_at")) / SECOND / F.col("number")
-    usual_size = F.try_divide(F.col("size_so_far") - F.col("size"), F.col("number") - 1)
+    usual_size = F.try_divide(F.col("size_so_far") - own_size, F.col("number") - F.col("copies"))
     features = {
         "is_debit": F.col("is_debit"),
         "is_at_night": F.col("is_at_night"),
@@ -61,9 +60,10 @@ def posting_features(postings: DataFrame) -> DataFrame:
         & (gap <= BURST_SECONDS)
         & (usual_gap > BURST_SECONDS),
         "repeats_amount": F.col("size") == F.col("before.size"),
+        "log_copies": F.log("copies"),
     }
     numeric = (F.zeroifnull(value.cast("double")).alias(name) for name, value in features.items())
-    return history.select("transaction_id", *numeric)
+    return lookup(lines, history, alike).select("transaction_id", *numeric)
 
 
 def score_postings(

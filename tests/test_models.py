@@ -7,11 +7,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.entities import TRANSACTIONS
 from ledgerloom.functions.times import time_literal
 from ledgerloom.models import classifier, forecast, fraud
+from ledgerloom.plans.ledger import to_postings
+from ledgerloom.plans.silver import clean
 from ledgerloom.queries import scoring
 from ledgerloom.queries.inputs import Inputs
 from tests.comparison import assert_same_rows
+from tests.rows import BRONZE_TRANSACTIONS, transaction
 
 LABELS = "id int, verdict boolean, reviewed_on date"
 EARLY, LATE = date(2025, 1, 1), date(2025, 6, 1)
@@ -84,6 +88,17 @@ def test_fraud_features_do_not_look_ahead(spark, extracts):
     assert_same_rows(with_hindsight.collect(), fraud.posting_features(early).collect())
 
 
+def test_fraud_features_do_not_depend_on_ids(frame):
+    def features(ids: str) -> list[tuple]:
+        rows = (transaction(key, "a", amount) for key, amount in zip(ids, "5557", strict=True))
+        postings = to_postings(clean(frame(BRONZE_TRANSACTIONS, *rows), TRANSACTIONS))
+        found = {key: values for key, *values in fraud.posting_features(postings).collect()}
+        return [found[key] for key in ids]
+
+    named = features("abcd")
+    assert named == features("zyxw") and named[0] == named[1] == named[2] != named[3]
+
+
 def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, data_root):
     rows = scoring.customer_segments(spark, str(data_root / "sf0.01")).toPandas()
     logs = np.log1p(rows[["total_balance", "posting_count", "mean_amount"]])
