@@ -8,14 +8,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import strict
 from ledgerloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS
 from ledgerloom.errors import LakeError
 from ledgerloom.jobs import bronze, exports, feeds, gold, quality, recovery, silver, star
 from ledgerloom.jobs.load import LAYERS, run_load
+from ledgerloom.jobs.orphans import enforce_integrity
 from ledgerloom.jobs.reports import GOLD_TABLES
-from ledgerloom.jobs.sandbox import write_sandbox
 from ledgerloom.jobs.scoring import score_fraud, score_risk
 from ledgerloom.jobs.storage_check import check_storage
+from ledgerloom.operators.frames import small_frame
 from ledgerloom.operators.profile import profile_columns
 from ledgerloom.plans import deliveries
 from ledgerloom.plans.ledger import to_postings
@@ -114,17 +116,6 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     print(check_storage(Lake(spark, args.lake)))
 
 
-@_command(
-    "sandbox",
-    LANDING,
-    _arg("--customers", "how many customers to invent", type=int, default=100),
-    _arg("--seed", "another seed invents other customers", type=int, default=0),
-)
-def _sandbox(spark: SparkSession, args: Namespace) -> None:
-    """Fill a new landing zone with invented CSV files."""
-    write_sandbox(spark, args.landing, args.customers, date.today(), args.seed)
-
-
 @_command("inspect", LANDING, ROWS)
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Before a load, show drifting headers and the column types found in each file."""
@@ -153,11 +144,12 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     _arg("--sources", "which sources to load", nargs="+", default=list(_ENTITIES)),
     _switch("--append", "add the files that are new instead of replacing the tables"),
     _switch("--infer", "take names and types from the files even where a schema is declared"),
+    _switch("--full-paths", "store each file's whole path instead of the part below its folder"),
 )
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files into bronze, with lineage."""
     lake, declared = Lake(spark, args.lake), {} if args.infer else dict(bronze.SOURCES)
-    sources = [bronze.Source(name, declared.get(name)) for name in args.sources]
+    sources = [bronze.Source(name, declared.get(name), args.full_paths) for name in args.sources]
     if not args.append:
         _print_all(bronze.run_bronze(lake, args.landing, sources))
         return
@@ -177,21 +169,24 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     "silver",
     LAKE,
     _switch("--refresh", "merge only what was appended to bronze since the last run"),
+    _switch("--strict", "also ask for keys, known types and dates; a rebuild keeps what fails"),
     _switch("--rejections", "also quarantine every discarded row with its reason"),
-    _switch("--integrity", "also quarantine accounts and transactions that have no parent"),
+    _switch("--integrity", "also hold rows without a parent, and readmit those that have one now"),
 )
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Clean the bronze tables into silver."""
-    lake = Lake(spark, args.lake)
+    lake, entities = Lake(spark, args.lake), strict.ENTITIES if args.strict else ENTITIES
+    loaded = [entity for entity in entities if lake.bronze(entity.name).exists()]
     if args.refresh:
-        for entity in ENTITIES:
-            print(f"{entity.name}: {silver.refresh_silver(lake, entity) or 'up to date'}")
+        for entity in entities:
+            unchanged = "up to date" if entity in loaded else "skipped"
+            print(f"{entity.name}: {silver.refresh_silver(lake, entity) or unchanged}")
     else:
-        _print_all(silver.run_silver(lake))
-    if args.rejections:
-        _print_all(quality.quarantine_rejections(lake).items())
+        _print_all(silver.run_silver(lake, entities, keep_failed=args.strict))
+    if args.rejections and loaded:
+        _print_all(quality.quarantine_rejections(lake, loaded).items())
     if args.integrity:
-        _print_all(quality.enforce_integrity(lake))
+        _print_all(enforce_integrity(lake))
 
 
 @_command(
@@ -293,6 +288,21 @@ def _merge_files(spark: SparkSession, args: Namespace) -> None:
     print(commit or "nothing has arrived")
 
 
+@_command("sync", LAKE, LANDING, ENTITY)
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Bring a silver table in line with a full extract, merging only what differs."""
+    commit = silver.sync_with_extract(Lake(spark, args.lake), args.landing, _ENTITIES[args.entity])
+    print(commit or "the extract is missing or empty; skipped")
+
+
+@_command("recall", LAKE, ENTITY, _arg("files", "the source_file of each delivery", nargs="+"))
+def _recall(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw bad deliveries from silver and gold. Bronze keeps them."""
+    lake, files = Lake(spark, args.lake), small_frame(spark, zip(args.files), "source_file string")
+    entity, marts = _ENTITIES[args.entity], list(GOLD_TABLES.values())
+    print(recovery.recall_deliveries(lake, entity, files, marts) or "already recalled")
+
+
 @_command(
     "update",
     TABLE,

@@ -1,9 +1,9 @@
 """The three business entities: their declared columns, keys and quality rules."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
@@ -16,16 +16,24 @@ LINEAGE = ("ingestion_timestamp", "source_file")
 
 @dataclass(frozen=True)
 class Rule:
-    """How one delivered column is standardized, and what the result must satisfy."""
+    """What the silver value of one column must satisfy. A null verdict breaks the rule.
 
+    ``name`` is reported for rows that break it. ``standardize`` turns the delivered value into the
+    silver value, if these differ.
+    """
+
+    name: str
     column: str
-    standardize: Callable[[Column], Column]
     accepts: Callable[[Column], Column]
-    failure: str
+    standardize: Callable[[Column], Column] | None = None
+
+    def is_broken(self) -> Column:
+        """Whether a row in its silver form breaks the rule; never null."""
+        return ~F.coalesce(self.accepts(F.col(self.column)), F.lit(False))
 
     def value(self) -> Column:
         """The standardized value of a delivered row."""
-        return self.standardize(F.col(self.column))
+        return self.standardize(F.col(self.column)) if self.standardize else F.col(self.column)
 
     def passes(self) -> Column:
         """Whether a delivered row meets the rule; never null."""
@@ -33,11 +41,16 @@ class Rule:
 
     def reason(self) -> Column:
         """Why a delivered row fails the rule; null if it passes."""
+        return F.when(~self.passes(), self.failure(F.col(self.column), self.value()))
+
+    def failure(self, delivered: Column, standardized: Column) -> Column:
+        """The rule's name, unless its value was missing or could not be standardized."""
+        if not self.standardize:
+            return F.lit(self.name)
         return (
-            F.when(self.passes(), None)
-            .when(F.col(self.column).isNull(), "missing_value")
-            .when(self.value().isNull(), "unreadable_number")
-            .otherwise(self.failure)
+            F.when(delivered.isNull(), "missing_value")
+            .when(standardized.isNull(), "unreadable_number")
+            .otherwise(self.name)
         )
 
 
@@ -45,18 +58,28 @@ class Rule:
 class Entity:
     """A table that travels from the landing zone to silver.
 
-    ``schema`` lists the delivered fields in file order. The ``money`` field stays text in bronze,
-    so that an unreadable amount can still be inspected. An entity with an ``event_time`` is stored
-    in silver with each day's rows together, so that a merge of recent rows rewrites few files.
+    ``schema`` lists the delivered fields in file order. On the way to silver, the ``rules``
+    standardize their columns, ``transform`` is applied, and the rules are checked in order. There
+    may be any number of them. A transform may add or change any column but the key, and must pass
+    on columns that it does not know.
+
+    The ``money`` field stays text in bronze, so that an unreadable amount can still be inspected.
+    An entity with an ``event_time`` is stored in silver by month and day.
     """
 
     name: str
     key: str
     schema: StructType
-    rule: Rule
+    rules: Sequence[Rule] = ()
+    transform: Callable[[DataFrame], DataFrame] | None = None
     money: str | None = None
     event_time: str | None = None
 
+    @property
+    def standardizing_rules(self) -> dict[str, Rule]:
+        """For each column that is standardized, the rule that does it."""
+        return {rule.column: rule for rule in self.rules if rule.standardize}
+
     @property
     def bronze_schema(self) -> StructType:
         """The delivered fields followed by the lineage columns."""
@@ -68,6 +91,10 @@ def _schema(**types) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+VALID_EMAIL = Rule("no_at_sign", "email", lambda email: email.contains("@"), folded)
+VALID_BALANCE = Rule("negative_balance", "current_balance", lambda balance: balance >= 0, as_number)
+VALID_AMOUNT = Rule("non_positive_amount", "amount", lambda amount: amount > 0, as_number)
+
 CUSTOMERS = Entity(
     name="customers",
     key="customer_id",
@@ -79,7 +106,7 @@ CUSTOMERS = Entity(
         address=StringType(),
         created_at=DateType(),
     ),
-    rule=Rule("email", folded, lambda email: email.contains("@"), "no_at_sign"),
+    rules=(VALID_EMAIL,),
 )
 
 ACCOUNTS = Entity(
@@ -92,7 +119,7 @@ ACCOUNTS = Entity(
         current_balance=StringType(),
         opened_at=DateType(),
     ),
-    rule=Rule("current_balance", as_number, lambda balance: balance >= 0, "negative_balance"),
+    rules=(VALID_BALANCE,),
     money="current_balance",
 )
 
@@ -106,7 +133,7 @@ TRANSACTIONS = Entity(
         transaction_type=StringType(),
         transaction_date=TimestampNTZType(),
     ),
-    rule=Rule("amount", as_number, lambda amount: amount > 0, "non_positive_amount"),
+    rules=(VALID_AMOUNT,),
     money="amount",
     event_time="transaction_date",
 )

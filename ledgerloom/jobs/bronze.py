@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,25 +12,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.entities import ENTITIES, Entity
-from ledgerloom.operators.frames import stack_labelled, union_all
+from ledgerloom.operators.frames import union_all
 from ledgerloom.plans.deliveries import records_with_added_fields, validated_records
 from ledgerloom.session import in_parallel
 from ledgerloom.sources import landing
 from ledgerloom.sources.history import Commit
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.landing import FILE, Deliveries
-from ledgerloom.sources.tables import VersionedTable
+from ledgerloom.sources.tables import VersionedTable, written_in_version
 
 log = logging.getLogger(__name__)
 
 MALFORMED_RECORDS = "malformed_records"
+# Bounds the list of names by which one append picks its files.
+FILES_PER_VERSION = 10_000
 
 
 class Source(NamedTuple):
-    """A folder or file of the landing zone and its bronze table. No schema means infer one."""
+    """A folder or file of the landing zone and its bronze table. No schema means infer one.
+
+    Lineage names a file by its path below the folder, which stays true if the landing zone moves.
+    With ``full_paths`` it has the whole path.
+    """
 
     name: str
     schema: StructType | None = None
+    full_paths: bool = False
 
     @classmethod
     def of(cls, entity: Entity) -> "Source":
@@ -65,39 +73,69 @@ def run_bronze(
     return in_parallel(lake.spark, jobs)
 
 
-def append_new_deliveries(lake: Lake, landing_root: str, source: Source) -> Commit | None:
+def load_source(
+    lake: Lake, landing_root: str, source: Source, load_time: datetime | None = None
+) -> Commit | None:
+    """Replace one source's bronze table by its files; commit nothing if none has arrived."""
+    path = landing.find_source(lake.spark, landing_root, source.name)
+    if path is None:
+        log.warning("%s: nothing has arrived in %s; skipped", source.name, landing_root)
+        return None
+    records = landing.read_records(lake.spark, path, source.schema, source.full_paths)
+    rows = landing.with_load_time(records, load_time or datetime.now(UTC))
+    return lake.bronze(source.name).overwrite(rows, replace_schema=True)
+
+
+def append_new_deliveries(
+    lake: Lake, landing_root: str, source: Source, files_per_version: int = FILES_PER_VERSION
+) -> Commit | None:
     """Append the files that the bronze table does not name yet; commit nothing if there are none.
 
-    The choice is made on file names, so files that were loaded before are not opened again.
+    The choice is made on paths, so neither files nor rows that were loaded before are read again.
+    A backlog is worked off in path order, ``files_per_version`` at a time, and the last of its
+    versions is returned.
     """
-    table = lake.bronze(source.name)
-    path = landing.find_source(lake.spark, landing_root, source.name)
+    spark, table = lake.spark, lake.bronze(source.name)
+    path = landing.find_source(spark, landing_root, source.name)
     if path is None:
         return None
-    waiting = landing.list_deliveries(lake.spark, path)
+    waiting = landing.list_deliveries(spark, path, source.full_paths)
     if table.exists():
-        waiting = waiting.join(table.read().select("source_file").distinct(), "source_file", "anti")
-    names = [name for (name,) in waiting.collect()]
-    records = landing.read_records(lake.spark.read, path, source.schema)
-    records = records.where(F.col("source_file").isin(names))
-    if records.isEmpty():
-        log.info("%s: no new records", source.name)
-        return None
-    return table.append(landing.with_load_time(records, datetime.now(UTC)))
+        waiting = waiting.join(loaded_deliveries(lake, source.name), "source_file", "anti")
+    records = landing.read_records(spark, path, source.schema, source.full_paths)
+    records = landing.with_load_time(records, datetime.now(UTC))
+
+    names, commit = waiting.orderBy("source_file").toLocalIterator(), None
+    while page := [name for (name,) in islice(names, files_per_version)]:
+        rows = records.where(F.col("source_file").isin(page))
+        commit = commit if rows.isEmpty() else table.append(rows)
+    log.info("%s: %s", source.name, commit or "no new records")
+    return commit
+
+
+def loaded_deliveries(lake: Lake, name: str) -> DataFrame:
+    """Each ``source_file`` of a bronze table, from a small table that is kept beside it.
+
+    That table notes the bronze version it describes, and first catches up from bronze itself. So
+    it stays true after a failure, a restore or a reload.
+    """
+    table, listed = lake.bronze(name), Lake(lake.spark, lake.root).table("deliveries", name)
+    latest, read = table.current().version, listed.history.last_note("bronze_version")
+    if read != latest:
+        appended = None if read is None else table.read_appended(read, latest)
+        rows = table.read(latest) if appended is None else appended
+        write = listed.overwrite if appended is None else listed.append
+        write(rows.select("source_file").distinct(), notes={"bronze_version": latest})
+    return listed.read()
 
 
 def loaded_files(table: VersionedTable, key: str) -> DataFrame:
     """Per file in an append-only bronze table: the version that added it, its rows and its keys."""
-    first, *later = table.history.versions()
-    added = {first: table.read(first)} | {n: table.read_unshared(n - 1, n)[1] for n in later}
-    return (
-        stack_labelled(added, "version")
-        .groupBy("source_file")
-        .agg(
-            F.min("version").cast("bigint").alias("added_in_version"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("id_count"),
-        )
+    rows = table.read().select("source_file", key, written_in_version().alias("version"))
+    return rows.groupBy("source_file").agg(
+        F.min("version").alias("added_in_version"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(key).alias("id_count"),
     )
 
 
@@ -144,13 +182,8 @@ def load_strictly(
 
 
 def _ingest(lake: Lake, landing_root: str, source: Source, load_time: datetime) -> IngestReport:
-    path = landing.find_source(lake.spark, landing_root, source.name)
-    if path is None:
-        log.warning("%s: nothing has arrived in %s; skipped", source.name, landing_root)
+    commit = load_source(lake, landing_root, source, load_time)
+    if commit is None:
         return IngestReport(source.name, "skipped")
-    records = landing.read_records(lake.spark.read, path, source.schema)
-    files = F.size(F.collect_set("source_file")).cast("bigint")
-    commit = lake.bronze(source.name).overwrite(
-        landing.with_load_time(records, load_time), replace_schema=True, notes={"files": files}
-    )
-    return IngestReport(source.name, "loaded", commit.output_rows, commit.notes["files"])
+    files = lake.bronze(source.name).read(commit.version).select("source_file").distinct()
+    return IngestReport(source.name, "loaded", commit.output_rows, files.count())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import ACCOUNTS, CUSTOMERS
+from ledgerloom.jobs.orphans import release_resent
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import account_feed, customer_feed, silver
 from ledgerloom.session import in_parallel
@@ -27,7 +28,6 @@ def upsert_customers(table: VersionedTable, changes: DataFrame) -> Commit:
 
     Two rows for one known customer are refused; ``load_customer_feed`` picks the newest instead.
     """
-    table.check_merge(changes, customer_feed.upsert())
     return table.merge(changes, customer_feed.upsert())
 
 
@@ -40,7 +40,8 @@ def load_customer_batches(table: VersionedTable, feed: DataFrame) -> list[Commit
     """Merge the feed by ascending ``batch_no``, one version each, and return the new versions.
 
     A version and the note that its batch is applied are one commit. After a failure, running
-    this again therefore continues with the first batch that did not commit.
+    this again therefore continues with the first batch that did not commit. After a restore or a
+    rebuild it applies exactly the batches that the table has lost.
     """
     commits = []
     for number, rows in sorted(feed.groupBy("batch_no").count().collect()):
@@ -108,6 +109,7 @@ def apply_account_changes(lake: Lake, feed: DataFrame) -> Commit:
     Parts of the feed may come in any order, and more than once. Each of the three writes can be
     repeated without effect, so after a failure the same part is simply applied again.
     """
+    release_resent(lake, ACCOUNTS, feed)
     changes, removed = account_feed.deciding_changes(feed), lake.silver(ACCOUNT_REMOVALS)
     removals = account_feed.removals(changes)
     if removed.exists():

@@ -7,64 +7,55 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgerloom.functions.times import day_of
 from ledgerloom.operators.compare import unequal_rows
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import ledger, marts
 from ledgerloom.session import in_parallel
-from ledgerloom.sources.history import Commit
+from ledgerloom.sources.history import Commit, Layout
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Beyond this many affected days a scan filter would skip little, and it is left out.
-_MAX_FILTERED_DAYS = 120
-
 
 @dataclass(frozen=True)
 class Mart:
     """A gold table, which ``build`` computes from the silver ``sources``.
 
-    A mart whose groups are independent of each other can be restated in part. ``group`` then
-    gives, for a row of any source, the mart's columns that say which group it belongs to. If
-    groups follow time, ``timed_by`` pairs that group column with the sources' time column.
-    ``has_few_groups`` says that recomputing a group needlessly is cheaper than comparing silver
-    rows to see whether it really changed.
+    A mart can be restated in part if its ``layout`` is dated and each of its days depends only on
+    that day of the sources, or if each value of a ``group`` column depends only on the sources'
+    rows with that value.
     """
 
     name: str
     sources: tuple[str, ...]
     build: Callable[..., DataFrame]
-    group: Callable[[], dict[str, Column]] | None = None
-    timed_by: tuple[str, str] | None = None
-    has_few_groups: bool = False
+    layout: Layout = Layout()
+    group: str | None = None
 
 
 CUSTOMER_360 = Mart(
     name="gold_customer_360",
     sources=("customers", "accounts"),
     build=marts.customer_360,
-    group=lambda: {"customer_id": F.col("customer_id")},
+    group="customer_id",
 )
 DAILY_MOVEMENTS = Mart(
     name="gold_daily_movements",
     sources=("transactions",),
     build=marts.daily_movements,
-    group=lambda: {"movement_date": marts.movement_date("transaction_date")},
-    timed_by=("movement_date", "transaction_date"),
-    has_few_groups=True,
+    layout=Layout(dated_by="movement_date", sorted_by=("movement_date", "transaction_type")),
 )
 POSTINGS = Mart(
     name="ledger_postings",
     sources=("transactions",),
     build=ledger.to_postings,
-    group=lambda: {"transaction_id": F.col("transaction_id")},
+    layout=Layout(dated_by="transaction_date"),
 )
 MARTS = (CUSTOMER_360, DAILY_MOVEMENTS)
 
@@ -95,24 +86,24 @@ def refresh(lake: Lake, mart: Mart) -> Commit | None:
 
 
 def restate(lake: Lake, mart: Mart) -> Commit:
-    """Recompute the groups that newer silver versions affect, and merge them into the mart.
+    """Recompute the days or groups that newer silver versions affect, and merge them in.
 
-    Affected groups are computed afresh rather than adjusted by differences, so a voided NaN or a
-    huge amount leaves no trace and the mart never drifts from a full rebuild.
+    They are computed afresh rather than adjusted by differences, so a voided NaN or a huge amount
+    leaves no trace and the mart never drifts from a full rebuild.
     """
     table, latest = lake.gold(mart.name), _latest_versions(lake, mart)
     read = table.current().notes
-    changes = (lake.silver(name).read_unshared(read[name], latest[name]) for name in mart.sources)
-    groups = materialize(union_all(_groups(mart, *change) for change in changes).distinct())
-    in_period = _on_affected_days(groups, *mart.timed_by) if mart.timed_by else F.lit(True)
-
-    def affected_rows(name: str) -> DataFrame:
-        rows = lake.silver(name).read(latest[name])
-        grouped = rows.where(in_period).withColumns(mart.group())
-        affected = lookup(grouped, groups, groups.columns, "semi", nulls_match=True)
-        return affected.select(rows.columns)
+    if mart.layout.dated_by:
+        days = _changed_days(lake, {name: (read[name], now) for name, now in latest.items()})
+        rows = (lake.silver(name).read_days(days, now) for name, now in latest.items())
+        return table.merge_days(days, mart.build(*rows), notes=latest)
 
-    return table.merge_groups(groups, mart.build(*map(affected_rows, mart.sources)), notes=latest)
+    changes = (lake.silver(name).read_unshared(read[name], now) for name, now in latest.items())
+    groups = union_all(unequal_rows(*change).select(mart.group) for change in changes)
+    groups = materialize(groups.distinct())
+    sources = (lake.silver(name).read(now) for name, now in latest.items())
+    rows = (lookup(source, groups, mart.group, "semi", nulls_match=True) for source in sources)
+    return table.merge_groups(groups, mart.build(*rows), notes=latest)
 
 
 def audit_report(lake: Lake, count: int = marts.AUDIT_ROWS) -> dict[str, DataFrame]:
@@ -129,36 +120,30 @@ def _latest_versions(lake: Lake, mart: Mart) -> dict[str, int]:
     return {name: lake.silver(name).current().version for name in mart.sources}
 
 
+def _changed_days(lake: Lake, spans: Mapping[str, tuple[int, int]]) -> set[str] | None:
+    """The days that changed in silver tables between two versions each; None if all may have."""
+    commits = (lake.silver(name).history.between(*span) for name, span in spans.items())
+    days = [commit.changed_days for commit in chain.from_iterable(commits)]
+    return None if None in days else set(chain.from_iterable(days))
+
+
 def _is_worth_restating(lake: Lake, mart: Mart) -> bool:
-    """Not if the mart's columns change, nor if all files of a source would have to be compared."""
-    if mart.group is None:
-        return False
-    rebuilt = mart.build(*(lake.silver(name).read() for name in mart.sources))
-    return rebuilt.dtypes == lake.gold(mart.name).read().dtypes and all(
-        lake.silver(name).shares_files(*versions)
-        for name, versions in stale_sources(lake, mart).items()
-    )
+    """Not if the mart's shape changes, nor if all rows of a source would have to be compared."""
+    stale, table = stale_sources(lake, mart), lake.gold(mart.name)
+
+    def shares_a_folder(name: str) -> bool:
+        old, new = (lake.silver(name).history.at(version).paths for version in stale[name])
+        return not set(old).isdisjoint(new)
+
+    if mart.layout.dated_by:
+        is_partial = table.current().layout.dated_by and _changed_days(lake, stale) is not None
+    else:
+        is_partial = mart.group and all(map(shares_a_folder, stale))
+    sources = (lake.silver(name).read() for name in mart.sources)
+    return bool(is_partial) and mart.build(*sources).dtypes == table.read().dtypes
 
 
 def _rebuild(lake: Lake, mart: Mart, versions: Mapping[str, int]) -> Commit:
     rows = mart.build(*(lake.silver(name).read(version) for name, version in versions.items()))
-    return lake.gold(mart.name).overwrite(rows, replace_schema=True, notes=versions)
-
-
-def _groups(mart: Mart, before: DataFrame, after: DataFrame) -> DataFrame:
-    rows = union_all([before, after]) if mart.has_few_groups else unequal_rows(before, after)
-    return rows.select(*(value.alias(name) for name, value in mart.group().items()))
-
-
-def _on_affected_days(groups: DataFrame, group_time: str, row_time: str) -> Column:
-    """A filter on plain time ranges, by which Parquet can skip the files of all other days."""
-    found = groups.select(day_of(group_time)).distinct().limit(_MAX_FILTERED_DAYS + 1).collect()
-    if len(found) > _MAX_FILTERED_DAYS:
-        return F.lit(True)
-    ranges = (
-        f"{row_time} BETWEEN timestamp_ntz'{day}' AND timestamp_ntz'{day} 23:59:59.999999'"
-        if day
-        else f"{row_time} IS NULL"
-        for (day,) in found
-    )
-    return F.expr(" OR ".join(ranges) or "false")
+    table = lake.gold(mart.name)
+    return table.overwrite(rows, replace_schema=True, layout=mart.layout, notes=versions)

@@ -1,31 +1,18 @@
-"""Jobs that act on quality findings by moving rows to quarantine."""
+"""Keeping every row that silver discards, with the reason."""
 
 import logging
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import functions as F
-
-from ledgerloom.entities import ENTITIES, PARENTS, Entity
+from ledgerloom.entities import ENTITIES, Entity
 from ledgerloom.operators.frames import stack_labelled
-from ledgerloom.operators.joins import lookup
-from ledgerloom.plans import integrity, quality
+from ledgerloom.plans import quality
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 REJECTED_ROWS = "rejected_rows"
 
 
-class IntegrityReport(NamedTuple):
-    """How many rows of a silver table have a parent, and how many were quarantined."""
-
-    table_name: str
-    kept_rows: int
-    removed_rows: int
-
-
 def quarantine_rejections(
     lake: Lake, entities: Sequence[Entity] = ENTITIES
 ) -> dict[tuple[str, str], int]:
@@ -37,23 +24,3 @@ def quarantine_rejections(
     counts = {(name, reason): rows for name, reason, rows in sorted(found)}
     log.info("rejected rows: %s", counts)
     return counts
-
-
-def enforce_integrity(lake: Lake) -> list[IntegrityReport]:
-    """Remove accounts without a customer from silver, then transactions without an account."""
-    reports = [_remove_orphans(lake, child, parent) for child, parent in PARENTS]
-    log.info("referential integrity: %s", reports)
-    return reports
-
-
-def _remove_orphans(lake: Lake, child: Entity, parent: Entity) -> IntegrityReport:
-    table = lake.silver(child.name)
-    rows, parents = table.read(), lake.silver(parent.name).read()
-    missing = materialize(integrity.missing_parents(rows, parents, parent.key))
-    orphans = lookup(rows, missing, parent.key, "semi", nulls_match=True)
-    # Quarantine comes first: if the job stops between the two commits, no row is lost.
-    lake.quarantine(f"orphan_{child.name}").insert_new(
-        orphans.withColumn("reason", F.lit(f"not_in_{parent.name}")), orphans.columns
-    )
-    commit = table.merge_groups(missing, rows.limit(0))
-    return IntegrityReport(child.name, commit.output_rows, commit.deleted_rows)

@@ -1,15 +1,20 @@
-"""Audit and repair with a table's earlier versions."""
+"""Audit and repair, with a table's earlier versions or with the history in bronze."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.entities import Entity
+from ledgerloom.jobs.gold import MARTS, Mart, refresh
+from ledgerloom.jobs.silver import apply_recalls, recalled_table
 from ledgerloom.operators.changes import Merge, stored, taking
 from ledgerloom.operators.compare import changed_values
 from ledgerloom.operators.frames import stack_labelled
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.history import Commit
+from ledgerloom.sources.lake import Lake
+from ledgerloom.sources.scratch import materialize_counted
 from ledgerloom.sources.tables import VersionedTable
 
 
@@ -22,7 +27,7 @@ def all_versions(table: VersionedTable) -> DataFrame:
 def diff_versions(
     table: VersionedTable, old: int, new: int, key: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Every value that differs between two versions. Files that they share are not read."""
+    """Every value that differs between two versions. Folders that they share are not read."""
     return changed_values(*table.read_unshared(old, new), key, columns)
 
 
@@ -56,3 +61,25 @@ def repair_column(
     is_damaged = stored(column).eqNullSafe(damaged_value)
     rules = Merge([key], update=taking(column), update_when=is_damaged)
     return table.merge(sound, rules, notes={"repaired_from_version": version})
+
+
+def recall_deliveries(
+    lake: Lake, entity: Entity, deliveries: DataFrame, marts: Sequence[Mart] = MARTS
+) -> Commit | None:
+    """Withdraw each ``source_file`` from silver and from the stored marts, for good.
+
+    Bronze keeps every row. The copies that a recalled row had replaced or voided count again. The
+    recall is recorded first, so a job that stops is completed by the next recall or refresh.
+    Returns silver's new version, or None if all these deliveries had been withdrawn before.
+    """
+    recalled, files = recalled_table(lake, entity), deliveries.select("source_file").distinct()
+    if recalled.exists():
+        files = files.join(recalled.read(), "source_file", "anti")
+    files, count = materialize_counted(files.dropna())
+    if count:
+        recalled.append(files)
+    commit = apply_recalls(lake, entity)
+    for mart in marts:
+        if entity.name in mart.sources and lake.gold(mart.name).exists():
+            refresh(lake, mart)
+    return commit

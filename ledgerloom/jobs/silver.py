@@ -1,29 +1,34 @@
-"""Bronze to silver: as a full rebuild, or by merging what has newly arrived."""
+"""Bronze to silver: as a full rebuild, or by merging what has newly arrived or been recalled."""
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import ENTITIES, Entity
-from ledgerloom.functions.times import day_of
-from ledgerloom.operators.changes import Merge, incoming, stored, taking
+from ledgerloom.entities import ENTITIES, LINEAGE, Entity
+from ledgerloom.jobs.orphans import release_resent
+from ledgerloom.operators.changes import Merge, taking
+from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import silver
+from ledgerloom.plans.silver import FAILED_RULE
 from ledgerloom.session import in_parallel
 from ledgerloom.sources import landing
-from ledgerloom.sources.history import Commit
+from ledgerloom.sources.history import Commit, Layout
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.tables import Notes, is_worth_clustering
+from ledgerloom.sources.scratch import materialize, materialize_counted
+from ledgerloom.sources.tables import Notes, VersionedTable
 
 log = logging.getLogger(__name__)
 
-# The note with which a silver version says how far it has read bronze.
+# The notes with which a silver version says how far it has read bronze and the list of recalls.
 BRONZE_VERSION = "bronze_version"
+RECALLS_VERSION = "recalls_version"
 
 
 class CleaningReport(NamedTuple):
@@ -37,46 +42,76 @@ class CleaningReport(NamedTuple):
     silver_rows: int = 0
 
 
-def run_silver(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> list[CleaningReport]:
-    """Rebuild each entity's silver table from bronze. A missing bronze table is skipped."""
-    return in_parallel(lake.spark, (partial(_clean_table, lake, entity) for entity in entities))
+def failed_table(lake: Lake, entity: Entity) -> VersionedTable:
+    """The survivors that a rebuild refused, with their ``failed_rule`` and ``broken_rules``."""
+    return lake.quarantine(f"failed_{entity.name}")
+
+
+def recalled_table(lake: Lake, entity: Entity) -> VersionedTable:
+    """The ``source_file`` of each delivery that no job may let into silver."""
+    return lake.quarantine(f"recalled_{entity.name}")
+
+
+def run_silver(
+    lake: Lake, entities: Sequence[Entity] = ENTITIES, *, keep_failed: bool = False
+) -> list[CleaningReport]:
+    """Rebuild each entity's silver table from bronze. A missing bronze table is skipped.
+
+    ``keep_failed`` also stores the survivors that break a rule, in their ``failed_table``.
+    """
+    jobs = (partial(_clean_table, lake, entity, keep_failed) for entity in entities)
+    return in_parallel(lake.spark, jobs)
 
 
 def refresh_silver(lake: Lake, entity: Entity) -> Commit | None:
     """Merge the loads appended to bronze since silver last read it; commit nothing without any.
 
-    Earlier loads are not read again, unless bronze was replaced or silver does not exist yet.
+    Earlier loads are not read again, unless bronze was replaced or silver does not exist yet. A
+    missing bronze table is skipped.
     """
     bronze = lake.bronze(entity.name)
+    if _is_missing(bronze, entity):
+        return None
     latest = bronze.current().version
     read = lake.silver(entity.name).history.last_note(BRONZE_VERSION)
+    appended = None if read is None else bronze.read_appended(read, latest)
+    if appended is None:
+        return write_silver(lake, entity, bronze.read(latest), {BRONZE_VERSION: latest})
+    recalled = apply_recalls(lake, entity)
     if read == latest:
-        return None
-    notes = {BRONZE_VERSION: latest}
-    if read is not None:
-        operations = {bronze.history.at(n).operation for n in range(read + 1, latest + 1)}
-        if operations == {"APPEND"}:
-            return merge_newer_rows(lake, entity, bronze.read_unshared(read, latest)[1], notes)
-    return write_silver(lake, entity, bronze.read(latest), notes)
+        return recalled
+    return merge_newer_rows(lake, entity, appended, {BRONZE_VERSION: latest})
 
 
-def write_silver(lake: Lake, entity: Entity, bronze: DataFrame, notes: Notes = None) -> Commit:
+def write_silver(
+    lake: Lake, entity: Entity, bronze: DataFrame, notes: Notes = None, keep_failed: bool = False
+) -> Commit:
     """Replace an entity's silver table by the clean rows of ``bronze``."""
-    needs_layout = entity.event_time and is_worth_clustering(lake.spark, bronze.count())
+    notes = {**(notes or {}), "keys": F.count("*")}
+    if recalls := recalled_table(lake, entity).history.latest():
+        notes[RECALLS_VERSION] = recalls.version
+    rows = _judged_survivors(lake, entity, bronze)
+    if keep_failed:
+        rows = materialize(rows)
+        counted = rows.withColumn("broken_rules", silver.broken_rules(entity))
+        failed = counted.where(F.isnotnull(FAILED_RULE))
+        failed_table(lake, entity).overwrite(failed, replace_schema=True)
     return lake.silver(entity.name).overwrite(
-        silver.standardized(silver.survivors(bronze, entity), entity),
-        where=silver.is_accepted(entity),
+        rows,
+        where=F.isnull(FAILED_RULE),
+        hidden=[FAILED_RULE],
         replace_schema=True,
-        cluster_by=_event_day(entity) if needs_layout else None,
-        notes={**(notes or {}), "keys": F.count("*")},
+        layout=Layout(entity.event_time),
+        notes=notes,
     )
 
 
 def merge_newer_rows(lake: Lake, entity: Entity, bronze: DataFrame, notes: Notes = None) -> Commit:
     """Apply bronze rows that were all loaded after the ones which silver was made from."""
-    source = silver.standardized(silver.survivors(bronze, entity), entity)
+    release_resent(lake, entity, bronze)
+    source = _judged_survivors(lake, entity, bronze)
     rules = silver.incoming_copy_wins(entity, source.columns)
-    return lake.silver(entity.name).merge(source, rules, cluster_by=_event_day(entity), notes=notes)
+    return lake.silver(entity.name).merge(source, rules, notes=notes)
 
 
 def merge_bronze_rows(lake: Lake, entity: Entity, bronze: DataFrame) -> Commit:
@@ -86,21 +121,19 @@ def merge_bronze_rows(lake: Lake, entity: Entity, bronze: DataFrame) -> Commit:
     keeps an older copy from reviving a record that a newer one has voided. After a full rebuild,
     only rows loaded since then should be merged.
     """
-    invalid = lake.quarantine(f"invalid_{entity.name}")
-    copies = bronze
+    release_resent(lake, entity, bronze)
+    invalid, copies = lake.quarantine(f"invalid_{entity.name}"), bronze
     if invalid.exists():
-        keys = bronze.select(entity.key).distinct()
-        voids = lookup(invalid.read(), keys, entity.key, "semi", nulls_match=True)
-        copies = bronze.unionByName(voids.drop("reason"))
-    failing = bronze.where(~entity.rule.passes()).withColumn("reason", entity.rule.reason())
-    source = silver.contenders(copies, entity)
-    table = lake.silver(entity.name).ensure(source.schema)
-
-    def merge() -> Commit:
-        return table.merge(source, silver.newer_copy_wins(entity), cluster_by=_event_day(entity))
-
-    merged, _ = in_parallel(lake.spark, [merge, partial(invalid.append, failing)])
-    return merged
+        copies = bronze.unionByName(invalid.read_matching(bronze.select(entity.key)).drop("reason"))
+    failing = silver.with_reason(bronze, entity).where("reason IS NOT NULL")
+    source = silver.contenders(_not_recalled(lake, entity, copies), entity)
+    layout = Layout(entity.event_time)
+    table = lake.silver(entity.name).ensure(source.drop(FAILED_RULE).schema, layout)
+    writes = [
+        partial(table.merge, source, silver.newer_copy_wins(entity, source.columns)),
+        partial(invalid.append, failing, layout=layout),
+    ]
+    return in_parallel(lake.spark, writes)[0]
 
 
 def merge_deliveries(lake: Lake, landing_root: str, entity: Entity) -> Commit | None:
@@ -109,38 +142,96 @@ def merge_deliveries(lake: Lake, landing_root: str, entity: Entity) -> Commit |
     Nothing is ever removed this way: records without a key or with an invalid value are
     quarantined and leave the table as it is.
     """
-    path = landing.find_source(lake.spark, landing_root, entity.name)
-    if path is None:
+    landed = _landed_rows(lake, landing_root, entity)
+    if landed is None:
         return None
-    records = landing.read_records(lake.spark.read, path, entity.schema)
-    landed = landing.with_load_time(records, datetime.now(UTC))
-
     has_key = F.col(entity.key).isNotNull()
-    reason = F.when(has_key, entity.rule.reason()).otherwise("missing_key")
-    refused = landed.where(~has_key | ~entity.rule.passes()).withColumn("reason", reason)
+    reason = F.when(has_key, F.col("reason")).otherwise("missing_key")
+    refused = silver.with_reason(landed, entity).withColumn("reason", reason)
+    as_sent = landed.drop("ingestion_timestamp").columns
     quarantine = lake.quarantine(f"landed_{entity.name}")
-    set_aside = partial(quarantine.insert_new, refused, records.columns)
 
-    sent, held = (F.struct(*map(side, records.columns)) for side in (incoming, stored))
-    whole_row = taking(*landed.columns)
-    rules = Merge([entity.key], update=whole_row, insert=whole_row, update_when=sent != held)
+    release_resent(lake, entity, landed)
     source = silver.clean(landed.where(has_key), entity)
-    merge = partial(lake.silver(entity.name).merge, source, rules, cluster_by=_event_day(entity))
+    row = taking(*source.columns)
+    rules = Merge([entity.key], update=row, insert=row, update_when=silver.differs_in(as_sent))
+    writes = [
+        partial(lake.silver(entity.name).merge, source, rules),
+        partial(quarantine.insert_new, refused.where("reason IS NOT NULL"), as_sent),
+    ]
+    return in_parallel(lake.spark, writes)[0]
 
-    merged, _ = in_parallel(lake.spark, [merge, set_aside])
-    return merged
 
+def sync_with_extract(lake: Lake, landing_root: str, entity: Entity) -> Commit | None:
+    """Make silver agree with a full extract that marks no changes, as one version.
 
-def _event_day(entity: Entity) -> Column | None:
-    return day_of(entity.event_time) if entity.event_time else None
+    Keys that the clean extract lacks are deleted. Rows whose values are the same stay as they are,
+    with their earlier lineage. An extract without any record is skipped rather than taken for the
+    end of all rows.
+    """
+    landed, table, count = _landed_rows(lake, landing_root, entity), lake.silver(entity.name), 0
+    if landed is not None:
+        survivors = silver.survivors(landed, entity)
+        extract, count = materialize_counted(silver.judged(survivors, entity))
+    if not count:
+        log.warning("%s: the extract is missing or empty; skipped", entity.name)
+        return None
+    release_resent(lake, entity)
+    values = extract.drop(*LINEAGE, FAILED_RULE).columns
+    rules = silver.incoming_copy_wins(entity, extract.columns)
+    source = silver.voiding_others(extract, table.read().select(entity.key).distinct())
+    return table.merge(source, replace(rules, update_when=silver.differs_in(values)))
 
 
-def _clean_table(lake: Lake, entity: Entity) -> CleaningReport:
-    bronze = lake.bronze(entity.name)
-    if not bronze.exists():
+def apply_recalls(lake: Lake, entity: Entity) -> Commit | None:
+    """Judge each key of a newly recalled delivery again, by the copies that remain in bronze."""
+    table, recalled = lake.silver(entity.name), recalled_table(lake, entity)
+    if not recalled.exists():
+        return None
+    applied, latest = table.history.last_note(RECALLS_VERSION), recalled.current().version
+    if applied == latest:
+        return None
+    files = recalled.read(latest)
+    if applied is not None:
+        files = union_all(recalled.read_unshared(applied, latest))
+    bronze = lake.bronze(entity.name).read(table.history.last_note(BRONZE_VERSION))
+    keys = materialize(lookup(bronze, files, "source_file", "semi").select(entity.key).distinct())
+    release_resent(lake, entity, keys)
+    copies = lookup(bronze, keys, entity.key, "semi", nulls_match=True)
+    source = silver.voiding_others(materialize(_judged_survivors(lake, entity, copies)), keys)
+    rules = silver.incoming_copy_wins(entity, source.columns)
+    return table.merge(source, rules, notes={RECALLS_VERSION: latest})
+
+
+def _not_recalled(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
+    recalled = recalled_table(lake, entity)
+    return lookup(bronze, recalled.read(), "source_file", "anti") if recalled.exists() else bronze
+
+
+def _judged_survivors(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
+    return silver.judged(silver.survivors(_not_recalled(lake, entity, bronze), entity), entity)
+
+
+def _landed_rows(lake: Lake, landing_root: str, entity: Entity) -> DataFrame | None:
+    path = landing.find_source(lake.spark, landing_root, entity.name)
+    if path is None:
+        return None
+    records = landing.read_records(lake.spark, path, entity.schema)
+    return _not_recalled(lake, entity, landing.with_load_time(records, datetime.now(UTC)))
+
+
+def _is_missing(bronze: VersionedTable, entity: Entity) -> bool:
+    if is_missing := not bronze.exists():
         log.warning("%s: there is no bronze table; skipped", entity.name)
+    return is_missing
+
+
+def _clean_table(lake: Lake, entity: Entity, keep_failed: bool) -> CleaningReport:
+    bronze = lake.bronze(entity.name)
+    if _is_missing(bronze, entity):
         return CleaningReport(entity.name, "skipped")
     read = bronze.current()
-    written = write_silver(lake, entity, bronze.read(read.version), {BRONZE_VERSION: read.version})
+    notes = {BRONZE_VERSION: read.version}
+    written = write_silver(lake, entity, bronze.read(read.version), notes, keep_failed)
     rows, keys, clean = read.output_rows, written.notes["keys"], written.output_rows
     return CleaningReport(entity.name, "written", rows, rows - keys, keys - clean, clean)

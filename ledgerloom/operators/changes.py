@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import lookup
 
 ACTION = "_action"
@@ -67,46 +66,55 @@ def update_rows(target: DataFrame, condition: Column, values: Mapping[str, Colum
     return target.withColumns({**assigned, ACTION: F.when(condition, UPDATED).otherwise(COPIED)})
 
 
+def replace_rows(target: DataFrame, condition: Column, rows: DataFrame) -> DataFrame:
+    """Delete the target's rows for which ``condition`` is true; insert ``rows``."""
+    earlier = target.withColumn(ACTION, F.when(condition, DELETED).otherwise(COPIED))
+    return earlier.unionByName(marked(rows, INSERTED))
+
+
 def merge_rows(
-    target: DataFrame, source: DataFrame, rules: Merge, *, small_source: bool = False
+    target: DataFrame, source: DataFrame, rules: Merge, known: DataFrame | None = None
 ) -> DataFrame:
     """Pair the target's rows with the source's by key, and apply ``rules`` to each pair.
 
-    ``small_source`` picks a plan that leaves the target unshuffled if Spark can broadcast the
-    source. The rows are the same either way.
+    If the target is only part of a table, ``known`` has the source's keys that are anywhere in the
+    table. Unlike a full outer join, these joins leave the target unshuffled whenever Spark can
+    broadcast the source.
     """
-    pair_up = _pairs_in_place if small_source else _shuffled_pairs
-    pairs = pair_up(
-        target.selectExpr("struct(*) AS stored"), source.selectExpr("struct(*) AS incoming"), rules
-    )
+    held = target.selectExpr("struct(*) AS stored")
+    sent, same_key = source.selectExpr("struct(*) AS incoming"), _same_key(rules)
+    found = held.join(sent, same_key, "semi")
+    found = found if known is None else known.selectExpr("struct(*) AS stored")
+    merged = _judged(held.join(sent, same_key, "left"), rules)
+    merged = merged.select(*(_new_value(column, rules) for column in target.schema), ACTION)
+    if not rules.insert:
+        return merged
+
+    def inserted(column: StructField) -> Column:
+        return _cast(rules.insert.get(column.name, F.lit(None)), column).alias(column.name)
+
+    new = sent.join(found, same_key, "anti").where(_or_always(rules.insert_when))
+    return merged.unionByName(marked(new.select(*map(inserted, target.schema)), INSERTED))
 
-    is_wanted = _or_always(rules.insert_when) if rules.insert else F.lit(False)
-    action = F.when(F.isnull("incoming"), COPIED).when(F.isnull("stored"), INSERTED)
-    if rules.delete_when is not None:
-        action = action.when(rules.delete_when, DELETED)
-    if rules.update:
-        action = action.when(_or_always(rules.update_when), UPDATED)
-    is_updated, is_inserted = F.col(ACTION) == UPDATED, F.col(ACTION) == INSERTED
-
-    def value(column: StructField) -> Column:
-        result = stored(column.name)
-        for applies, values in ((is_updated, rules.update), (is_inserted, rules.insert)):
-            if column.name in values:
-                new = values[column.name].cast(column.dataType.simpleString())
-                result = F.when(applies, new).otherwise(result)
-        return result.alias(column.name)
-
-    return (
-        pairs.where(F.isnotnull("stored") | is_wanted)
-        .withColumn(ACTION, action.otherwise(COPIED))
-        .select(*map(value, target.schema), ACTION)
-    )
 
+def matches(
+    target: DataFrame, source: DataFrame, rules: Merge, carried: Sequence[str] = ()
+) -> DataFrame:
+    """What a merge would do to the target's rows that the source matches.
 
-def matches(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
-    """The target's rows that the source matches, each with its number of ``source_rows``."""
-    offered = source.groupBy(*rules.keys).agg(F.count("*").alias("source_rows"))
-    return lookup(target, offered, rules.keys, nulls_match=rules.nulls_match)
+    Gives their keys and ``carried`` columns, the action, whether the row ``is_changed`` by it, and
+    the number of ``source_rows``. If that is above 1, the merge is ambiguous.
+    """
+    offered = source.groupBy(*rules.keys).agg(
+        F.first(F.struct(*source.columns)).alias("incoming"), F.count("*").alias("source_rows")
+    )
+    pairs = lookup(target, offered, rules.keys, nulls_match=rules.nulls_match)
+    pairs = _judged(pairs.withColumn("stored", F.struct(*target.columns)), rules)
+    is_changed = F.col(ACTION) == DELETED
+    for name in rules.update:
+        is_changed |= ~_new_value(target.schema[name], rules).eqNullSafe(stored(name))
+    outcome = [ACTION, is_changed.alias("is_changed"), "source_rows"]
+    return pairs.select(*rules.keys, *carried, *outcome)
 
 
 def replace_groups(target: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
@@ -115,27 +123,38 @@ def replace_groups(target: DataFrame, groups: DataFrame, rows: DataFrame) -> Dat
     return earlier.fillna({ACTION: COPIED}).unionByName(marked(rows, INSERTED))
 
 
-def _shuffled_pairs(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
-    """A full outer join. Rows whose null key can match nothing are salted, as they may be many."""
+def _judged(pairs: DataFrame, rules: Merge) -> DataFrame:
+    """Each ``stored`` row with the action that its ``incoming`` row, if any, calls for."""
+    action = F.when(F.isnull("incoming"), COPIED)
+    if rules.delete_when is not None:
+        action = action.when(rules.delete_when, DELETED)
+    if rules.update:
+        action = action.when(_or_always(rules.update_when), UPDATED)
+    return pairs.withColumn(ACTION, action.otherwise(COPIED))
 
-    def salt(side: str) -> Column:
-        lacks_key = " OR ".join(f"{side}.`{key}` IS NULL" for key in rules.keys)
-        return F.expr(f"if({lacks_key}, hash({side}), 0)")
 
-    same_salt = [] if rules.nulls_match else [salt("stored") == salt("incoming")]
-    return target.join(source, [*_same_key(rules), *same_salt], "full")
+def _new_value(column: StructField, rules: Merge) -> Column:
+    value = stored(column.name)
+    if column.name in rules.update:
+        updated = _cast(rules.update[column.name], column)
+        value = F.when(F.col(ACTION) == UPDATED, updated).otherwise(value)
+    return value.alias(column.name)
 
 
-def _pairs_in_place(target: DataFrame, source: DataFrame, rules: Merge) -> DataFrame:
-    """The same pairs from three joins that, unlike a full outer join, can be broadcast."""
-    same_key = _same_key(rules)
-    unmatched = source.join(target.join(source, same_key, "semi"), same_key, "anti")
-    return union_all([target.join(source, same_key, "left"), unmatched])
+def _cast(value: Column, column: StructField) -> Column:
+    return value.cast(column.dataType.simpleString())
 
 
 def _same_key(rules: Merge) -> list[Column]:
+    """Rows whose null key can match nothing are salted, as they may be many."""
     equals = "<=>" if rules.nulls_match else "="
-    return [F.expr(f"stored.`{key}` {equals} incoming.`{key}`") for key in rules.keys]
+    same = [F.expr(f"stored.`{key}` {equals} incoming.`{key}`") for key in rules.keys]
+
+    def salt(side: str) -> Column:
+        lacks_key = " OR ".join(f"{side}.`{key}` IS NULL" for key in rules.keys)
+        return F.expr(f"if({lacks_key}, hash({side}), 0)")
+
+    return same if rules.nulls_match else [*same, salt("stored") == salt("incoming")]
 
 
 def _or_always(condition: Column | None) -> Column:

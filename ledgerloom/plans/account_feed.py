@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import ACCOUNTS, LINEAGE
+from ledgerloom.entities import ACCOUNTS, LINEAGE, VALID_BALANCE
 from ledgerloom.operators.changes import Merge, incoming, stored, taking
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.survivors import keep_latest
@@ -28,7 +28,7 @@ def deciding_changes(feed: DataFrame) -> DataFrame:
         *ACCOUNTS.schema.names, "op", F.col("change_id").alias("last_change_id")
     )
     latest = keep_latest(usable, ["account_id"], ["last_change_id"])
-    removes = (F.col("op") == "D") | ~ACCOUNTS.rule.passes()
+    removes = (F.col("op") == "D") | ~VALID_BALANCE.passes()
     return silver.standardized(latest.withColumn("removes", removes), ACCOUNTS)
 
 

@@ -7,7 +7,7 @@ comes from the master data and is taken from the feed only for customers who are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import CUSTOMERS
+from ledgerloom.entities import VALID_EMAIL
 from ledgerloom.functions.parsing import as_date
 from ledgerloom.operators.changes import Merge, incoming, stored, taking
 from ledgerloom.operators.joins import lookup
@@ -32,7 +32,7 @@ def upsert() -> Merge:
 
 def refusal_reason() -> Column:
     """Why a change would break the silver rules; null if it would not."""
-    return F.when(F.col("customer_id").isNull(), "missing_key").otherwise(CUSTOMERS.rule.reason())
+    return F.when(F.col("customer_id").isNull(), "missing_key").otherwise(VALID_EMAIL.reason())
 
 
 def net_changes(feed: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ def orphans(rows: DataFrame, key: str, parent_bronze: DataFrame, parent: Entity)
     One join to the parent's survivors tells all cases apart: a parent that is there but invalid
     was rejected, and one that is not there was never delivered.
     """
-    parents = silver.survivors(parent_bronze, parent).select(
-        F.col(parent.key).alias("parent_key"), parent.rule.passes().alias("is_clean")
+    parents = silver.judged(silver.survivors(parent_bronze, parent), parent).select(
+        F.col(parent.key).alias("parent_key"), F.isnull(silver.FAILED_RULE).alias("is_clean")
     )
     children = rows.select(F.col(key).alias("row_key"), F.col(parent.key).alias("parent_key"))
     cause = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import steady_sum
 from ledgerloom.functions.times import day_of
-from ledgerloom.operators.frames import first_rows
+from ledgerloom.operators.frames import first_rows, union_all
 
 AUDIT_ROWS = 5
 
@@ -27,13 +27,30 @@ def customer_360(customers: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def daily_movements(transactions: DataFrame) -> DataFrame:
-    """The total amount and number of transactions per day and type as spelled, sorted by day."""
+    """The total amount and number of transactions per day and type as spelled."""
     totals = transactions.groupBy(day_of("transaction_date").alias("day"), "transaction_type").agg(
         steady_sum(F.col("amount")).alias("daily_total_amount"),
         F.count("transaction_id").alias("transaction_count"),
     )
-    mart = totals.select(movement_date("day").alias("movement_date"), *totals.columns[1:])
-    return mart.orderBy("movement_date", "transaction_type")
+    return totals.select(movement_date("day").alias("movement_date"), *totals.columns[1:])
+
+
+def movement_sources(bronze: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per day, type and delivered file: its records, how many are in silver, and their amount.
+
+    This traces each figure of the daily mart back to the files behind it.
+    """
+    group = [movement_date("transaction_date").alias("movement_date"), "transaction_type"]
+    delivered = bronze.select(*group, "source_file", F.lit(1).alias("delivered"))
+    return (
+        union_all([delivered, transactions.select(*group, "source_file", "amount")])
+        .groupBy("movement_date", "transaction_type", "source_file")
+        .agg(
+            F.count("delivered").alias("delivered_rows"),
+            F.count("amount").alias("silver_rows"),
+            F.zeroifnull(steady_sum(F.col("amount"))).alias("total_amount"),
+        )
+    )
 
 
 def movement_date(name: str) -> Column:

@@ -1,43 +1,56 @@
 """Data quality reports: what the silver rules discard, where it came from, and when."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import LINEAGE, TRANSACTIONS, Entity
-from ledgerloom.functions.parsing import as_number
 from ledgerloom.functions.times import day_of
-from ledgerloom.operators.frames import union_all, with_column_once
-from ledgerloom.operators.survivors import flag_latest
+from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.survivors import flag_latest, keep_latest
 from ledgerloom.plans import silver
+from ledgerloom.sources.scratch import materialize
 
 # The nightly load brings a day's transactions on the following day.
 ON_TIME_DAYS = 1
-# A night's load is compared with the same weekday of this many earlier weeks, and is unusual if it
-# is this many times larger or smaller than their mean.
-USUAL_LOAD_WEEKS = 4
+# A night's load is compared with those of the same weekday in so many earlier weeks, if there were
+# enough of them. It is unusual if it is so many times larger or smaller than their median.
+USUAL_LOAD_WEEKS = 6
+LEAST_EARLIER_LOADS = 3
 UNUSUAL_LOAD_FACTOR = 2
 
 
 def rejections(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """Every bronze row that does not reach silver, with the reason and its lineage."""
-    reason = F.when(F.col("survives"), entity.rule.reason()).otherwise("duplicate")
-    flagged = flag_latest(bronze, [entity.key], LINEAGE, "survives")
-    return (
-        with_column_once(flagged, "reason", reason)
-        .where("reason IS NOT NULL")
-        .select(
-            F.col(entity.key).alias("row_key"),
-            F.col(entity.rule.column).cast("string").alias("checked_value"),
-            "reason",
-            *LINEAGE,
-        )
+    """Every bronze row that does not reach silver, with the reason and its lineage.
+
+    Keys are counted first. Most have a single copy, which is judged where it lies, so that only
+    the copies of repeated keys are sorted. ``checked_value`` is what the first rule looks at.
+    """
+    key = entity.key
+    repeated = materialize(bronze.groupBy(key).count().where("count > 1").select(key))
+    failing = silver.with_reason(bronze, entity).where("reason IS NOT NULL")
+    single = lookup(failing, repeated, key, "anti", nulls_match=True)
+
+    copies = lookup(bronze, repeated, key, "semi", nulls_match=True)
+    copies = silver.with_reason(flag_latest(copies, [key], LINEAGE, "survives"), entity)
+    reason = F.when(F.col("survives"), F.col("reason")).otherwise("duplicate")
+    losing = copies.withColumn("reason", reason).where("reason IS NOT NULL").drop("survives")
+
+    checked = (F.col(rule.column) for rule in entity.rules if rule.column in bronze.columns)
+    return single.unionByName(losing).select(
+        F.col(key).alias("row_key"),
+        next(checked, F.lit(None)).cast("string").alias("checked_value"),
+        "reason",
+        *LINEAGE,
     )
 
 
 def delivery_scorecard(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """Per delivered file, how many rows lack a key, repeat a key or break the entity's rule."""
-    keyed_rows, invalid_rows = F.count(entity.key), F.count_if("is_invalid")
-    judged = bronze.withColumn("is_invalid", ~entity.rule.passes())
+    """Per delivered file, how many rows lack a key, repeat a key or break a rule."""
+    keyed_rows, invalid_rows = F.count(entity.key), F.count("reason")
+    judged = silver.with_reason(bronze, entity)
     return judged.groupBy("source_file").agg(
         F.count("*").alias("row_count"),
         (F.count("*") - keyed_rows).alias("null_key_rows"),
@@ -57,7 +70,8 @@ def duplicate_keys(bronze: DataFrame, entity: Entity) -> DataFrame:
             F.min("ingestion_timestamp").alias("first_seen"),
             F.max(F.struct(*LINEAGE)).alias("lineage"),
         )
-        .withColumn("passes", entity.rule.passes())
+        .transform(silver.with_reason, entity)
+        .withColumn("passes", F.isnull("reason"))
     )
     survivor = F.max(F.struct("lineage", *fields, "passes"))
     return (
@@ -78,9 +92,9 @@ def reconciliation(bronze: DataFrame, daily_mart: DataFrame) -> DataFrame:
     day = day_of("transaction_date").alias("movement_date")
     layers = [
         bronze.groupBy(day).agg(F.count("*").alias("loaded")),
-        silver.survivors(bronze, TRANSACTIONS)
+        silver.judged(silver.survivors(bronze, TRANSACTIONS), TRANSACTIONS)
         .groupBy(day)
-        .agg(F.count("*").alias("unique"), F.count_if(TRANSACTIONS.rule.passes()).alias("clean")),
+        .agg(F.count("*").alias("unique"), F.count_if(F.isnull(silver.FAILED_RULE)).alias("clean")),
         daily_mart.select(day_of("movement_date"), F.col("transaction_count").alias("reported")),
     ]
     loaded, unique, clean, reported = (
@@ -128,16 +142,22 @@ def arrival_lags(bronze: DataFrame) -> DataFrame:
     )
 
 
-def load_calendar(bronze: DataFrame) -> DataFrame:
-    """Every day from the first load to the last, with its rows and whether that many are usual.
+def load_calendar(bronze: DataFrame, until: date) -> DataFrame:
+    """Every day from the first load to ``until``, with its rows and whether that many are usual.
 
-    A delivery that never came or was cut short leaves no bad rows for other checks to find.
+    A delivery that never came or was cut short leaves no bad rows for other checks to find. Missing
+    nights do not lower what is usual, and one huge load, such as the first, does not raise it. With
+    too little history ``usual_rows`` is null and any load passes.
     """
     loads = bronze.groupBy(day_of("ingestion_timestamp").alias("load_date")).count()
-    span = loads.agg(F.sequence(F.min("load_date"), F.max("load_date")).alias("days"))
+    first, last = F.min("load_date"), F.lit(until).cast("date")
+    span = loads.agg(F.when(first <= last, F.sequence(first, last)).alias("days"))
     days = span.select(F.explode("days").alias("load_date")).join(loads, "load_date", "left")
     # The window sees one row per day.
     same_weekday = Window.partitionBy(F.weekday("load_date")).orderBy("load_date")
+    earlier = same_weekday.rowsBetween(-USUAL_LOAD_WEEKS, -1)
+    has_history = F.count("count").over(earlier) >= LEAST_EARLIER_LOADS
+    median = F.when(has_history, F.percentile("count", 0.5).over(earlier))
     rows, usual = F.col("row_count"), F.col("usual_rows")
     status = (
         F.when(rows == 0, "missing")
@@ -145,41 +165,37 @@ def load_calendar(bronze: DataFrame) -> DataFrame:
         .when(rows > usual * UNUSUAL_LOAD_FACTOR, "high")
         .otherwise("usual")
     )
-    return (
-        days.select("load_date", F.zeroifnull("count").alias("row_count"))
-        .withColumn("usual_rows", F.avg(rows).over(same_weekday.rowsBetween(-USUAL_LOAD_WEEKS, -1)))
-        .withColumn("status", status)
-    )
+    figures = [F.zeroifnull("count").alias("row_count"), median.alias("usual_rows")]
+    return days.select("load_date", *figures).withColumn("status", status)
 
 
 def corrections(bronze: DataFrame) -> DataFrame:
-    """Transactions whose newest copy says something else than their first, and in what way.
+    """Each time that a load changed what silver says of an earlier transaction, and in what way.
 
-    Only the two ends of each id's history are kept, so any number of resends is reduced before
-    the shuffle. An amount that was merely spelled differently is no correction.
+    Of an id's copies within one load only the survivor counts, so a window sees at most one row
+    per load. An amount that was merely spelled differently is no correction.
     """
-    copy = F.struct(*LINEAGE, *TRANSACTIONS.schema.names[1:])
-    ends = (
-        bronze.where("transaction_id IS NOT NULL")
-        .groupBy("transaction_id")
-        .agg(F.min(copy).alias("old"), F.max(copy).alias("new"))
-        .where("old != new")
-        .withColumns({f"{end}_amount": as_number(F.col(f"{end}.amount")) for end in ("old", "new")})
+    key, loaded = TRANSACTIONS.key, "ingestion_timestamp"
+    resent = bronze.groupBy(key).agg((F.min(loaded) < F.max(loaded)).alias("is_resent"))
+    copies = lookup(bronze, resent.where("is_resent"), key, "semi")
+    states = silver.judged(keep_latest(copies, [key, loaded], ["source_file"]), TRANSACTIONS)
+    steps = states.select(key, F.struct("*").alias("new")).withColumn(
+        "old", F.lag("new").over(Window.partitionBy(key).orderBy(f"new.{loaded}"))
     )
-    was_valid, is_valid = F.expr("(old_amount > 0) IS TRUE"), F.expr("(new_amount > 0) IS TRUE")
+    was_valid, is_valid = (F.isnull(f"{side}.{silver.FAILED_RULE}") for side in ("old", "new"))
     correction = (
         F.when(~is_valid, F.when(was_valid, "voided"))
         .when(~was_valid, "repaired")
-        .when(F.expr("old_amount != new_amount"), "amount")
+        .when(F.expr("old.amount != new.amount"), "amount")
         .when(F.expr("old.account_id IS DISTINCT FROM new.account_id"), "account")
         .when(F.expr("old.transaction_date IS DISTINCT FROM new.transaction_date"), "date")
         .when(F.expr("old.transaction_type IS DISTINCT FROM new.transaction_type"), "type")
     )
-    return ends.select(
-        "transaction_id",
-        correction.alias("correction"),
-        "old_amount",
-        "new_amount",
-        F.col("old.ingestion_timestamp").alias("first_loaded_at"),
-        F.col("new.ingestion_timestamp").alias("last_loaded_at"),
+    return steps.select(
+        key,
+        F.when(F.isnotnull("old"), correction).alias("correction"),
+        F.col("old.amount").alias("old_amount"),
+        F.col("new.amount").alias("new_amount"),
+        F.col(f"old.{loaded}").alias("old_loaded_at"),
+        F.col(f"new.{loaded}").alias("new_loaded_at"),
     ).where("correction IS NOT NULL")

@@ -1,38 +1,61 @@
-"""From bronze to silver: deduplicate first, then standardize and validate.
+"""From bronze to silver: deduplicate first, then standardize, transform and validate.
 
 The order is deliberate. A source system voids a record by sending it again with an invalid value,
 so an older valid copy must not step in for a newer invalid one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import LINEAGE, Entity
+from ledgerloom.entities import LINEAGE, Entity, Rule
 from ledgerloom.operators.changes import Merge, incoming, stored, taking
-from ledgerloom.operators.frames import with_column_once
+from ledgerloom.operators.frames import union_all, with_column_once
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.survivors import keep_latest
 
+# The first rule that a judged row breaks; null if it belongs in silver.
+FAILED_RULE = "failed_rule"
+
 
 def survivors(bronze: DataFrame, entity: Entity, **aggregates: Column) -> DataFrame:
-    """The newest copy of each key, valid or not."""
-    return keep_latest(bronze, [entity.key], LINEAGE, **aggregates)
+    """The newest copy of each key, valid or not. Without lineage it is the greatest copy."""
+    recency = [name for name in LINEAGE if name in bronze.columns]
+    return keep_latest(bronze, [entity.key], recency, **aggregates)
 
 
 def standardized(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Delivered rows with the entity's checked column in its silver form."""
-    return with_column_once(rows, entity.rule.column, entity.rule.value())
+    """Delivered rows in their silver form: standardized by the rules, then transformed."""
+    for column, rule in entity.standardizing_rules.items():
+        rows = with_column_once(rows, column, rule.value())
+    return rows.transform(entity.transform) if entity.transform else rows
+
+
+def judged(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Delivered rows in their silver form, with their ``failed_rule``."""
+    failed = _of_first_broken(entity, lambda rule: F.lit(rule.name))
+    return standardized(rows, entity).withColumn(FAILED_RULE, failed)
+
 
+def broken_rules(entity: Entity) -> Column:
+    """How many of its entity's rules a judged row breaks."""
+    return sum((rule.is_broken().cast("int") for rule in entity.rules), F.lit(0))
 
-def is_accepted(entity: Entity) -> Column:
-    """Whether a standardized row belongs in silver."""
-    return entity.rule.accepts(F.col(entity.rule.column))
+
+def with_reason(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Rows as delivered, with the ``reason`` why they break their first rule; null if none."""
+    both = standardized(rows.withColumn("_delivered", F.struct("*")), entity)
+    reason = _of_first_broken(
+        entity, lambda rule: rule.failure(F.col("_delivered")[rule.column], F.col(rule.column))
+    )
+    return both.select("_delivered.*", reason.alias("reason"))
 
 
 def valid(rows: DataFrame, entity: Entity) -> DataFrame:
-    """The delivered rows that meet the entity's rule, standardized."""
-    return standardized(rows, entity).where(is_accepted(entity))
+    """The delivered rows that meet all of the entity's rules, in their silver form."""
+    return judged(rows, entity).where(F.isnull(FAILED_RULE)).drop(FAILED_RULE)
 
 
 def clean(bronze: DataFrame, entity: Entity) -> DataFrame:
@@ -40,9 +63,21 @@ def clean(bronze: DataFrame, entity: Entity) -> DataFrame:
     return valid(survivors(bronze, entity), entity)
 
 
+def voiding_others(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Judged ``rows``, and an invalid one for each of the distinct ``keys`` that they lack."""
+    absent = lookup(keys, rows.select(keys.columns), keys.columns, "anti", nulls_match=True)
+    return union_all([rows, absent.withColumn(FAILED_RULE, F.lit("absent"))])
+
+
+def differs_in(columns: Sequence[str]) -> Column:
+    """In a merge: whether the incoming row has another value than the stored one."""
+    return F.struct(*map(incoming, columns)) != F.struct(*map(stored, columns))
+
+
 def incoming_copy_wins(entity: Entity, columns: Sequence[str]) -> Merge:
-    """How the standardized survivors of a newer load are merged: they replace or void a row."""
-    is_valid, whole_row = _is_valid_copy(entity), taking(*columns)
+    """How judged survivors with these columns are merged if newer: they replace or void a row."""
+    is_valid = incoming(FAILED_RULE).isNull()
+    whole_row = taking(*(name for name in columns if name != FAILED_RULE))
     return Merge(
         keys=[entity.key],
         update=whole_row,
@@ -54,34 +89,30 @@ def incoming_copy_wins(entity: Entity, columns: Sequence[str]) -> Merge:
 
 
 def contenders(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """Standardized survivors that keep the checked value as delivered, which breaks ties."""
-    rows = survivors(bronze, entity).withColumn(_delivered(entity), F.col(entity.rule.column))
-    return standardized(rows, entity)
+    """Judged survivors that also keep, as delivered, the values that change. These break ties."""
+    kept = {alias: F.col(name) for name, alias in _kept_as_delivered(entity).items()}
+    return judged(survivors(bronze, entity).withColumns(kept), entity)
 
 
-def newer_copy_wins(entity: Entity) -> Merge:
+def newer_copy_wins(entity: Entity, columns: Sequence[str]) -> Merge:
     """How ``contenders`` are merged, so that silver ends up the same in any order of arrival."""
-    checked, delivered = entity.rule.column, _delivered(entity)
-    others = [name for name in entity.schema.names if name != entity.key]
-    precedence = [*LINEAGE, *(delivered if name == checked else name for name in others)]
-    is_newer = F.struct(*map(incoming, precedence)) > F.struct(*map(stored, precedence))
-    is_valid = _is_valid_copy(entity)
-    whole_row = taking(*entity.bronze_schema.names, delivered)
-    return Merge(
-        keys=[entity.key],
-        update=whole_row,
-        insert=whole_row,
-        update_when=is_newer,
-        delete_when=is_newer & ~is_valid,
-        insert_when=is_valid,
-        nulls_match=True,
-        adds_columns=f"{delivered} string",
+    kept, rules = _kept_as_delivered(entity), incoming_copy_wins(entity, columns)
+    others = [kept.get(name, name) for name in entity.schema.names if name != entity.key]
+    sent, held = (F.struct(*map(side, [*LINEAGE, *others])) for side in (incoming, stored))
+    added = (f"{kept[name]} {entity.schema[name].dataType.simpleString()}" for name in kept)
+    return replace(
+        rules,
+        update_when=sent > held,
+        delete_when=(sent > held) & rules.delete_when,
+        adds_columns=", ".join(added),
     )
 
 
-def _is_valid_copy(entity: Entity) -> Column:
-    return F.coalesce(entity.rule.accepts(incoming(entity.rule.column)), F.lit(False))
+def _of_first_broken(entity: Entity, text: Callable[[Rule], Column]) -> Column:
+    texts = (F.when(rule.is_broken(), text(rule)) for rule in entity.rules)
+    return F.coalesce(*texts, F.lit(None).cast("string"))
 
 
-def _delivered(entity: Entity) -> str:
-    return f"delivered_{entity.rule.column}"
+def _kept_as_delivered(entity: Entity) -> dict[str, str]:
+    changing = entity.schema.names if entity.transform else entity.standardizing_rules
+    return {name: f"delivered_{name}" for name in changing if name != entity.key}

@@ -6,18 +6,35 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import ACCOUNTS, CUSTOMERS, LINEAGE, TRANSACTIONS
+from ledgerloom.entities import (
+    ACCOUNTS,
+    CUSTOMERS,
+    ENTITIES,
+    LINEAGE,
+    PARENTS,
+    TRANSACTIONS,
+    Entity,
+)
 from ledgerloom.errors import AmbiguousMergeError
-from ledgerloom.functions.times import time_literal
+from ledgerloom.functions.times import month_of, time_literal
 from ledgerloom.jobs import feeds
 from ledgerloom.jobs.bronze import Source, append_new_deliveries
 from ledgerloom.jobs.gold import CUSTOMER_360, DAILY_MOVEMENTS, refresh, restate
-from ledgerloom.jobs.silver import merge_deliveries, merge_newer_rows, refresh_silver, write_silver
+from ledgerloom.jobs.orphans import enforce_integrity, orphan_table
+from ledgerloom.jobs.recovery import recall_deliveries
+from ledgerloom.jobs.silver import (
+    merge_deliveries,
+    merge_newer_rows,
+    refresh_silver,
+    sync_with_extract,
+    write_silver,
+)
 from ledgerloom.operators.compare import side_by_side
-from ledgerloom.plans import customer_feed
+from ledgerloom.operators.frames import union_all
+from ledgerloom.plans import customer_feed, ledger
 from ledgerloom.queries.inputs import Inputs, refused
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.history import Commit
@@ -28,6 +45,9 @@ log = logging.getLogger(__name__)
 RESTATED_FROM = date(2025, 12, 1)
 CLOSE_IF_OPENED_BEFORE = date(2025, 1, 1)
 INTERRUPTED_BATCH = 3
+RECALLED_MONTH = date(2025, 3, 1)
+# The first days of the second, third and fourth load.
+QUARTERS = (date(2025, 4, 1), date(2025, 7, 1), date(2025, 10, 1))
 
 
 def incremental_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +143,72 @@ def incremental_ledger_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold(DAILY_MOVEMENTS.name).read()
 
 
+def incremental_integrity_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each account and transaction was kept, held or absent after each quarter's load."""
+    inputs, lake, sightings = Inputs(spark, data_dir), Lake.temporary(spark), []
+    later = ((F.col("ingestion_timestamp") >= time_literal(day)).cast("int") for day in QUARTERS)
+    load_of_row, loads = sum(later, F.lit(1)), range(1, len(QUARTERS) + 2)
+
+    def load(entity: Entity, number: int) -> None:
+        lake.bronze(entity.name).append(inputs.bronze(entity).where(load_of_row == number))
+        refresh_silver(lake, entity)
+
+    def sighted(entity: Entity, rows: DataFrame, *columns: Column | str) -> None:
+        row = F.lit(entity.name).alias("table_name"), F.col(entity.key).alias("row_key")
+        sightings.append(rows.select(*row, *columns))
+
+    for number in loads:
+        in_parallel(spark, (partial(load, entity, number) for entity in ENTITIES))
+        enforce_integrity(lake)
+        for entity, _ in PARENTS:
+            tables = {"kept": lake.silver(entity.name), "held": orphan_table(lake, entity)}
+            for state, table in tables.items():
+                sighted(entity, table.read(), F.lit(state).alias(f"state_{number}"))
+
+    accounts, transactions = (lake.silver(entity.name).read() for entity, _ in PARENTS)
+    sighted(ACCOUNTS, accounts, "customer_id")
+    sighted(TRANSACTIONS, ledger.with_owner(transactions, accounts), "customer_id")
+    states = (F.nvl(F.max(f"state_{n}"), F.lit("absent")).alias(f"state_{n}") for n in loads)
+    by_row = union_all(sightings).groupBy("table_name", "row_key")
+    return by_row.agg(*states, F.max("customer_id").alias("customer_id"))
+
+
+def customer_extract_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each customer when silver was brought in line with a full extract."""
+    inputs = Inputs(spark, data_dir)
+    lake = inputs.lake_with_silver(CUSTOMERS)
+    sync_with_extract(lake, inputs.landing_zone([CUSTOMERS.name]), CUSTOMERS)
+
+    table, (key, *fields) = lake.silver(CUSTOMERS.name), CUSTOMERS.schema.names
+    action = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new"), "deleted")
+        .when(F.col("old") != F.col("new"), "updated")
+        .otherwise("unchanged")
+    )
+    both = side_by_side(table.read(0), table.read(), [key], [*fields, "source_file"])
+    return both.select(key, action.alias("action"), "new.*")
+
+
+def delivery_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each transaction when the deliveries of ``RECALLED_MONTH`` were withdrawn."""
+    lake = Inputs(spark, data_dir).lake_with_bronze()
+    before = refresh_silver(lake, TRANSACTIONS)
+    refresh(lake, DAILY_MOVEMENTS)
+    is_recalled = month_of("ingestion_timestamp") == F.lit(RECALLED_MONTH)
+    recall_deliveries(lake, TRANSACTIONS, lake.bronze(TRANSACTIONS.name).read().where(is_recalled))
+
+    table, (key, *fields) = lake.silver(TRANSACTIONS.name), TRANSACTIONS.schema.names
+    effect = (
+        F.when(F.isnull("new"), "removed")
+        .when(F.isnull("old"), "revived")
+        .when(F.col("old.source_file") != F.col("new.source_file"), "reverted")
+        .otherwise("kept")
+    )
+    both = side_by_side(table.read(before.version), table.read(), [key], [*fields, "source_file"])
+    return both.select(key, effect.alias("effect"), "new.*")
+
+
 def conditional_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver accounts after old accounts without money were marked as closed."""
     table = Inputs(spark, data_dir).stored_silver(ACCOUNTS)

@@ -1,6 +1,5 @@
 """Files in and files out: loading bronze, checking deliveries, and exporting."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Entity
 from ledgerloom.errors import SchemaMismatchError
 from ledgerloom.functions.times import as_instant
-from ledgerloom.jobs import bronze, exports, sandbox
+from ledgerloom.jobs import bronze, exports
 from ledgerloom.jobs.bronze import Source
 from ledgerloom.operators.frames import small_frame
 from ledgerloom.plans import deliveries
@@ -19,8 +18,6 @@ from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.landing import Deliveries
 from ledgerloom.sources.scratch import scratch_folder
 
-SANDBOX_TODAY = date(2026, 1, 1)
-
 
 def bronze_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a bronze run whose list also names cards, a source that has not arrived."""
@@ -65,7 +62,7 @@ def overwrite_replace_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze transactions, reloaded with the ``channel`` field that newer files carry."""
     lake = Lake.temporary(spark)
     landing_root = Inputs(spark, data_dir).landing_zone([TRANSACTIONS.name])
-    bronze.run_bronze(lake, landing_root, [Source.of(TRANSACTIONS)])
+    bronze.load_source(lake, landing_root, Source.of(TRANSACTIONS))
     commit = bronze.reload_with_added_fields(lake, landing_root, TRANSACTIONS, ["channel"])
     rows = lake.bronze(TRANSACTIONS.name).read().drop("ingestion_timestamp")
     return rows.withColumn("version", F.lit(commit.version).cast("bigint"))
@@ -98,14 +95,9 @@ def export_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_postings(Inputs(spark, data_dir).postings(), scratch_folder(spark))
 
 
-def sandbox_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invented accounts and transactions for every clean customer, to stock a test system."""
-    return sandbox.invent_ledger(Inputs(spark, data_dir).customers(), SANDBOX_TODAY)
-
-
 def _loaded(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     lake, landing_root = Lake.temporary(spark), Inputs(spark, data_dir).landing_zone([entity.name])
-    bronze.run_bronze(lake, landing_root, [Source.of(entity)])
+    bronze.load_source(lake, landing_root, Source.of(entity))
     rows = lake.bronze(entity.name).ensure(entity.bronze_schema).read()
     return rows.withColumn("ingestion_timestamp", as_instant("ingestion_timestamp"))
 

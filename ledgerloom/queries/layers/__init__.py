@@ -6,12 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS
+from ledgerloom import strict
+from ledgerloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
 from ledgerloom.errors import MissingTableError
 from ledgerloom.jobs.gold import CUSTOMER_360, DAILY_MOVEMENTS, POSTINGS, audit_report, run_gold
 from ledgerloom.jobs.load import run_load
-from ledgerloom.jobs.silver import run_silver, write_silver
-from ledgerloom.operators.frames import small_frame, stack_labelled
+from ledgerloom.jobs.silver import failed_table, run_silver, write_silver
+from ledgerloom.operators.frames import small_frame, stack_labelled, union_all
 from ledgerloom.plans import marts
 from ledgerloom.queries.inputs import Inputs
 from ledgerloom.sources.lake import Lake
@@ -30,6 +31,24 @@ def silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, run_silver(lake, [CUSTOMERS, cards, ACCOUNTS, TRANSACTIONS]), schema)
 
 
+def silver_declared_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every survivor under the strict declarations, with the first rule that it breaks, if any."""
+    inputs = Inputs(spark, data_dir)
+    lake, verdicts = inputs.lake_with_bronze(), inputs.risk_labels()
+    lake.bronze(strict.RISK_VERDICTS.name).adopt(verdicts.inputFiles(), verdicts.schema)
+    for report in run_silver(lake, strict.ENTITIES, keep_failed=True):
+        log.info("%s", report)
+
+    def kept_and_failed(entity: Entity) -> DataFrame:
+        rows = union_all([lake.silver(entity.name).read(), failed_table(lake, entity).read()])
+        return rows.withColumn("row_key", F.col(entity.key))
+
+    tables = {entity.name: kept_and_failed(entity) for entity in strict.ENTITIES}
+    rows = stack_labelled(tables, "table_name")
+    broken = F.zeroifnull("broken_rules").alias("broken_rules")
+    return rows.select("table_name", "row_key", "clean_text", "failed_rule", broken)
+
+
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest copy of each customer, if its normalized email is valid."""
     return Inputs(spark, data_dir).stored_silver(CUSTOMERS).read()
@@ -69,7 +88,7 @@ def gold_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed ledger: complete transactions with exact money and a signed amount."""
     table = Lake.temporary(spark).gold(POSTINGS.name)
-    table.overwrite(Inputs(spark, data_dir).postings())
+    table.overwrite(Inputs(spark, data_dir).postings(), layout=POSTINGS.layout)
     return table.read()
 
 

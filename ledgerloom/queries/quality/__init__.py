@@ -3,10 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.entities import ACCOUNTS, ENTITIES, PARENTS, TRANSACTIONS, Entity
-from ledgerloom.jobs.quality import REJECTED_ROWS, enforce_integrity, quarantine_rejections
-from ledgerloom.operators.frames import stack_labelled
+from ledgerloom.functions.times import day_of
+from ledgerloom.jobs.orphans import enforce_integrity
+from ledgerloom.jobs.quality import REJECTED_ROWS, quarantine_rejections
+from ledgerloom.operators.frames import stack_labelled, union_all
 from ledgerloom.operators.profile import profile_columns
 from ledgerloom.plans import integrity, ledger, marts, quality, silver
 from ledgerloom.queries.inputs import Inputs
@@ -80,11 +83,13 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's nightly loads, marking those that are missing or of an unusual size."""
-    return _per_entity(spark, data_dir, lambda bronze, _: quality.load_calendar(bronze))
+    loaded = union_all(map(Inputs(spark, data_dir).bronze, ENTITIES))
+    (last_night,) = loaded.agg(F.max(day_of("ingestion_timestamp"))).first()
+    return _per_entity(spark, data_dir, lambda rows, _: quality.load_calendar(rows, last_night))
 
 
 def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions that a later copy voided, repaired or changed: the causes of restatements."""
+    """Each time that a load voided, repaired or changed an earlier transaction."""
     return quality.corrections(Inputs(spark, data_dir).bronze(TRANSACTIONS))
 
 

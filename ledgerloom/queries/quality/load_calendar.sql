@@ -9,7 +9,9 @@ days AS (
     FROM (
         SELECT
             table_name,
-            unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+            unnest(generate_series(
+                min(load_date), (SELECT max(load_date) FROM loads), INTERVAL 1 DAY
+            ))::DATE AS load_date
         FROM loads
         GROUP BY table_name
     )
@@ -17,7 +19,7 @@ days AS (
 )
 SELECT
     today.table_name, today.load_date, today.row_count,
-    avg(earlier.row_count) AS usual_rows,
+    CASE WHEN count(earlier.loaded) >= 3 THEN median(earlier.loaded) END AS usual_rows,
     CASE
         WHEN today.row_count = 0 THEN 'missing'
         WHEN today.row_count * 2 < usual_rows THEN 'low'
@@ -25,7 +27,7 @@ SELECT
         ELSE 'usual'
     END AS status
 FROM days AS today
-LEFT JOIN days AS earlier
+LEFT JOIN loads AS earlier
     ON earlier.table_name = today.table_name
-    AND today.load_date - earlier.load_date IN (7, 14, 21, 28)
+    AND today.load_date - earlier.load_date IN (7, 14, 21, 28, 35, 42)
 GROUP BY today.table_name, today.load_date, today.row_count

@@ -1,26 +1,33 @@
 -- uses: judged_transactions
-WITH first_copies AS (
-    FROM judged_transactions
+-- What silver would say of an id after each load that has it, against the last load before.
+WITH moments AS (
+    SELECT DISTINCT transaction_id, ingestion_timestamp AS moment FROM raw_transactions
+),
+states AS (
+    FROM moments JOIN judged_transactions USING (transaction_id)
+    WHERE ingestion_timestamp <= moment
     QUALIFY row_number() OVER (
-        PARTITION BY transaction_id
-        ORDER BY ingestion_timestamp, source_file, account_id NULLS FIRST, amount NULLS FIRST,
-            transaction_type NULLS FIRST, transaction_date NULLS FIRST
+        PARTITION BY transaction_id, moment
+        ORDER BY ingestion_timestamp DESC, source_file DESC, account_id DESC, amount DESC,
+            transaction_type DESC, transaction_date DESC
     ) = 1
 )
 SELECT
-    transaction_id,
+    later.transaction_id,
     CASE
-        WHEN earliest.is_valid AND NOT latest.is_valid THEN 'voided'
-        WHEN NOT latest.is_valid THEN NULL
-        WHEN NOT earliest.is_valid THEN 'repaired'
-        WHEN earliest.standardized <> latest.standardized THEN 'amount'
-        WHEN earliest.account_id IS DISTINCT FROM latest.account_id THEN 'account'
-        WHEN earliest.transaction_date IS DISTINCT FROM latest.transaction_date THEN 'date'
-        WHEN earliest.transaction_type IS DISTINCT FROM latest.transaction_type THEN 'type'
+        WHEN earlier.is_valid AND NOT later.is_valid THEN 'voided'
+        WHEN NOT later.is_valid THEN NULL
+        WHEN NOT earlier.is_valid THEN 'repaired'
+        WHEN earlier.standardized <> later.standardized THEN 'amount'
+        WHEN earlier.account_id IS DISTINCT FROM later.account_id THEN 'account'
+        WHEN earlier.transaction_date IS DISTINCT FROM later.transaction_date THEN 'date'
+        WHEN earlier.transaction_type IS DISTINCT FROM later.transaction_type THEN 'type'
     END AS correction,
-    earliest.standardized AS old_amount,
-    latest.standardized AS new_amount,
-    earliest.ingestion_timestamp AS first_loaded_at,
-    latest.ingestion_timestamp AS last_loaded_at
-FROM first_copies AS earliest JOIN judged_transactions AS latest USING (transaction_id)
-WHERE latest.survives AND correction IS NOT NULL
+    earlier.standardized AS old_amount,
+    later.standardized AS new_amount,
+    earlier.moment AS old_loaded_at,
+    later.moment AS new_loaded_at
+FROM states AS later
+ASOF JOIN states AS earlier
+    ON later.transaction_id = earlier.transaction_id AND later.moment > earlier.moment
+WHERE correction IS NOT NULL

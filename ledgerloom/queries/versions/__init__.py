@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import ACCOUNTS, CUSTOMERS
+from ledgerloom.entities import ACCOUNTS, CUSTOMERS, LINEAGE
 from ledgerloom.errors import SchemaMismatchError, UnknownVersionError
 from ledgerloom.jobs.feeds import load_customer_batches
 from ledgerloom.jobs.recovery import all_versions
+from ledgerloom.jobs.silver import write_silver
 from ledgerloom.jobs.storage_check import check_storage, overwrite_verified
+from ledgerloom.operators.frames import stack_labelled
 from ledgerloom.plans import audit_trail
 from ledgerloom.queries.inputs import Inputs, refused
 from ledgerloom.sources.lake import Lake
@@ -41,6 +43,24 @@ def read_every_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_versions(table).select("version", "customer_id", "email", "first_name", "last_name")
 
 
+def restore_replay_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers after a restore and after a rebuild, each rolled forward with the whole feed."""
+    inputs = Inputs(spark, data_dir)
+    lake, feed = inputs.lake_with_silver(CUSTOMERS), inputs.customer_feed()
+    table = lake.silver(CUSTOMERS.name)
+
+    def rolled_forward() -> DataFrame:
+        replayed = F.lit(len(load_customer_batches(table, feed))).cast("bigint")
+        version = F.lit(table.current().version).cast("bigint")
+        rows = table.read().drop("address", *LINEAGE)
+        return rows.withColumns({"version": version, "replayed_batches": replayed})
+
+    table.restore(len(load_customer_batches(table, feed)) // 2)
+    restored = rolled_forward()
+    write_silver(lake, CUSTOMERS, inputs.bronze(CUSTOMERS))
+    return stack_labelled({"restored": restored, "rebuilt": rolled_forward()}, "stage")
+
+
 def balances_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank's balances per account type as they were known at each month's close."""
     return audit_trail.balances_as_known(Inputs(spark, data_dir).bronze(ACCOUNTS))

@@ -17,7 +17,12 @@ ACCOUNT_FEED = (
     "change_id bigint, op string, account_id string, customer_id string, account_type string, "
     "current_balance string, opened_at date, changed_at timestamp_ntz, batch_no int"
 )
-RISK_LABELS = "customer_id string, is_high_risk boolean, reviewed_on date"
+RISK_LABELS = (
+    StructType()
+    .add("customer_id", "string")
+    .add("is_high_risk", "boolean")
+    .add("reviewed_on", "date")
+)
 FRAUD_LABELS = "transaction_id string, is_fraud boolean, reviewed_on date"
 
 

@@ -23,6 +23,13 @@ class Location:
         """The full address with its scheme, as readers other than Spark's need it."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def escaped_folder(self) -> str:
+        """This folder, or this file's, as it stands in the file addresses that Spark reports."""
+        path = self._fs.makeQualified(self._path)
+        folder = path.getParent() if self._fs.isFile(path) else path
+        return folder.toUri().getRawPath().rstrip("/") + "/"
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

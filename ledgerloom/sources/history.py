@@ -2,8 +2,10 @@
 
 import json
 from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +31,30 @@ class Batch(NamedTuple):
     number: int
 
 
+class Layout(NamedTuple):
+    """How a table's rows are placed in files.
+
+    A table that is ``dated_by`` a date or time column can be read and changed by day. It has a
+    folder for each month, sorted by day. A small report that is ``sorted_by`` some columns stays
+    one folder instead, which every change writes anew in that order.
+    """
+
+    dated_by: str | None = None
+    sorted_by: Sequence[str] = ()
+
+    @property
+    def is_monthly(self) -> bool:
+        return bool(self.dated_by) and not self.sorted_by
+
+
 @dataclass(frozen=True)
 class Commit:
     """One version of a table.
 
-    ``paths`` are the Parquet files that make it up; a path that ends in a slash stands for all
-    files of a folder. ``notes`` are figures that the job stored with this version, such as the
-    versions it read. ``progress`` holds the last batch applied from each feed or stream so far.
+    ``paths`` are the folders, or adopted files, that make it up. ``notes`` are figures that the job
+    stored with this version, such as the versions it read. ``progress`` holds the last batch of
+    each feed or stream that its rows include. ``changed_days`` are the days that rows left, came
+    to or changed on; None if the table is not dated or all its rows were replaced.
     """
 
     version: int
@@ -50,6 +69,8 @@ class Commit:
     output_rows: int
     notes: dict[str, int]
     progress: dict[str, int]
+    layout: Layout = Layout()
+    changed_days: list[str] | None = None
 
     def __str__(self) -> str:
         return (
@@ -96,8 +117,13 @@ class History:
         stored = json.loads(file.read_text())
         stored["committed_at"] = datetime.fromisoformat(stored["committed_at"])
         stored["schema"] = StructType.fromJson(stored["schema"])
+        stored["layout"] = Layout(*stored.get("layout", ()))
         return Commit(**stored)
 
+    def between(self, old: int, new: int) -> list[Commit]:
+        """The commits that lead from one version to a later one."""
+        return [self.at(version) for version in range(old + 1, new + 1)]
+
     def as_of(self, moment: datetime) -> Commit:
         """The latest version committed at or before a time, which is UTC if it has no zone."""
         moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -106,19 +132,27 @@ class History:
             raise UnknownVersionError(f"{self._table_path} had no version at {moment}")
         return self.at(earlier - 1)
 
-    def first_holding(self, batch: Batch) -> Commit:
-        """The version with which a batch was applied."""
-        return self.at(bisect_right(self.versions(), False, key=lambda v: self.at(v).holds(batch)))
+    def ancestry(self) -> Iterator[Commit]:
+        """The commits that the current rows descend from, newest first.
 
-    def last_note(self, name: str) -> int | None:
-        """The latest figure noted under a name, passing over versions that a restore undid."""
+        Versions that a restore undid are passed over, and those before a full write do not count.
+        """
         version = len(self.versions()) - 1
         while version >= 0:
-            notes = self.at(version).notes
-            if name in notes:
-                return notes[name]
-            version = notes.get(RESTORED_VERSION, version - 1)
-        return None
+            commit = self.at(version)
+            yield commit
+            if commit.operation in ("WRITE", "ADOPT"):
+                return
+            version = commit.notes.get(RESTORED_VERSION, version - 1)
+
+    def first_holding(self, batch: Batch) -> Commit:
+        """The version with which a batch that the table holds was applied."""
+        *_, first = takewhile(lambda commit: commit.holds(batch), self.ancestry())
+        return first
+
+    def last_note(self, name: str) -> int | None:
+        """The latest figure noted under a name in the ancestry of the current rows."""
+        return next((each.notes[name] for each in self.ancestry() if name in each.notes), None)
 
     def add(self, commit: Commit) -> None:
         """Publish a version, unless another writer has taken its number."""

@@ -1,7 +1,8 @@
 """The landing zone: CSV files with a header, as source systems deliver them.
 
-A *delivery* is normally one file. A very large one can come in parts, as a folder named
-``delivery=<file name>`` whose files each start with the header; it still counts as one file.
+A *delivery* is normally one file, and is known by its path below its source's folder. A very large
+one can come in parts, as a folder named ``delivery=<file name>`` whose files each start with the
+header; it still counts as one file.
 """
 
 from collections.abc import Sequence
@@ -9,9 +10,8 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerloom.errors import MissingSourceError
@@ -33,9 +33,9 @@ CSV_FORMAT = {
 }
 # Bounds on the length of the parts into which unpack_lines cuts a long file.
 PART_LINES = (25_000, 1_000_000)
+PARTS_FOLDER = "delivery"
 FILE = ["folder", "file_name"]
 
-_PARTS_FOLDER = "delivery"
 # Two code points that Unicode keeps out of ordinary text.
 _UNUSED_SEPARATOR = "\uffff\ufffe"
 
@@ -46,30 +46,45 @@ def find_source(spark: SparkSession, landing_root: str, name: str) -> str | None
     return next((place.path for place in places if place.has_files()), None)
 
 
-def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
+def list_deliveries(spark: SparkSession, path: str, full_paths: bool = False) -> DataFrame:
     """The ``source_file`` of each delivery, taken from the listing without opening any."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.select(_delivery_name().alias("source_file")).distinct()
+    return files.select(_delivery_name(spark, path, full_paths).alias("source_file")).distinct()
 
 
 def read_records(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType | None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None,
+    full_paths: bool = False,
+    as_stream: bool = False,
 ) -> DataFrame:
     """Every record under ``path`` with its ``source_file``, as a table or as a stream.
 
-    Fields are taken by position, so a renamed header does no harm. They are read as text and
-    converted afterwards: a bad date costs that one value, not the record. Without a schema Spark
-    infers one, which takes an extra pass and turns ids such as ``007`` into numbers.
+    That is the file's path below ``path``, which ``full_paths`` puts before it. Fields are taken by
+    position, so a renamed header does no harm. They are read as text and converted afterwards: a
+    bad date costs that one value, not the record. Without a schema Spark infers one, which takes
+    an extra pass, turns ids such as ``007`` into numbers, and also ends a line at a lone CR.
     """
-    reader = reader.options(**CSV_FORMAT, recursiveFileLookup=True)
-    source_file = _delivery_name().alias("source_file")
+    reader = (spark.readStream if as_stream else spark.read).options(**CSV_FORMAT)
+    reader = reader.option("recursiveFileLookup", True)
+    source_file = _delivery_name(spark, path, full_paths).alias("source_file")
     if schema is None:
         records = reader.csv(path, inferSchema=True).select("*", source_file)
         times = [name for name, data_type in records.dtypes if data_type == "timestamp"]
         return records.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
-    text = StructType([StructField(name, StringType()) for name in schema.names])
+
+    def text(position: int) -> Column:
+        # Lines end at LF only. The CR of a CRLF is then at the end of the last field that is there.
+        name, *later = schema.names[position:]
+        is_last = "".join(f" AND `{other}` IS NULL" for other in later)
+        cut = f"nullif(left(`{name}`, length(`{name}`) - 1), '')"
+        return F.expr(f"if(endswith(`{name}`, '\\r'){is_last}, {cut}, `{name}`) AS `{name}`")
+
+    texts = StructType([StructField(name, StringType()) for name in schema.names])
+    records = reader.schema(texts).csv(path, lineSep="\n")
     typed = (as_type(F.col(field.name), field.dataType).alias(field.name) for field in schema)
-    return reader.schema(text).csv(path).select(*typed, source_file)
+    return records.select(*map(text, range(len(schema))), source_file).select(*typed, "source_file")
 
 
 def with_load_time(records: DataFrame, load_time: datetime) -> DataFrame:
@@ -108,7 +123,8 @@ class Deliveries:
         for folder in folders:
             if found := _places(spark, landing_root, folder):
                 path = find_source(spark, landing_root, folder) or found[0].path
-                file = (F.lit(folder).alias("folder"), _delivery_name().alias("file_name"))
+                name = _delivery_name(spark, path)
+                file = (F.lit(folder).alias("folder"), name.alias("file_name"))
                 lines.append(_text_lines(spark, path).select(*file, "*", place.alias("place")))
                 records.append(_lines_after_header(spark, path).select(*file, "line_text"))
         if not lines:
@@ -143,7 +159,7 @@ def unpack_lines(
     text = F.regexp_replace("line_text", r"^(?! *\z)[\x00-\x20\uFEFF]++\z", '"$0"')
     placed = lookup(lines, files, FILE).select(
         "folder",
-        F.url_encode("file_name").alias(_PARTS_FOLDER),
+        F.url_encode("file_name").alias(PARTS_FOLDER),
         F.explode(parts).alias("part"),
         "line_id",
         text.alias("line_text"),
@@ -152,11 +168,11 @@ def unpack_lines(
     def write(folder: str) -> None:
         (
             placed.where(F.col("folder") == folder)
-            .repartition(_PARTS_FOLDER, "part")
-            .sortWithinPartitions(_PARTS_FOLDER, "part", "line_id")
+            .repartition(PARTS_FOLDER, "part")
+            .sortWithinPartitions(PARTS_FOLDER, "part", "line_id")
             .drop("folder", "line_id")
             .write.mode("append")
-            .partitionBy(_PARTS_FOLDER, "part")
+            .partitionBy(PARTS_FOLDER, "part")
             .text(f"{landing_root}/{folder}")
         )
 
@@ -168,14 +184,17 @@ def _places(spark: SparkSession, landing_root: str, name: str) -> list[Location]
     return [place for place in (root / name, root / f"{name}.csv") if place.exists()]
 
 
-def _delivery_name() -> Column:
-    """The bare name of the delivery that a row was read from."""
-    marker, path = f"/{_PARTS_FOLDER}=", F.col("_metadata.file_path")
+def _delivery_name(spark: SparkSession, path: str, full_paths: bool = False) -> Column:
+    """The path of the delivery that a row was read from, below the source's folder ``path``."""
+    folder = Location(spark, path).escaped_folder
+    below = F.substring_index("_metadata.file_path", folder, -1)
+    below, marker = F.concat(F.lit(folder if full_paths else "/"), below), f"/{PARTS_FOLDER}="
     # A parts folder is escaped three times: by unpack_lines, as a partition and as a URI.
-    folder = F.substring_index(F.substring_index(path, marker, -1), "/", 1)
-    folder_name = F.url_decode(F.url_decode(F.url_decode(folder)))
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return F.when(path.contains(marker), folder_name).otherwise(file_name)
+    parts = F.substring_index(F.substring_index(below, marker, -1), "/", 1)
+    parts_name = F.when(below.contains(marker), F.url_decode(F.url_decode(F.url_decode(parts))))
+    plain = F.url_decode(F.replace(F.substring_index(below, marker, 1), F.lit("+"), F.lit("%2B")))
+    name = F.concat_ws("/", plain, parts_name)
+    return name if full_paths else F.substr(name, F.lit(2))
 
 
 def _is_filled() -> Column:
@@ -192,10 +211,15 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("line_text string").text(path, recursiveFileLookup=True)
+    reader = spark.read.schema("line_text string")
+    return _without_line_ends(reader.text(path, lineSep="\n", recursiveFileLookup=True))
 
 
 def _lines_after_header(spark: SparkSession, path: str) -> DataFrame:
     """The CSV reader drops the header; with no quote and an unused separator it splits nothing."""
-    reader = spark.read.schema("line_text string").options(**CSV_FORMAT)
-    return reader.csv(path, sep=_UNUSED_SEPARATOR, quote="", recursiveFileLookup=True)
+    reader = spark.read.schema("line_text string").options(**CSV_FORMAT, recursiveFileLookup=True)
+    return _without_line_ends(reader.csv(path, sep=_UNUSED_SEPARATOR, quote="", lineSep="\n"))
+
+
+def _without_line_ends(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))

@@ -1,51 +1,71 @@
 """Parquet tables with versions.
 
-Data files are never changed or removed. A write is an ordinary Spark job into a new folder,
-followed by one history entry that lists the files of the new version. So a failed write is
-invisible, old versions stay readable, and files that a change does not touch are shared between
-versions instead of being copied. A table has one writer at a time.
+Data files are never changed or removed. A write is an ordinary Spark job into a new folder, or
+into one per month, followed by one history entry that lists the folders of the new version. So a
+failed write is invisible and old versions stay readable. A change rewrites only the folders in
+which a row changes, and shares the others with the version before. This is the same at every size.
+A table has one writer at a time.
 """
 
+import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property, wraps
-from posixpath import basename
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerloom.errors import AmbiguousMergeError, MissingTableError, SchemaMismatchError
+from ledgerloom.functions.times import day_of
 from ledgerloom.operators import changes
 from ledgerloom.operators.changes import ACTION, ACTIONS, COPIED, DELETED, INSERTED, UPDATED, Merge
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.files import Location
-from ledgerloom.sources.history import RESTORED_VERSION, Batch, Commit, History
+from ledgerloom.sources.history import RESTORED_VERSION, Batch, Commit, History, Layout
 from ledgerloom.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
-# A table up to this size is a handful of files, and a change rewrites it whole. In a larger one it
-# pays to look for the files that a change touches.
-LARGE_SETTING = "spark.ledgerloom.largeTableRows"
-LARGE_DEFAULT = 5_000_000
-# Keeping related rows together takes a shuffle, which pays once a table has a hundred files or so.
-CLUSTERED_SETTING = "spark.ledgerloom.clusteredTableRows"
-CLUSTERED_DEFAULT = 100_000_000
-# A merge source up to this size is likely to fit under Spark's limit for broadcasts.
-SMALL_SOURCE_ROWS = 100_000
+# Stands for the day, and the month, of rows without a time.
+UNDATED = "none"
+# Up to this many keys are searched for by broadcasting their hashes, eight bytes each.
+BROADCAST_KEYS = 5_000_000
 
 # Figures to store with a version: numbers, or aggregates that the write computes as it goes.
 Notes = Mapping[str, int | Column] | None
 
+# Parquet skips data by a date column but not by a time without a zone. Readers never see these.
+_DAY, _MONTH = "stored_day", "stored_month"
+_FILE = "_file"
+_FOLDER = r"data/(?:(\d+)-)?[0-9a-f]{32}/(?:[^/]+/)?(?=[^/]*$)"
 
-def is_worth_clustering(spark: SparkSession, rows: int) -> bool:
-    """Whether a table of this many rows should be written with ``cluster_by``."""
-    return rows > int(spark.conf.get(CLUSTERED_SETTING, str(CLUSTERED_DEFAULT)))
+
+class _Places(NamedTuple):
+    """The folders and days in which some rows lie."""
+
+    folders: Collection[str] = ()
+    days: Collection[str] = ()
+
+    @classmethod
+    def of(cls, located: DataFrame) -> "_Places":
+        return cls(*located.agg(*cls.aggregates(F.lit(True))).first())
+
+    @staticmethod
+    def aggregates(counts: Column) -> list[Column]:
+        folder = F.regexp_extract(_FILE, _FOLDER, 0)
+        return [F.collect_set(F.when(counts, folder)).alias("folders"), _days(counts).alias("days")]
+
+    def paths(self, commit: Commit) -> list[str]:
+        folders = set(self.folders)
+        found = ((path, re.search(_FOLDER, path)) for path in commit.paths)
+        return [path for path, folder in found if (folder[0] if folder else "") in folders]
 
 
 def _once_per_batch(change):
@@ -89,7 +109,7 @@ class VersionedTable:
         return commit
 
     def holds(self, batch: Batch) -> bool:
-        """Whether this batch, or a later one of its feed, has been committed."""
+        """Whether the current rows include this batch, or a later one of its feed."""
         commit = self.history.latest()
         return commit is not None and commit.holds(batch)
 
@@ -102,25 +122,34 @@ class VersionedTable:
         """The rows of the latest version committed at or before a time."""
         return self.read(self.history.as_of(moment).version)
 
+    def read_days(self, days: Collection[str], version: int) -> DataFrame:
+        """A dated table's rows on some days, as yyyy-MM-dd. No other month's files are opened."""
+        return self._on_days(self.history.at(version), days).drop(_DAY, _FILE)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with one of ``keys`` in all its columns; null equals null."""
+        keys, count = materialize_counted(keys.distinct())
+        rows = self._around_keys(self.current(), keys, count).drop(_DAY, _FILE)
+        return lookup(rows, keys, keys.columns, "semi", nulls_match=True)
+
     def read_unshared(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of two versions outside the files they share; all differences lie in them."""
+        """The rows of two versions outside the folders they share; all differences lie in them."""
         before, after = self.history.at(old), self.history.at(new)
-        old_files = set(self._files(set(before.paths) - set(after.paths)))
-        new_files = set(self._files(set(after.paths) - set(before.paths)))
         return (
-            self._scan(sorted(old_files - new_files), before.schema),
-            self._scan(sorted(new_files - old_files), after.schema),
+            self._scan(sorted(set(before.paths) - set(after.paths)), before.schema),
+            self._scan(sorted(set(after.paths) - set(before.paths)), after.schema),
         )
 
-    def shares_files(self, old: int, new: int) -> bool:
-        """Whether any file of one version is also part of the other."""
-        before, after = (set(self.history.at(version).paths) for version in (old, new))
-        return bool(before & after or set(self._files(before)) & set(self._files(after)))
+    def read_appended(self, old: int, new: int) -> DataFrame | None:
+        """The rows added between two versions; None if anything but appends happened."""
+        if any(commit.operation != "APPEND" for commit in self.history.between(old, new)):
+            return None
+        return self.read_unshared(old, new)[1]
 
-    def ensure(self, schema: StructType) -> "VersionedTable":
+    def ensure(self, schema: StructType, layout: Layout = Layout()) -> "VersionedTable":
         """This table, created without rows if it does not exist yet."""
         if not self.exists():
-            replace(self, batch=None)._commit(None, "CREATE", schema, [], {})
+            replace(self, batch=None)._commit(None, "CREATE", schema, layout, [], {}, {})
         return self
 
     @_once_per_batch
@@ -129,31 +158,36 @@ class VersionedTable:
         rows: DataFrame,
         *,
         where: Column | None = None,
+        hidden: Sequence[str] = (),
         replace_schema: bool = False,
-        cluster_by: Column | None = None,
+        layout: Layout = Layout(),
         notes: Notes = None,
     ) -> Commit:
-        """Create the table or replace its rows. Another schema needs ``replace_schema``.
+        """Create the table or replace its rows. Another schema or layout needs ``replace_schema``.
 
-        ``where`` filters the rows after the aggregates in ``notes`` have seen them. Rows with one
-        value of ``cluster_by`` are written to the same files, as many as they need.
+        ``where`` filters the rows after the aggregates in ``notes`` have seen them. Both can use
+        ``hidden`` columns, which are not stored. The batches that the old rows included are
+        forgotten with them, so that their feeds can be applied again.
         """
-        base = self.history.latest()
+        base, schema = self.history.latest(), rows.drop(*hidden).schema
         if base and not replace_schema:
-            rows = self._conformed(rows, base)
+            schema, layout = self._conformed(rows.drop(*hidden), base).schema, base.layout
         action = F.lit(INSERTED) if where is None else F.when(where, INSERTED).otherwise(DELETED)
-        folder, figures = self._write(rows.withColumn(ACTION, action), notes, cluster_by)
+        rows = rows.withColumn(ACTION, action)
+        paths, figures = self._write(base, rows, schema, layout, notes)
         figures[DELETED] = base.output_rows if base else 0
-        return self._commit(base, "WRITE", rows.schema, [folder], figures)
+        return self._commit(base, "WRITE", schema, layout, paths, figures, {})
 
     @_once_per_batch
-    def append(self, rows: DataFrame, *, notes: Notes = None) -> Commit:
-        """Add rows without reading the earlier ones, creating the table if there is none."""
+    def append(self, rows: DataFrame, *, layout: Layout = Layout(), notes: Notes = None) -> Commit:
+        """Add rows without reading the earlier ones. A missing table is created in ``layout``."""
         base = self.history.latest()
         if base is None:
-            return self.overwrite(rows, notes=notes)
-        folder, figures = self._write(changes.marked(self._conformed(rows, base), INSERTED), notes)
-        return self._commit(base, "APPEND", base.schema, [*base.paths, folder], figures)
+            return self.overwrite(rows, layout=layout, notes=notes)
+        rows, none = self._conformed(rows, base), F.lit(False)
+        return self._rewrite(
+            base, "APPEND", _Places(), lambda old: changes.replace_rows(old, none, rows), notes
+        )
 
     def adopt(self, file_uris: Sequence[str], schema: StructType) -> Commit:
         """Make existing Parquet files the table's rows, in place. They must never change."""
@@ -162,57 +196,51 @@ class VersionedTable:
             INSERTED: self._scan(paths, schema).count(),
             DELETED: base.output_rows if base else 0,
         }
-        return self._commit(base, "ADOPT", schema, paths, figures)
+        return self._commit(base, "ADOPT", schema, Layout(), paths, figures, {})
 
     @_once_per_batch
     def update(self, condition: Column, values: Mapping[str, Column]) -> Commit:
         """Set columns in the rows for which ``condition`` is true."""
         base = self.current()
         self._require_columns(values, base.schema)
-        touched, kept = self._locate(base, lambda rows: rows.where(condition))
-        folder, figures = self._write(changes.update_rows(touched, condition, values))
-        return self._commit(base, "UPDATE", base.schema, [*kept, folder], figures)
+        places = _Places.of(self._located(base.paths, base.schema).where(condition))
+        return self._rewrite(
+            base, "UPDATE", places, lambda old: changes.update_rows(old, condition, values)
+        )
 
     @_once_per_batch
-    def merge(
-        self,
-        source: DataFrame,
-        rules: Merge,
-        *,
-        cluster_by: Column | None = None,
-        notes: Notes = None,
-    ) -> Commit:
+    def merge(self, source: DataFrame, rules: Merge, *, notes: Notes = None) -> Commit:
         """Update, delete and insert by key. Two source rows may not match one target row.
 
-        ``cluster_by`` acts as in ``overwrite``, once the table is large enough to gain from it.
+        Inserts, and updates that change no value, leave all stored files as they are.
         """
         base = self.current()
         added = StructType.fromDDL(rules.adds_columns) if rules.adds_columns else []
-        schema = StructType([*base.schema, *(f for f in added if f.name not in base.schema.names)])
-        self._require_columns({**rules.update, **rules.insert}, schema)
-
-        if not self._is_large(base):
-            target = self._scan(base.paths, schema)
-            folder, figures = self._write(changes.merge_rows(target, source, rules), notes)
-            # All rows pass through the write, so one that was matched twice shows in the counts.
-            if figures[UPDATED] + figures[DELETED] + figures[COPIED] > base.output_rows:
-                self.check_merge(source, rules)
-            return self._commit(base, "MERGE", schema, [folder], figures)
-
-        source, source_rows = materialize_counted(source)
-        keys = self._scan(base.paths, schema).select(*rules.keys, _file_name())
-        matches = materialize(changes.matches(keys, source, rules))
-        self._refuse_ambiguity(matches, rules)
-        touched, kept = self._split_files(base, matches)
-        target, is_small = self._scan(touched, schema), source_rows <= SMALL_SOURCE_ROWS
-        merged = changes.merge_rows(target, source, rules, small_source=is_small)
-        layout = cluster_by if is_worth_clustering(self.spark, base.output_rows) else None
-        folder, figures = self._write(merged, notes, layout)
-        return self._commit(base, "MERGE", schema, [*kept, folder], figures)
-
-    def check_merge(self, source: DataFrame, rules: Merge) -> None:
-        """Raise if a merge would be ambiguous. This reads only keys, and writes nothing."""
-        self._refuse_ambiguity(changes.matches(self.read(), source, rules), rules)
+        fields = [*base.schema, *(field for field in added if field.name not in base.schema.names)]
+        base = replace(base, schema=StructType(fields))
+        self._require_columns({**rules.update, **rules.insert}, base.schema)
+
+        (source, count), seen = materialize_counted(source), Observation()
+        near = self._around_keys(base, source.select(*rules.keys), count)
+        example = F.to_json(F.struct(*rules.keys), {"ignoreNullFields": "false"})
+        matches = changes.matches(near, source, rules, [_FILE, _DAY]).observe(
+            seen,
+            *_Places.aggregates(F.col("is_changed")),
+            F.count_if(F.col(ACTION) == UPDATED).alias(UPDATED),
+            F.min(F.when(F.col("source_rows") > 1, example)).alias("ambiguous"),
+        )
+        known = materialize(matches.select(*rules.keys))
+        if ambiguous := seen.get["ambiguous"]:
+            raise AmbiguousMergeError(
+                f"several source rows match one row of {self.path}, such as {json.loads(ambiguous)}"
+            )
+        return self._rewrite(
+            base,
+            "MERGE",
+            _Places(seen.get["folders"], seen.get["days"]),
+            lambda old: changes.merge_rows(old, source, rules, known),
+            {**(notes or {}), UPDATED: seen.get[UPDATED]},
+        )
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> Commit:
         """Append the rows whose key the table lacks, so that sending them twice adds nothing."""
@@ -223,7 +251,7 @@ class VersionedTable:
 
     @_once_per_batch
     def merge_groups(self, groups: DataFrame, rows: DataFrame, *, notes: Notes = None) -> Commit:
-        """Replace all rows of the listed groups by ``rows``; a group without new rows vanishes.
+        """Delete all rows of the listed groups, and insert ``rows``.
 
         ``groups`` holds just the key columns, once per group; null is a value like any other. The
         table is created if there is none.
@@ -231,19 +259,31 @@ class VersionedTable:
         base = self.history.latest()
         if base is None:
             return self.overwrite(rows, notes=notes)
-        rows = self._conformed(rows, base)
-        touched, kept = self._locate(
-            base, lambda stored: lookup(stored, groups, groups.columns, "semi", nulls_match=True)
+        rows, stored = self._conformed(rows, base), self._located(base.paths, base.schema)
+        places = _Places.of(lookup(stored, groups, groups.columns, "semi", nulls_match=True))
+        return self._rewrite(
+            base, "MERGE", places, lambda old: changes.replace_groups(old, groups, rows), notes
+        )
+
+    @_once_per_batch
+    def merge_days(self, days: Collection[str], rows: DataFrame, *, notes: Notes = None) -> Commit:
+        """Replace all of a dated table's rows on some days by ``rows``."""
+        base = self.current()
+        rows, goes = self._conformed(rows, base), _is_on(base.layout.dated_by, days)
+        places = _Places.of(self._on_days(base, days))
+        return self._rewrite(
+            base, "MERGE", places, lambda old: changes.replace_rows(old, goes, rows), notes
         )
-        folder, figures = self._write(changes.replace_groups(touched, groups, rows), notes)
-        return self._commit(base, "MERGE", base.schema, [*kept, folder], figures)
 
     def restore(self, version: int) -> Commit:
-        """Make an old version current again, as a new version. No data is read or copied."""
+        """Make an old version current again, as a new version. No data is read or copied.
+
+        The table then holds exactly the batches that the old version held.
+        """
         base, old = self.current(), self.history.at(version)
-        counts = {INSERTED: old.output_rows, DELETED: base.output_rows}
+        figures = {INSERTED: old.output_rows, DELETED: base.output_rows, RESTORED_VERSION: version}
         return self._commit(
-            base, "RESTORE", old.schema, old.paths, {**counts, RESTORED_VERSION: version}
+            base, "RESTORE", old.schema, old.layout, old.paths, figures, old.progress
         )
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -253,71 +293,99 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(*map(self._absolute, paths))
 
     def _absolute(self, path: str) -> str:
-        """The table's own files are listed relative to it, so that it can be moved or copied."""
+        """The table's own folders are listed relative to it, so that it can be moved or copied."""
         return f"{self.path}/{path}" if path.startswith("data/") else path
 
-    def _files(self, paths: Collection[str]) -> list[str]:
-        files = [path for path in paths if not path.endswith("/")]
-        for folder in (path for path in paths if path.endswith("/")):
-            names = Location(self.spark, self._absolute(folder)).names()
-            files += [folder + name for name in names]
-        return files
-
-    def _is_large(self, commit: Commit) -> bool:
-        return commit.output_rows > int(self.spark.conf.get(LARGE_SETTING, str(LARGE_DEFAULT)))
-
-    def _locate(
-        self, base: Commit, affected: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, list[str]]:
-        """The rows that have to be rewritten with the affected ones, and the paths that stay."""
-        rows = self._scan(base.paths, base.schema)
-        if not self._is_large(base):
-            return rows, []
-        touched, kept = self._split_files(base, affected(rows.select("*", _file_name())))
-        return self._scan(touched, base.schema), kept
-
-    def _split_files(self, base: Commit, hits: DataFrame) -> tuple[list[str], list[str]]:
-        """The version's paths that hold one of the ``hits``, and its other paths."""
-        names = {unquote(name) for (name,) in hits.select("_file").distinct().collect()}
-        touched, kept = [], []
-        for path in base.paths:
-            files = self._files([path])
-            hit = [file for file in files if basename(file) in names]
-            spared = [file for file in files if basename(file) not in names]
-            # A folder whose files all go the same way stays a single path.
-            touched += hit if spared else [path]
-            kept += spared if hit or not spared else [path]
-        return touched, kept
+    def _located(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows, each with its file and its day, which is null unless the table is dated."""
+        rows = self._scan(paths, StructType([*schema, StructField(_DAY, DateType())]))
+        return rows.withColumn(_FILE, F.col("_metadata.file_path") if paths else F.lit(""))
+
+    def _on_days(self, commit: Commit, days: Collection[str]) -> DataFrame:
+        months = tuple({f"/{_MONTH}={day[:7]}/" for day in days})
+        paths = [path for path in commit.paths if _MONTH not in path or path.endswith(months)]
+        return self._located(paths, commit.schema).where(_is_on(_DAY, days))
+
+    def _around_keys(self, commit: Commit, keys: DataFrame, count: int) -> DataFrame:
+        """Located rows among which are all that have one of ``count`` keys.
+
+        Of a dated table only the key and the day are scanned, and whole rows are read just for
+        the days on which a key turns up.
+        """
+        rows = self._located(commit.paths, commit.schema)
+        if not (commit.layout.dated_by and commit.paths):
+            return rows
+        key_hash = F.xxhash64(*keys.columns).alias("key_hash")
+        wanted = keys.select(key_hash)
+        wanted = F.broadcast(wanted) if count <= BROADCAST_KEYS else wanted
+        places = _Places.of(rows.select(key_hash, _FILE, _DAY).join(wanted, "key_hash", "semi"))
+        return self._located(places.paths(commit), commit.schema).where(_is_on(_DAY, places.days))
+
+    def _rewrite(
+        self,
+        base: Commit,
+        operation: str,
+        places: _Places,
+        change: Callable[[DataFrame], DataFrame],
+        notes: Notes = None,
+    ) -> Commit:
+        """Commit what ``change`` makes of the folders at ``places``, beside all other folders."""
+        touched = base.paths if base.layout.sorted_by else places.paths(base)
+        rows = change(self._scan(touched, base.schema))
+        if base.layout.dated_by:
+            notes = {**(notes or {}), "days": _days(F.col(ACTION) != COPIED)}
+        written, figures = self._write(base, rows, base.schema, base.layout, notes)
+        paths = [*sorted(set(base.paths) - set(touched)), *written]
+        days = sorted({*places.days, *figures.pop("days")}) if base.layout.dated_by else None
+        return self._commit(
+            base, operation, base.schema, base.layout, paths, figures, base.progress, days
+        )
 
     def _write(
-        self, rows: DataFrame, notes: Notes = None, cluster_by: Column | None = None
-    ) -> tuple[str, dict[str, int]]:
-        """Write marked rows to a new folder; give it, the count of each action and the notes.
+        self, base: Commit | None, rows: DataFrame, schema: StructType, layout: Layout, notes: Notes
+    ) -> tuple[list[str], dict]:
+        """Write marked rows. Give the new folders, and the count of each action with the notes.
 
         The counters sit in the writing stage, where Spark adds each task once despite retries.
         """
-        if cluster_by is not None:
-            rows = rows.withColumn("_cluster", cluster_by).hint("rebalance", "_cluster")
-        folder, observed, notes = f"data/{uuid.uuid4().hex}/", Observation(), notes or {}
+        notes, stored, is_monthly = notes or {}, schema.names, layout.is_monthly
         tallies = [F.expr(f"count_if({ACTION} = '{action}') AS {action}") for action in ACTIONS]
         tallies += [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
-        kept = rows.observe(observed, *tallies).where(f"{ACTION} != '{DELETED}'")
-        kept.drop(ACTION, "_cluster").write.parquet(self._absolute(folder))
-        return folder, {**notes, **observed.get}
+        if layout.dated_by:
+            rows, stored = rows.withColumn(_DAY, day_of(layout.dated_by)), [*stored, _DAY]
+        if is_monthly:
+            rows = rows.withColumn(_MONTH, _day_text().substr(1, 7)).hint("rebalance", _MONTH)
+        elif layout.sorted_by:
+            rows = rows.orderBy(*layout.sorted_by)
+
+        folder, seen = f"data/{base.version + 1 if base else 0}-{uuid.uuid4().hex}/", Observation()
+        kept = rows.observe(seen, *tallies).where(f"{ACTION} != '{DELETED}'")
+        kept = kept.drop(*set(kept.columns) - {*stored, _MONTH})
+        target = Location(self.spark, self._absolute(folder))
+        if is_monthly:
+            kept.sortWithinPartitions(_MONTH, _DAY).write.partitionBy(_MONTH).parquet(target.path)
+        else:
+            kept.write.parquet(target.path)
+
+        figures = dict(seen.get)
+        paths = [f"{folder}{month}/" for month in target.names()] if is_monthly else [folder]
+        paths = paths if figures[UPDATED] + figures[INSERTED] + figures[COPIED] else []
+        figures |= {name: note for name, note in notes.items() if not isinstance(note, Column)}
+        return paths, figures
 
     def _commit(
         self,
         base: Commit | None,
         operation: str,
         schema: StructType,
+        layout: Layout,
         paths: list[str],
         figures: Mapping[str, int],
+        progress: Mapping[str, int],
+        changed_days: list[str] | None = None,
     ) -> Commit:
         updated, inserted, deleted = (figures.get(name, 0) for name in (UPDATED, INSERTED, DELETED))
         copied = (base.output_rows if base else 0) - updated - deleted
-        progress = dict(base.progress) if base else {}
-        if self.batch:
-            progress[self.batch.feed] = self.batch.number
         now = datetime.now(UTC)
         commit = Commit(
             version=base.version + 1 if base else 0,
@@ -331,7 +399,9 @@ class VersionedTable:
             copied_rows=copied,
             output_rows=updated + inserted + copied,
             notes={name: figure for name, figure in figures.items() if name not in ACTIONS},
-            progress=progress,
+            progress={**progress, **dict([self.batch] if self.batch else [])},
+            layout=layout,
+            changed_days=changed_days,
         )
         if self.audit:
             self.audit(commit, self._scan(paths, schema))
@@ -353,12 +423,22 @@ class VersionedTable:
         if unknown := sorted(set(names) - set(schema.names)):
             raise SchemaMismatchError(f"{self.path} has no columns {unknown}")
 
-    def _refuse_ambiguity(self, matches: DataFrame, rules: Merge) -> None:
-        if example := matches.where("source_rows > 1").select(*rules.keys).first():
-            raise AmbiguousMergeError(
-                f"several source rows match one row of {self.path}, such as {example.asDict()}"
-            )
+
+def written_in_version() -> Column:
+    """On rows read from a table: the version that wrote each one's file, or 0 if it was adopted."""
+    return F.zeroifnull(F.regexp_extract(F.input_file_name(), _FOLDER, 1).try_cast("bigint"))
+
+
+def _day_text() -> Column:
+    return F.expr(f"nvl(string({_DAY}), '{UNDATED}')")
+
+
+def _days(counts: Column) -> Column:
+    return F.collect_set(F.when(counts, _day_text()))
 
 
-def _file_name() -> Column:
-    return F.col("_metadata.file_name").alias("_file")
+def _is_on(time: str, days: Collection[str]) -> Column:
+    conditions = [f"`{time}` IS NULL"] if UNDATED in days else []
+    if dates := ", ".join(f"date'{day}'" for day in days if day != UNDATED):
+        conditions.append(f"date(`{time}`) IN ({dates})")
+    return F.expr(" OR ".join(conditions) or "false")

@@ -15,6 +15,7 @@ from ledgerloom.operators.changes import Merge, incoming, stored, taking
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.integrity import arrival_status
+from ledgerloom.sources.history import Commit, Layout
 from ledgerloom.sources.lake import Lake
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.runner import start
@@ -53,19 +54,24 @@ def _match(lake: Lake, sightings: DataFrame) -> None:
         .groupBy("account_id")
         .agg(F.min("arrived_at").alias("account_arrived_at"))
     )
-    arrivals = _remember_earliest(lake, new_accounts)
+    remembered = _remember_earliest(lake, new_accounts)
+    arrivals = lake.silver(ACCOUNT_ARRIVALS).read()
 
-    # Stored pairs are judged again if this batch set their account's time. So are quarantined
-    # pairs that were sent again, since they must go on counting from their first arrival.
+    # Quarantined pairs are judged again if this batch set their account's time, or sent them again,
+    # since they go on counting from their first arrival. Matched pairs are looked up only if an
+    # account that was already known turns out to have arrived earlier.
     pairs = [new_pairs]
     if unmatched.exists():
         retimed = new_accounts.join(arrivals, new_accounts.columns, "semi").select("account_id")
-        pairs.append(lookup(read_outcomes(lake), materialize(retimed), "account_id", "semi"))
+        pairs.append(lookup(unmatched.read(), retimed, "account_id", "semi"))
         pairs.append(lookup(unmatched.read(), new_pairs.select(_PAIR).distinct(), _PAIR, "semi"))
+        if remembered.updated_rows:
+            pairs.append(matched.read_matching(retimed))
     judged = materialize(arrival_status(union_all(pairs), arrivals))
 
     # In this order: a pair leaves quarantine only once the matched table is sure to have it.
-    matched.ensure(judged.schema).merge(judged, _earliest_sighting_wins(judged.columns))
+    matched.ensure(judged.schema, Layout(dated_by="arrived_at"))
+    matched.merge(judged, _earliest_sighting_wins(judged.columns))
     unmatched.merge_groups(judged.select(_PAIR), judged.where("status = 'orphan'"))
 
 
@@ -82,9 +88,9 @@ def _earliest_sighting_wins(columns: Sequence[str]) -> Merge:
     )
 
 
-def _remember_earliest(lake: Lake, new_accounts: DataFrame) -> DataFrame:
+def _remember_earliest(lake: Lake, new_accounts: DataFrame) -> Commit:
     table = lake.silver(ACCOUNT_ARRIVALS).ensure(new_accounts.schema)
     row = taking(*new_accounts.columns)
     is_earlier = incoming("account_arrived_at") < stored("account_arrived_at")
-    table.merge(new_accounts, Merge(["account_id"], update=row, insert=row, update_when=is_earlier))
-    return table.read()
+    rules = Merge(["account_id"], update=row, insert=row, update_when=is_earlier)
+    return table.merge(new_accounts, rules)

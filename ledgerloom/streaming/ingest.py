@@ -20,5 +20,6 @@ def stream_bronze(
         lake.bronze(entity.name).append(with_load_time(records, datetime.now(UTC)))
 
     lake.bronze(entity.name).ensure(entity.bronze_schema)
-    arriving = read_records(lake.spark.readStream, f"{landing_root}/{entity.name}", entity.schema)
+    folder = f"{landing_root}/{entity.name}"
+    arriving = read_records(lake.spark, folder, entity.schema, as_stream=True)
     return start(lake, f"bronze_{entity.name}", arriving, append, every)

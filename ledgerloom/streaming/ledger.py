@@ -5,15 +5,14 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.entities import TRANSACTIONS
-from ledgerloom.functions.times import hour_of
 from ledgerloom.jobs.gold import Mart, refresh
 from ledgerloom.jobs.silver import merge_bronze_rows
 from ledgerloom.plans import ledger, risk
 from ledgerloom.session import in_parallel
+from ledgerloom.sources.history import Layout
 from ledgerloom.sources.lake import Lake
 from ledgerloom.streaming.runner import start
 
@@ -24,8 +23,7 @@ DEBIT_ALERTS = Mart(
     name="hourly_debit_alerts",
     sources=(TIMELY_TRANSACTIONS.name,),
     build=lambda transactions: risk.busy_hours(ledger.to_postings(transactions)),
-    group=lambda: {"account_id": F.col("account_id"), "hour_start": hour_of("transaction_date")},
-    timed_by=("hour_start", "transaction_date"),
+    layout=Layout(dated_by="hour_start"),
 )
 
 

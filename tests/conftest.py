@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.frames import small_frame
 from ledgerloom.session import build_session
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.tables import CLUSTERED_SETTING, LARGE_SETTING
 from tests.odd_rows import write_with_odd_rows
 
 
@@ -46,13 +45,6 @@ def configure(spark) -> Iterator[Callable[[Mapping[str, object]], None]]:
             spark.conf.set(name, value)
 
 
-@pytest.fixture(params=["small tables", "large tables"])
-def either_table_size(request, configure) -> None:
-    """Run a test with tables that are rewritten whole, and again with file-by-file changes."""
-    if request.param == "large tables":
-        configure({LARGE_SETTING: 0, CLUSTERED_SETTING: 0})
-
-
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the extracts sf0.001, sf0.01 and sf0.1."""

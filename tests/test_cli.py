@@ -1,6 +1,5 @@
 """The commands, used as an operator would use them."""
 
-from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -22,6 +21,7 @@ from tests.rows import (
     customer_change,
     transaction,
 )
+from tests.small_bank import write_small_bank
 
 
 @pytest.fixture
@@ -37,14 +37,14 @@ def run(spark, capsys):
 
 @pytest.fixture
 def stocked(run, lake, landing):
-    run("sandbox", landing, "--customers", 12)
+    write_small_bank(landing, 12)
     assert "gold/gold_customer_360: 12 rows" in run("load", lake.root, landing, 1)
     return lake
 
 
-def test_from_invented_files_to_the_audit_report_step_by_step(run, lake, landing, tmp_path):
+def test_from_delivered_files_to_the_audit_report_step_by_step(run, lake, landing, tmp_path):
     assert "has 2 rows" in run("check", lake.root)
-    run("sandbox", landing, "--customers", 12)
+    write_small_bank(landing, 12)
     assert "timestamp" in run("inspect", landing, "--rows", 500)
     assert "accepted_rows=12, quarantined_rows=0" in run("validate", lake.root, landing)
     assert "row_count=12" in run("bronze", lake.root, landing, "--infer")
@@ -96,6 +96,18 @@ def test_feeds_and_files_are_merged(run, stocked, landing, deliver, inboxes):
     assert "1 inserted, 0 updated" in run("merge-files", stocked.root, landing, "transactions")
 
 
+def test_a_delivery_is_recalled_and_an_extract_is_synced(run, stocked, landing):
+    assert "0 inserted, 0 updated, 0 deleted" in run("sync", stocked.root, landing, "customers")
+    assert "has 0 rows" in run("recall", stocked.root, "transactions", "all.csv")
+    assert stocked.gold(DAILY_MOVEMENTS.name).read().isEmpty()
+
+
+def test_a_refresh_skips_the_tables_that_bronze_lacks(run, lake, frame):
+    lake.bronze("accounts").overwrite(frame(BRONZE_ACCOUNTS, account("a", "c", "1")))
+    printed = run("silver", lake.root, "--refresh", "--strict", "--rejections")
+    assert "customers: skipped" in printed and "accounts: version 0" in printed
+
+
 def test_each_stream_works_off_its_inbox_and_stops(run, stocked, landing, inboxes, tmp_path):
     run("stream-customers", stocked.root, inboxes["customers"])
     run("stream-accounts", stocked.root, inboxes["accounts"])
@@ -124,7 +136,7 @@ def test_a_model_learns_from_verdicts_and_its_scores_are_stored(run, stocked, tm
     transactions.selectExpr(
         "transaction_id", "amount > 2500 AS is_fraud", "date(transaction_date) AS reviewed_on"
     ).write.parquet(str(labels))
-    held_out = ("--test-from", date.today() - timedelta(days=90))
+    held_out = ("--test-from", "2025-10-01")
     printed = run("score", stocked.root, "fraud", labels, tmp_path / "model", *held_out)
     assert float(printed.split()[-1]) > 0.9
     assert stocked.gold(FRAUD_SCORES).read().count() == transactions.count()

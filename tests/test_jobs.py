@@ -10,19 +10,13 @@ from ledgerloom.errors import IntegrityError, MissingTableError
 from ledgerloom.jobs import feeds, star
 from ledgerloom.jobs.gold import CUSTOMER_360, DAILY_MOVEMENTS, refresh, run_gold, stale_sources
 from ledgerloom.jobs.load import run_load
-from ledgerloom.jobs.quality import enforce_integrity, quarantine_rejections
-from ledgerloom.jobs.silver import (
-    merge_bronze_rows,
-    merge_deliveries,
-    refresh_silver,
-    run_silver,
-    write_silver,
-)
+from ledgerloom.jobs.orphans import enforce_integrity
+from ledgerloom.jobs.quality import quarantine_rejections
+from ledgerloom.jobs.silver import merge_deliveries, refresh_silver, run_silver
 from ledgerloom.plans import dimensions, ledger
 from ledgerloom.plans.silver import clean
 from ledgerloom.sources.extracts import ACCOUNT_FEED, CUSTOMER_FEED
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.tables import CLUSTERED_SETTING, LARGE_SETTING
 from tests.comparison import assert_same_rows, assert_table
 from tests.rows import (
     ACCOUNT_HEADER,
@@ -33,7 +27,6 @@ from tests.rows import (
     TRANSACTION_HEADER,
     account,
     account_change,
-    after_noon,
     customer,
     customer_change,
     transaction,
@@ -120,7 +113,6 @@ def test_a_resumed_load_leaves_finished_tables_alone(lake, landing, deliver):
     assert [table.current().version for table in tables] == [1, 1, 1]
 
 
-@pytest.mark.usefixtures("either_table_size")
 def test_silver_catches_up_with_appended_loads_as_if_rebuilt(cleaned, frame):
     bronze, table = cleaned.bronze("accounts"), cleaned.silver("accounts")
     assert refresh_silver(cleaned, ACCOUNTS) is None
@@ -140,8 +132,8 @@ def test_silver_catches_up_with_appended_loads_as_if_rebuilt(cleaned, frame):
 
 
 def test_losing_a_customer_removes_the_transactions_of_their_accounts(cleaned):
-    assert enforce_integrity(cleaned) == [("accounts", 2, 1), ("transactions", 1, 2)]
-    assert enforce_integrity(cleaned) == [("accounts", 2, 0), ("transactions", 1, 0)]
+    assert enforce_integrity(cleaned) == [("accounts", 2, 1, 0), ("transactions", 1, 2, 0)]
+    assert enforce_integrity(cleaned) == [("accounts", 2, 0, 0), ("transactions", 1, 0, 0)]
     assert_table(cleaned.quarantine("orphan_transactions"), "transaction_id", ["t2"], ["t3"])
 
 
@@ -223,8 +215,7 @@ def test_a_mart_is_refreshed_only_when_silver_has_changed(cleaned):
     assert_table(cleaned.gold(CUSTOMER_360.name), HOLDINGS, ("ann", 0.0, 1), ("bo", 10.0, 1))
 
 
-def test_a_large_mart_follows_silver_in_part_until_silver_gains_columns(cleaned, frame, configure):
-    configure({LARGE_SETTING: 0})
+def test_a_mart_follows_silver_in_part_until_silver_gains_columns(cleaned, frame):
     refresh(cleaned, CUSTOMER_360)
     newcomers = [frame(CUSTOMER_FEED, customer_change(1, key, "x@bank.example")) for key in "de"]
     feeds.load_customer_feed(cleaned.silver("customers"), newcomers[0])
@@ -235,29 +226,6 @@ def test_a_large_mart_follows_silver_in_part_until_silver_gains_columns(cleaned,
     assert (rebuilt.operation, rebuilt.output_rows) == ("WRITE", 4)
 
 
-def test_a_correction_in_a_large_ledger_touches_one_file_and_its_days(lake, frame, configure):
-    configure({LARGE_SETTING: 0, CLUSTERED_SETTING: 0})
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    month = (transaction(f"t{n}", "a", "1", at=after_noon(days=n % 30)) for n in range(300))
-    lonely = transaction("nan", "a", "NaN", kind="Credit")
-    write_silver(lake, TRANSACTIONS, frame(BRONZE_TRANSACTIONS, lonely, *month))
-    refresh(lake, DAILY_MOVEMENTS)
-
-    raised = (transaction(f"t{n}", "a", "2", load=2) for n in range(0, 300, 30))
-    voided = transaction("nan", "a", "0", load=2)
-    merge_bronze_rows(lake, TRANSACTIONS, frame(BRONZE_TRANSACTIONS, voided, *raised))
-    silver = lake.silver("transactions")
-    before, after = (set(silver.read(version).inputFiles()) for version in (0, 1))
-    assert len(before - after) == 1 < len(before)
-
-    restated = refresh(lake, DAILY_MOVEMENTS)
-    days = lake.spark.read.parquet(*(before - after)).select("transaction_date").distinct().count()
-    assert (restated.deleted_rows, restated.inserted_rows) == (days + 1, days)
-    assert restated.copied_rows == 30 - days > 20
-    rebuilt = DAILY_MOVEMENTS.build(silver.read())
-    assert_same_rows(lake.gold(DAILY_MOVEMENTS.name).read().collect(), rebuilt.collect())
-
-
 def test_facts_with_a_dangling_key_are_not_published(cleaned, monkeypatch):
     calendar = dimensions.calendar
     monkeypatch.setattr(dimensions, "calendar", lambda facts: calendar(facts).limit(0))

@@ -16,7 +16,7 @@ from ledgerloom.plans import deliveries, ledger, silver
 from ledgerloom.sources.exports import current_export, new_export
 from ledgerloom.sources.extracts import LANDING_LINES
 from ledgerloom.sources.landing import Deliveries, read_records, unpack_lines
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, assert_table
 from tests.rows import (
     ACCOUNT_HEADER,
     BRONZE_CUSTOMERS,
@@ -63,6 +63,35 @@ def test_each_file_is_appended_once(lake, landing, deliver):
     assert_same_rows(loaded, [("1 + 50%.csv", 0, 2, 1), ("2.csv", 1, 3, 2)])
 
 
+def test_files_of_one_name_in_different_folders_are_each_appended_once(lake, landing, deliver):
+    source, table = Source.of(ACCOUNTS), lake.bronze("accounts")
+    deliver("accounts/d1/tx.csv", ACCOUNT_HEADER, "a")
+    bronze.append_new_deliveries(lake, landing, source)
+    deliver("accounts/d0/tx.csv", ACCOUNT_HEADER)
+    for folder in ("d2", "d 3/é"):
+        deliver(f"accounts/{folder}/tx.csv", ACCOUNT_HEADER, "b")
+    expected = [("a", "d1/tx.csv"), ("b", "d2/tx.csv"), ("b", "d 3/é/tx.csv")]
+
+    assert bronze.append_new_deliveries(lake, landing, source, files_per_version=1).version == 2
+    assert bronze.append_new_deliveries(lake, landing, source) is None
+    assert_table(table, "account_id source_file", *expected)
+    table.restore(0)
+    bronze.append_new_deliveries(lake, landing, source)
+    assert_table(table, "account_id source_file", *expected)
+
+
+def test_only_a_line_feed_ends_a_record(spark, landing, deliver):
+    lines = ['a,"c\rd",,1,2025-01-02', "b,c\r", "\r", 'c,,,1,"2025-01-02"\r', "d,,,1,\r"]
+    deliver("accounts.csv", f"{ACCOUNT_HEADER}\r", *lines)
+    records = read_records(spark, f"{landing}/accounts.csv", ACCOUNTS.schema, full_paths=True)
+    day, path = date(2025, 1, 2), f"{landing}/accounts.csv"
+    expected = [("a", "c\rd", day), ("b", "c", None), ("c", None, day), ("d", None, None)]
+    found = records.select("account_id", "customer_id", "opened_at", "source_file").collect()
+    assert_same_rows(found, [(*row, path) for row in expected])
+    waiting = Deliveries.from_files(spark, landing, ["accounts"])
+    assert waiting.records.count() == 4 and deliveries.header_drift(waiting).isEmpty()
+
+
 def test_a_strict_load_either_accepts_or_quarantines_each_record(spark, lake, landing, deliver):
     failing = {
         "a,c,Savings,1": "field_count",
@@ -94,7 +123,7 @@ def test_a_long_file_is_unpacked_in_parts_and_read_as_one(spark, frame, landing)
     texts = ["", ACCOUNT_HEADER, *(f"a{n}" for n in range(40)), "\t", ACCOUNT_HEADER]
     lines = ((n, "accounts", "a/b.csv", text) for n, text in enumerate(texts))
     unpack_lines(frame(LANDING_LINES, *lines), landing, ["accounts"], part_lines=10)
-    records = read_records(spark.read, f"{landing}/accounts", ACCOUNTS.schema)
+    records = read_records(spark, f"{landing}/accounts", ACCOUNTS.schema)
     assert len(records.inputFiles()) == 5
     expected = [(text.split(",")[0], "a/b.csv") for text in texts[2:]]
     assert_same_rows(records.select("account_id", "source_file").collect(), expected)

@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from ledgerloom.jobs import sandbox
 from ledgerloom.plans.estimates import audit_sample
 from ledgerloom.queries import estimates, ingest, reporting, risk, streams
 from ledgerloom.queries.inputs import Inputs
@@ -149,16 +148,3 @@ def test_audit_sample_depends_on_the_seed_and_not_on_the_row_order(spark, extrac
     sample = draw(ledger, seed=1)
     assert draw(ledger.repartition(5), seed=1) == sample
     assert len(draw(ledger, seed=2) & sample) < len(sample) / 4
-
-
-def test_sandbox_gives_every_customer_accounts_and_every_account_transactions(spark, extracts):
-    rows = ingest.sandbox_ledger(spark, extracts).collect()
-    customers = {row.customer_id for row in Inputs(spark, extracts).customers().collect()} - {None}
-    per_account = Counter((row.customer_id, row.account_id) for row in rows)
-    per_customer = Counter(owner for owner, _ in per_account)
-    assert set(per_customer) == customers and set(per_customer.values()) == {1, 2, 3}
-    assert set(per_account.values()) == {sandbox.TRANSACTIONS_PER_ACCOUNT}
-    assert len({row.transaction_id for row in rows}) == len(rows)
-    assert all(5 <= row.amount <= 3000 and 100 <= row.current_balance <= 50_000 for row in rows)
-    assert {row.transaction_date.year for row in rows} == {2025}
-    assert_same_rows(ingest.sandbox_ledger(spark, extracts).collect(), rows)

@@ -6,7 +6,6 @@ import pytest
 from ledgerloom.operators.ordered import SLICE_SETTING
 from ledgerloom.queries.catalog import named_queries
 from ledgerloom.queries.sql import statement, statement_files
-from ledgerloom.sources.tables import CLUSTERED_SETTING, LARGE_SETTING
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
@@ -24,22 +23,6 @@ def test_query_returns_what_its_statement_says(spark, extracts, name):
     assert_matches_sql(QUERIES[name](spark, extracts), statement(name), extracts)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "conditional_update",
-        "gold_customer_360_refresh",
-        "gold_daily_restatement",
-        "silver_referential_integrity",
-        "silver_transactions_merge",
-    ],
-)
-def test_result_is_the_same_when_tables_change_file_by_file(spark, extracts, configure, name):
-    configure({LARGE_SETTING: 0, CLUSTERED_SETTING: 0})
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    assert_matches_sql(QUERIES[name](spark, extracts), statement(name), extracts)
-
-
 @pytest.mark.parametrize(
     "name", ["bronze_ingest_run", "landing_to_gold_run", "overwrite_replace_schema"]
 )

@@ -13,7 +13,6 @@ from ledgerloom.session import in_parallel
 from ledgerloom.sources.extracts import ACCOUNT_FEED, CUSTOMER_FEED, Extracts
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.scratch import scratch_folder
-from ledgerloom.sources.tables import LARGE_SETTING
 from ledgerloom.streaming import arrivals, feeds, ledger, runner
 from ledgerloom.streaming.inbox import Replay, read_inbox, replay
 from ledgerloom.streaming.ingest import stream_bronze
@@ -101,7 +100,6 @@ def test_a_restart_adds_only_the_files_that_are_new(lake, landing, deliver):
     assert_table(table, "transaction_id source_file", ("t", "1.csv"), ("t", "2.csv"))
 
 
-@pytest.mark.usefixtures("either_table_size")
 def test_a_void_is_taken_back_from_the_mart_and_not_undone_by_an_older_copy(lake, inbox):
     stream, send = inbox(BRONZE_TRANSACTIONS)
     # Each copy is an id, an amount and the number of its load.
@@ -140,8 +138,7 @@ def test_customer_changes_take_effect_in_change_order(lake, frame, inbox):
     assert_table(lake.quarantine("customer_changes"), "change_id", [99])
 
 
-def test_balances_follow_an_account_to_its_last_owner(lake, frame, inbox, configure):
-    configure({LARGE_SETTING: 0})
+def test_balances_follow_an_account_to_its_last_owner(lake, frame, inbox):
     people = (customer(key, f"{key}@bank.example") for key in ("ann", "bo"))
     write_silver(lake, CUSTOMERS, frame(BRONZE_CUSTOMERS, *people))
     write_silver(lake, ACCOUNTS, frame(BRONZE_ACCOUNTS, account("kept", "bo", "1")))

@@ -19,7 +19,7 @@ from ledgerloom.jobs import recovery
 from ledgerloom.jobs.storage_check import overwrite_verified
 from ledgerloom.operators.changes import Merge, incoming, stored, taking
 from ledgerloom.sources.history import Batch, Commit
-from ledgerloom.sources.tables import LARGE_SETTING, VersionedTable
+from ledgerloom.sources.tables import VersionedTable
 from tests.comparison import assert_same_rows
 
 SCHEMA = "id string, name string, score int"
@@ -88,7 +88,6 @@ def test_insert_new_adds_each_key_once(table, frame):
     assert [table.insert_new(rows, ["id"]).inserted_rows for _ in range(2)] == [1, 0]
 
 
-@pytest.mark.usefixtures("either_table_size")
 class TestRowChanges:
     def test_update_leaves_rows_whose_condition_is_unknown(self, table):
         commit = table.update(F.col("score") < 3, {"score": F.lit("7"), "name": F.col("score")})
@@ -137,10 +136,10 @@ class TestRowChanges:
         assert_same_rows(table.read().collect(), [*rows, ROWS[1]])
 
 
-def test_a_large_table_rewrites_only_the_files_that_a_merge_touches(table, frame, configure):
-    configure({LARGE_SETTING: 0})
+def test_a_merge_rewrites_only_the_folders_in_which_a_row_changes(table, frame):
     table.append(frame(SCHEMA, ("c", "Cy", 5)))
-    table.merge(frame(SCHEMA, ("c", "Cyril", 5)), upsert())
+    merged = table.merge(frame(SCHEMA, ("c", "Cyril", 5), ("a", "Ann", 9)), upsert())
+    assert counts(merged) == (2, 0, 0, 2)
     assert set(table.read(0).inputFiles()) < set(table.read().inputFiles())
     before, after = table.read_unshared(1, 2)
     assert (before.collect(), after.collect()) == ([("c", "Cy", 5)], [("c", "Cyril", 5)])
