@@ -78,7 +78,7 @@ def test_rows_without_a_key_are_spread_in_a_merge(skewed):
 def test_a_small_source_is_merged_without_shuffling_the_target(spark, plan_of):
     target, source = spark.range(10**9).withColumn("name", F.rand()), spark.range(5)
     rules = Merge(["id"], update={"name": F.lit(0)}, insert=taking("id"))
-    plan = plan_of(merge_rows(target, source, rules, small_source=True))
+    plan = plan_of(merge_rows(target, source, rules))
     assert "BroadcastHashJoin LeftOuter" in plan and "BroadcastHashJoin LeftSemi" in plan
 
 
