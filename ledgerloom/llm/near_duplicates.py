@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import bounds_of, distinct, list_column, mix, spread
 from ledgerloom.llm.columns import spare_names
+from ledgerloom.llm.prefilter import may_be_in
 from ledgerloom.llm.texts import AT_WHITE_SPACE, Words, as_bytes, chunks
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.joins import lookup
@@ -90,16 +91,17 @@ def group_near_duplicates(
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketched = materialize(_sketch(texts, similarity))
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = linkable.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("link"), F.count("*").alias("copies")
+    originals = materialize(
+        linkable.groupBy("fingerprint", "n_shingles", "sketch").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        )
     )
-    copies = lookup(linkable, originals.where("copies > 1"), "fingerprint")
-    copies = materialize(copies.select("doc_id", "fingerprint", "link"))
-    sketches = linkable.join(copies.where("doc_id != link"), ["doc_id", "fingerprint"], "anti")
+    copied = originals.where("copies > 1").select("fingerprint", F.col("doc_id").alias("link"))
+    copies = materialize(lookup(linkable, copied, "fingerprint").select("doc_id", "link"))
 
-    members = materialize(_neighbourhoods(sketches, similarity, block_places))
+    members = materialize(_neighbourhoods(originals, similarity, block_places))
     links = materialize(_link(_random_blocks(members), texts, similarity))
-    components = _components(links.union(copies.select("doc_id", "link")))
+    components = _components(links.union(copies))
 
     tiles, tile_rows = materialize_counted(_tiles_of_strays(members, components, block_places))
     if tile_rows:
@@ -162,13 +164,15 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity, block_places: i
         "n_shingles",
         F.explode("sketch").alias("value"),
     )
-    shared_values = postings.groupBy("value").count().where("count > 1")
+    shared_values = materialize(postings.groupBy("value").count().where("count > 1"))
+    postings = postings.where(may_be_in(shared_values, "value"))
     overlap = F.least(
         F.ceil(F.col("n_shingles") * similarity.percent / 100), F.lit(similarity.least_overlap)
     )
     rarest = F.slice("shared.value", 1, (F.size("shared") - overlap + 1).cast("int"))
     entries = materialize(
         lookup(postings, shared_values.hint("shuffle_hash"), "value")
+        .repartition("doc_id")
         .groupBy("doc_id", "variant", "n_shingles")
         .agg(F.sort_array(F.collect_set(F.struct("count", "value"))).alias("shared"))
         .where(F.size("shared") >= overlap)
@@ -259,7 +263,7 @@ def _link(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         return pa.table({"node": nodes[connected], "link": links[connected]})
 
     tile = ["neighbourhood", "left", "right"]
-    tasks = shuffle_partitions(tiles.sparkSession)
+    tasks, texts = shuffle_partitions(tiles.sparkSession), texts.where(may_be_in(tiles, "doc_id"))
     filled = lookup(tiles, texts, "doc_id").repartition(tasks, *tile)
     return filled.groupBy(*tile).applyInArrow(link_tile, "node long, link long")
 
