@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import bounds_of, distinct, list_column, mix, spread
-from ledgerloom.llm.columns import spare_names
 from ledgerloom.llm.prefilter import may_be_in
 from ledgerloom.llm.texts import AT_WHITE_SPACE, Words, as_bytes, chunks
 from ledgerloom.operators.graph import connected_components
@@ -123,16 +122,18 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Of rows that share a kept id, the one with the greatest text stays. Rows without an id stay.
     """
-    dropped = group_near_duplicates(documents, similarity).where("NOT kept").select("doc_id")
-    (row,) = spare_names(documents, "row")
+    verdicts = group_near_duplicates(documents, similarity).groupBy("doc_id", "kept").count()
+    affected = materialize(verdicts.where("NOT kept OR count > 1"))
+    # All other documents stay where they are, without a shuffle.
+    is_affected = F.col("doc_id").isNotNull() & may_be_in(affected, "doc_id")
     kept = (
-        documents.where("doc_id IS NOT NULL")
-        .select("doc_id", F.struct("*").alias(row))
-        .join(materialize(dropped), "doc_id", "anti")
+        documents.where(is_affected)
+        .select("doc_id", F.struct("*").alias("row"))
+        .join(affected.where("NOT kept"), "doc_id", "anti")
         .groupBy("doc_id")
-        .agg(F.max_by(row, F.struct(F.col(row)["text"])).alias(row))
+        .agg(F.max_by("row", F.struct("row.text")).alias("row"))
     )
-    return kept.select(f"{row}.*").union(documents.where("doc_id IS NULL"))
+    return documents.where(~is_affected).union(kept.select("row.*"))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
