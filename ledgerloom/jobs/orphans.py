@@ -73,8 +73,8 @@ def _judge(lake: Lake, child: Entity, parent: Entity) -> IntegrityReport:
     missing = materialize(integrity.missing_parents(rows, parents, parent.key))
     arrived = materialize(waiting.select(parent.key).distinct().join(parents, parent.key, "semi"))
 
-    orphans = lookup(rows, missing, parent.key, "semi", nulls_match=True)
-    moved = held.merge_groups(arrived, orphans.withColumn("reason", F.lit(f"not_in_{parent.name}")))
+    orphans = table.read_matching(missing).withColumn("reason", F.lit(f"not_in_{parent.name}"))
+    moved = held.merge_groups(arrived, orphans)
     readmitted = lookup(waiting, arrived, parent.key, "semi").drop("reason")
     done = table.merge_groups(missing, readmitted, notes=_going_with(moved))
     return IntegrityReport(child.name, done.output_rows, done.deleted_rows, done.inserted_rows)

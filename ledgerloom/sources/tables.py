@@ -29,7 +29,7 @@ from ledgerloom.operators.changes import ACTION, ACTIONS, COPIED, DELETED, INSER
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.history import RESTORED_VERSION, Batch, Commit, History, Layout
-from ledgerloom.sources.scratch import materialize, materialize_counted
+from ledgerloom.sources.scratch import materialize, materialize_counted, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -142,7 +142,7 @@ class VersionedTable:
 
     def read_appended(self, old: int, new: int) -> DataFrame | None:
         """The rows added between two versions; None if anything but appends happened."""
-        if any(commit.operation != "APPEND" for commit in self.history.between(old, new)):
+        if old > new or any(each.operation != "APPEND" for each in self.history.between(old, new)):
             return None
         return self.read_unshared(old, new)[1]
 
@@ -209,6 +209,7 @@ class VersionedTable:
         )
 
     @_once_per_batch
+    @scratch_scope()
     def merge(self, source: DataFrame, rules: Merge, *, notes: Notes = None) -> Commit:
         """Update, delete and insert by key. Two source rows may not match one target row.
 
