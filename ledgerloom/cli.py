@@ -148,7 +148,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 )
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files into bronze, with lineage."""
-    lake, declared = Lake(spark, args.lake), {} if args.infer else dict(bronze.SOURCES)
+    lake = Lake(spark, args.lake)
+    declared = {} if args.infer else {source.name: source.schema for source in bronze.SOURCES}
     sources = [bronze.Source(name, declared.get(name), args.full_paths) for name in args.sources]
     if not args.append:
         _print_all(bronze.run_bronze(lake, args.landing, sources))
