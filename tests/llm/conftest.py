@@ -7,6 +7,7 @@ from collections.abc import Callable
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
@@ -43,6 +44,19 @@ def corpus(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def self_contained_tasks(monkeypatch) -> None:
+    """Fail if a task refers to a part of the library that executors would have to import."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer: CloudPickleSerializer, task: object) -> bytes:
+        pickled = dumps(serializer, task)
+        assert not re.findall(rb"ledgerloom\.(?!llm)\w+", pickled)
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.fixture
 def rng() -> random.Random:
     return random.Random(7)
