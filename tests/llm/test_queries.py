@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.llm import queries
+from ledgerloom.llm.__main__ import main
 from ledgerloom.llm.corpus import TRAINING_MIX
 from ledgerloom.queries.catalog import named_queries
 from ledgerloom.queries.sql import statement, statement_files
@@ -28,6 +29,12 @@ def test_query_returns_what_its_statement_says(spark, corpus, name):
     assert_matches_sql(QUERIES[name](spark, corpus), statement(name, FOLDERS), corpus)
 
 
+def test_the_command_writes_a_query_out(spark, corpus, tmp_path):
+    main(["documents_without_boilerplate", corpus, str(tmp_path / "stripped.parquet")])
+    written = column_by_id(tmp_path, "stripped", "source")
+    assert written == column_by_id(corpus, "documents", "source")
+
+
 def test_personal_data_is_counted_and_digested(spark, corpus):
     texts = column_by_id(corpus, "documents", "text")
     rows = queries.personal_data_spans(spark, corpus).collect()
