@@ -48,7 +48,8 @@ def strip_boilerplate(
 
     Every row comes back, with an empty text if it lost all its lines. A null text stays null and
     has no lines, but counts as a page; so does each repeated row. Rows with a null host form one
-    host. A line exactly at the ratio stays. Columns with the new names are replaced.
+    host. A line exactly at the ratio stays. Columns with the new names are replaced. Texts of any
+    length are read whole, and an empty table gives no rows.
     """
     site, unwanted = spare_names(pages, "host", "unwanted")
     # Each listed line is on over max_ratio of the pages, so however many pages a host has, its

@@ -39,7 +39,8 @@ def find_leaks(
 
     An item with fewer than ``width`` words is one window. A null text has no words. Items that
     share an id are listed once; an item without an id hits words but is not listed. Each row is
-    judged alone. The result does not depend on ``shard_bytes``, the size of one broadcast.
+    judged alone, by all of its text. An empty benchmark hits nothing, and an empty table gives no
+    rows. The result does not depend on ``shard_bytes``, the size of one broadcast.
     """
     scanned, leaks = _scan(documents, benchmark, width, shard_bytes)
     return with_fields(scanned, F.col(leaks)).drop(leaks)

@@ -164,7 +164,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the predicted language's probability if all were equally likely beforehand. Ties
     go to the first language by name. A text that is null or has no letter is ``und``, with score 0
     and no ``bits_per_byte``; so is every text if the model knows no language. Each row is judged
-    alone, and columns with the new names are replaced.
+    alone, and columns with the new names are replaced. An empty table gives no rows.
     """
     names = np.array([*model.trees, UNDETERMINED], object)
 

@@ -71,7 +71,8 @@ def mix(documents: DataFrame, recipe: Recipe, tokens: Column | None = None) -> D
 
     Documents with no or null tokens are never read. A null label is a node like any other. Rows of
     one leaf that share an id, or have none, are read together; if the budget ends among them, each
-    is taken in proportion, rounded down. Columns with the new names are replaced.
+    is taken in proportion, rounded down. Columns with the new names are replaced. A document longer
+    than its leaf's budget is read once, in part, and an empty table gives no rows.
     """
     tokens = (count_words(F.col("text")) if tokens is None else tokens).cast("long")
     path = F.array(*(F.col(level.column).cast("string") for level in recipe.levels))

@@ -85,7 +85,8 @@ def group_near_duplicates(
 
     A text that is null or has no words is linked with nothing. So is a row without an id, which
     is kept and has a null ``component_id``. Rows that share an id are one document, with the
-    links of all its texts. Other columns are ignored.
+    links of all its texts. Other columns are ignored. Texts of any length are compared whole, a
+    pair exactly at the threshold is linked, and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketched = materialize(_sketch(texts, similarity))

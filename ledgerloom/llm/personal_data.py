@@ -104,6 +104,7 @@ def find_personal_data(
 
     A null or empty text has no spans. Rows with equal texts get equal spans and need no id. An
     instance that fits two kinds equally takes the last by name. A ``spans`` column is replaced.
+    An empty table gives no rows.
     """
     text = F.when(F.col("text").rlike(_TELLTALE), F.col("text"))
     mentions = materialize(_mentions(documents.where(text.isNotNull()), bootstrap.min_digits))

@@ -52,6 +52,7 @@ class BitSlicedIndex:
         """Index all rows of ``vec_id`` and quantised ``vector`` in which neither is null.
 
         A vector counts as 0 beyond its length. Repeated rows are indexed as often as they occur.
+        Other columns are ignored, and an empty table gives an index in which nothing is found.
         """
         vectors = vectors.select(F.col("vec_id").cast("long"), "vector")
         count = max(math.ceil(vectors.count() / block_rows), 1)

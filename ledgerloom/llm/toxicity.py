@@ -102,7 +102,8 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Add to each row the ``score`` of its whole ``text``, from 0 to 1, in place of any other.
 
-    A null or empty text gets the score of the bias alone. Each row is judged by its text only.
+    A null or empty text gets the score of the bias alone. Each row is judged by its text only, so
+    repeated rows get equal scores, and an empty table gives no rows.
     """
 
     @F.arrow_udf("double")

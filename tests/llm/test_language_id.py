@@ -71,3 +71,4 @@ def test_ties_go_to_the_first_language_and_no_examples_give_no_language(frame):
     assert identify_languages(texts, tied).first()[1:3] == ("a", 0.5)
     untrained = train_language_model(frame(EXAMPLES))
     assert identify_languages(texts, untrained).first()[1:] == ("und", 0, None)
+    assert identify_languages(texts.limit(0), tied).collect() == []

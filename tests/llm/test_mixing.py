@@ -73,6 +73,11 @@ def test_odd_rows_and_clashing_columns(frame):
     assert_same_rows(found.collect(), [(*row, "old", "old") for row in expected])
 
 
+def test_an_empty_table(frame):
+    docs = frame("doc_id long, text string, source string")
+    assert mix(docs, Recipe([Level("source")])).collect() == []
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="not negative"):
         Level("source", {"a": -1})

@@ -61,3 +61,7 @@ def test_dropping_keeps_one_row_of_each_group_with_its_columns(frame):
     kept = drop_near_duplicates(frame("doc_id long, text string, kept int, row_ string", *rows))
     assert kept.columns == ["doc_id", "text", "kept", "row_"]
     assert_same_rows(kept.collect(), [rows[1], rows[3], rows[4], rows[5], rows[7]])
+
+
+def test_an_empty_table(documents):
+    assert group_near_duplicates(documents([])).collect() == []
