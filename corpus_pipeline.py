@@ -20,7 +20,8 @@ from ledgerloom.sources.scratch import scratch_folder, scratch_scope
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` from the text, by a model of the languages that the documents declare.
 
-    A document goes if it has no letter, or if no language both wins and compresses it.
+    A document goes if its text is null or has no letter, or if no language both wins and
+    compresses it. One with a null ``lang`` teaches nothing, and is judged like any other.
     """
     identified = identify_languages(_wrapped(docs, "text"), train_language_model(docs))
     kept = identified.where(is_identified())
@@ -28,23 +29,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that a source repeats, and count ``n_chars`` anew. No document goes."""
+    """Take out the lines that a source repeats, and count ``n_chars`` anew.
+
+    No document goes: a null text stays null, and one of nothing but boilerplate becomes empty.
+    """
     stripped = strip_boilerplate(_wrapped(docs, "text", "source"), F.col("source"))
     return _unwrapped(stripped, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep the one with the least id."""
+    """Of documents linked by 80% of their five-word shingles, keep the one with the least id.
+
+    Documents without words or without an id all stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each document that has ten words in a row, or all words, of a benchmark item."""
+    """Drop each document that has ten words in a row, or all words, of a benchmark item.
+
+    Each row is judged alone, and null or empty texts stay.
+    """
     return decontaminate(docs, Corpus(spark, sf_dir).benchmark())
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until domains, languages and sources have their weights."""
+    """Repeat and leave out documents until domains, languages and sources have their weights.
+
+    Documents without words are left out. A null language or source is a group of its own. The
+    columns of the mix (``domain``, ``epoch`` and so on) replace any with their names.
+    """
     return mix(with_domain(docs), TRAINING_MIX)
 
 
