@@ -140,7 +140,7 @@ def _captures_between(ranges: DataFrame, folder: str) -> DataFrame:
 
     found = (
         ranges.select(F.explode(files_of("low", "high")).alias("file"), "low", "high")
-        .hint("rebalance", "file")
+        .repartition(shuffle_partitions(spark), "file")
         .sortWithinPartitions("file", "low")
         .mapInArrow(search, _ENTRIES)
     )

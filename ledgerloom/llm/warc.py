@@ -22,7 +22,10 @@ from pyspark.sql.types import StructType
 from ledgerloom.llm import capture_index
 from ledgerloom.llm.arrays import slabs
 from ledgerloom.llm.gzip_members import read_members, write_members
+from ledgerloom.llm.prefilter import may_be_in
+from ledgerloom.operators.frames import union_all, with_column_once
 from ledgerloom.operators.joins import lookup
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.scratch import materialize, scratch_scope
 
@@ -35,7 +38,7 @@ RECORDS = (
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_CHARACTERS = "%/:=&?~#+!$,;'@()*[]"
 _END = b"\r\n\r\n"
-_READ_BYTES = 4 << 20
+_READ_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,8 @@ class WebArchive:
         ``min_revisit_bytes``, those with the smallest id are responses and the rest revisit them.
         A page without an id is never referred to. A null URL is found as the empty one. Repeated
         rows give repeated records, and other columns are ignored. A file is closed once it holds
-        ``file_bytes`` before compression. A folder that already has an index is refused.
+        ``file_bytes`` before compression. No payload is ever cut, and an empty table gives an empty
+        archive. A folder that already has an index is refused.
         """
         if Location(self.spark, f"{self._index}/files").has_files():
             raise FileExistsError(f"{self.folder} already holds an archive")
@@ -105,7 +109,9 @@ class WebArchive:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
         ranges = captures.select("url", "file", "offset", "length")
-        nearby = ranges.repartition("file", F.floor(F.col("offset") / _READ_BYTES))
+        # Ranges are few bytes that stand for many, so Spark must not coalesce their partitions.
+        stretch = F.floor(F.col("offset") / _READ_BYTES)
+        nearby = ranges.repartition(shuffle_partitions(self.spark), "file", stretch)
         return nearby.sortWithinPartitions("file", "offset").mapInArrow(read_ranges, RECORDS)
 
     def pages(self, captures: DataFrame) -> DataFrame:
@@ -132,14 +138,10 @@ class WebArchive:
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page's payload and digest, and for a revisit the id and URL of its ``original``."""
     payload = F.nvl("html", F.lit("")).cast("binary")
-    pages = pages.select(
-        F.col("page_id").cast("long"),
-        "url",
-        payload.alias("payload"),
-        F.sha2(payload, 256).alias("payload_digest"),
-    )
+    pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    pages = with_column_once(pages, "payload_digest", F.sha2("payload", 256))
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
-    originals = (
+    originals = materialize(
         pages.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("payload_digest")
         .agg(first.alias("original"), F.count("*").alias("captures"))
@@ -147,8 +149,11 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .drop("captures")
     )
     is_original = F.col("original.page_id").eqNullSafe(F.col("page_id"))
-    matched = lookup(pages, materialize(originals), "payload_digest", "left")
-    return matched.withColumn("original", F.when(~is_original, F.col("original")))
+    # Only the payloads that may be repeated pass through the join.
+    may_repeat = may_be_in(originals, "payload_digest")
+    matched = lookup(pages.where(may_repeat), originals, "payload_digest", "left")
+    matched = matched.withColumn("original", F.when(~is_original, F.col("original")))
+    return union_all([pages.where(~may_repeat), matched])
 
 
 def _write_file(folder: str, pages: Iterator[dict], date: str, file_bytes: int) -> list[dict]:
