@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import (
@@ -38,16 +38,15 @@ from ledgerloom.llm.arrays import (
     slabs,
     spread,
 )
+from ledgerloom.llm.parcels import PARCELS, Routes, by_receiver, deliver, receiver_of, unpack
 from ledgerloom.llm.suffix_sort import SHALLOW_BYTES, deep_shallow_sort
 from ledgerloom.llm.texts import as_bytes, eight_bytes
-from ledgerloom.session import shuffle_partitions
 
 # Windows are hashed and sorted so many at a time, to stay within the processor's cache.
 _SLAB_WINDOWS = 1 << 15
 _ROW_BYTES = 32
 _LAST_ID = np.iinfo(np.int64).max
 
-_PARCELS = "sender long, receiver long, records binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 _ANCHOR_COUNT = np.dtype([("anchor", "u4"), ("count", "u2")])
 _REPEAT = np.dtype([("start", "u4"), ("windows", "u2")])
@@ -59,17 +58,20 @@ def remove_repeated_passages(
     min_bytes: int = 50,
     block_bytes: int = 4 << 20,
     common_anchor: int = 5000,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """Cut out each byte within ``min_bytes`` bytes that a document with a smaller id also holds.
 
     Takes ``doc_id`` and ``text``. Returns for each row ``doc_id``, ``n_bytes``, ``spans`` (the
     maximal removed runs as UTF-8 offsets, end exclusive) and ``kept``. That is binary, because a
     span can end inside a character. All matches are judged on the input, and none crosses
-    documents. A task holds about ``block_bytes`` of text at a time, and an anchor that occurs
-    ``common_anchor`` times is spread over all buckets; the result depends on neither.
+    documents. A task holds about ``block_bytes`` of text at a time and sends parcels to at most
+    ``fan_out`` others, and an anchor that occurs ``common_anchor`` times is spread over all
+    buckets. The result depends on none of these.
 
     A null text is empty. Rows that share an id take nothing from each other, and neither does a
-    text from itself. A null id counts as the greatest. Other columns are ignored.
+    text from itself. A null id counts as the greatest. Other columns are ignored. A text longer
+    than a block stays whole, and an empty table gives no rows.
     """
     if min_bytes <= SHALLOW_BYTES:
         raise ValueError(f"passages must be longer than {SHALLOW_BYTES} bytes")
@@ -77,24 +79,22 @@ def remove_repeated_passages(
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     total = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
     count = max(math.ceil(total / block_bytes), spark.sparkContext.defaultParallelism)
-    steps = _Steps(min_bytes, count, min(common_anchor, np.iinfo(np.uint16).max))
-
-    def delivered(rows: DataFrame) -> GroupedData:
-        return rows.repartition(shuffle_partitions(spark), "receiver").groupBy("receiver")
-
+    routes = Routes.between(count, fan_out)
+    steps = _Steps(min_bytes, routes, min(common_anchor, np.iinfo(np.uint16).max))
     # The three steps that read the blocks share one shuffle of the texts.
-    blocks = delivered(texts.withColumn("receiver", F.pmod(F.xxhash64("doc_id", "text"), count)))
+    block = F.pmod(F.xxhash64("doc_id", "text"), routes.groups)
+    blocks = by_receiver(texts.withColumn("receiver", block))
 
     def in_buckets(parcels: DataFrame, step: Callable) -> DataFrame:
-        return delivered(parcels).applyInArrow(lambda rows: step(rows), _PARCELS)
+        return deliver(parcels, routes).applyInArrow(lambda rows: step(rows), PARCELS)
 
     def in_blocks(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
-        answered = blocks.cogroup(delivered(parcels))
+        answered = blocks.cogroup(deliver(parcels, routes))
         return answered.applyInArrow(lambda rows, answers: step(rows, answers), schema)
 
-    anchors = blocks.applyInArrow(lambda rows: steps.report_anchors(rows), _PARCELS)
+    anchors = blocks.applyInArrow(lambda rows: steps.report_anchors(rows), PARCELS)
     verdicts = in_buckets(anchors, steps.count_anchors)
-    pieces = in_blocks(verdicts, steps.send_pieces, f"{_PARCELS}, is_settled boolean")
+    pieces = in_blocks(verdicts, steps.send_pieces, PARCELS)
     repeats = in_buckets(pieces, steps.sort_suffixes)
     return in_blocks(repeats, steps.cut_out, _RESULT)
 
@@ -105,7 +105,7 @@ class _Block:
     def __init__(self, rows: pa.Table):
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = as_bytes(rows["text"])
-        self.number = rows["receiver"][0].as_py()
+        self.number = receiver_of(rows)
         self.ids = rows["doc_id"]
         self.data = b"\0".join([*texts, b""])
         self.lengths = np.array(list(map(len, texts)))
@@ -120,7 +120,7 @@ class _Steps:
     """What blocks and buckets do with the rows that are delivered to them."""
 
     window: int
-    buckets: int
+    routes: Routes
     common_anchor: int
 
     @property
@@ -138,21 +138,22 @@ class _Steps:
         anchors, counts = np.unique(self._cut(block)[0], return_counts=True)
         records = np.empty(len(anchors), _ANCHOR_COUNT)
         records["anchor"], records["count"] = anchors, np.minimum(counts, self.common_anchor)
-        return _pack(block.number, self._bucket_of(anchors), records)
+        return self.routes.send(block.number, self._bucket_of(anchors), records)
 
     def count_anchors(self, parcels: pa.Table) -> pa.Table:
-        senders, records = _unpack(parcels, _ANCHOR_COUNT)
+        senders, records = unpack(parcels, _ANCHOR_COUNT)
         _, anchors = np.unique(records["anchor"], return_inverse=True)
         totals = np.bincount(anchors, records["count"])[anchors]
         verdicts = np.digitize(totals, [2, self.common_anchor]).astype(np.uint8)
-        return _pack(parcels["receiver"][0].as_py(), senders, verdicts)
+        return self.routes.send(receiver_of(parcels), senders, verdicts)
 
     def send_pieces(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        """The pieces for each bucket, and in a settled parcel the repeats found right here."""
+        """The pieces for each bucket, and the repeats found here, which a bucket hands back."""
         block = _Block(rows)
         anchors, starts, windows = self._cut(block)
         # Buckets own rising ranges of anchors, so their answers line up with the sorted anchors.
-        _, verdicts = _unpack(answers.sort_by("sender"), np.dtype(np.uint8))
+        buckets, verdicts = unpack(answers, np.dtype(np.uint8))
+        verdicts = verdicts[np.argsort(buckets, kind="stable")]
         known, which = np.unique(anchors, return_inverse=True)
         wanted = verdicts[which] != _ONCE
         pieces = self._pieces(block, anchors[wanted], starts[wanted], windows[wanted])
@@ -167,16 +168,14 @@ class _Steps:
             parts.append(_settle_copies(self._pieces(block, contents, starts, 1)))
 
         pieces, settled = map(np.concatenate, zip(*parts, strict=True))
-        sent = _pack(block.number, self._bucket_of(pieces["anchor"]), pieces)
-        passed_on = _pack(block.number, np.full(len(settled), block.number), settled)
-        parcels = pa.concat_tables([sent, passed_on])
-        return parcels.append_column("is_settled", [np.arange(len(parcels)) >= len(sent)])
+        sent = self.routes.send(block.number, self._bucket_of(pieces["anchor"]), pieces)
+        passed_on = self.routes.send(block.number, np.full(len(settled), block.number), settled)
+        return pa.concat_tables([sent, passed_on])
 
     def sort_suffixes(self, parcels: pa.Table) -> pa.Table:
         """Sort the suffixes that start pieces, then all suffixes of the pieces that differ."""
-        is_settled = parcels["is_settled"].to_numpy()
-        found = [_unpack(parcels.filter(is_settled), _REPEAT)]
-        senders, pieces = _unpack(parcels.filter(~is_settled), self.piece)
+        found = [unpack(parcels, _REPEAT)]
+        senders, pieces = unpack(parcels, self.piece)
         is_copy = _is_copy(pieces)
         found.append((senders[is_copy], _repeats(pieces[is_copy])))
 
@@ -192,10 +191,10 @@ class _Steps:
             stretches = {"start": some["start"][piece] + shift, "windows": lengths}
             found.append((senders[chosen][piece], _repeats(stretches)))
         senders, repeats = map(np.concatenate, zip(*found, strict=True))
-        return _pack(parcels["receiver"][0].as_py(), senders, repeats)
+        return self.routes.send(receiver_of(parcels), senders, repeats)
 
     def cut_out(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block, (_, repeats) = _Block(rows), _unpack(answers, _REPEAT)
+        block, (_, repeats) = _Block(rows), unpack(answers, _REPEAT)
         starts = repeats["start"].astype(np.int64)
         starts, ends = merge_ranges(starts, starts + repeats["windows"] + self.window - 1)
         text = block.text_at(starts)
@@ -245,7 +244,7 @@ class _Steps:
         return pieces
 
     def _bucket_of(self, anchors: np.ndarray) -> np.ndarray:
-        return ((anchors >> 32) * self.buckets >> 32).astype(np.int64)
+        return ((anchors >> 32) * self.routes.groups >> 32).astype(np.int64)
 
 
 def _occurs_earlier(suffixes: np.ndarray, buckets: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -291,28 +290,3 @@ def _hash_at(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
     for shift in (*range(0, length - 8, 8), length - 8):
         hashes = mix(hashes + eights[starts + shift])
     return hashes
-
-
-def _pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
-    """One row for each receiver, with its records in their order, compressed."""
-    order = np.argsort(receivers, kind="stable")
-    receivers, records = receivers[order], records.take(order)
-    firsts, sizes = runs(opens_run(receivers))
-    codec = pa.Codec("zstd")
-    packed = [
-        size.to_bytes(4) + codec.compress(records[first : first + size].tobytes(), asbytes=True)
-        for first, size in zip(firsts.tolist(), sizes.tolist(), strict=True)
-    ]
-    columns = [np.full(len(firsts), sender), receivers[firsts], pa.array(packed, pa.binary())]
-    return pa.table(columns, ["sender", "receiver", "records"])
-
-
-def _unpack(parcels: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The sender of each record of some parcels, and the records."""
-    packed, codec = parcels["records"].to_pylist(), pa.Codec("zstd")
-    sizes = [int.from_bytes(parcel[:4]) for parcel in packed]
-    data = b"".join(
-        codec.decompress(parcel[4:], size * record.itemsize)
-        for parcel, size in zip(packed, sizes, strict=True)
-    )
-    return np.repeat(parcels["sender"].to_numpy(), sizes), np.frombuffer(data, record)

@@ -45,9 +45,14 @@ def test_suffixes_come_out_in_order_with_equal_ones_marked(parts):
 
 
 @pytest.mark.parametrize(
-    "width, block_bytes, common_anchor", [(50, 4 << 20, 5000), (50, 9000, 6), (17, 30_000, 40)]
+    "width, settings",
+    [
+        (50, {}),
+        (50, {"block_bytes": 9000, "common_anchor": 6, "fan_out": 4}),
+        (17, {"block_bytes": 30_000, "common_anchor": 40}),
+    ],
 )
-def test_removal_matches_brute_force(frame, rng, width, block_bytes, common_anchor):
+def test_removal_matches_brute_force(frame, rng, width, settings):
     base, footer, long = prose(rng, 150, "east"), prose(rng, 12), prose(rng, 20_000)
     texts = [None, "", "short", "short", "a" * 3000, "a" * 50, "a" * 49]
     texts += ["ab" * 400, "\0" * 70, "\0" * 60]
@@ -58,9 +63,7 @@ def test_removal_matches_brute_force(frame, rng, width, block_bytes, common_anch
     rng.shuffle(texts)
     twice = prose(rng, 40)
     rows = [*enumerate(texts, -20), (900, twice), (900, twice), (None, twice), (None, footer * 2)]
-    result = remove_repeated_passages(
-        frame("doc_id long, text string", *rows), width, block_bytes, common_anchor
-    )
+    result = remove_repeated_passages(frame("doc_id long, text string", *rows), width, **settings)
     assert_same_rows(collected(result), brute_force(rows, width))
 
 
