@@ -279,6 +279,8 @@ class _ShingleSets:
         self.similarity = similarity
         self.sizes = np.array(list(map(len, sets)))
         self.starts = bounds_of(self.sizes)[:-1]
+        is_shared = np.bincount(self.shingles)[self.shingles] > 1
+        self.shared = np.add.reduceat(is_shared, self.starts, dtype=np.int64)
         self.retained = np.minimum(self.sizes, similarity.sketch_size)
         # Short sketches are filled up with a number that no set holds.
         self.sketches = np.full((len(sets), similarity.sketch_size), len(values))
@@ -288,11 +290,21 @@ class _ShingleSets:
 
     def similar_to(self, one: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` that are linked with ``one``."""
+        # A shingle that only one set of the tile has is in no intersection. That alone settles
+        # copies with too many edits, which their sketches cannot tell from close ones.
+        at_most = np.minimum(self.shared[one], self.shared[others])
+        others = others[self._is_enough(at_most, one, others)]
+        if not len(others):
+            return others
         others = others[self._may_be_similar(one, others)]
         own, sizes = self.shingles[self.starts[one] :][: self.sizes[one]], self.sizes[others]
         shared = self._among(own, self.shingles[spread(self.starts[others], sizes)])
         common = np.add.reduceat(shared, bounds_of(sizes)[:-1], dtype=np.int64)
-        return others[100 * common >= self.similarity.percent * (len(own) + sizes - common)]
+        return others[self._is_enough(common, one, others)]
+
+    def _is_enough(self, common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+        union = self.sizes[one] + self.sizes[others] - common
+        return 100 * common >= self.similarity.percent * union
 
     def _may_be_similar(self, one: int, others: np.ndarray) -> np.ndarray:
         """Judge by the k smallest values of two sketches, which are a sample of the sets' union."""
