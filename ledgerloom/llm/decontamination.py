@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import distinct, list_column, merge_ranges, mix, spread
 from ledgerloom.llm.columns import let, spare_names, with_fields
-from ledgerloom.llm.texts import AT_PUNCTUATION, Words, as_bytes, chunks
+from ledgerloom.llm.texts import AT_PUNCTUATION, Words, as_bytes, chunks, use_small_batches
 from ledgerloom.sources.scratch import materialize
 
 _SPANS = "array<struct<start: long, end: long>>"
@@ -69,6 +69,7 @@ def _scan(
     documents: DataFrame, benchmark: DataFrame, width: int, shard_bytes: int
 ) -> tuple[DataFrame, str]:
     """The documents with a column of their leaks, and that column's name."""
+    use_small_batches(documents.sparkSession)
     windows = materialize(_windows(benchmark, width))
     entry = F.octet_length("phrase") + F.zeroifnull(F.octet_length("item_id")) + _ENTRY_BYTES
     shards = math.ceil((windows.agg(F.sum(entry)).first()[0] or 1) / shard_bytes)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import bounds_of, find, opens_run, owners, runs, spread
 from ledgerloom.llm.columns import with_fields
-from ledgerloom.llm.texts import as_bytes, chunks, eight_bytes
+from ledgerloom.llm.texts import as_bytes, chunks, eight_bytes, use_small_batches
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.scratch import materialize, materialize_counted
 
@@ -166,6 +166,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     and no ``bits_per_byte``; so is every text if the model knows no language. Each row is judged
     alone, and columns with the new names are replaced. An empty table gives no rows.
     """
+    use_small_batches(documents.sparkSession)
     names = np.array([*model.trees, UNDETERMINED], object)
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import bounds_of, distinct, list_column, mix, spread
 from ledgerloom.llm.prefilter import may_be_in
-from ledgerloom.llm.texts import AT_WHITE_SPACE, Words, as_bytes, chunks
+from ledgerloom.llm.texts import AT_WHITE_SPACE, Words, as_bytes, chunks, use_small_batches
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.joins import lookup
 from ledgerloom.session import shuffle_partitions
@@ -88,6 +88,7 @@ def group_near_duplicates(
     links of all its texts. Other columns are ignored. Texts of any length are compared whole, a
     pair exactly at the threshold is linked, and an empty table gives no rows.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketched = materialize(_sketch(texts, similarity))
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -5,11 +5,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from ledgerloom.llm.arrays import GOLDEN, bounds_of, mix, owners, slabs, spread
 
 # A task works on this much text at a time, which bounds its memory. No text is ever cut.
 CHUNK_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -25,6 +27,16 @@ AT_WHITE_SPACE = _splitting_at(string.whitespace.encode())
 AT_PUNCTUATION = _splitting_at(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few chunks at a time, unless the session sets its own batch size.
+
+    Spark's default suits narrow rows. A batch of documents is held several times over, outside the
+    heap and in Python.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * CHUNK_BYTES)
+
+
 def as_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """A column's texts in UTF-8. Null is empty."""
     return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]

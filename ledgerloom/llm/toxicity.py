@@ -26,7 +26,7 @@ from ledgerloom.llm.arrays import (
     unpack_lists,
 )
 from ledgerloom.llm.columns import with_fields
-from ledgerloom.llm.texts import AT_PUNCTUATION, Words, as_bytes, chunks
+from ledgerloom.llm.texts import AT_PUNCTUATION, Words, as_bytes, chunks, use_small_batches
 from ledgerloom.sources.scratch import materialize
 
 
@@ -105,6 +105,7 @@ def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFra
     A null or empty text gets the score of the bias alone. Each row is judged by its text only, so
     repeated rows get equal scores, and an empty table gives no rows.
     """
+    use_small_batches(documents.sparkSession)
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
