@@ -11,7 +11,9 @@
 
 A neighbourhood too large for one task is first dealt into random blocks, which is enough to
 connect a crowd of real copies. Members still outside its largest component are then compared with
-all others, in tiles, so that no link is lost.
+the others in tiles, so that no link is lost. Before that, one count over the crowd's full sets
+shows who has too much text of their own for any further link. Pages that merely share a template
+therefore meet in no tile, however many they are.
 """
 
 import hashlib
@@ -39,6 +41,10 @@ MISS_CHANCE = 1e-8
 # A long document takes one place in a block for each so many shingles.
 SHINGLES_PER_PLACE = 1000
 
+# The bits of a crowd member's kind. Two members with a bit in common need not be compared.
+_LOOSE, _IN_CORE = 1, 2
+_KINDS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -104,9 +110,9 @@ def group_near_duplicates(
     links = materialize(_link(_random_blocks(members), texts, similarity))
     components = _components(links.union(copies))
 
-    tiles, tile_rows = materialize_counted(_tiles_of_strays(members, components, block_places))
-    if tile_rows:
-        merged = _components(materialize(_link(tiles, texts, similarity)))
+    crowds, crowd_rows = materialize_counted(_divided_crowds(members, components))
+    if crowd_rows:
+        merged = _components(_links_of_strays(crowds, texts, similarity, block_places))
         moved = lookup(components, merged.toDF("component_id", "into"), "component_id", "left")
         components = merged.union(moved.select("doc_id", F.nvl("into", "component_id"))).distinct()
 
@@ -210,32 +216,80 @@ def _random_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_of_strays(members: DataFrame, components: DataFrame, block_places: int) -> DataFrame:
-    """Tiles in which each member outside a crowd's largest component meets every other member.
-
-    The strays fill the first blocks. A tile is one of those and a block that is not before it.
-    """
-    crowds = lookup(members.where("blocks > 1").drop("blocks"), components, "doc_id", "left")
-    crowds = crowds.withColumn("node", F.coalesce("component_id", "doc_id"))
-    largest = F.max(F.struct("places", "node"))
-    layouts = (
+def _divided_crowds(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of crowds with several components. ``node`` is their own, ``core`` the largest."""
+    crowds = lookup(members.where("blocks > 1"), components, "doc_id", "left").select(
+        "neighbourhood", "doc_id", "places", F.coalesce("component_id", "doc_id").alias("node")
+    )
+    cores = (
         crowds.groupBy("neighbourhood", "node")
         .agg(F.sum("places").alias("places"))
         .groupBy("neighbourhood")
-        .agg(
-            largest["node"].alias("core"),
-            F.ceil(largest["places"] / block_places).alias("core_blocks"),
-            F.ceil((F.sum("places") - largest["places"]) / block_places).alias("stray_blocks"),
-        )
-        .where("stray_blocks > 0")
+        .agg(F.max(F.struct("places", "node"))["node"].alias("core"), F.count("*").alias("nodes"))
+    )
+    return lookup(crowds, cores.where("nodes > 1").drop("nodes"), "neighbourhood")
+
+
+def _links_of_strays(
+    crowds: DataFrame, texts: DataFrame, similarity: Similarity, block_places: int
+) -> DataFrame:
+    """The links between the nodes of each crowd, which its random blocks did not bring out."""
+    nodes = crowds.select("doc_id", "node").distinct()
+    texts = materialize(lookup(texts.where(may_be_in(crowds, "doc_id")), nodes, "doc_id"))
+    hopeful = materialize(lookup(crowds, _prospects(texts, similarity), "doc_id"))
+    tiles = materialize(_tiles_of_strays(hopeful, block_places))
+    return materialize(_link(tiles, texts.drop("node"), similarity))
+
+
+def _prospects(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` that may be linked with another ``node``, and whether it ``is_loose``.
+
+    Only shingles that several nodes have can be in such a link's intersection. At a threshold t,
+    that is a share t of either set, and 2t / (1 + t) of the smaller one. A document is *loose* if
+    it has the first share but not the second, so no two loose ones are linked.
+    """
+
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(similarity.shingle_sets(as_bytes(batch["text"])))
+            shingles = list_column(np.concatenate(sets), list(map(len, sets)))
+            yield batch.select(["doc_id", "node"]).append_column("shingles", shingles)
+
+    postings = texts.mapInArrow(with_sets, "doc_id long, node long, shingles array<long>")
+    postings = postings.withColumn("size", F.size("shingles").cast("long")).select(
+        "doc_id", "node", "size", F.explode("shingles").alias("shingle")
+    )
+    holders = postings.groupBy("shingle").agg((F.min("node") != F.max("node")).alias("several"))
+    shared = materialize(holders.where("several").select("shingle"))
+    count, least = F.col("count"), F.col("size") * similarity.percent
+    return (
+        lookup(postings, shared, "shingle", "semi")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(100 * count >= least)
+        .groupBy("doc_id")
+        .agg(F.bool_and((100 + similarity.percent) * count < 2 * least).alias("is_loose"))
     )
-    strays, cores, draw = F.col("stray_blocks"), F.col("core_blocks"), F.xxhash64("doc_id")
+
+
+def _tiles_of_strays(crowds: DataFrame, block_places: int) -> DataFrame:
+    """Tiles in which any two members of a crowd meet, unless both are in its core or both loose.
+
+    A block holds members of one kind, which is the remainder of its number.
+    """
     in_core = F.col("node") == F.col("core")
-    block = F.when(in_core, strays + F.pmod(draw, cores)).otherwise(F.pmod(draw, strays))
-    partners = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(strays + cores) - 1)
+    bits = F.col("is_loose").cast("long") * _LOOSE + in_core.cast("long") * _IN_CORE
+    crowds, kind = crowds.withColumn("kind", bits), F.col("kind")
+    sizes = crowds.groupBy("neighbourhood", "kind").agg(
+        _blocks(F.col("places"), block_places).alias("blocks")
+    )
+    block = _KINDS * F.pmod(F.xxhash64("doc_id"), "blocks") + kind
+    placed = lookup(crowds, sizes, ["neighbourhood", "kind"]).withColumn("block", block)
+    partners = F.sequence("other_kind", _KINDS * F.col("other_blocks") - 1, F.lit(_KINDS))
     return (
-        lookup(crowds, layouts, "neighbourhood")
-        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
+        lookup(placed, sizes.toDF("neighbourhood", "other_kind", "other_blocks"), "neighbourhood")
+        .where(kind.bitwiseAND(F.col("other_kind")) == 0)
+        .withColumn("partner", F.explode(partners))
         .select(
             "neighbourhood",
             "doc_id",

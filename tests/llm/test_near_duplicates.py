@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from ledgerloom.llm import near_duplicates
 from ledgerloom.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tests.comparison import assert_same_rows
 from tests.llm.prose import edited, lower_ascii, prose, words
@@ -54,6 +55,41 @@ def test_a_pair_exactly_at_the_threshold_is_linked(documents):
     assert [row.component_id for row in sorted(found.collect())] == [0, 0, 2, 3, 4, 4, 6, 7]
 
 
+# Late pages meet their twins in lists of their own. The first page's twin is sought in the crowd.
+@pytest.mark.parametrize("twinned, tiles_per_page", [(slice(-10, None), 0), (slice(10), 2)])
+def test_pages_that_share_only_a_template_meet_in_no_tile(
+    documents, rng, monkeypatch, twinned, tiles_per_page
+):
+    template, link, compared = prose(rng, 104), near_duplicates._link, []
+    own = [[f"p{page}w{word}" for word in range(rng.randint(14, 40))] for page in range(150)]
+    texts = [" ".join([template, *parts]) for parts in own]
+    texts += [f"{text} again" for text in texts[twinned]]
+
+    def counted(tiles, *others):
+        compared.append(tiles.count())
+        return link(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_link", counted)
+    found = group_near_duplicates(documents(texts), block_places=8)
+    assert_same_rows(found.collect(), brute_force(texts, Similarity()))
+    assert compared[0] > len(texts) and compared[1] <= tiles_per_page * len(texts)
+
+
+def test_strays_with_just_enough_shared_shingles_keep_their_links(frame):
+    # Shared and own words: equal sizes at the threshold, a subset at it, and each just below it.
+    sizes = [("a", 80, 10), ("a", 80, 10), ("b", 80, 0), ("b", 80, 20)]
+    sizes += [("c", 80, 10), ("c", 80, 11), ("d", 80, 0), ("d", 80, 21)]
+    texts = [
+        " ".join([*(f"{mark}{n}" for n in range(shared)), *(f"{doc}.{n}" for n in range(own))])
+        for doc, (mark, shared, own) in enumerate(sizes)
+    ]
+    schema = "neighbourhood long, doc_id long, places long, node long, core long"
+    crowd = frame(schema, *((0, doc, 1, doc, 3) for doc in range(len(texts))))
+    texts = frame("doc_id long, text string", *enumerate(texts), (3, None), (3, "other words"))
+    links = near_duplicates._links_of_strays(crowd, texts, Similarity(1, 80), block_places=2)
+    assert set(map(tuple, links.collect())) == {(0, 0), (1, 0), (2, 2), (3, 2)}
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(frame):
     rows = [(2, "a b", 1, "x"), (1, "A b", 2, None), (1, "A b", 2, None), (None, "a b", 3, "y")]
     rows += [(5, None, 4, "z"), (6, None, 5, "z")]
