@@ -32,6 +32,18 @@ def receiver_of(group: pa.Table) -> int:
     return group["receiver"][0].as_py()
 
 
+@dataclass(frozen=True)
+class Combiner:
+    """Settles records of one type where their ways join, which spares a receiver that all write to.
+
+    ``settle`` says which of some records need go no further, and gives an outcome for each of
+    those. Outcomes are delivered to the group that settled them, as if they had been sent there.
+    """
+
+    record: np.dtype
+    settle: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
 @dataclass(frozen=True)
 class Routes:
     """The ways between groups whose numbers have ``digits`` digits to some ``base``."""
@@ -77,17 +89,26 @@ class Routes:
         }
         return pa.table(columns)
 
-
-def deliver(parcels: DataFrame, routes: Routes) -> GroupedData:
+    def relay(self, digit: int, parcels: pa.Table, combiner: Combiner | None) -> pa.Table:
+        """In a task: pass on the parcels that have reached a group by the digits before this."""
+        here, unit, sent = receiver_of(parcels), self.base**digit, []
+        for size in parcels["record_bytes"].unique().to_pylist():
+            labels, records = unpack(parcels, np.dtype(f"V{size}"))
+            if combiner and size == combiner.record.itemsize:
+                is_settled, outcomes = combiner.settle(records.view(combiner.record))
+                # With this group's remaining digits in its label, a record moves no further.
+                staying = here // unit * unit + labels[is_settled] % unit
+                sent.append(self.forward(digit, here, staying, outcomes))
+                labels, records = labels[~is_settled], records[~is_settled]
+            sent.append(self.forward(digit, here, labels, records))
+        return pa.concat_tables(sent)
+
+
+def deliver(parcels: DataFrame, routes: Routes, combiner: Combiner | None = None) -> GroupedData:
     """Bring sent parcels to their receivers. Records between two groups keep their order."""
 
     def relay(digit: int) -> Callable[[pa.Table], pa.Table]:
-        def pass_on(group: pa.Table) -> pa.Table:
-            kinds = (np.dtype(f"V{size}") for size in group["record_bytes"].unique())
-            here, contents = receiver_of(group), (unpack(group, kind) for kind in kinds)
-            return pa.concat_tables(routes.forward(digit, here, *each) for each in contents)
-
-        return pass_on
+        return lambda group: routes.relay(digit, group, combiner)
 
     for digit in range(1, routes.digits):
         parcels = by_receiver(parcels).applyInArrow(relay(digit), PARCELS)

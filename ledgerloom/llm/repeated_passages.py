@@ -9,8 +9,9 @@ windows mostly share their anchor, and travel together as one *piece* of text.
 Texts are dealt into blocks once. Blocks then exchange parcels with the buckets that own anchors:
 
 1. Blocks report their anchors, and buckets answer how often each occurs in the corpus.
-2. Blocks send the pieces whose anchor occurs again, equal pieces only once. The pieces of a very
-   common anchor are cut into single windows, which are filed by their whole content.
+2. Blocks send the pieces whose anchor occurs again. Of equal pieces, in a block or on their way,
+   only the earliest goes on. The pieces of a very common anchor are cut into single windows, which
+   are filed by their whole content.
 3. Buckets sort the suffixes, and answer with the places of the repeats, which blocks cut out.
 
 Hashes decide only where a suffix is sorted. Whether two are equal is always decided on the bytes.
@@ -38,7 +39,15 @@ from ledgerloom.llm.arrays import (
     slabs,
     spread,
 )
-from ledgerloom.llm.parcels import PARCELS, Routes, by_receiver, deliver, receiver_of, unpack
+from ledgerloom.llm.parcels import (
+    PARCELS,
+    Combiner,
+    Routes,
+    by_receiver,
+    deliver,
+    receiver_of,
+    unpack,
+)
 from ledgerloom.llm.suffix_sort import SHALLOW_BYTES, deep_shallow_sort
 from ledgerloom.llm.texts import as_bytes, eight_bytes
 
@@ -85,8 +94,8 @@ def remove_repeated_passages(
     block = F.pmod(F.xxhash64("doc_id", "text"), routes.groups)
     blocks = by_receiver(texts.withColumn("receiver", block))
 
-    def in_buckets(parcels: DataFrame, step: Callable) -> DataFrame:
-        return deliver(parcels, routes).applyInArrow(lambda rows: step(rows), PARCELS)
+    def in_buckets(parcels: DataFrame, step: Callable, early: Combiner | None = None) -> DataFrame:
+        return deliver(parcels, routes, early).applyInArrow(lambda rows: step(rows), PARCELS)
 
     def in_blocks(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
         answered = blocks.cogroup(deliver(parcels, routes))
@@ -95,7 +104,7 @@ def remove_repeated_passages(
     anchors = blocks.applyInArrow(lambda rows: steps.report_anchors(rows), PARCELS)
     verdicts = in_buckets(anchors, steps.count_anchors)
     pieces = in_blocks(verdicts, steps.send_pieces, PARCELS)
-    repeats = in_buckets(pieces, steps.sort_suffixes)
+    repeats = in_buckets(pieces, steps.sort_suffixes, Combiner(steps.piece, _copies))
     return in_blocks(repeats, steps.cut_out, _RESULT)
 
 
@@ -176,8 +185,8 @@ class _Steps:
         """Sort the suffixes that start pieces, then all suffixes of the pieces that differ."""
         found = [unpack(parcels, _REPEAT)]
         senders, pieces = unpack(parcels, self.piece)
-        is_copy = _is_copy(pieces)
-        found.append((senders[is_copy], _repeats(pieces[is_copy])))
+        is_copy, copies = _copies(pieces)
+        found.append((senders[is_copy], copies))
 
         for chosen in _groups_of_several_documents(pieces, np.flatnonzero(~is_copy)):
             some = pieces[chosen]
@@ -256,16 +265,17 @@ def _occurs_earlier(suffixes: np.ndarray, buckets: np.ndarray, docs: np.ndarray)
     return is_repeat
 
 
-def _is_copy(pieces: np.ndarray) -> np.ndarray:
-    """Whether an earlier document has the same piece, which makes all of its windows repeats."""
+def _copies(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pieces an earlier document has too, and all the windows of those as repeats."""
     same_length = pieces["anchor"] << 16 | pieces["windows"]
-    return _occurs_earlier(pieces["text"], same_length, pieces["doc"])
+    is_copy = _occurs_earlier(pieces["text"], same_length, pieces["doc"])
+    return is_copy, _repeats(pieces[is_copy])
 
 
 def _settle_copies(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pieces that are still in question, and the others as repeats."""
-    is_copy = _is_copy(pieces)
-    return pieces[~is_copy], _repeats(pieces[is_copy])
+    is_copy, copies = _copies(pieces)
+    return pieces[~is_copy], copies
 
 
 def _groups_of_several_documents(pieces: np.ndarray, chosen: np.ndarray) -> Iterable[np.ndarray]:
