@@ -19,6 +19,12 @@ from ledgerloom.llm.columns import mapped, spare_names, with_fields
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.scratch import materialize
 
+# Siblings of equal weight and capacity are budgeted together, about so many at a time.
+BUNCH_NODES = 10_000
+
+_ALIKE = ["parent", "weight", "capacity"]
+_BUNCH = [*_ALIKE, "bunch"]
+
 
 @dataclass(frozen=True)
 class Level:
@@ -120,35 +126,46 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
 
     budgets = None
     for depth, weight in enumerate(weights):
-        nodes = (
+        nodes = _with_bunch(
             wanted.groupBy(F.slice("path", 1, depth + 1).alias("path"))
             .agg((F.sum("available") * recipe.max_epochs).alias("capacity"))
             .withColumns({"parent": F.slice("path", 1, depth), "weight": weight})
         )
+        bunches = nodes.groupBy(_BUNCH).agg(F.count("*").alias("nodes"))
         if budgets is None:
-            nodes = nodes.withColumn("shared", F.lit(total).cast("long"))
+            bunches = bunches.withColumn("shared", F.lit(total).cast("long"))
         else:
-            nodes = lookup(nodes, budgets.toDF("parent", "shared"), "parent")
-        budgets = _share_among_siblings(nodes)
+            bunches = lookup(bunches, budgets.toDF("parent", "shared"), "parent")
+        budgets = materialize(_share_evenly(nodes, _share_among_bunches(bunches)))
     return leaves.join(budgets, "path", "left").fillna(0, "budget")
 
 
-def _share_among_siblings(nodes: DataFrame) -> DataFrame:
+def _with_bunch(nodes: DataFrame) -> DataFrame:
+    """Deal siblings that are alike into bunches, so that no task has to see all of a parent's.
+
+    Siblings with n tokens between them have at most √(2n) different capacities, however many they
+    are. The many small hosts of a crawl thus make few bunches.
+    """
+    counts = nodes.groupBy(_ALIKE).agg(F.ceil(F.count("*") / BUNCH_NODES).alias("bunches"))
+    return lookup(nodes, counts, _ALIKE).withColumn("bunch", F.pmod(F.xxhash64("path"), "bunches"))
+
+
+def _share_among_bunches(bunches: DataFrame) -> DataFrame:
     """Split the ``shared`` budget by ``weight``, giving no node more than its ``capacity``.
 
-    In the order in which they run dry, a node is exhausted if it cannot supply its share of what
+    In the order in which they run dry, a bunch is exhausted if it cannot supply its share of what
     the ones before it left over. The others share the rest.
     """
-    capacity, weight = F.col("capacity"), F.col("weight")
-    in_order = Window.partitionBy("parent").orderBy(capacity / weight, "path")
+    capacity, weight = F.col("capacity") * F.col("nodes"), F.col("weight") * F.col("nodes")
+    in_order = Window.partitionBy("parent").orderBy(F.expr("capacity / weight"), "weight", "bunch")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     siblings = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     left_over = F.col("shared") - F.zeroifnull(F.sum(capacity).over(before))
     weight_left = F.sum(weight).over(siblings) - F.zeroifnull(F.sum(weight).over(before))
-    nodes = nodes.withColumn("runs_dry", capacity * weight_left <= left_over * weight)
-    nodes = nodes.withColumn("is_exhausted", F.bool_and("runs_dry").over(so_far))
+    bunches = bunches.withColumn("runs_dry", capacity * weight_left <= left_over * weight)
+    bunches = bunches.withColumn("is_exhausted", F.bool_and("runs_dry").over(so_far))
 
     is_exhausted = F.col("is_exhausted")
     rest = F.col("shared") - F.sum(F.when(is_exhausted, capacity).otherwise(0)).over(siblings)
@@ -160,7 +177,15 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
         return F.round(rest * F.zeroifnull(fraction)).cast("long")
 
     share = F.least(handed_out(so_far) - handed_out(before), capacity)
-    return nodes.select("path", F.when(is_exhausted, capacity).otherwise(share).alias("budget"))
+    budget = F.when(is_exhausted, capacity).otherwise(share)
+    return bunches.select(*_BUNCH, "nodes", budget.alias("budget"))
+
+
+def _share_evenly(nodes: DataFrame, bunches: DataFrame) -> DataFrame:
+    """Each ``path`` with its part of its bunch's ``budget``. Odd tokens go to the first paths."""
+    place = F.row_number().over(Window.partitionBy(_BUNCH).orderBy("path"))
+    share = F.expr("budget DIV nodes") + (place <= F.expr("budget % nodes")).cast("long")
+    return lookup(nodes, bunches, _BUNCH).select("path", share.alias("budget"))
 
 
 def _reading_plans(sized: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import mixing
 from ledgerloom.llm.mixing import Level, Recipe, leaf_budgets, mix
 from tests.comparison import assert_same_rows
 
@@ -36,6 +37,43 @@ def test_shortages_go_to_siblings_before_ancestors(frame, tokens, expected):
     assert found == dict(zip(sizes, expected, strict=True))
 
 
+def test_very_many_siblings_are_budgeted_in_a_few_bunches(spark, monkeypatch):
+    ordered, share = [], mixing._share_among_bunches
+    monkeypatch.setattr(
+        mixing, "_share_among_bunches", lambda rows: ordered.append(rows) or share(rows)
+    )
+    leaves = spark.range(90_000).selectExpr(
+        "array(string(id)) AS path", "array(2L, 7L, 50L)[int(id % 3)] AS available"
+    )
+    # The smallest hosts run dry at 2 tokens, which leaves 6.5 for each of the others.
+    budgets = leaf_budgets(leaves, Recipe([Level("source")], tokens=450_000, max_epochs=1))
+    found = budgets.groupBy("available").agg(F.min("budget"), F.max("budget"), F.sum("budget"))
+    assert_same_rows(found.collect(), [(2, 2, 2, 60_000), (7, 6, 7, 195_000), (50, 6, 7, 195_000)])
+
+    sizes = [bunch.nodes for bunch in ordered[0].collect()]
+    assert len(sizes) == 9 and max(sizes) < 1.1 * mixing.BUNCH_NODES
+
+
+def test_budgets_are_within_a_token_of_a_common_level(frame, rng, monkeypatch):
+    monkeypatch.setattr(mixing, "BUNCH_NODES", 3)
+    sizes = {f"host{number}": rng.choice([1, 5, 6, 9, 40, 300]) for number in range(200)}
+    weights = {host: rng.choice([0.1, 0.55, 1, 3]) for host in sizes}
+    recipe = Recipe([Level("source", weights)], tokens=3001, max_epochs=1)
+
+    def shares(level: float) -> dict[str, float]:
+        return {host: min(size, level * weights[host]) for host, size in sizes.items()}
+
+    low, high = 0.0, 3000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if sum(shares(middle).values()) < 3001 else (low, middle)
+
+    leaves = frame("path array<string>, available long", *(([h], n) for h, n in sizes.items()))
+    found = {row.path[0]: row.budget for row in leaf_budgets(leaves, recipe).collect()}
+    assert sum(found.values()) == 3001
+    assert all(abs(found[host] - share) < 1 for host, share in shares(low).items())
+
+
 def test_each_leaf_is_a_token_prefix_of_its_seeded_epochs(frame, rng, assert_built_in_only):
     sources = ["large"] * 500 + [None] * 150 + ["small"] * 10
     rows = [(doc, source, rng.randint(1, 40)) for doc, source in enumerate(sources)]
