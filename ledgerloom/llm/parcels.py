@@ -53,9 +53,13 @@ class Routes:
 
     @classmethod
     def between(cls, groups: int, fan_out: int) -> "Routes":
-        """For at least so many groups, of which none meets more than ``fan_out`` in one shuffle."""
-        digits = next(digits for digits in count(1) if max(fan_out, 2) ** digits >= groups)
-        return cls(math.ceil(groups ** (1 / digits)), digits)
+        """For about so many groups, of which none meets more than ``fan_out`` in one shuffle.
+
+        There are as few as half of them where that spares every record a shuffle.
+        """
+        fan_out = max(fan_out, 2)
+        digits = next(digits for digits in count(1) if 2 * fan_out**digits >= groups)
+        return cls(min(math.ceil(groups ** (1 / digits)), fan_out), digits)
 
     @property
     def groups(self) -> int:

@@ -74,9 +74,9 @@ def remove_repeated_passages(
     Takes ``doc_id`` and ``text``. Returns for each row ``doc_id``, ``n_bytes``, ``spans`` (the
     maximal removed runs as UTF-8 offsets, end exclusive) and ``kept``. That is binary, because a
     span can end inside a character. All matches are judged on the input, and none crosses
-    documents. A task holds about ``block_bytes`` of text at a time and sends parcels to at most
-    ``fan_out`` others, and an anchor that occurs ``common_anchor`` times is spread over all
-    buckets. The result depends on none of these.
+    documents. A task holds about ``block_bytes`` of text at a time, or up to twice that where it
+    saves a shuffle, and sends parcels to at most ``fan_out`` others. An anchor that occurs
+    ``common_anchor`` times is spread over all buckets. The result depends on none of these.
 
     A null text is empty. Rows that share an id take nothing from each other, and neither does a
     text from itself. A null id counts as the greatest. Other columns are ignored. A text longer

@@ -17,6 +17,15 @@ from ledgerloom.llm.parcels import (
 )
 
 
+@pytest.mark.parametrize(
+    "wanted, groups, hops",
+    [(1, 1, 1), (10, 10, 1), (11, 10, 1), (20, 10, 1), (21, 25, 2), (200, 100, 2), (201, 216, 3)],
+)
+def test_groups_at_most_double_in_size_to_save_a_hop(wanted, groups, hops):
+    routes = Routes.between(wanted, fan_out=10)
+    assert (routes.groups, routes.digits) == (groups, hops)
+
+
 @pytest.mark.parametrize("combined, arriving", [(False, 27), (True, 3)])
 def test_a_combiner_spares_a_receiver_that_all_groups_write_to(spark, combined, arriving):
     routes, hot, kinds = Routes.between(27, fan_out=3), 14, [np.dtype("i8"), np.dtype("i2")]

@@ -49,6 +49,7 @@ def test_suffixes_come_out_in_order_with_equal_ones_marked(parts):
     [
         (50, {}),
         (50, {"block_bytes": 9000, "common_anchor": 6, "fan_out": 4}),
+        (50, {"block_bytes": 9000, "common_anchor": 6, "fan_out": 3}),
         (17, {"block_bytes": 30_000, "common_anchor": 40}),
     ],
 )
