@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from ledgerloom.entities import PARENTS, Entity
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.sieves import Keys, Sieve
 from ledgerloom.plans import integrity
 from ledgerloom.sources.history import Commit
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.scratch import materialize, materialize_counted
+from ledgerloom.sources.scratch import materialize_counted, scratch_scope
 from ledgerloom.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -67,11 +68,14 @@ def release_resent(lake: Lake, entity: Entity, changes: DataFrame | None = None)
         lake.silver(entity.name).append(resent.drop("reason"), notes=_going_with(left))
 
 
+@scratch_scope()
 def _judge(lake: Lake, child: Entity, parent: Entity) -> IntegrityReport:
     table, held = lake.silver(child.name), _held_rows(lake, child)
     rows, waiting, parents = table.read(), held.read(), lake.silver(parent.name).read()
-    missing = materialize(integrity.missing_parents(rows, parents, parent.key))
-    arrived = materialize(waiting.select(parent.key).distinct().join(parents, parent.key, "semi"))
+    keys, count = materialize_counted(integrity.missing_parents(rows, waiting, parents, parent.key))
+    missing = keys.where("NOT has_arrived").select(parent.key)
+    arrived = keys.where("has_arrived").select(parent.key)
+    waiting = Sieve.of(Keys(arrived, count)).near(waiting)
 
     orphans = table.read_matching(missing).withColumn("reason", F.lit(f"not_in_{parent.name}"))
     moved = held.merge_groups(arrived, orphans)

@@ -21,7 +21,7 @@ from ledgerloom.session import in_parallel
 from ledgerloom.sources import landing
 from ledgerloom.sources.history import Commit, Layout
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.scratch import materialize, materialize_counted
+from ledgerloom.sources.scratch import materialize, materialize_counted, scratch_scope
 from ledgerloom.sources.tables import Notes, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -83,6 +83,7 @@ def refresh_silver(lake: Lake, entity: Entity) -> Commit | None:
     return merge_newer_rows(lake, entity, appended, {BRONZE_VERSION: latest})
 
 
+@scratch_scope()
 def write_silver(
     lake: Lake, entity: Entity, bronze: DataFrame, notes: Notes = None, keep_failed: bool = False
 ) -> Commit:
@@ -106,6 +107,7 @@ def write_silver(
     )
 
 
+@scratch_scope()
 def merge_newer_rows(lake: Lake, entity: Entity, bronze: DataFrame, notes: Notes = None) -> Commit:
     """Apply bronze rows that were all loaded after the ones which silver was made from."""
     release_resent(lake, entity, bronze)
@@ -209,7 +211,8 @@ def _not_recalled(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
 
 
 def _judged_survivors(lake: Lake, entity: Entity, bronze: DataFrame) -> DataFrame:
-    return silver.judged(silver.survivors(_not_recalled(lake, entity, bronze), entity), entity)
+    survivors = silver.survivors_to_store(_not_recalled(lake, entity, bronze), entity)
+    return silver.judged(survivors, entity)
 
 
 def _landed_rows(lake: Lake, landing_root: str, entity: Entity) -> DataFrame | None:

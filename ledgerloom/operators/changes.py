@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from ledgerloom.operators.joins import lookup
 
@@ -89,12 +89,19 @@ def merge_rows(
     merged = merged.select(*(_new_value(column, rules) for column in target.schema), ACTION)
     if not rules.insert:
         return merged
+    new = sent.join(found, same_key, "anti").select("incoming.*")
+    return merged.unionByName(insert_rows(new, rules, target.schema))
+
+
+def insert_rows(source: DataFrame, rules: Merge, schema: StructType) -> DataFrame:
+    """What ``rules`` insert into a target of this schema, for source rows that match nothing."""
 
     def inserted(column: StructField) -> Column:
         return _cast(rules.insert.get(column.name, F.lit(None)), column).alias(column.name)
 
-    new = sent.join(found, same_key, "anti").where(_or_always(rules.insert_when))
-    return merged.unionByName(marked(new.select(*map(inserted, target.schema)), INSERTED))
+    applies = _or_always(rules.insert_when) if rules.insert else F.lit(False)
+    new = source.selectExpr("struct(*) AS incoming").where(applies)
+    return marked(new.select(*map(inserted, schema)), INSERTED)
 
 
 def matches(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.entities import Entity
 from ledgerloom.functions.text import folded
 from ledgerloom.functions.times import HOUR, day_of, micros
+from ledgerloom.operators.frames import stack_labelled
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import silver
 
@@ -34,9 +35,23 @@ def orphans(rows: DataFrame, key: str, parent_bronze: DataFrame, parent: Entity)
     )
 
 
-def missing_parents(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The distinct values of ``key``, null included, that ``rows`` hold and ``parents`` lack."""
-    return rows.select(key).distinct().join(parents.select(key), key, "anti")
+def missing_parents(rows: DataFrame, held: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key`` whose rows must move, found in one join to ``parents``.
+
+    These are the values, null included, that ``rows`` hold and ``parents`` lack, and those that
+    were missing for ``held`` rows until now. ``has_arrived`` is true for the latter.
+    """
+    wanted = stack_labelled({False: rows.select(key), True: held.select(key)}, "held")
+    present = parents.select(key, F.lit(True).alias("is_present")).distinct()
+    found = wanted.groupBy(key).agg(
+        F.min("held").alias("only_held"), F.max("held").alias("is_held")
+    )
+    has_arrived = F.isnotnull("is_present")
+    return (
+        found.join(present, key, "left")
+        .where(F.when(has_arrived, F.col("is_held")).otherwise(~F.col("only_held")))
+        .select(key, has_arrived.alias("has_arrived"))
+    )
 
 
 def key_repairs(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -51,7 +51,10 @@ def turnover() -> list[Column]:
     ]
 
 
-def with_owner(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The rows whose ``account_id`` is an account with an owner, with that ``customer_id``."""
+def with_owner(rows: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
+    """The rows whose ``account_id`` is an account with an owner, with that ``customer_id``.
+
+    If ``how`` is left, the other rows stay too, without one.
+    """
     owners = accounts.select("account_id", "customer_id").where("customer_id IS NOT NULL")
-    return lookup(rows, owners, "account_id")
+    return lookup(rows, owners, "account_id", how)

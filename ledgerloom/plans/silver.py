@@ -14,6 +14,7 @@ from ledgerloom.entities import LINEAGE, Entity, Rule
 from ledgerloom.operators.changes import Merge, incoming, stored, taking
 from ledgerloom.operators.frames import union_all, with_column_once
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.sieves import Sieve
 from ledgerloom.operators.survivors import keep_latest
 
 # The first rule that a judged row breaks; null if it belongs in silver.
@@ -26,6 +27,18 @@ def survivors(bronze: DataFrame, entity: Entity, **aggregates: Column) -> DataFr
     return keep_latest(bronze, [entity.key], recency, **aggregates)
 
 
+def survivors_to_store(bronze: DataFrame, entity: Entity) -> DataFrame:
+    """``survivors`` on their way into a table.
+
+    A dated table shuffles its new rows by month. So that they don't all travel twice, a job first
+    finds the keys that repeat, and only their copies are shuffled by key.
+    """
+    if not entity.event_time:
+        return survivors(bronze, entity)
+    repeated = Sieve.repeated(bronze.select(entity.key))
+    return survivors(repeated.near(bronze), entity).unionByName(repeated.others(bronze))
+
+
 def standardized(rows: DataFrame, entity: Entity) -> DataFrame:
     """Delivered rows in their silver form: standardized by the rules, then transformed."""
     for column, rule in entity.standardizing_rules.items():

@@ -161,13 +161,15 @@ def incremental_integrity_run(spark: SparkSession, data_dir: str) -> DataFrame:
         in_parallel(spark, (partial(load, entity, number) for entity in ENTITIES))
         enforce_integrity(lake)
         for entity, _ in PARENTS:
-            tables = {"kept": lake.silver(entity.name), "held": orphan_table(lake, entity)}
-            for state, table in tables.items():
-                sighted(entity, table.read(), F.lit(state).alias(f"state_{number}"))
+            kept, owner = lake.silver(entity.name).read(), []
+            if number == loads[-1]:
+                owner = ["customer_id"]
+                if entity is TRANSACTIONS:
+                    kept = ledger.with_owner(kept, lake.silver(ACCOUNTS.name).read(), "left")
+            state = f"state_{number}"
+            sighted(entity, kept, F.lit("kept").alias(state), *owner)
+            sighted(entity, orphan_table(lake, entity).read(), F.lit("held").alias(state))
 
-    accounts, transactions = (lake.silver(entity.name).read() for entity, _ in PARENTS)
-    sighted(ACCOUNTS, accounts, "customer_id")
-    sighted(TRANSACTIONS, ledger.with_owner(transactions, accounts), "customer_id")
     states = (F.nvl(F.max(f"state_{n}"), F.lit("absent")).alias(f"state_{n}") for n in loads)
     by_row = union_all(sightings).groupBy("table_name", "row_key")
     return by_row.agg(*states, F.max("customer_id").alias("customer_id"))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ledgerloom.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# For ledger rows, which are mostly random ids: Snappy leaves those at their full length.
+DENSE_CODEC = "zstd"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -39,17 +41,17 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them read back, with their lineage cut."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, codec: str | None = None) -> tuple[DataFrame, int]:
     """``materialize``, also giving the number of rows, which the write counts as it goes."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")), codec)
     return stored, written.get["rows"]
 
 

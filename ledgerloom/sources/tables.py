@@ -15,6 +15,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property, wraps
+from math import ceil
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -27,16 +28,19 @@ from ledgerloom.functions.times import day_of
 from ledgerloom.operators import changes
 from ledgerloom.operators.changes import ACTION, ACTIONS, COPIED, DELETED, INSERTED, UPDATED, Merge
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.sieves import Keys, Sieve
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.history import RESTORED_VERSION, Batch, Commit, History, Layout
-from ledgerloom.sources.scratch import materialize, materialize_counted, scratch_scope
+from ledgerloom.sources.scratch import DENSE_CODEC, materialize, materialize_counted, scratch_scope
 
 log = logging.getLogger(__name__)
 
 # Stands for the day, and the month, of rows without a time.
 UNDATED = "none"
-# Up to this many keys are searched for by broadcasting their hashes, eight bytes each.
-BROADCAST_KEYS = 5_000_000
+# A month with this share of a merge's source fills its files without being gathered by a shuffle.
+MAIN_MONTH_SHARE = 1 / 8
+# How many source rows a task takes when it writes such months.
+ROWS_PER_WRITER = 500_000
 
 # Figures to store with a version: numbers, or aggregates that the write computes as it goes.
 Notes = Mapping[str, int | Column] | None
@@ -128,8 +132,12 @@ class VersionedTable:
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with one of ``keys`` in all its columns; null equals null."""
+        commit = self.current()
+        stored = self._stored_keys(commit, keys.columns)
+        keys = Sieve.covering(stored, Keys(keys, keys.count())).near(keys)
         keys, count = materialize_counted(keys.distinct())
-        rows = self._around_keys(self.current(), keys, count).drop(_DAY, _FILE)
+        wanted = Sieve.covering(Keys(keys, count), stored)
+        rows = self._around_keys(commit, wanted).drop(_DAY, _FILE)
         return lookup(rows, keys, keys.columns, "semi", nulls_match=True)
 
     def read_unshared(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
@@ -213,7 +221,8 @@ class VersionedTable:
     def merge(self, source: DataFrame, rules: Merge, *, notes: Notes = None) -> Commit:
         """Update, delete and insert by key. Two source rows may not match one target row.
 
-        Inserts, and updates that change no value, leave all stored files as they are.
+        Inserts, and updates that change no value, leave all stored files as they are. Only rows
+        whose key may be on both sides are joined.
         """
         base = self.current()
         added = StructType.fromDDL(rules.adds_columns) if rules.adds_columns else []
@@ -221,10 +230,12 @@ class VersionedTable:
         base = replace(base, schema=StructType(fields))
         self._require_columns({**rules.update, **rules.insert}, base.schema)
 
-        (source, count), seen = materialize_counted(source), Observation()
-        near = self._around_keys(base, source.select(*rules.keys), count)
+        (source, count), seen = materialize_counted(source, DENSE_CODEC), Observation()
+        offered = Keys(source.select(*rules.keys), count)
+        shared = Sieve.shared(offered, self._stored_keys(base, rules.keys))
+        near, resent = self._around_keys(base, shared), shared.near(source)
         example = F.to_json(F.struct(*rules.keys), {"ignoreNullFields": "false"})
-        matches = changes.matches(near, source, rules, [_FILE, _DAY]).observe(
+        matches = changes.matches(near, resent, rules, [_FILE, _DAY]).observe(
             seen,
             *_Places.aggregates(F.col("is_changed")),
             F.count_if(F.col(ACTION) == UPDATED).alias(UPDATED),
@@ -235,12 +246,16 @@ class VersionedTable:
             raise AmbiguousMergeError(
                 f"several source rows match one row of {self.path}, such as {json.loads(ambiguous)}"
             )
+        new = changes.insert_rows(shared.others(source), rules, base.schema)
+        bulk, scattered = _split_off_main_months(new, count, base.layout)
         return self._rewrite(
             base,
             "MERGE",
             _Places(seen.get["folders"], seen.get["days"]),
-            lambda old: changes.merge_rows(old, source, rules, known),
+            lambda old: changes.merge_rows(old, resent, rules, known).unionByName(scattered),
             {**(notes or {}), UPDATED: seen.get[UPDATED]},
+            shared,
+            bulk,
         )
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> Commit:
@@ -261,9 +276,17 @@ class VersionedTable:
         if base is None:
             return self.overwrite(rows, notes=notes)
         rows, stored = self._conformed(rows, base), self._located(base.paths, base.schema)
-        places = _Places.of(lookup(stored, groups, groups.columns, "semi", nulls_match=True))
+        listed = Keys(groups, groups.count())
+        shared = Sieve.covering(listed, self._stored_keys(base, groups.columns))
+        groups = shared.near(groups)
+        found = lookup(shared.near(stored), groups, groups.columns, "semi", nulls_match=True)
         return self._rewrite(
-            base, "MERGE", places, lambda old: changes.replace_groups(old, groups, rows), notes
+            base,
+            "MERGE",
+            _Places.of(found) if shared.count else _Places(),
+            lambda old: changes.replace_groups(old, groups, rows),
+            notes,
+            shared,
         )
 
     @_once_per_batch
@@ -307,20 +330,21 @@ class VersionedTable:
         paths = [path for path in commit.paths if _MONTH not in path or path.endswith(months)]
         return self._located(paths, commit.schema).where(_is_on(_DAY, days))
 
-    def _around_keys(self, commit: Commit, keys: DataFrame, count: int) -> DataFrame:
-        """Located rows among which are all that have one of ``count`` keys.
+    def _stored_keys(self, commit: Commit, names: Sequence[str]) -> Keys:
+        return Keys(self._scan(commit.paths, commit.schema).select(*names), commit.output_rows)
+
+    def _around_keys(self, commit: Commit, keys: Sieve) -> DataFrame:
+        """Located rows among which are all that have one of the keys.
 
         Of a dated table only the key and the day are scanned, and whole rows are read just for
         the days on which a key turns up.
         """
         rows = self._located(commit.paths, commit.schema)
-        if not (commit.layout.dated_by and commit.paths):
-            return rows
-        key_hash = F.xxhash64(*keys.columns).alias("key_hash")
-        wanted = keys.select(key_hash)
-        wanted = F.broadcast(wanted) if count <= BROADCAST_KEYS else wanted
-        places = _Places.of(rows.select(key_hash, _FILE, _DAY).join(wanted, "key_hash", "semi"))
-        return self._located(places.paths(commit), commit.schema).where(_is_on(_DAY, places.days))
+        if commit.layout.dated_by and keys.count:
+            places = _Places.of(keys.caught(rows))
+            rows = self._located(places.paths(commit), commit.schema)
+            rows = rows.where(_is_on(_DAY, places.days))
+        return keys.near(rows)
 
     def _rewrite(
         self,
@@ -329,13 +353,22 @@ class VersionedTable:
         places: _Places,
         change: Callable[[DataFrame], DataFrame],
         notes: Notes = None,
+        keys: Sieve | None = None,
+        placed: Sequence[DataFrame] = (),
     ) -> Commit:
-        """Commit what ``change`` makes of the folders at ``places``, beside all other folders."""
+        """Commit what ``change`` makes of the folders at ``places``, beside all other folders.
+
+        If it concerns only some ``keys``, the other rows of those folders are copied past it.
+        They lie by month already and need no shuffle; nor do the marked rows in ``placed``.
+        """
         touched = base.paths if base.layout.sorted_by else places.paths(base)
-        rows = change(self._scan(touched, base.schema))
+        old = self._scan(touched, base.schema)
+        if keys:
+            old, placed = keys.near(old), [*placed, changes.marked(keys.others(old), COPIED)]
+        rows = change(old)
         if base.layout.dated_by:
             notes = {**(notes or {}), "days": _days(F.col(ACTION) != COPIED)}
-        written, figures = self._write(base, rows, base.schema, base.layout, notes)
+        written, figures = self._write(base, rows, base.schema, base.layout, notes, placed)
         paths = [*sorted(set(base.paths) - set(touched)), *written]
         days = sorted({*places.days, *figures.pop("days")}) if base.layout.dated_by else None
         return self._commit(
@@ -343,7 +376,13 @@ class VersionedTable:
         )
 
     def _write(
-        self, base: Commit | None, rows: DataFrame, schema: StructType, layout: Layout, notes: Notes
+        self,
+        base: Commit | None,
+        rows: DataFrame,
+        schema: StructType,
+        layout: Layout,
+        notes: Notes,
+        placed: Sequence[DataFrame] = (),
     ) -> tuple[list[str], dict]:
         """Write marked rows. Give the new folders, and the count of each action with the notes.
 
@@ -352,11 +391,14 @@ class VersionedTable:
         notes, stored, is_monthly = notes or {}, schema.names, layout.is_monthly
         tallies = [F.expr(f"count_if({ACTION} = '{action}') AS {action}") for action in ACTIONS]
         tallies += [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
+        rows = _with_calendar(rows, layout)
         if layout.dated_by:
-            rows, stored = rows.withColumn(_DAY, day_of(layout.dated_by)), [*stored, _DAY]
+            stored = [*stored, _DAY]
         if is_monthly:
-            rows = rows.withColumn(_MONTH, _day_text().substr(1, 7)).hint("rebalance", _MONTH)
-        elif layout.sorted_by:
+            rows = rows.hint("rebalance", _MONTH)
+        for unshuffled in placed:
+            rows = rows.unionByName(_with_calendar(unshuffled, layout))
+        if layout.sorted_by:
             rows = rows.orderBy(*layout.sorted_by)
 
         folder, seen = f"data/{base.version + 1 if base else 0}-{uuid.uuid4().hex}/", Observation()
@@ -364,9 +406,10 @@ class VersionedTable:
         kept = kept.drop(*set(kept.columns) - {*stored, _MONTH})
         target = Location(self.spark, self._absolute(folder))
         if is_monthly:
-            kept.sortWithinPartitions(_MONTH, _DAY).write.partitionBy(_MONTH).parquet(target.path)
+            writer = kept.sortWithinPartitions(_MONTH, _DAY).write.partitionBy(_MONTH)
         else:
-            kept.write.parquet(target.path)
+            writer = kept.write
+        writer.parquet(target.path, compression=DENSE_CODEC)
 
         figures = dict(seen.get)
         paths = [f"{folder}{month}/" for month in target.names()] if is_monthly else [folder]
@@ -430,8 +473,30 @@ def written_in_version() -> Column:
     return F.zeroifnull(F.regexp_extract(F.input_file_name(), _FOLDER, 1).try_cast("bigint"))
 
 
-def _day_text() -> Column:
-    return F.expr(f"nvl(string({_DAY}), '{UNDATED}')")
+def _with_calendar(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows with the day and the month by which a layout places them, if it does."""
+    if layout.dated_by:
+        rows = rows.withColumn(_DAY, day_of(layout.dated_by))
+    return rows.withColumn(_MONTH, _day_text().substr(1, 7)) if layout.is_monthly else rows
+
+
+def _split_off_main_months(
+    rows: DataFrame, count: int, layout: Layout
+) -> tuple[list[DataFrame], DataFrame]:
+    """Of up to ``count`` new rows: those that can be written where they lie, if any; the rest."""
+    if not (layout.is_monthly and count):
+        return [], rows
+    month = _day_text(layout.dated_by).substr(1, 7)
+    sizes = rows.groupBy(month.alias(_MONTH)).count()
+    main = [name for name, _ in sizes.where(F.col("count") >= count * MAIN_MONTH_SHARE).collect()]
+    if not main:
+        return [], rows
+    bulk = rows.where(month.isin(main)).coalesce(ceil(count / ROWS_PER_WRITER))
+    return [bulk], rows.where(~month.isin(main))
+
+
+def _day_text(time: str = _DAY) -> Column:
+    return F.expr(f"nvl(string(date(`{time}`)), '{UNDATED}')")
 
 
 def _days(counts: Column) -> Column:
