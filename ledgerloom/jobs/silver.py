@@ -116,6 +116,7 @@ def merge_newer_rows(lake: Lake, entity: Entity, bronze: DataFrame, notes: Notes
     return lake.silver(entity.name).merge(source, rules, notes=notes)
 
 
+@scratch_scope()
 def merge_bronze_rows(lake: Lake, entity: Entity, bronze: DataFrame) -> Commit:
     """Apply resends, corrections and voids to silver, in whatever order they come.
 
@@ -126,7 +127,8 @@ def merge_bronze_rows(lake: Lake, entity: Entity, bronze: DataFrame) -> Commit:
     release_resent(lake, entity, bronze)
     invalid, copies = lake.quarantine(f"invalid_{entity.name}"), bronze
     if invalid.exists():
-        copies = bronze.unionByName(invalid.read_matching(bronze.select(entity.key)).drop("reason"))
+        voids = invalid.read_matching(bronze.select(entity.key)).drop("reason")
+        copies = bronze.unionByName(materialize(voids))
     failing = silver.with_reason(bronze, entity).where("reason IS NOT NULL")
     source = silver.contenders(_not_recalled(lake, entity, copies), entity)
     layout = Layout(entity.event_time)

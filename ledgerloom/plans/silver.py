@@ -104,7 +104,7 @@ def incoming_copy_wins(entity: Entity, columns: Sequence[str]) -> Merge:
 def contenders(bronze: DataFrame, entity: Entity) -> DataFrame:
     """Judged survivors that also keep, as delivered, the values that change. These break ties."""
     kept = {alias: F.col(name) for name, alias in _kept_as_delivered(entity).items()}
-    return judged(survivors(bronze, entity).withColumns(kept), entity)
+    return judged(survivors_to_store(bronze, entity).withColumns(kept), entity)
 
 
 def newer_copy_wins(entity: Entity, columns: Sequence[str]) -> Merge:

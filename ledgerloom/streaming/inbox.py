@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.times import micros
 from ledgerloom.sources.files import Location
-from ledgerloom.sources.scratch import scratch_folder
+from ledgerloom.sources.scratch import DENSE_CODEC, scratch_folder
 
 WAVES = 3
 
@@ -38,7 +38,8 @@ class Replay:
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         if wave_of is None:
             wave_of = F.pmod(F.xxhash64(*rows.columns), F.lit(waves))
-        rows.withColumn("wave", wave_of).write.partitionBy("wave").parquet(self._waiting.path)
+        writer = rows.withColumn("wave", wave_of).write.partitionBy("wave")
+        writer.parquet(self._waiting.path, compression=DENSE_CODEC)
         self._inbox.make_folder()
         self.stream = read_inbox(spark, self._inbox.path, rows.schema)
 

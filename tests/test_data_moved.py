@@ -13,6 +13,8 @@ from ledgerloom.jobs.orphans import enforce_integrity
 from ledgerloom.jobs.silver import merge_newer_rows, write_silver
 from ledgerloom.operators import sieves
 from ledgerloom.operators.changes import Merge, taking
+from ledgerloom.streaming import ledger
+from ledgerloom.streaming.inbox import Replay, replay
 from tests.comparison import assert_same_rows, assert_table
 from tests.rows import (
     BRONZE_ACCOUNTS,
@@ -121,3 +123,27 @@ def test_keys_of_a_narrower_type_still_match(lake, frame):
     table.overwrite(frame("id bigint, name string", (1, "old"), (2, "old")))
     table.merge(frame("id int, name string", (1, "new")), Merge(["id"], update=row, insert=row))
     assert_table(table, "id name", (1, "new"), (2, "old"))
+
+
+def load_by_load(rows: DataFrame) -> Replay:
+    return Replay(rows, waves=2, wave_of=(F.col("source_file") == lineage(2)[1]).cast("int"))
+
+
+@pytest.fixture
+def two_batches(debits):
+    """Build two batches of ``ROWS`` new debits; the second also corrects 12 and voids 12."""
+
+    def build(days: int) -> Replay:
+        first = debits(range(ROWS), days=days).union(debits(range(-1, 0), "0", days=1))
+        corrected, voided = range(0, 360, 30), range(1, 360, 30)
+        changes = debits(corrected, "5", 2, days).union(debits(voided, "0", 2, days))
+        return load_by_load(first.union(debits(range(ROWS, 2 * ROWS), "1", 2, days)).union(changes))
+
+    return build
+
+
+def test_the_ledger_stream_shuffles_each_new_row_once(lake, two_batches, shuffles):
+    run = partial(replay, partial(ledger.stream_transactions, lake), two_batches(days=360))
+    assert shuffles(run) < 3
+    amounts = lake.silver("transactions").read().groupBy("amount").count()
+    assert_same_rows(amounts.collect(), [(1.0, 2 * ROWS - 24), (5.0, 12)])
