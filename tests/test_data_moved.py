@@ -147,3 +147,10 @@ def test_the_ledger_stream_shuffles_each_new_row_once(lake, two_batches, shuffle
     assert shuffles(run) < 3
     amounts = lake.silver("transactions").read().groupBy("amount").count()
     assert_same_rows(amounts.collect(), [(1.0, 2 * ROWS - 24), (5.0, 12)])
+
+
+def test_the_alert_stream_does_not_shuffle_the_timely_ledger(lake, two_batches, shuffles):
+    run = partial(replay, partial(ledger.stream_debit_alerts, lake), two_batches(days=1))
+    assert shuffles(run) < 1
+    alert = ("a", NOON, 2 * ROWS - 12)
+    assert_table(lake.gold(ledger.DEBIT_ALERTS.name), "account_id hour_start debit_count", alert)
