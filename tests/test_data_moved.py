@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerloom.functions.times import time_literal
+from ledgerloom.jobs.gold import DAILY_MOVEMENTS
 from ledgerloom.jobs.orphans import enforce_integrity
 from ledgerloom.jobs.silver import merge_newer_rows, write_silver
 from ledgerloom.operators import sieves
@@ -154,3 +155,11 @@ def test_the_alert_stream_does_not_shuffle_the_timely_ledger(lake, two_batches,
     assert shuffles(run) < 1
     alert = ("a", NOON, 2 * ROWS - 12)
     assert_table(lake.gold(ledger.DEBIT_ALERTS.name), "account_id hour_start debit_count", alert)
+
+
+def test_a_streamed_daily_mart_adds_no_shuffle_of_the_ledger(lake, two_batches, shuffles):
+    start = partial(ledger.stream_transactions, lake, marts=[DAILY_MOVEMENTS])
+    assert shuffles(partial(replay, start, two_batches(days=360))) < 3
+    totals = F.sum("daily_total_amount"), F.sum("transaction_count")
+    mart = lake.gold(DAILY_MOVEMENTS.name).read()
+    assert mart.agg(*totals).first() == (2 * ROWS + 36, 2 * ROWS - 12)
