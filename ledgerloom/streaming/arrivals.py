@@ -17,7 +17,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.integrity import arrival_status
 from ledgerloom.sources.history import Commit, Layout
 from ledgerloom.sources.lake import Lake
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import DENSE_CODEC, materialize
 from ledgerloom.streaming.runner import start
 
 ACCOUNT_ARRIVALS = "account_arrivals"
@@ -64,10 +64,10 @@ def _match(lake: Lake, sightings: DataFrame) -> None:
     if unmatched.exists():
         retimed = new_accounts.join(arrivals, new_accounts.columns, "semi").select("account_id")
         pairs.append(lookup(unmatched.read(), retimed, "account_id", "semi"))
-        pairs.append(lookup(unmatched.read(), new_pairs.select(_PAIR).distinct(), _PAIR, "semi"))
+        pairs.append(unmatched.read_matching(new_pairs.select(_PAIR)))
         if remembered.updated_rows:
             pairs.append(matched.read_matching(retimed))
-    judged = materialize(arrival_status(union_all(pairs), arrivals))
+    judged = materialize(arrival_status(union_all(pairs), arrivals), DENSE_CODEC)
 
     # In this order: a pair leaves quarantine only once the matched table is sure to have it.
     matched.ensure(judged.schema, Layout(dated_by="arrived_at"))

@@ -14,7 +14,7 @@ from ledgerloom.jobs.orphans import enforce_integrity
 from ledgerloom.jobs.silver import merge_newer_rows, write_silver
 from ledgerloom.operators import sieves
 from ledgerloom.operators.changes import Merge, taking
-from ledgerloom.streaming import ledger
+from ledgerloom.streaming import arrivals, ledger
 from ledgerloom.streaming.inbox import Replay, replay
 from tests.comparison import assert_same_rows, assert_table
 from tests.rows import (
@@ -163,3 +163,15 @@ def test_a_streamed_daily_mart_adds_no_shuffle_of_the_ledger(lake, two_batches,
     totals = F.sum("daily_total_amount"), F.sum("transaction_count")
     mart = lake.gold(DAILY_MOVEMENTS.name).read()
     assert mart.agg(*totals).first() == (2 * ROWS + 36, 2 * ROWS - 12)
+
+
+def test_new_pairs_are_shuffled_only_to_group_them_and_to_meet_their_account(
+    lake, frame, debits, shuffles
+):
+    accounts = frame(BRONZE_ACCOUNTS, account("a", "c", "1"))
+    waiting = [debits(range(-3, 0), load=load, account_id="unknown") for load in (1, 2)]
+    first, second = debits(range(ROWS)), debits(range(ROWS, 2 * ROWS), load=2)
+    streams = map(load_by_load, [accounts, first.union(second).union(waiting[0]).union(waiting[1])])
+    assert shuffles(partial(replay, partial(arrivals.stream_arrival_join, lake), *streams)) < 4.8
+    statuses = arrivals.read_outcomes(lake).groupBy("status").count()
+    assert_same_rows(statuses.collect(), [("known", 2 * ROWS), ("orphan", 3)])
