@@ -15,6 +15,7 @@ from ledgerloom.jobs.orphans import release_resent
 from ledgerloom.operators.changes import Merge, taking
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.sieves import Keys, Sieve
 from ledgerloom.plans import silver
 from ledgerloom.plans.silver import FAILED_RULE
 from ledgerloom.session import in_parallel
@@ -187,6 +188,7 @@ def sync_with_extract(lake: Lake, landing_root: str, entity: Entity) -> Commit |
     return table.merge(source, replace(rules, update_when=silver.differs_in(values)))
 
 
+@scratch_scope()
 def apply_recalls(lake: Lake, entity: Entity) -> Commit | None:
     """Judge each key of a newly recalled delivery again, by the copies that remain in bronze."""
     table, recalled = lake.silver(entity.name), recalled_table(lake, entity)
@@ -199,9 +201,12 @@ def apply_recalls(lake: Lake, entity: Entity) -> Commit | None:
     if applied is not None:
         files = union_all(recalled.read_unshared(applied, latest))
     bronze = lake.bronze(entity.name).read(table.history.last_note(BRONZE_VERSION))
-    keys = materialize(lookup(bronze, files, "source_file", "semi").select(entity.key).distinct())
+    withdrawn = Sieve.of(Keys(files, files.count())).near(bronze)
+    withdrawn = lookup(withdrawn, files, "source_file", "semi")
+    keys, count = materialize_counted(withdrawn.select(entity.key).distinct())
     release_resent(lake, entity, keys)
-    copies = lookup(bronze, keys, entity.key, "semi", nulls_match=True)
+    near = Sieve.of(Keys(keys, count)).near(bronze)
+    copies = materialize(lookup(near, keys, entity.key, "semi", nulls_match=True))
     source = silver.voiding_others(materialize(_judged_survivors(lake, entity, copies)), keys)
     rules = silver.incoming_copy_wins(entity, source.columns)
     return table.merge(source, rules, notes={RECALLS_VERSION: latest})

@@ -207,7 +207,10 @@ def delivery_recall(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("old.source_file") != F.col("new.source_file"), "reverted")
         .otherwise("kept")
     )
-    both = side_by_side(table.read(before.version), table.read(), [key], [*fields, "source_file"])
+    versions, columns = (before.version, table.current().version), [*fields, "source_file"]
+    rewritten = side_by_side(*table.read_unshared(*versions), [key], columns)
+    sides = (F.struct(*columns).alias(side) for side in ("old", "new"))
+    both = rewritten.unionByName(table.read_shared(*versions).select(key, *sides))
     return both.select(key, effect.alias("effect"), "new.*")
 
 

@@ -148,6 +148,11 @@ class VersionedTable:
             self._scan(sorted(set(after.paths) - set(before.paths)), after.schema),
         )
 
+    def read_shared(self, old: int, new: int) -> DataFrame:
+        """The rows in the folders that two versions share, which are the same in both."""
+        before, after = self.history.at(old), self.history.at(new)
+        return self._scan(sorted(set(before.paths) & set(after.paths)), after.schema)
+
     def read_appended(self, old: int, new: int) -> DataFrame | None:
         """The rows added between two versions; None if anything but appends happened."""
         if old > new or any(each.operation != "APPEND" for each in self.history.between(old, new)):

@@ -14,6 +14,7 @@ from ledgerloom.jobs.orphans import enforce_integrity
 from ledgerloom.jobs.silver import merge_newer_rows, write_silver
 from ledgerloom.operators import sieves
 from ledgerloom.operators.changes import Merge, taking
+from ledgerloom.queries.incremental import delivery_recall
 from ledgerloom.streaming import arrivals, ledger
 from ledgerloom.streaming.inbox import Replay, replay
 from tests.comparison import assert_same_rows, assert_table
@@ -175,3 +176,23 @@ def test_new_pairs_are_shuffled_only_to_group_them_and_to_meet_their_account(
     assert shuffles(partial(replay, partial(arrivals.stream_arrival_join, lake), *streams)) < 4.8
     statuses = arrivals.read_outcomes(lake).groupBy("status").count()
     assert_same_rows(statuses.collect(), [("known", 2 * ROWS), ("orphan", 3)])
+
+
+def test_a_recall_shuffles_only_its_keys_and_the_months_they_lie_in(
+    spark, frame, debits, shuffles, tmp_path
+):
+    good, voided = debits(range(ROWS), load=-5), debits(range(3, 5), "0")
+    bad = debits(range(3), "5").union(voided).union(debits(range(-1, 0), days=1))
+    tables = {
+        "customers": frame(BRONZE_CUSTOMERS),
+        "accounts": frame(BRONZE_ACCOUNTS),
+        "transactions": good.union(bad),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/raw_{name}.parquet")
+
+    def run() -> None:
+        effects = delivery_recall(spark, str(tmp_path)).groupBy("effect").count().collect()
+        assert dict(effects) == {"kept": ROWS - 5, "reverted": 3, "revived": 2, "removed": 1}
+
+    assert shuffles(run) < 2
