@@ -139,7 +139,7 @@ def _is_worth_restating(lake: Lake, mart: Mart) -> bool:
         is_partial = table.current().layout.dated_by and _changed_days(lake, stale) is not None
     else:
         is_partial = mart.group and all(map(shares_a_folder, stale))
-    sources = (lake.silver(name).read() for name in mart.sources)
+    sources = (lake.silver(name).read().limit(0) for name in mart.sources)
     return bool(is_partial) and mart.build(*sources).dtypes == table.read().dtypes
 
 

@@ -40,10 +40,10 @@ class Sieve:
         return cls(key_hash, keys.rows.select(key_hash.alias(_HASH)), keys.size)
 
     @classmethod
-    def repeated(cls, keys: DataFrame) -> "Sieve":
-        """For the keys that occur more than once. A job finds them."""
+    def repeated(cls, keys: DataFrame, at_least: int = 2) -> "Sieve":
+        """For the keys that occur ``at_least`` times. A job finds them."""
         key_hash = _hash_of(keys)
-        repeats = keys.groupBy(key_hash.alias(_HASH)).count().where("count > 1")
+        repeats = keys.groupBy(key_hash.alias(_HASH)).count().where(F.col("count") >= at_least)
         return cls(key_hash, *materialize_counted(repeats.select(_HASH)))
 
     @classmethod

@@ -9,6 +9,7 @@ from ledgerloom.functions.times import HOUR, SECOND, hour_of, micros
 from ledgerloom.operators.graph import earliest_arrivals
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordered import group_size, position, previous_row, scan_in_order
+from ledgerloom.operators.sieves import Sieve
 from ledgerloom.operators.temporal import following_totals, trailing_totals
 from ledgerloom.plans import ledger
 from ledgerloom.plans.audit_trail import STATE_ORDER, customer_states
@@ -63,10 +64,16 @@ def is_timely() -> Column:
 
 
 def busy_hours(postings: DataFrame, at_least: int = CLOCK_HOUR_DEBITS) -> DataFrame:
-    """The clock hours in which an account had ``at_least`` debits."""
+    """The clock hours in which an account had ``at_least`` debits.
+
+    Most debits are alone in their account's hour, so grouping would shuffle nearly all of them. A
+    job first counts them by hash, and only those of hours that may be busy are grouped.
+    """
+    debits = ledger.debits(postings).withColumn("hour_start", hour_of("transaction_date"))
+    busy = Sieve.repeated(debits.select("account_id", "hour_start"), at_least)
     return (
-        ledger.debits(postings)
-        .groupBy("account_id", hour_of("transaction_date").alias("hour_start"))
+        busy.near(debits)
+        .groupBy("account_id", "hour_start")
         .agg(F.count("*").alias("debit_count"), total("amount").alias("debit_total"))
         .where(F.col("debit_count") >= at_least)
     )

@@ -1,6 +1,7 @@
 """Folders of arriving Parquet files as streams, and the replay of a table through one."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.times import micros
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.files import Location
 from ledgerloom.sources.scratch import DENSE_CODEC, scratch_folder
 
@@ -29,6 +31,9 @@ class Replay:
 
     By default rows are dealt to waves by hash, so that they arrive far out of order. ``wave_of``
     gives another cut, as a number from 0 to ``waves - 1``.
+
+    The table is read once per wave, because one partitioned write would sort and spill all of it.
+    So the rows and their cut must be the same at every reading.
     """
 
     def __init__(self, rows: DataFrame, waves: int = WAVES, wave_of: Column | None = None):
@@ -38,8 +43,12 @@ class Replay:
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         if wave_of is None:
             wave_of = F.pmod(F.xxhash64(*rows.columns), F.lit(waves))
-        writer = rows.withColumn("wave", wave_of).write.partitionBy("wave")
-        writer.parquet(self._waiting.path, compression=DENSE_CODEC)
+
+        def store(wave: int) -> None:
+            waiting = self._waiting / f"wave={wave}"
+            rows.where(wave_of == wave).write.parquet(waiting.path, compression=DENSE_CODEC)
+
+        in_parallel(spark, (partial(store, wave) for wave in range(waves)))
         self._inbox.make_folder()
         self.stream = read_inbox(spark, self._inbox.path, rows.schema)
 

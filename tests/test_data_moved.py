@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerloom.functions.times import time_literal
-from ledgerloom.jobs.gold import DAILY_MOVEMENTS
+from ledgerloom.jobs.gold import DAILY_MOVEMENTS, refresh
 from ledgerloom.jobs.orphans import enforce_integrity
 from ledgerloom.jobs.silver import merge_newer_rows, write_silver
 from ledgerloom.operators import sieves
@@ -55,14 +55,14 @@ def debits(spark):
 
 
 @pytest.fixture
-def shuffles(spark, configure, tmp_path_factory):
-    """Run a job as if no table were small, and give what it shuffles in ``ONE_SHUFFLE``s."""
+def task_metrics(spark, configure, tmp_path_factory):
+    """Run a job as if no table were small, and give the metrics of its tasks."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
 
-    def measure(job) -> float:
+    def measure(job) -> list[dict]:
         folder = tmp_path_factory.mktemp("events")
         log = jvm.org.apache.spark.scheduler.EventLoggingListener(
             "job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
@@ -79,6 +79,17 @@ def shuffles(spark, configure, tmp_path_factory):
         events = map(json.loads, (folder / "job").read_text().splitlines())
         tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
         assert tasks
+        return tasks
+
+    return measure
+
+
+@pytest.fixture
+def shuffles(task_metrics):
+    """Run a job as if no table were small, and give what it shuffles in ``ONE_SHUFFLE``s."""
+
+    def measure(job) -> float:
+        tasks = task_metrics(job)
         written = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
         return written / ONE_SHUFFLE
 
@@ -158,6 +169,34 @@ def test_the_alert_stream_does_not_shuffle_the_timely_ledger(lake, two_batches,
     assert_table(lake.gold(ledger.DEBIT_ALERTS.name), "account_id hour_start debit_count", alert)
 
 
+def test_a_table_is_cut_into_waves_without_a_sort_that_could_spill(debits, task_metrics):
+    tasks = task_metrics(partial(Replay, debits(range(ROWS))))
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) == ROWS
+    assert max(task["Peak Execution Memory"] for task in tasks) == 0
+
+
+def test_alerts_do_not_shuffle_the_debits_of_quiet_hours(lake, debits, shuffles):
+    lone = debits(range(ROWS)).withColumn("account_id", F.col("transaction_id"))
+    two, three = debits(range(-2, 0), days=1, account_id="b"), debits(range(-5, -2), days=1)
+    write_silver(lake, ledger.TIMELY_TRANSACTIONS, lone.union(two).union(three))
+    assert shuffles(partial(refresh, lake, ledger.DEBIT_ALERTS)) < 0.2
+    alerts = lake.gold(ledger.DEBIT_ALERTS.name)
+    assert_table(alerts, "account_id hour_start debit_count", ("a", NOON, 3))
+
+
+@pytest.mark.parametrize(
+    "name, value",
+    [("BROADCAST_KEYS", 0), ("_hash_of", lambda keys: F.pmod(F.xxhash64(*keys.columns), F.lit(2)))],
+    ids=["too many keys to broadcast", "colliding hashes"],
+)
+def test_alerts_are_exact_where_hashes_do_not_help(lake, debits, monkeypatch, name, value):
+    monkeypatch.setattr(sieves, name, value)
+    write_silver(lake, ledger.TIMELY_TRANSACTIONS, debits(range(21), days=10))
+    refresh(lake, ledger.DEBIT_ALERTS)
+    alerts = lake.gold(ledger.DEBIT_ALERTS.name)
+    assert_table(alerts, "account_id hour_start debit_count", ("a", NOON, 3))
+
+
 def test_a_streamed_daily_mart_adds_no_shuffle_of_the_ledger(lake, two_batches, shuffles):
     start = partial(ledger.stream_transactions, lake, marts=[DAILY_MOVEMENTS])
     assert shuffles(partial(replay, start, two_batches(days=360))) < 3
