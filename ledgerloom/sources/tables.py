@@ -41,6 +41,8 @@ UNDATED = "none"
 MAIN_MONTH_SHARE = 1 / 8
 # How many source rows a task takes when it writes such months.
 ROWS_PER_WRITER = 500_000
+# A month with a smaller share fills its files too if it gives each of those tasks this many rows.
+MIN_FILE_ROWS = 10_000
 
 # Figures to store with a version: numbers, or aggregates that the write computes as it goes.
 Notes = Mapping[str, int | Column] | None
@@ -491,13 +493,16 @@ def _split_off_main_months(
     """Of up to ``count`` new rows: those that can be written where they lie, if any; the rest."""
     if not (layout.is_monthly and count):
         return [], rows
-    month = _day_text(layout.dated_by).substr(1, 7)
+    month, writers = _day_text(layout.dated_by).substr(1, 7), ceil(count / ROWS_PER_WRITER)
+    enough = min(count * MAIN_MONTH_SHARE, writers * MIN_FILE_ROWS)
     sizes = rows.groupBy(month.alias(_MONTH)).count()
-    main = [name for name, _ in sizes.where(F.col("count") >= count * MAIN_MONTH_SHARE).collect()]
+    main = dict(sizes.where(F.col("count") >= enough).collect())
     if not main:
         return [], rows
-    bulk = rows.where(month.isin(main)).coalesce(ceil(count / ROWS_PER_WRITER))
-    return [bulk], rows.where(~month.isin(main))
+    # Each task sorts its rows, so no more of them are put together than the files call for.
+    writers = max(writers, min(main.values()) // MIN_FILE_ROWS)
+    is_main = month.isin(*main)
+    return [rows.where(is_main).coalesce(writers)], rows.where(~is_main)
 
 
 def _day_text(time: str = _DAY) -> Column:

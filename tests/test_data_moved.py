@@ -205,6 +205,17 @@ def test_a_streamed_daily_mart_adds_no_shuffle_of_the_ledger(lake, two_batches,
     assert mart.agg(*totals).first() == (2 * ROWS + 36, 2 * ROWS - 12)
 
 
+def test_a_year_of_months_that_fill_their_files_is_not_shuffled(
+    lake, two_batches, shuffles, monkeypatch
+):
+    monkeypatch.setattr("ledgerloom.sources.tables.MIN_FILE_ROWS", ROWS // 50)
+    start = partial(ledger.stream_transactions, lake, marts=[DAILY_MOVEMENTS])
+    assert shuffles(partial(replay, start, two_batches(days=360))) < 0.5
+    totals = F.sum("daily_total_amount"), F.sum("transaction_count")
+    mart = lake.gold(DAILY_MOVEMENTS.name).read()
+    assert mart.agg(*totals).first() == (2 * ROWS + 36, 2 * ROWS - 12)
+
+
 def test_new_pairs_are_shuffled_only_to_group_them_and_to_meet_their_account(
     lake, frame, debits, shuffles
 ):
